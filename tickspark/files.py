@@ -13,6 +13,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 _made_in_this_run: set[str] = set()
+_work_folders: list[Location] = []
 
 
 class EmptyBatchError(ValueError):
@@ -93,7 +94,17 @@ class Location:
 
 def work_folder(spark: SparkSession, label: str, chosen: str | None = None) -> Location:
     """Where a job writes: the `chosen` path, or else a new folder in the cluster's shared one."""
-    return Location(spark, chosen) if chosen else _shared_folder(spark).new_folder(label)
+    if chosen:
+        return Location(spark, chosen)
+    folder = _shared_folder(spark).new_folder(label)
+    _work_folders.append(folder)
+    return folder
+
+
+def remove_work_folders() -> None:
+    """Delete the folders that `work_folder` made. Results that are read from them become unusable."""
+    while _work_folders:
+        _work_folders.pop().remove_if_own()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
