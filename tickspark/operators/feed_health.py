@@ -11,6 +11,7 @@ from tickspark.functions.times import HOUR, micros, period_number, period_start,
 from tickspark.operators.keyed import first_per_key, stacked
 from tickspark.operators.normalize import parse_coin_responses
 from tickspark.operators.ticks import timed
+from tickspark.schemas import BRIEF_COIN_BODY
 from tickspark.settings import CYCLE_SECONDS
 
 CYCLE = timedelta(seconds=CYCLE_SECONDS)
@@ -61,7 +62,7 @@ def fetch_coverage(responses: DataFrame, settings: DataFrame) -> DataFrame:
         .select(F.trim("entry").alias("coin_id"), F.lit(True).alias("is_supported"))
         .where(F.col("coin_id") != "")
     )
-    calls = parse_coin_responses(responses).select(
+    calls = parse_coin_responses(responses, BRIEF_COIN_BODY).select(
         "coin_id", F.lit(False).alias("is_supported"), "is_usable", "http_status", "fetch_timestamp"
     )
     usable, throttled = F.count_if("is_usable"), F.count_if(F.col("http_status") == TOO_MANY_REQUESTS)

@@ -1,17 +1,18 @@
 """Strict decoding of JSON text against a declared schema.
 
-`from_json` cannot tell a cut-off document from one with a single mistyped member, and it reads a
-number as text where text was declared. Here each document is parsed once into a variant, and each
-member is then typed on its own: a mistyped one becomes null and spoils nothing else. Members that
-a query does not use are pruned by the optimizer and never converted.
+A document counts only if all of it is valid JSON, and within it a mistyped member becomes null and
+spoils nothing else. `from_json` alone gives neither: it ignores trailing junk, reports a cut-off
+document just like a mistyped member, and reads a number as text where text was declared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DoubleType,
     IntegerType,
-    NumericType,
+    LongType,
     StringType,
     StructType,
     TimestampType,
@@ -20,54 +21,68 @@ from pyspark.sql.types import (
 
 from tickspark.functions.times import parse_instant_sql
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
-def parse_object(rows: DataFrame, text: str, schema: StructType, path: str = "") -> DataFrame:
-    """Add the members of the object at `path` (such as ".data[0]") of column `text` as columns.
 
-    Every row stays; `is_object` tells whether the text was valid JSON with an object there.
+def parse_object(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add the members of the JSON object in column `text` as columns.
+
+    Every row stays. `is_object` tells whether the text was a valid object; if not, all members are null.
     """
     # Behind a generator, filters on members cannot be pushed down to parse the text again.
-    parsed = _allow_repeated_members(rows).selectExpr(
-        "*", f"explode(array({_document(text, schema, path)})) AS _json"
-    )
+    parsed = rows.select("*", F.explode(_document(text, schema)).alias("_json"))
     return parsed.selectExpr("* EXCEPT (_json)", "_json IS NOT NULL AS is_object", *_members(schema))
 
 
-def explode_objects(rows: DataFrame, text: str, schema: StructType, path: str = "") -> DataFrame:
-    """Replace column `text` by one row per element of the array at `path`, with its `entry_index`.
+def explode_objects(rows: DataFrame, text: str, schema: StructType, member: str | None = None) -> DataFrame:
+    """Replace column `text` by one row, with its `entry_index`, per element of the JSON array in it.
 
-    A text that is invalid, or holds anything but an array of objects there, gives no rows.
+    The array is the whole document or its `member`. Anything but a valid array of objects gives no rows.
     """
-    entries = _document(text, ArrayType(schema), path)
-    all_objects = f"flatten(filter(array({entries}), list -> forall(list, entry -> entry IS NOT NULL)))"
-    exploded = _allow_repeated_members(rows).selectExpr(
-        f"* EXCEPT (`{text}`)", f"posexplode({all_objects}) AS (entry_index, _json)"
-    )
-    return exploded.selectExpr("* EXCEPT (_json)", *_members(schema))
+    kind = ArrayType(schema)
+    document = _document(text, StructType().add(member, kind))[member] if member else _document(text, kind)
+    entries = F.flatten(F.filter(document, lambda elements: F.forall(elements, F.isnotnull)))
+    exploded = rows.select("*", F.posexplode(entries).alias("entry_index", "_json"))
+    return exploded.selectExpr(f"* EXCEPT (_json, `{text}`)", *_members(schema))
+
+
+def narrowed_to(rows: DataFrame, text: str, member: str, path: str = "$") -> DataFrame:
+    """Replace the JSON object in column `text` by the JSON at `path` in its `member`, or by null."""
+    value = _document(text, StructType().add(member, VariantType()))[0][member]
+    return rows.withColumn(text, F.to_json(F.try_variant_get(value, path, "variant")))
 
 
-def _allow_repeated_members(rows: DataFrame) -> DataFrame:
-    """JSON may name a member twice, the last one counting; Spark offers this only per session."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows
+def _document(text: str, kind: DataType) -> Column:
+    """An array of one element: the document as `_carrier` of `kind`, or null if it is not valid.
+
+    The text is parsed inside an envelope, whose last member is reached only if nothing trails the
+    document. Only a text that the parser found flawed is read a second time, to learn whether the
+    flaw was in its syntax or just in the type of a member.
+    """
 
+    def if_valid(envelope: Column) -> Column:
+        well_formed = envelope.flawed.isNull() | F.try_parse_json(envelope.flawed).isNotNull()
+        return F.when(envelope.is_whole & (F.size(envelope.documents) == 1) & well_formed, envelope.documents[0])
 
-def _document(text: str, kind: DataType, path: str) -> str:
-    """SQL for the document in the shape of `kind`, its leaves still untyped; null if invalid."""
-    # The parser stops after the first value, so trailing junk is found by a marker placed after it.
-    marked = f"""try_parse_json(concat('[', `{text}`, ',"end of document"]'))"""
-    is_whole = "try_variant_get(parsed, '$[1]', 'string') = 'end of document'"
-    shaped = f"try_variant_get(parsed, '$[0]{path}', '{_shape(kind)}')"
-    return f"get(transform(array({marked}), parsed -> IF({is_whole}, {shaped}, NULL)), 0)"
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
+    shape = f"documents array<{_carrier(kind)}>, is_whole boolean, flawed string"
+    return F.transform(F.array(F.from_json(wrapped, shape, _STRICT)), if_valid)
 
 
-def _shape(kind: DataType) -> str:
+def _carrier(kind: DataType) -> str:
+    """The type that the parser is asked for: the fastest one from which `kind` can be told for sure."""
     match kind:
         case StructType():
-            return f"struct<{','.join(f'`{field.name}`:{_shape(field.dataType)}' for field in kind)}>"
-        case ArrayType():
-            return f"array<{_shape(kind.elementType)}>"
-    return "variant"
+            return f"struct<{','.join(f'`{field.name}`:{_carrier(field.dataType)}' for field in kind)}>"
+        case ArrayType(elementType=StructType()):
+            return f"array<{_carrier(kind.elementType)}>"
+        case DoubleType() | IntegerType():
+            return "double"
+        case TimestampType() | ArrayType(elementType=DoubleType()):
+            return "string"
+        case StringType() | LongType() | VariantType():
+            return "variant"
+    raise TypeError(f"JSON members cannot be read as {kind.simpleString()}")
 
 
 def _members(schema: StructType) -> list[str]:
@@ -75,22 +90,25 @@ def _members(schema: StructType) -> list[str]:
 
 
 def _typed(value: str, kind: DataType) -> str:
-    """SQL for `value` as `kind`. A bigint drops any fraction, while an int must be whole."""
+    """SQL that turns a carrier into `kind`. A bigint drops any fraction, while an int must be whole."""
     match kind:
         case StructType():
             members = (f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType)}" for field in kind)
             return f"named_struct({', '.join(members)})"
         case ArrayType():
-            return f"transform({value}, element -> {_typed('element', kind.elementType)})"
+            # The parser gives up on a whole list at its first mistyped element.
+            one_by_one = f"transform(from_json({value}, 'array<variant>'), item -> {_number('item', 'DOUBLE')})"
+            return f"coalesce(from_json({value}, 'array<double>', map('allowNonNumericNumbers', 'false')), {one_by_one})"
         case StringType():
             return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
         case TimestampType():
-            return parse_instant_sql(f"CAST({value} AS STRING)")
-        case NumericType():
-            fits = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
-            if isinstance(kind, IntegerType):
-                fits += f" AND try_cast({value} AS DOUBLE) = try_cast({value} AS INT)"
-            return f"IF({fits}, try_cast({value} AS {kind.simpleString()}), NULL)"
-        case VariantType():
-            return value
-    raise TypeError(f"JSON members cannot be read as {kind.simpleString()}")
+            return parse_instant_sql(value)
+        case LongType():
+            return _number(value, "BIGINT")
+        case IntegerType():
+            return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
+    return value
+
+
+def _number(variant: str, sql_type: str) -> str:
+    return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS {sql_type}))"

@@ -11,7 +11,7 @@ from tickspark.functions.ordering import Keys, as_column
 from tickspark.functions.times import JSON_TIME_OPTIONS
 from tickspark.operators import normalize
 from tickspark.operators.json_documents import parse_object
-from tickspark.schemas import LONG, MESSAGE_POSITION, TICK_VALUE, record
+from tickspark.schemas import BRIEF_COIN_BODY, MESSAGE_POSITION, TICK_VALUE, WHOLE_TICK_VALUE, only
 from tickspark.settings import CONSUMED_TOPICS, FORMAT_VERSION, RAW_TOPIC
 
 POSITION = MESSAGE_POSITION.names
@@ -21,11 +21,10 @@ INVALID_FORMAT = "invalid_format"
 UNKNOWN_TOPIC = "unknown_topic"
 MISSING_PRICE = "missing_price"
 
+# When a tick was observed, under the names that the record forms give it, in order of preference.
+EVENT_TIMES = ("fetch_timestamp", "producer_timestamp")
 SINGLE_RECORD_MEMBERS = ("id", "symbol", "name", PRICE, CAP, "producer_timestamp", "data_source", "fetch_method")
 
-# For readers that store caps and volumes as whole numbers.
-WHOLE_TICK_VALUE = record(TICK_VALUE, market_cap_usd=LONG, total_volume_usd=LONG)
-
 
 def encode(records: DataFrame, members: Keys, key: Column | str, time: str, record_id: str) -> DataFrame:
     """One outgoing message per record. An empty key is sent as no key.
@@ -57,8 +56,8 @@ def scheduled_messages(ticks: DataFrame, record_id: str) -> DataFrame:
 
 def single_coin_messages(responses: DataFrame) -> DataFrame:
     """The reduced record of every single-coin call that was answered with a JSON object."""
-    answered = normalize.parse_coin_responses(responses.where(normalize.was_no_error())).where("is_object")
-    records = answered.withColumns(
+    answered = normalize.parse_coin_responses(responses.where(normalize.was_no_error()), BRIEF_COIN_BODY)
+    records = answered.where("is_object").withColumns(
         {
             PRICE: F.col("market_data.current_price.usd"),
             CAP: F.col("market_data.market_cap.usd"),
@@ -115,8 +114,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
-def decode(messages: DataFrame, schema: StructType = TICK_VALUE) -> DataFrame:
-    """Add the members of each value as columns, and the `status` that the consumer gives it.
+def decode(messages: DataFrame, *members: str, schema: StructType = TICK_VALUE) -> DataFrame:
+    """Add the price and the named `members` of each value, and the `status` that the consumer gives it.
 
     A value must be a JSON object on a known topic; on the raw topic it also needs a price.
     """
@@ -126,17 +125,12 @@ def decode(messages: DataFrame, schema: StructType = TICK_VALUE) -> DataFrame:
         .when((F.col("topic") == RAW_TOPIC) & ~is_reported(PRICE), MISSING_PRICE)
         .otherwise(PROCESSED)
     )
-    return parse_object(messages, "message_value", schema).withColumn("status", status)
+    return parse_object(messages, "message_value", only(schema, PRICE, *members)).withColumn("status", status)
 
 
-def raw_ticks(messages: DataFrame, schema: StructType = TICK_VALUE) -> DataFrame:
+def raw_ticks(messages: DataFrame, *members: str, schema: StructType = TICK_VALUE) -> DataFrame:
     """The decoded messages of the raw topic that the consumer accepts."""
-    return decode(on_topics(messages, [RAW_TOPIC]), schema).where(is_reported(PRICE))
-
-
-def event_time() -> Column:
-    """When a decoded tick was observed; the record forms name this differently."""
-    return F.coalesce("fetch_timestamp", "producer_timestamp")
+    return decode(on_topics(messages, [RAW_TOPIC]), *members, schema=schema).where(is_reported(PRICE))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -148,8 +142,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def replayed_ticks(messages: DataFrame) -> DataFrame:
     """One typed row per accepted raw message, whichever record form it has."""
-    observed_at = F.coalesce(event_time(), "message_timestamp").alias("observed_at")
-    ticks = raw_ticks(messages, WHOLE_TICK_VALUE).select(
-        *POSITION, "symbol", PRICE, CAP, VOLUME, CHANGE, "data_source", "fetch_method", observed_at
-    )
-    return first_deliveries(ticks).drop("topic")
+    members = ("symbol", PRICE, CAP, VOLUME, CHANGE, "data_source", "fetch_method")
+    observed_at = F.coalesce(*EVENT_TIMES, "message_timestamp").alias("observed_at")
+    ticks = raw_ticks(messages, *members, *EVENT_TIMES, schema=WHOLE_TICK_VALUE)
+    return first_deliveries(ticks.select(*POSITION, *members, observed_at)).drop("topic")

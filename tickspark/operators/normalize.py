@@ -6,10 +6,11 @@ member that is absent or mistyped becomes null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickspark import schemas
 from tickspark.functions.market import CAP, PRICE, VOLUME, distance_from_ath
-from tickspark.operators.json_documents import explode_objects, parse_object
+from tickspark.operators.json_documents import explode_objects, narrowed_to, parse_object
 
 _ORIGIN = ("data_source", "fetch_timestamp")
 
@@ -24,9 +25,9 @@ def was_no_error() -> Column:
     return F.col("http_status") < 400
 
 
-def parse_coin_responses(responses: DataFrame) -> DataFrame:
+def parse_coin_responses(responses: DataFrame, schema: StructType = schemas.COIN_BODY) -> DataFrame:
     """Every single-coin response with its members, and whether it `is_usable` as a tick."""
-    parsed = parse_object(responses, "body", schemas.COIN_BODY)
+    parsed = parse_object(responses, "body", schema)
     usable = was_ok() & F.col("is_object") & ~F.col("body").rlike(r"^\s*\{\s*\}")
     return parsed.withColumns({"symbol": _ticker(), "is_usable": F.coalesce(usable, F.lit(False))})
 
@@ -77,8 +78,8 @@ def market_ticks(responses: DataFrame, accepted: Column) -> DataFrame:
 
 def market_overviews(responses: DataFrame) -> DataFrame:
     """One whole-market snapshot per response that has a `data` object."""
-    parsed = parse_object(_answers_of(responses, "global", was_ok()), "body", schemas.GLOBAL_DATA, ".data")
-    return parsed.where("is_object").select(
+    data = narrowed_to(_answers_of(responses, "global", was_ok()), "body", "data")
+    return parse_object(data, "body", schemas.GLOBAL_DATA).where("is_object").select(
         "response_id",
         "fetch_timestamp",
         "data_source",
@@ -94,8 +95,8 @@ def market_overviews(responses: DataFrame) -> DataFrame:
 
 def trending_coins(responses: DataFrame) -> DataFrame:
     """One row per entry of each trending list; symbols keep their case and a missing score is 0."""
-    entries = explode_objects(_answers_of(responses, "trending", was_ok()), "body", schemas.TRENDING_ENTRY, ".coins")
-    return entries.select(
+    lists = _answers_of(responses, "trending", was_ok())
+    return explode_objects(lists, "body", schemas.TRENDING_ENTRY, "coins").select(
         "response_id",
         "entry_index",
         F.col("item.id").alias("coin_id"),
@@ -113,8 +114,8 @@ def fear_greed_readings(responses: DataFrame, missing_value: int | None = 0) ->
     The index comes as a whole number in text. A reading without one gets `missing_value`, or is
     left out if that is None; a reading with anything else in its place is always left out.
     """
-    answers = _answers_of(responses, "fear_greed", was_ok())
-    newest = parse_object(answers, "body", schemas.FEAR_GREED_ENTRY, ".data[0]").where("is_object")
+    entries = narrowed_to(_answers_of(responses, "fear_greed", was_ok()), "body", "data", "$[0]")
+    newest = parse_object(entries, "body", schemas.FEAR_GREED_ENTRY).where("is_object")
     text = F.col("value").cast("string")
     value = F.when(text.isNull(), missing_value).when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
     readings = newest.select(

@@ -1,29 +1,21 @@
 """Window functions over series that are too long for one task.
 
 A window partitioned by symbol sends all of a symbol's ticks to one task, and fixed time buckets
-fail in the same way when one hour or one instant is busy. Here the rows are cut, along their full
-sort order, into ranges of about equal size. Each range is windowed on its own, after being handed
+fail in the same way when one hour or one instant is busy. Here long series are cut, along their
+full sort order, into ranges of about equal size. Each range is windowed on its own, after being handed
 the little it needs from the other ranges: their totals, or their edge rows. Results are exact.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickspark.functions.ordering import packed
-from tickspark.functions.times import JSON_TIME_OPTIONS, micros_into, period_number
-
-RANGE = "_range"
-
-_ROWS_PER_RANGE = 2_000_000
-_RANGES_PER_TASK = 4
-_MAX_RANGES = 2**15
-_PROBES_PER_RANGE = 8
+from tickspark.functions.times import micros_into, period_number
+from tickspark.operators.ranges import RANGE, split_into_ranges
 
 
 class Running(NamedTuple):
@@ -32,43 +24,15 @@ class Running(NamedTuple):
     `combine` must also merge its own results, as `F.sum`, `F.min` and `F.max` do.
     """
 
-    combine: Callable[[str], Column]
+    combine: Callable[[Column | str], Column]
     value: Column
     to_end: bool = False
 
 
-def split_into_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a `_range` number that never falls as `keys` rise and spreads the rows about evenly.
-
-    The boundaries come from a bounded sample of keys. They decide only how work is shared, and they
-    enter the plan as constants, so a task that is run again puts each row in the same range.
-    """
-    total = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(_MAX_RANGES, max(tasks * _RANGES_PER_TASK, total // _ROWS_PER_RANGE))
-    probes = wanted * _PROBES_PER_RANGE
-    ranged = rows.withColumns({"_key": packed(keys), RANGE: F.lit(0)})
-    drawn = ranged.select("_key").sample(probes / max(total, probes), seed=0).orderBy("_key").limit(2 * probes)
-    sample = [text for (text,) in drawn.select(F.to_json("_key", JSON_TIME_OPTIONS)).collect()]
-    key_list = ArrayType(ranged.schema["_key"].dataType)
-
-    # Each step halves every range at its median key.
-    for step in range(math.ceil(math.log2(min(wanted, len(sample) or 1)))):
-        medians = (sample[len(sample) * (2 * index + 1) // 2 ** (step + 1)] for index in range(2**step))
-        median = F.from_json(F.lit(f"[{','.join(medians)}]"), key_list, JSON_TIME_OPTIONS)[F.col(RANGE)]
-        upper_half = F.when(F.col("_key") >= median, 1).otherwise(0)
-        ranged = ranged.withColumn(RANGE, 2 * F.col(RANGE) + upper_half)
-    return ranged.drop("_key")
-
-
 def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
     """Add running `totals` along `order`, which must leave no ties, within each series."""
-    ranged = split_into_ranges(rows, [*series, *order]).withColumns(
-        {name: total.value for name, total in totals.items()}
-    )
-    per_range = ranged.groupBy(*series, RANGE).agg(
-        *(total.combine(name).alias(name) for name, total in totals.items())
-    )
+    ranged, cut = split_into_ranges(rows, series, order)
+    per_range = cut.groupBy(*series, RANGE).agg(*(total.combine(total.value).alias(name) for name, total in totals.items()))
     carried, running = {}, {}
     for name, total in totals.items():
         direction = F.desc if total.to_end else F.asc
@@ -76,7 +40,8 @@ def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], *
         within = Window.partitionBy(*series, RANGE).orderBy("_own", *map(direction, order))
         carried[name] = total.combine(name).over(across.rowsBetween(Window.unboundedPreceding, -1))
         running[name] = total.combine(name).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    return _with_borrowed_rows(ranged, per_range.withColumns(carried), running)
+    valued = ranged.withColumns({name: total.value for name, total in totals.items()})
+    return _with_borrowed_rows(valued, per_range.withColumns(carried), running)
 
 
 def with_neighbours(
@@ -91,10 +56,10 @@ def with_neighbours(
 
     `columns` is given the ordered window of a series; `order` must leave no ties.
     """
-    ranged = split_into_ranges(rows, [*series, *order])
-    borrowed = _nearest_outside_range(ranged, series, order, before, earlier=True)
+    ranged, cut = split_into_ranges(rows, series, order)
+    borrowed = _nearest_outside_range(cut, series, order, before, earlier=True)
     if after:
-        borrowed = borrowed.unionByName(_nearest_outside_range(ranged, series, order, after, earlier=False))
+        borrowed = borrowed.unionByName(_nearest_outside_range(cut, series, order, after, earlier=False))
     return _with_borrowed_rows(ranged, borrowed, columns(Window.partitionBy(*series, RANGE).orderBy(*order)))
 
 
@@ -107,24 +72,26 @@ def with_trailing_sums(
     rest of the period before. Both are running sums, so the work is linear however many rows the
     span holds, and nothing is subtracted, so small values keep their precision after large ones.
     """
-    period = period_number(time, width)
-    placed = rows.withColumns({"_phase": micros_into(time, width), "_id": F.col(row_id)})
-    own = {f"_own_{name}": F.when(~F.col("_is_past"), value) for name, value in values.items()}
-    past = {f"_past_{name}": F.when(F.col("_is_past"), value) for name, value in values.items()}
-    amounts = (
-        placed.withColumn("_is_past", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumns({"_period": period + F.col("_is_past").cast("int"), "_reads": F.lit(False), **own, **past})
-        .select(*series, "_period", "_phase", "_reads", "_id", *own, *past)
+    # Each row adds to its own period, adds to the next, and reads the sums after all of its instant.
+    adds_here, adds_next, reads = (F.col("_role") == role for role in range(3))
+    timeline = rows.withColumn("_role", F.explode(F.lit([0, 1, 2]))).select(
+        *series,
+        (period_number(time, width) + adds_next.cast("int")).alias("_period"),
+        micros_into(time, width).alias("_phase"),
+        "_role",
+        row_id,
+        F.when(reads, F.struct(*(name for name in rows.columns if name not in (*series, row_id)))).alias("_row"),
+        *(value.alias(name) for name, value in values.items()),
     )
-    readers = placed.withColumns({"_period": period, "_reads": F.lit(True)})
     summed = with_running(
-        readers.unionByName(amounts, allowMissingColumns=True),
+        timeline,
         [*series, "_period"],
-        ["_phase", "_reads", "_id"],
-        **{name: Running(F.sum, F.col(name), to_end=name in past) for name in (*own, *past)},
+        ["_phase", "_role", row_id],
+        **{f"_own_{name}": Running(F.sum, F.when(adds_here, F.col(name))) for name in values},
+        **{f"_past_{name}": Running(F.sum, F.when(adds_next, F.col(name)), to_end=True) for name in values},
     )
     sums = ((F.zeroifnull(f"_own_{name}") + F.zeroifnull(f"_past_{name}")).alias(name) for name in values)
-    return summed.where("_reads").select(*rows.columns, *sums)
+    return summed.where(reads).select("*", "_row.*").select(*rows.columns, *sums)
 
 
 def as_of_join(

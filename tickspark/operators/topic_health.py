@@ -65,7 +65,7 @@ def key_order_audit(messages: DataFrame) -> DataFrame:
 def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each published tick beside the first stored tick with its key, and whether the prices agree."""
     published = (
-        decode(on_topics(messages, [RAW_TOPIC]))
+        decode(on_topics(messages, [RAW_TOPIC]), *TICK_KEY)
         .select("partition_id", "message_offset", *TICK_KEY, F.col(PRICE).alias("message_price"))
         .dropna(subset=list(TICK_KEY))
         .distinct()

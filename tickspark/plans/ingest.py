@@ -10,6 +10,7 @@ from tickspark.functions.market import PRICE, run_success_rate
 from tickspark.operators import messages, normalize
 from tickspark.operators.keyed import lookup, stacked
 from tickspark.operators.validation import passes
+from tickspark.schemas import WHOLE_TICK_VALUE
 from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_NOW, INCOMING_FEED, RAW_TOPIC, SCHEDULED_FEED
 from tickspark.sources.hot_store import HotStore
@@ -79,7 +80,7 @@ def tick_publish(spark: SparkSession, data_dir: str, *, output: str | None = Non
     topics = open_topics(work_folder(spark, "publish", output))
     outgoing = messages.scheduled_messages(read_table(spark, data_dir, "incoming_ticks"), "record_id")
     topics.publish(RAW_TOPIC, INCOMING_FEED, outgoing)
-    return messages.decode(topics.read(RAW_TOPIC, INCOMING_FEED)).select(
+    return messages.decode(topics.read(RAW_TOPIC, INCOMING_FEED), "symbol", "name").select(
         *("record_id", "topic", "partition_id", "message_key", "message_value"),
         F.col("symbol").alias("sent_symbol"),
         F.col("name").alias("sent_name"),
@@ -92,9 +93,9 @@ def single_coin_publish(spark: SparkSession, data_dir: str, *, output: str | Non
     responses = read_table(spark, data_dir, "coin_responses")
     topics = open_topics(work_folder(spark, "publish", output))
     topics.publish(RAW_TOPIC, "single_coin", messages.single_coin_messages(responses))
-    sent = messages.decode(topics.read(RAW_TOPIC, "single_coin"), messages.WHOLE_TICK_VALUE).select(
-        "record_id", "message_key", *messages.SINGLE_RECORD_MEMBERS
-    )
+    members = messages.SINGLE_RECORD_MEMBERS
+    decoded = messages.decode(topics.read(RAW_TOPIC, "single_coin"), *members, schema=WHOLE_TICK_VALUE)
+    sent = decoded.select("record_id", "message_key", *members)
     calls = responses.select("response_id").join(sent, F.col("response_id") == F.col("record_id"), "left")
     was_sent = F.col("record_id").isNotNull().alias("sent")
     return calls.select("response_id", was_sent, *sent.columns[1:]).withColumnRenamed("id", "coin_id")

@@ -29,6 +29,11 @@ def record(*bases: StructType, **fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in {**inherited, **fields}.items()])
 
 
+def only(schema: StructType, *names: str) -> StructType:
+    """The named fields of `schema`."""
+    return record(**{name: schema[name].dataType for name in names})
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the columns of `schema`; those it lacks become null."""
     present = set(rows.columns)
@@ -214,6 +219,11 @@ COIN_BODY = record(
     ),
 )
 
+BRIEF_COIN_BODY = record(
+    only(COIN_BODY, "id", "symbol", "name"),
+    market_data=only(COIN_BODY["market_data"].dataType, "current_price", "market_cap"),
+)
+
 MARKETS_ENTRY = record(
     id=TEXT,
     symbol=TEXT,
@@ -286,12 +296,17 @@ TICK_VALUE = record(
     atl=DOUBLE,
     atl_change_percentage=DOUBLE,
     atl_date=INSTANT,
+    distance_from_ath_percent=DOUBLE,
     last_updated=INSTANT,
     sparkline_7d=ArrayType(DOUBLE),
     data_source=TEXT,
     fetch_method=TEXT,
+    producer_version=TEXT,
     fetch_timestamp=INSTANT,
     producer_timestamp=INSTANT,
     response_id=LONG,
     entry_index=INT,
 )
+
+# For readers that store caps and volumes as whole numbers.
+WHOLE_TICK_VALUE = record(TICK_VALUE, market_cap_usd=LONG, total_volume_usd=LONG)

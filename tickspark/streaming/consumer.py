@@ -16,7 +16,7 @@ from tickspark.files import Location, work_folder
 from tickspark.functions.market import CHANGE, PRICE, VOLUME, display_symbol, moved_beyond, success_percent
 from tickspark.operators import messages
 from tickspark.operators.alerts import ALERT_LINE, alert_lines
-from tickspark.operators.messages import INVALID_FORMAT, MISSING_PRICE, POSITION, PROCESSED, UNKNOWN_TOPIC
+from tickspark.operators.messages import EVENT_TIMES, INVALID_FORMAT, MISSING_PRICE, POSITION, PROCESSED, UNKNOWN_TOPIC
 from tickspark.operators.rollup import HOUR_KEY, HOURLY, STATISTICS, hourly_statistics, merge_hours
 from tickspark.operators.ticks import enrich
 from tickspark.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, MESSAGE_POSITION, TEXT, TICK_VALUE, record
@@ -40,7 +40,6 @@ _ENRICHED = record(
     market_cap_category=TEXT,
     volatility_24h=TEXT,
     volume_market_cap_ratio=DOUBLE,
-    distance_from_ath_percent=DOUBLE,
     enrichment_timestamp=INSTANT,
     is_alert=BOOLEAN,
 )
@@ -108,7 +107,7 @@ class Consumer:
         is_tick = (F.col("topic") == RAW_TOPIC) & (F.col("status") == PROCESSED)
         # An accepted tick travels on as typed columns, so its text need not be shuffled too.
         value = F.when(~is_tick, F.col("message_value"))
-        return messages.decode(batch).withColumns({**receipt, "is_tick": is_tick, "message_value": value})
+        return messages.decode(batch, *TICK_VALUE.names).withColumns({**receipt, "is_tick": is_tick, "message_value": value})
 
     def _enrich(self, received: DataFrame, batch_id: int) -> None:
         ticks = enrich(received.where("is_tick"), F.col("processing_timestamp"))
@@ -181,7 +180,7 @@ def stream_price_alerts(
     alerts = VersionedTable(folder / "alerts", ALERT_LINE, by_offset_block())
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        alerts.insert_new(messages.first_deliveries(alert_lines(messages.raw_ticks(batch), alert_percent)), POSITION)
+        alerts.insert_new(messages.first_deliveries(alert_lines(messages.raw_ticks(batch, "symbol", CHANGE), alert_percent)), POSITION)
         alerts.compact()
 
     wait_for(start_stream(stream_table(spark, data_dir, "topic_messages"), write, folder, every_seconds))
@@ -196,8 +195,8 @@ def stream_hourly_rollup(
     hourly = VersionedTable(folder / "hourly", HOURLY, by_day("hour_start"))
 
     def observations(batch: DataFrame) -> DataFrame:
-        observed_at = messages.event_time().alias("fetch_timestamp")
-        return messages.raw_ticks(batch).select(*POSITION, "symbol", observed_at, PRICE, VOLUME)
+        observed_at = F.coalesce(*EVENT_TIMES).alias("fetch_timestamp")
+        return messages.raw_ticks(batch, "symbol", VOLUME, *EVENT_TIMES).select(*POSITION, "symbol", observed_at, PRICE, VOLUME)
 
     def upsert(ticks: DataFrame, batch_id: int) -> None:
         hourly.merge(hourly_statistics(ticks), merge_hours, batch_id)

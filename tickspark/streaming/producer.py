@@ -1,13 +1,12 @@
 """The producer: bulk markets responses in, keyed tick messages and cycle metrics out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.files import Location, work_folder
 from tickspark.functions.market import CAP, PRICE
 from tickspark.operators import messages
-from tickspark.schemas import DOUBLE, TEXT, record
+from tickspark.schemas import WHOLE_TICK_VALUE
 from tickspark.session import cached
 from tickspark.settings import CYCLE_SECONDS, METRICS_TOPIC, RAW_TOPIC
 from tickspark.sources.tables import stream_table
@@ -16,8 +15,6 @@ from tickspark.streaming.runner import start_stream, wait_for
 
 PRODUCER_ID = "markets_producer"
 
-_BULK_VALUE = record(messages.WHOLE_TICK_VALUE, distance_from_ath_percent=DOUBLE, producer_version=TEXT)
-
 
 def start_producer(responses: DataFrame, topics: Topics, folder: Location, every_seconds: float | None) -> StreamingQuery:
     """Publish every listed coin, and one metrics record per response that listed any.
@@ -46,10 +43,9 @@ def markets_producer_stream(spark: SparkSession, data_dir: str, *, output: str |
     folder = work_folder(spark, "producer", output)
     topics = open_topics(folder)
     wait_for(start_producer(stream_table(spark, data_dir, "feed_responses"), topics, folder, None))
-    published = topics.read(RAW_TOPIC, PRODUCER_ID).select("topic", "message_key", "message_value")
-    return messages.decode(published, _BULK_VALUE).select(
-        *("response_id", "entry_index", "topic", "message_key"),
-        F.col("id").alias("coin_id"),
+    members = (
         *(PRICE, CAP, "price_change_percentage_1h", "distance_from_ath_percent"),
         *("producer_timestamp", "producer_version", "fetch_method"),
     )
+    published = messages.decode(topics.read(RAW_TOPIC, PRODUCER_ID), "id", *members, schema=WHOLE_TICK_VALUE)
+    return published.selectExpr("record_id AS response_id", "entry_index", "topic", "message_key", "id AS coin_id", *members)
