@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             # An awkward zone, so that anything that leans on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,9 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickspark.schemas import no_rows
 
 _made_in_this_run: set[str] = set()
 _work_folders: list[Location] = []
@@ -122,6 +126,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def read_parquet(spark: SparkSession, folders: Sequence[Location], schema: StructType) -> DataFrame:
+    """The rows in any number of folders, none included."""
+    return spark.read.schema(schema).parquet(*map(str, folders)) if folders else no_rows(spark, schema)
+
+
+def write_atomically(rows: DataFrame, folder: Location, root: Location) -> None:
+    """Write Parquet to the new `folder` somewhere under `root`; it appears complete or not at all."""
+    staged = (root / "_staging").new_folder("rows")
+    rows.write.parquet(str(staged))
+    staged.move_to(folder)
+
+
 def publish_folders(staged: Location, target: Location, names: dict[str, str]) -> None:
     """Move finished folders from `staged` into `target`; `names` maps their old names to the new.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -80,7 +81,7 @@ def _carrier(kind: DataType) -> str:
             return "double"
         case TimestampType() | ArrayType(elementType=DoubleType()):
             return "string"
-        case StringType() | LongType() | VariantType():
+        case StringType() | LongType() | DecimalType() | VariantType():
             return "variant"
     raise TypeError(f"JSON members cannot be read as {kind.simpleString()}")
 
@@ -103,8 +104,8 @@ def _typed(value: str, kind: DataType) -> str:
             return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
         case TimestampType():
             return parse_instant_sql(value)
-        case LongType():
-            return _number(value, "BIGINT")
+        case LongType() | DecimalType():
+            return _number(value, kind.simpleString())
         case IntegerType():
             return f"IF({value} = rint({value}), try_cast({value} AS INT), NULL)"
     return value

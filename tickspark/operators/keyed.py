@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tickspark.files import checkpointed
 from tickspark.functions.ordering import Keys, packed
 
+# Key hashes take 8 bytes each, so a broadcast of this many carries 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 # monotonically_increasing_id keeps the row's position in this many low bits, its partition above.
 _POSITION_BITS = 33
 
@@ -61,6 +64,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return rows.withColumn("_key", packed(keys)).join(keyed, "_key", how).drop("_key")
 
 
+def without_keys_of(rows: DataFrame, stored: DataFrame, key: Keys, row_count: int) -> DataFrame:
+    """Those of `rows`, `row_count` in number, whose `key` is not in `stored`.
+
+    For a small batch the stored side is first cut down to the batch's key hashes while it is
+    scanned, so the history is never shuffled. A large batch takes a plain shuffled join.
+    """
+    keyed = rows.withColumn("_key", packed(key))
+    taken = stored.select(packed(key).alias("_key"))
+    if row_count <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(keyed.select(F.xxhash64("_key").alias("_hash")))
+        taken = taken.join(hashes, F.xxhash64("_key") == F.col("_hash"), "left_semi")
+    return keyed.join(taken, "_key", "left_anti").drop("_key")
+
+
 def stacked(*frames: DataFrame) -> DataFrame:
     """All rows of `frames`, matched by column name; columns that a frame lacks are null.
 

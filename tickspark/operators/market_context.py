@@ -56,12 +56,12 @@ def sentiment_and_moves(ticks: DataFrame, readings: DataFrame) -> DataFrame:
     return days.join(last_readings.drop("fetch_timestamp", "response_id"), "trade_date", "left")
 
 
-def trending_follow_through(trending: DataFrame, ticks: DataFrame) -> DataFrame:
+def trending_follow_through(mentions: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per coin and day on the trending list: its price when first seen there, and up to a day later."""
     sightings = materialized(
-        trending.where(F.col("coin_id").isNotNull())
-        .groupBy("coin_id", utc_date("fetch_timestamp").alias("trend_date"))
-        .agg(F.count_distinct("response_id").alias("sightings"), F.min("fetch_timestamp").alias("first_seen_at"))
+        mentions.groupBy("coin_id", utc_date("fetch_timestamp").alias("trend_date")).agg(
+            F.count_distinct("response_id").alias("sightings"), F.min("fetch_timestamp").alias("first_seen_at")
+        )
     )
     seen_at = F.col("first_seen_at")
     day_later = F.timestamp_micros(F.unix_micros(seen_at) + micros(DAY))

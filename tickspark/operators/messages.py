@@ -60,7 +60,7 @@ def single_coin_messages(responses: DataFrame) -> DataFrame:
     records = answered.where("is_object").withColumns(
         {
             PRICE: F.col("market_data.current_price.usd"),
-            CAP: F.col("market_data.market_cap.usd"),
+            CAP: F.col("market_data.market_cap.usd").try_cast("bigint"),
             "producer_timestamp": F.col("fetch_timestamp"),
             "data_source": F.lit("main_single"),
             "fetch_method": F.lit("single_api"),

@@ -33,7 +33,10 @@ def parse_coin_responses(responses: DataFrame, schema: StructType = schemas.COIN
 
 
 def coin_ticks(responses: DataFrame, *kept: str) -> DataFrame:
-    """One tick per usable single-coin response, with the response's further `kept` columns."""
+    """One tick per usable single-coin response, with the response's further `kept` columns.
+
+    Cap and volume are still exactly as reported, so that validation sees even a fraction below zero.
+    """
     usable = parse_coin_responses(responses.where(was_ok())).where("is_usable")
     ticks = usable.select(
         "response_id",
@@ -56,6 +59,11 @@ def coin_ticks(responses: DataFrame, *kept: str) -> DataFrame:
     return ticks.withColumn("distance_from_ath_percent", distance_from_ath())
 
 
+def with_whole_amounts(ticks: DataFrame) -> DataFrame:
+    """Drop the fractions of cap and volume, which are stored and sent as whole dollars."""
+    return ticks.withColumns({name: F.col(name).try_cast("bigint") for name in (CAP, VOLUME)})
+
+
 def market_ticks(responses: DataFrame, accepted: Column) -> DataFrame:
     """One tick per coin listed in the bulk markets responses whose status is `accepted`."""
     lists = _answers_of(responses, "markets", accepted)
@@ -108,6 +116,15 @@ def trending_coins(responses: DataFrame) -> DataFrame:
     )
 
 
+def trending_mentions(responses: DataFrame) -> DataFrame:
+    """Every coin id that a trending response names, even if other entries of its list are malformed."""
+    lists = parse_object(_answers_of(responses, "trending", was_ok()), "body", schemas.record(coins=schemas.ANY_JSON))
+    entries = lists.withColumn("entry", F.explode(F.col("coins").try_cast("array<variant>")))
+    coin_id = F.try_variant_get("entry", "$.item.id", "variant")
+    named = entries.where(F.schema_of_variant(coin_id) == "STRING")
+    return named.select("response_id", "fetch_timestamp", coin_id.cast("string").alias("coin_id"))
+
+
 def fear_greed_readings(responses: DataFrame, missing_value: int | None = 0) -> DataFrame:
     """The newest reading of each sentiment response.
 

@@ -42,22 +42,13 @@ METRICS_RULES: Rules = {
 }
 
 
-def breaks(rules: Rules) -> Column:
-    """A filter for invalid rows, in a form that Parquet statistics can answer."""
-    return F.expr(" OR ".join(f"({condition})" for condition in rules.values()))
-
-
 def passes(rules: Rules) -> Column:
     """Whether a row breaks no rule; never null."""
-    return ~F.coalesce(breaks(rules), F.lit(False))
+    return F.expr(f"({' OR '.join(rules.values())}) IS NOT TRUE")
 
 
 def with_verdict(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add `is_valid`, and `reasons`: the names of all broken rules, in the rules' order."""
-    broken = (F.when(F.expr(condition), name) for name, condition in rules.items())
-    return rows.withColumns({"is_valid": passes(rules), "reasons": F.array_compact(F.array(*broken))})
-
-
-def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The invalid rows, whole, with their `reasons`."""
-    return with_verdict(rows.where(breaks(rules)), rules).drop("is_valid")
+    broken = (F.when(F.expr(condition), F.lit([name])).otherwise(F.array()) for name, condition in rules.items())
+    reasons = F.when(passes(rules), F.array()).otherwise(F.concat(*broken))
+    return rows.withColumns({"is_valid": passes(rules), "reasons": reasons})

@@ -79,8 +79,8 @@ def sentiment_and_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a coin's price moved in the 24 hours after it showed up on the trending list."""
-    trending = normalize.trending_coins(read_table(spark, data_dir, "feed_responses"))
-    return market_context.trending_follow_through(trending, read_ticks(spark, data_dir))
+    mentions = normalize.trending_mentions(read_table(spark, data_dir, "feed_responses"))
+    return market_context.trending_follow_through(mentions, read_ticks(spark, data_dir))
 
 
 def return_correlations(spark: SparkSession, data_dir: str, *, coins: int = 100) -> DataFrame:

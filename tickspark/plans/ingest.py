@@ -9,7 +9,7 @@ from tickspark.files import materialized, work_folder
 from tickspark.functions.market import PRICE, run_success_rate
 from tickspark.operators import messages, normalize
 from tickspark.operators.keyed import lookup, stacked
-from tickspark.operators.validation import passes
+from tickspark.operators.validation import with_verdict
 from tickspark.schemas import WHOLE_TICK_VALUE
 from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_NOW, INCOMING_FEED, RAW_TOPIC, SCHEDULED_FEED
@@ -48,17 +48,19 @@ def scheduled_ingest_run(
 def ingest_responses(responses: DataFrame, topics: Topics, store: HotStore, lake: Lake, now: datetime) -> DataFrame:
     """Deliver the ticks of single-coin `responses` to all three destinations, and count them per run."""
     runs = responses.groupBy("run_id").agg(F.min("fetch_timestamp").alias("batch_timestamp"))
-    normalized = normalize.coin_ticks(responses, "run_id").withColumnRenamed("response_id", "tick_id")
-    ticks = materialized(lookup(normalized, runs, ["run_id"]))
+    reported = normalize.coin_ticks(responses, "run_id").withColumnRenamed("response_id", "tick_id")
+    judged = normalize.with_whole_amounts(with_verdict(reported, store.prices.rules))
+    ticks = materialized(lookup(judged, runs, ["run_id"]))
     if not ticks.isEmpty():
+        outgoing = messages.scheduled_messages(ticks.drop("is_valid", "reasons"), "tick_id")
         in_parallel(
             responses.sparkSession,
-            lambda: topics.publish(RAW_TOPIC, SCHEDULED_FEED, messages.scheduled_messages(ticks, "tick_id")),
-            lambda: store.prices.insert(ticks, SCHEDULED_FEED, now),
+            lambda: topics.publish(RAW_TOPIC, SCHEDULED_FEED, outgoing),
+            lambda: store.prices.insert_judged(ticks, SCHEDULED_FEED, now),
             lambda: lake.append(ticks, SCHEDULED_FEED),
         )
 
-    fates = store.prices.with_presence(ticks, SCHEDULED_FEED).withColumn("is_valid", passes(store.prices.rules))
+    fates = store.prices.with_presence(ticks, SCHEDULED_FEED)
     delivered = F.count("tick_id")
     counts = stacked(runs, fates).groupBy("run_id").agg(
         F.min("batch_timestamp").alias("run_timestamp"),
@@ -103,7 +105,7 @@ def single_coin_publish(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def coin_detail_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each usable single-coin response into a typed tick with its distance from the high."""
-    return normalize.coin_ticks(read_table(spark, data_dir, "coin_responses"))
+    return normalize.with_whole_amounts(normalize.coin_ticks(read_table(spark, data_dir, "coin_responses")))
 
 
 def markets_list_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

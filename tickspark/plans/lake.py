@@ -27,6 +27,7 @@ def lake_catalog_setup(
     changes nothing.
     """
     lake = _lake_with_history(data_dir, work_folder(spark, "lake", output), database)
+    lake.register_all_partitions()
     lake.create_views(today)
     path = F.format_string("/".join(f"{name}=%d" for name in HOUR_COLUMNS), *HOUR_COLUMNS)
     return lake.read().groupBy(*HOUR_COLUMNS).agg(

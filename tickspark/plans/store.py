@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickspark.files import Location, materialized, work_folder
 from tickspark.functions.market import PRICE, VOLUME
 from tickspark.operators import inventory, normalize, run_health
-from tickspark.operators.keyed import stacked
+from tickspark.operators.keyed import stacked, without_keys_of
 from tickspark.operators.rollup import HOUR_KEY, HOURLY, STATISTICS, hourly_statistics, merge_hours
 from tickspark.operators.ticks import TICK_KEY, deduplicate, from_incoming, timed, unique_key
 from tickspark.operators.validation import passes
@@ -18,7 +18,7 @@ from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_NOW, DEFAULT_SETTINGS, HISTORY_FEED, INCOMING_FEED, METRICS_RETENTION_DAYS
 from tickspark.sources.hot_store import LATEST_PRICES_VIEW, TOP_MOVERS_VIEW, HotStore, ValidatedTable
 from tickspark.sources.tables import read_table
-from tickspark.sources.versioned import VersionedTable, by_day, by_month, without_keys_of
+from tickspark.sources.versioned import VersionedTable, by_day, by_month, by_week
 
 STORE_TABLES = ("price_ticks", "market_overviews", "run_metrics")
 
@@ -110,7 +110,7 @@ def store_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the table of hourly statistics per symbol; readers see the old one until it is done."""
-    hourly = VersionedTable(work_folder(spark, "rollup", output) / "hourly", HOURLY, by_day("hour_start"))
+    hourly = VersionedTable(work_folder(spark, "rollup", output) / "hourly", HOURLY, by_week("hour_start"))
     hourly.replace(hourly_statistics(read_table(spark, data_dir, "price_ticks")))
     return hourly.read().select(*HOUR_KEY, *STATISTICS)
 
@@ -118,11 +118,11 @@ def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, output: str | N
 def hourly_rollup_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fold the new ones among the incoming ticks into the hourly table, and return the changed hours.
 
-    Only days that gain a tick are rewritten. New ticks are first noted under the number of the merge,
+    Only weeks that gain a tick are rewritten. New ticks are first noted under the number of the merge,
     which the hourly table then applies once; so neither a stop nor a second run counts a tick twice.
     """
     folder = work_folder(spark, "rollup", output)
-    hourly = VersionedTable(folder / "hourly", HOURLY, by_day("hour_start"))
+    hourly = VersionedTable(folder / "hourly", HOURLY, by_week("hour_start"))
     merged = VersionedTable(folder / "merged_ticks", _MERGED_TICK, by_month("fetch_timestamp"))
     history = read_table(spark, data_dir, "price_ticks")
     if not hourly.exists():

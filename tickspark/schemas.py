@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -21,6 +22,8 @@ LONG = LongType()
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 INSTANT = TimestampType()
+EXACT = DecimalType(38, 18)
+ANY_JSON = VariantType()
 
 
 def record(*bases: StructType, **fields: DataType) -> StructType:
@@ -201,8 +204,8 @@ COIN_BODY = record(
     last_updated=INSTANT,
     market_data=record(
         current_price=record(usd=DOUBLE),
-        market_cap=record(usd=LONG),
-        total_volume=record(usd=LONG),
+        market_cap=record(usd=EXACT),
+        total_volume=record(usd=EXACT),
         price_change_24h=DOUBLE,
         price_change_percentage_24h=DOUBLE,
         price_change_percentage_7d=DOUBLE,
@@ -266,7 +269,7 @@ GLOBAL_DATA = record(
 
 TRENDING_ENTRY = record(item=record(id=TEXT, name=TEXT, symbol=TEXT, market_cap_rank=INT, score=INT))
 
-FEAR_GREED_ENTRY = record(value=VariantType(), value_classification=TEXT, timestamp=TEXT)
+FEAR_GREED_ENTRY = record(value=ANY_JSON, value_classification=TEXT, timestamp=TEXT)
 
 # Every member that the single, bulk and scheduled forms of a tick message may carry.
 TICK_VALUE = record(

@@ -1,5 +1,6 @@
 """Session defaults, and helpers for running several Spark actions over the same data."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,13 +20,23 @@ SESSION_DEFAULTS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# On one machine there are few tasks to feed, and listing folders is quicker than a job that lists them.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tickspark").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tickspark").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
 
 
 @contextmanager

@@ -20,11 +20,17 @@ def create_database(location: Location, database: str) -> None:
 
 
 def create_table(location: Location, table: str, schema: StructType, partition_columns: Sequence[str]) -> None:
-    """Declare `table` over `location` if missing, and register the partitions found there."""
+    """Declare `table` over `location`, with the partitions found there, unless it exists."""
+    if location.spark.catalog.tableExists(table):
+        return
     location.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_declarations(schema.fields)}) USING parquet "
         f"PARTITIONED BY ({', '.join(map(quoted, partition_columns))}) LOCATION {_literal(location)}"
     )
+    register_partitions(location, table)
+
+
+def register_partitions(location: Location, table: str) -> None:
     if location.names():
         location.spark.catalog.recoverPartitions(table)
 
@@ -49,6 +55,7 @@ def crawl(location: Location, database: str, name: str = "ticks") -> DataFrame:
     folder_fields = StructType([field for field in with_folders if field.name not in found.names])
     create_database(location, database)
     create_table(location, table, record(older, folder_fields), folder_fields.names)
+    register_partitions(location, table)
     declared = spark.table(table).schema
     retyped = [f.name for f in (*older, *newest) if f.name in declared.names and _type(f) != _type(declared[f.name])]
     if retyped:

@@ -18,7 +18,7 @@ from tickspark.files import Location
 from tickspark.functions.market import run_success_rate
 from tickspark.operators import market_reports
 from tickspark.operators.ticks import deduplicate, unique_key
-from tickspark.operators.validation import METRICS_RULES, OVERVIEW_RULES, TICK_RULES, Rules, passes, rejected
+from tickspark.operators.validation import METRICS_RULES, OVERVIEW_RULES, TICK_RULES, Rules, with_verdict
 from tickspark.schemas import DOUBLE, INSTANT, INT, TEXT, record
 from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_SETTINGS, METRICS_RETENTION_DAYS, JobSettings
@@ -48,11 +48,16 @@ class ValidatedTable:
         )
 
     def insert(self, rows: DataFrame, feed: str, now: datetime | Column) -> None:
+        """Store the valid `rows` and quarantine the others, unless they are there already."""
+        self.insert_judged(with_verdict(rows, self.rules), feed, now)
+
+    def insert_judged(self, rows: DataFrame, feed: str, now: datetime | Column) -> None:
+        """Like `insert`, for rows that carry their verdict."""
         stamped = rows.withColumns({"feed": F.lit(feed), "inserted_at": F.lit(now), "document_version": F.lit(1)})
         in_parallel(
             rows.sparkSession,
-            lambda: self._insert_valid(stamped.where(passes(self.rules))),
-            lambda: self.quarantine.insert_new(rejected(stamped, self.rules), self.identity),
+            lambda: self._insert_valid(stamped.where("is_valid").drop("is_valid", "reasons")),
+            lambda: self.quarantine.insert_new(stamped.where("NOT is_valid"), self.identity),
         )
 
     def with_presence(self, rows: DataFrame, feed: str) -> DataFrame:

@@ -15,14 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import EmptyBatchError, Location, publish_folders
+from tickspark.files import EmptyBatchError, Location, publish_folders, read_parquet
 from tickspark.functions.market import CAP, CHANGE, FIVE_CAP_TIERS, PRICE, VOLUME
 from tickspark.functions.times import HOUR, calendar_parts, utc_date
-from tickspark.operators.keyed import first_per_key
+from tickspark.operators.keyed import first_per_key, without_keys_of
 from tickspark.operators.ticks import unique_key, with_typed_times
-from tickspark.schemas import DOUBLE, INSTANT, INT, LONG, PRICE_TICKS, TEXT, conform, record
-from tickspark.sources.catalog import create_database, create_table, quoted
-from tickspark.sources.versioned import without_keys_of
+from tickspark.schemas import DOUBLE, INSTANT, INT, PRICE_TICKS, TEXT, conform, only, record
+from tickspark.sources.catalog import create_database, create_table, quoted, register_partitions
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 DAY_COLUMNS = HOUR_COLUMNS[:3]
@@ -44,6 +43,7 @@ LAKE_TICK = record(
 )
 
 _IDENTITY = ("feed", "tick_id")
+_SMALL_HOUR_ROWS = 20_000
 
 _LATEST_OF_TODAY = f"""
     SELECT symbol, tick.* FROM (
@@ -107,10 +107,14 @@ class Lake:
         self.table = f"{quoted(self.database)}.ticks"
 
     def create(self) -> None:
-        """Declare the database and the external table if missing, with the partitions on storage."""
+        """Declare the database and the external table if they are missing."""
         create_database(self.location, self.database)
         create_table(self.location, self.table, LAKE_TICK, HOUR_COLUMNS)
 
+    def register_all_partitions(self) -> None:
+        """Make every hour on storage queryable, including those that other writers put there."""
+        register_partitions(self.location, self.table)
+
     def create_views(self, today: date | None = None) -> None:
         """Create or replace the three views. Without `today` they follow the current UTC day."""
         day = f"DATE '{today}'" if today else "to_date(convert_timezone('UTC', localtimestamp()))"
@@ -133,11 +137,11 @@ class Lake:
         record_count = sum(sizes.values())
 
         # Storage is asked, not the catalog: an earlier try may have stopped between the two.
-        written = [str(folder) for folder in self._folders(sizes) if folder.exists()] if self.location.names() else []
-        if written:
-            stored = self.spark.read.schema(record(feed=TEXT, tick_id=LONG)).parquet(*written)
-            rows = conform(without_keys_of(rows, stored, _IDENTITY, record_count), LAKE_TICK)
-        writer = rows.hint("rebalance", *HOUR_COLUMNS).write.mode("append").partitionBy(*HOUR_COLUMNS)
+        if self.location.names():
+            written = [folder for folder in self._folders(sizes) if folder.exists()]
+            stored = read_parquet(self.spark, written, only(LAKE_TICK, *_IDENTITY))
+            rows = without_keys_of(rows, stored, _IDENTITY, record_count)
+        writer = _grouped_by_hour(rows, list(sizes.values())).write.mode("append").partitionBy(*HOUR_COLUMNS)
         # Under its own attempt number the job cannot commit files that a killed job left behind.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(2**31)).parquet(str(self.location))
 
@@ -174,6 +178,14 @@ def compact_by_day(hours: DataFrame, target: Location) -> DataFrame:
     return target.spark.read.schema(hours.schema).parquet(str(target))
 
 
+def _grouped_by_hour(rows: DataFrame, hour_sizes: list[int]) -> DataFrame:
+    """Bring each hour's rows together, so that it gets few files, and split the large hours."""
+    if max(hour_sizes) > _SMALL_HOUR_ROWS:
+        return rows.hint("rebalance", *HOUR_COLUMNS)
+    # Rebalancing goes by bytes, and would leave one task to open hundreds of small files in turn.
+    return rows.repartition(min(len(hour_sizes), rows.sparkSession.sparkContext.defaultParallelism), *HOUR_COLUMNS)
+
+
 def _as_lake_rows(ticks: DataFrame, feed: str) -> DataFrame:
     parts = calendar_parts("batch_timestamp")
     stamps = {

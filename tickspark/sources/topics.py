@@ -11,12 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.files import Location
-from tickspark.operators.keyed import with_place
+from tickspark.files import Location, read_parquet, write_atomically
+from tickspark.operators.keyed import with_place, without_keys_of
 from tickspark.schemas import INT, LONG, TOPIC_MESSAGES, conform, no_rows, record
-from tickspark.session import cached
 from tickspark.sources.tables import stream_files
-from tickspark.sources.versioned import without_keys_of
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +50,9 @@ class _Publish(NamedTuple):
     last_id: int
     producer: str
 
+    def overlaps(self, producer: str, first_id: int, last_id: int) -> bool:
+        return self.producer == producer and self.first_id <= last_id and first_id <= self.last_id
+
 
 class FolderTopics:
     """Topics as Parquet folders. Each publish appears at once, and no record is published twice."""
@@ -62,38 +63,25 @@ class FolderTopics:
 
     def publish(self, topic: str, producer: str, messages: DataFrame, partitions: int = TICK_PARTITIONS) -> int:
         """Append the messages that `producer` has not sent before, and return their number."""
+        count, first_id, last_id, entries = messages.agg(
+            F.count("*"), F.min("record_id"), F.max("record_id"), F.max("entry_index") + 1
+        ).first()
         earlier = self._publishes(topic)
-        with cached(messages):
-            count, first_id, last_id, entries = messages.agg(
-                F.count("*"), F.min("record_id"), F.max("record_id"), F.max("entry_index") + 1
-            ).first()
-            if not count:
-                return 0
-            retried = [p for p in earlier if p.producer == producer and p.first_id <= last_id and first_id <= p.last_id]
-            if retried:
-                messages = without_keys_of(messages, self._read(topic, retried), _MESSAGE_ID, count)
-                count = messages.count()
-                if not count:
-                    return 0
-
-            # Offsets only have to rise with the records, so as a rule they need no sorting.
-            span = (last_id - first_id + 1) * entries
-            if span <= _MAX_OFFSETS_PER_PUBLISH:
-                placed = messages.withColumn("place", (F.col("record_id") - first_id) * entries + F.col("entry_index"))
-            else:
-                placed, span = with_place(messages, _MESSAGE_ID), count + 1
+        retried = [publish for publish in earlier if count and publish.overlaps(producer, first_id, last_id)]
+        if retried:
+            messages = without_keys_of(messages, self._read(topic, retried), _MESSAGE_ID, count)
+            count = messages.count()
+        if count:
             start = earlier[-1].next_offset if earlier else 0
+            placed, span = _in_record_order(messages, first_id, last_id, entries, count)
             spread_by = F.coalesce("message_key", F.concat_ws("/", *_MESSAGE_ID))
-            addressed = placed.withColumns(
-                {
-                    "topic": F.lit(topic),
-                    "partition_id": F.pmod(F.hash(spread_by), F.lit(partitions)),
-                    "message_offset": F.col("place") + start,
-                }
-            )
-            staged = (self.root / "_staging").new_folder("publish")
-            conform(addressed, _PUBLISHED).write.parquet(str(staged))
-        staged.move_to(self.root / topic / f"{start + span:020d}_{first_id}_{last_id}_{producer}")
+            address = {
+                "topic": F.lit(topic),
+                "partition_id": F.pmod(F.hash(spread_by), F.lit(partitions)),
+                "message_offset": F.col("place") + start,
+            }
+            folder = self.root / topic / f"{start + span:020d}_{first_id}_{last_id}_{producer}"
+            write_atomically(conform(placed.withColumns(address), _PUBLISHED), folder, self.root)
         return _report_sent(count, producer, topic)
 
     def read(self, topic: str, producer: str | None = None) -> DataFrame:
@@ -108,8 +96,7 @@ class FolderTopics:
         return [_Publish(name, *map(int, parts[:3]), parts[3]) for name, parts in fields]
 
     def _read(self, topic: str, publishes: list[_Publish]) -> DataFrame:
-        paths = [f"{self.root}/{topic}/{publish.name}" for publish in publishes]
-        return self.spark.read.schema(_PUBLISHED).parquet(*paths) if paths else no_rows(self.spark, _PUBLISHED)
+        return read_parquet(self.spark, [self.root / topic / publish.name for publish in publishes], _PUBLISHED)
 
 
 class KafkaTopics:
@@ -172,6 +159,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed({**names, "partition": "partition_id"}), TOPIC_MESSAGES)
 
 
+def _in_record_order(
+    messages: DataFrame, first_id: int, last_id: int, entries: int, count: int
+) -> tuple[DataFrame, int]:
+    """Add a `place` that rises with the records, and return a bound that all places stay below."""
+    span = (last_id - first_id + 1) * entries
+    if span > _MAX_OFFSETS_PER_PUBLISH:
+        return with_place(messages, _MESSAGE_ID), count + 1
+    # Offsets may have gaps, so ids that lie close enough together need no sorting.
+    return messages.withColumn("place", (F.col("record_id") - first_id) * entries + F.col("entry_index")), span
+
+
 def _report_sent(count: int, producer: str, topic: str) -> int:
     logger.info("%s sent %d messages to %s", producer, count, topic)
     return count

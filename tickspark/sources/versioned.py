@@ -15,26 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickspark.functions.ordering import Keys, packed
+from tickspark.functions.ordering import Keys
 from tickspark.functions.times import day_of, utc_date
-from tickspark.schemas import conform, no_rows
+from tickspark.operators.keyed import without_keys_of
+from tickspark.schemas import conform
 from tickspark.session import cached
-from tickspark.files import Location
-
-# A batch's key hashes take 8 bytes each, so a broadcast of them stays within 32 MB.
-MAX_BROADCAST_KEYS = 4_000_000
+from tickspark.files import Location, read_parquet
 
 _WHOLE_TABLE = "all"
+_MERGED = "merged"
 _OFFSET_BLOCK_BITS = 24
 
 
 def by_day(time: str) -> Column:
-    """Partition names that sort by time; rows without a time sort last and so never expire."""
-    return F.coalesce(utc_date(time).cast("string"), F.lit("undated"))
+    return _partition_name(utc_date(time))
+
+
+def by_week(time: str) -> Column:
+    return _partition_name(F.trunc(utc_date(time), "week"))
 
 
 def by_month(time: str) -> Column:
-    return F.coalesce(F.trunc(utc_date(time), "month").cast("string"), F.lit("undated"))
+    return _partition_name(F.trunc(utc_date(time), "month"))
 
 
 def by_offset_block() -> Column:
@@ -66,7 +68,7 @@ class VersionedTable:
     def create(self) -> None:
         """Declare the table, empty, unless it exists."""
         if not self.exists():
-            self._commit({}, None)
+            self._commit({}, set())
 
     def partitions(self) -> list[str]:
         return sorted(self._head().folders)
@@ -87,9 +89,7 @@ class VersionedTable:
         """The rows as they stand now, from all partitions or only the named ones."""
         folders = self._head().folders
         names = folders if partitions is None else partitions
-        paths = [f"{self.root}/{folder}" for name in names for folder in folders.get(name, [])]
-        spark = self.root.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
+        return self._read([path for name in names for path in folders.get(name, [])])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.replace(rows, [], batch_id)
@@ -99,11 +99,8 @@ class VersionedTable:
         if self.has_batch(batch_id):
             return
         folders = self._head().folders
-        dropped = set(folders if partitions is None else partitions)
-        kept = {name: list(paths) for name, paths in folders.items() if name not in dropped}
-        for name, path in self._write(rows).items():
-            kept.setdefault(name, []).append(path)
-        self._commit(kept, batch_id)
+        names = folders if partitions is None else partitions
+        self._commit(self._write(rows), {path for name in names for path in folders.get(name, [])}, batch_id)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert: rewrite only the partitions that `rows` fall into, as `combine` of old and new."""
@@ -148,16 +145,18 @@ class VersionedTable:
         return expired
 
     def compact(self, max_writes: int = 32) -> None:
-        """Rewrite each partition that is spread over more than `max_writes` appends."""
-        scattered = [name for name, paths in self._head().folders.items() if len(paths) > max_writes]
+        """Merge the appends of each partition that has over `max_writes`; no row is merged twice."""
+        appends = ([path for path in paths if not path.startswith(_MERGED)] for paths in self._head().folders.values())
+        scattered = [path for paths in appends if len(paths) > max_writes for path in paths]
         if scattered:
-            self.replace(self.read(scattered), scattered)
+            self._commit(self._write(self._read(scattered), _MERGED), set(scattered))
 
     def vacuum(self) -> list[str]:
         """Delete the replaced folders that this run wrote, and return those of earlier runs."""
         live = _paths(self._head())
-        writes = self.root.names()
-        found = writes if self._partition is None else [f"{w}/{p}" for w in writes for p in (self.root / w).names()]
+        found = self.root.names()
+        if self._partition is not None:
+            found = [f"{write}/{part}" for write in found for part in (self.root / write).names()]
         unused = (self.root / path for path in found if path not in live)
         return [str(folder) for folder in unused if not folder.remove_if_own()]
 
@@ -166,9 +165,12 @@ class VersionedTable:
         partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
         return dict(rows.groupBy(partition).count().collect())
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _read(self, paths: list[str]) -> DataFrame:
+        return read_parquet(self.root.spark, [self.root / path for path in paths], self.schema)
+
+    def _write(self, rows: DataFrame, label: str = "write") -> dict[str, str]:
         """Write to a new folder and return the relative path of each partition in it."""
-        folder = self.root.new_folder("write")
+        folder = self.root.new_folder(label)
         name = str(folder).rpartition("/")[2]
         rows = conform(rows, self.schema)
         if self._partition is None:
@@ -197,9 +199,13 @@ class VersionedTable:
             self._known = self._load(number)
         return self._known
 
-    def _commit(self, folders: dict[str, list[str]], batch_id: int | None) -> None:
+    def _commit(self, added: dict[str, str], removed: set[str], batch_id: int | None = None) -> None:
         """Publish the version after the one last seen; this fails if another writer got there first."""
         base = self._known
+        folders: dict[str, list[str]] = {}
+        kept = [(name, path) for name, paths in base.folders.items() for path in paths if path not in removed]
+        for name, path in (*kept, *added.items()):
+            folders.setdefault(name, []).append(path)
         version = _Version(base.number + 1, base.last_batch if batch_id is None else batch_id, folders)
         document = {"schema": self.schema.simpleString(), "version": asdict(version)}
         self._version_file(version.number).write_text(json.dumps(document))
@@ -210,18 +216,9 @@ class VersionedTable:
                 (self.root / path).remove_if_own()
 
 
-def without_keys_of(rows: DataFrame, stored: DataFrame, key: Keys, row_count: int) -> DataFrame:
-    """Those of `rows`, `row_count` in number, whose `key` is not in `stored`.
-
-    For a small batch the stored side is first cut down to the batch's key hashes while it is
-    scanned, so the history is never shuffled. A large batch takes a plain shuffled join.
-    """
-    keyed = rows.withColumn("_key", packed(key))
-    taken = stored.select(packed(key).alias("_key"))
-    if row_count <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(keyed.select(F.xxhash64("_key").alias("_hash")))
-        taken = taken.join(hashes, F.xxhash64("_key") == F.col("_hash"), "left_semi")
-    return keyed.join(taken, "_key", "left_anti").drop("_key")
+def _partition_name(first_day: Column) -> Column:
+    """Names sort by time; rows without a time sort last and so never expire."""
+    return F.coalesce(first_day.cast("string"), F.lit("undated"))
 
 
 def _paths(version: _Version) -> set[str]:

@@ -24,8 +24,8 @@ from tickspark.session import cached, in_parallel
 from tickspark.settings import CONSUMED_TOPICS, DEFAULT_SETTINGS, PROCESSED_TOPIC, RAW_TOPIC
 from tickspark.sources.tables import stream_table
 from tickspark.sources.topics import KafkaTopics
-from tickspark.sources.versioned import VersionedTable, by_day, by_offset_block
-from tickspark.streaming.runner import BatchWriter, start_stream, wait_for
+from tickspark.sources.versioned import VersionedTable, by_offset_block, by_week
+from tickspark.streaming.runner import BatchLog, BatchWriter, start_stream, wait_for
 
 DEFAULT_GROUP = "enricher"
 ALERT_PERCENT = DEFAULT_SETTINGS.price_change_24h_percent
@@ -81,10 +81,10 @@ class Consumer:
         self.folder = folder
         self.group = group
         self.alert_percent = alert_percent
-        self.enriched = VersionedTable(folder / "enriched", _ENRICHED)
-        self.alerts = VersionedTable(folder / "alerts", ALERT_LINE)
-        self.passed_through = VersionedTable(folder / "passed_through", record(_RECEIPT, message_value=TEXT))
-        self.quarantine = VersionedTable(folder / "quarantine", record(_RECEIPT, message_value=TEXT, reason=TEXT))
+        self.enriched = BatchLog(folder / "enriched", _ENRICHED)
+        self.alerts = BatchLog(folder / "alerts", ALERT_LINE)
+        self.passed_through = BatchLog(folder / "passed_through", record(_RECEIPT, message_value=TEXT))
+        self.quarantine = BatchLog(folder / "quarantine", record(_RECEIPT, message_value=TEXT, reason=TEXT))
         self.counters = VersionedTable(folder / "counters", _COUNTERS)
 
     def start(self, stream: DataFrame, every_seconds: float | None, *more_writers: BatchWriter) -> StreamingQuery:
@@ -192,7 +192,7 @@ def stream_hourly_rollup(
 ) -> DataFrame:
     """Keep hourly statistics per symbol up to date from the raw topic; no message is too late."""
     folder = work_folder(spark, "rollup", output)
-    hourly = VersionedTable(folder / "hourly", HOURLY, by_day("hour_start"))
+    hourly = VersionedTable(folder / "hourly", HOURLY, by_week("hour_start"))
 
     def observations(batch: DataFrame) -> DataFrame:
         observed_at = F.coalesce(*EVENT_TIMES).alias("fetch_timestamp")

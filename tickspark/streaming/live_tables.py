@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickspark.files import work_folder
 from tickspark.functions.market import CHANGE, PRICE
 from tickspark.functions.ordering import newest_tick_first
-from tickspark.functions.times import micros, utc_date
+from tickspark.functions.times import micros
 from tickspark.operators.alerts import EPISODE, EPISODE_GAP, episode_pieces, fuse_episodes
 from tickspark.operators.keyed import first_per_key
 from tickspark.operators.ticks import TICK_KEY, timed
@@ -18,7 +18,7 @@ from tickspark.session import cached
 from tickspark.settings import DEFAULT_SETTINGS, HISTORY_FEED
 from tickspark.sources.hot_store import TickTable
 from tickspark.sources.tables import stream_table
-from tickspark.sources.versioned import VersionedTable, by_day
+from tickspark.sources.versioned import VersionedTable, by_week
 from tickspark.streaming.runner import start_stream, wait_for
 
 
@@ -69,19 +69,18 @@ def stream_alert_episodes(
 ) -> DataFrame:
     """Fold price alerts less than six hours apart into episodes, so that a lasting move notifies once.
 
-    A late tick may extend an old episode or fuse two. Episodes are stored by the day they end, and a
-    batch rewrites only the days that its earliest alert can reach.
+    A late tick may extend an old episode or fuse two. Episodes are stored by the week they end in, and a
+    batch rewrites only the weeks that its earliest alert can reach.
     """
     folder = work_folder(spark, "episodes", output)
-    episodes = VersionedTable(folder / "episodes", EPISODE, by_day("ended_at"))
+    episodes = VersionedTable(folder / "episodes", EPISODE, by_week("ended_at"))
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
         with cached(episode_pieces(batch, alert_percent)) as pieces:
             reach = F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(EPISODE_GAP))
-            (first_day,) = pieces.agg(utc_date(reach)).first()
-            if first_day is not None:
-                days = [day for day in episodes.partitions() if day >= first_day.isoformat()]
-                episodes.replace(fuse_episodes(episodes.read(days).unionByName(pieces)), days, batch_id)
+            (first_week,) = pieces.agg(reach.alias("reach")).select(by_week("reach")).first()
+            weeks = [week for week in episodes.partitions() if week >= first_week]
+            episodes.replace(fuse_episodes(episodes.read(weeks).unionByName(pieces)), weeks, batch_id)
 
     moves = stream_table(spark, data_dir, "price_ticks").select("symbol", "fetch_timestamp", PRICE, CHANGE)
     wait_for(start_stream(moves, fold_in, folder, every_seconds))

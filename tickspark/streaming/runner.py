@@ -4,13 +4,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tickspark.files import Location
+from tickspark.files import Location, read_parquet, write_atomically
+from tickspark.schemas import conform
 
 # Takes a micro-batch and its id. After a stop, Spark repeats the unfinished batch under the same id.
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+class BatchLog:
+    """An append-only output: plain Parquet, one folder per micro-batch, each written exactly once."""
+
+    def __init__(self, root: Location, schema: StructType):
+        self.root = root
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        folder = self.root / f"batch_id={batch_id}"
+        if not folder.exists():
+            write_atomically(conform(rows, self.schema), folder, self.root)
+
+    def read(self) -> DataFrame:
+        return read_parquet(self.root.spark, [self.root] if self.root.exists() else [], self.schema).drop("batch_id")
+
+
 def start_stream(
     stream: DataFrame, write: BatchWriter, folder: Location, every_seconds: float | None, output_mode: str = "append"
 ) -> StreamingQuery:
