@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import AwkwardTables
+from tests.support import land
+from tickspark.schemas import TABLES
 from tickspark.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +29,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    tables = AwkwardTables(seed=1)
+    return land(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in TABLES})

@@ -1,18 +1,21 @@
 """Building small tables, and comparing a job's result with the SQL that states it."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import tickspark
+from tickspark.files import Location
 from tickspark.schemas import TABLES
 from tickspark.settings import DEFAULT_NOW, RAW_TOPIC
 
@@ -24,7 +27,9 @@ def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
 
 
-def tick(tick_id: int, symbol: str | None = "AAA", at: datetime | None = NOW, price: float | None = 1.0, **more) -> dict:
+def tick(
+    tick_id: int, symbol: str | None = "AAA", at: datetime | None = NOW, price: float | None = 1.0, **more
+) -> dict:
     return {
         "tick_id": tick_id,
         "symbol": symbol,
@@ -140,6 +145,34 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to die at the first call of `owner.method` whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def interrupted(*arguments, **options):
+        if when(*arguments):
+            raise Stopped("stopped on purpose")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def stopping_before_write_to(name: str) -> AbstractContextManager[None]:
+    """Expect the block to die just before anything appears in the output folder called `name`."""
+    return stopping_at(Location, "move_to", lambda _, target: f"/{name}/" in str(target))
+
+
+def files_under(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """The files below `folder` with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

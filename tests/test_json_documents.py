@@ -79,7 +79,9 @@ def test_objects_decode_as_python_reads_them(spark):
     documents += [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{},{}", "{'real': 1}", '{"real": 1, "real": 2}']
     for row in records(parse_object(texts(spark, documents), "body", SCHEMA)):
         parsed = python_parse(row["body"])
-        assert row == {"id": row["id"], "body": row["body"], "is_object": isinstance(parsed, dict), **python_typed(parsed, SCHEMA)}
+        assert row == {
+            "id": row["id"], "body": row["body"], "is_object": isinstance(parsed, dict), **python_typed(parsed, SCHEMA)
+        }
 
 
 def test_arrays_give_rows_only_if_every_element_is_an_object(spark):
@@ -99,7 +101,9 @@ def test_arrays_give_rows_only_if_every_element_is_an_object(spark):
 
 
 def test_narrowing_needs_a_valid_document(spark):
-    documents = ['{"data": [{"a": 1}, 5]}', '{"data": []}', '{"data": {"a": 1}}', '{"data": [{"a": 1}', '{"data": ["{}"]}']
+    documents = [
+        '{"data": [{"a": 1}, 5]}', '{"data": []}', '{"data": {"a": 1}}', '{"data": [{"a": 1}', '{"data": ["{}"]}'
+    ]
     narrowed = keyed(narrowed_to(texts(spark, documents), "body", "data", "$[0]"), "id", "body")
     assert narrowed == {0: '{"a":1}', 1: None, 2: None, 3: None, 4: '"{}"'}
 

@@ -37,7 +37,12 @@ def threshold_alerts(ticks: DataFrame, settings: JobSettings) -> DataFrame:
         candidates.append(F.when(raised, alert))
     alerts = ticks.where(raises_any).select("*", F.inline(F.array_compact(F.array(*candidates))))
     return alerts.select(
-        "tick_id", "alert_type", display_symbol().alias("symbol"), "fetch_timestamp", "change_percent", "threshold_percent"
+        "tick_id",
+        "alert_type",
+        display_symbol().alias("symbol"),
+        "fetch_timestamp",
+        "change_percent",
+        "threshold_percent",
     )
 
 
@@ -80,7 +85,9 @@ def fuse_episodes(pieces: DataFrame) -> DataFrame:
     series = Window.partitionBy("symbol").orderBy("started_at", "ended_at")
     reach = F.max("ended_at").over(series.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.unix_micros("started_at") - F.unix_micros(reach) >= micros(EPISODE_GAP)
-    numbered = pieces.withColumn("starts_anew", starts_anew).withColumn("episode", F.count_if("starts_anew").over(series))
+    numbered = pieces.withColumn("starts_anew", starts_anew).withColumn(
+        "episode", F.count_if("starts_anew").over(series)
+    )
     episodes = numbered.groupBy("symbol", "episode").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),

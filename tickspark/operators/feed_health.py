@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.functions.market import PRICE
-from tickspark.functions.ordering import newest_tick_first
-from tickspark.functions.times import HOUR, micros, period_number, period_start, seconds_between
+from tickspark.functions.market import PRICE, percent_change
+from tickspark.functions.ordering import newest_tick_first, packed
+from tickspark.functions.times import HOUR, micros, period_number, period_start, seconds_between, utc_date
 from tickspark.operators.keyed import first_per_key, stacked
 from tickspark.operators.normalize import parse_coin_responses
-from tickspark.operators.ticks import timed
+from tickspark.operators.ticks import TICK_KEY, timed
 from tickspark.schemas import BRIEF_COIN_BODY
 from tickspark.settings import CYCLE_SECONDS
 
@@ -18,6 +18,7 @@ CYCLE = timedelta(seconds=CYCLE_SECONDS)
 MAIN_SOURCES = ("main_detail", "main_markets")
 SOURCE_PREFERENCE = (*MAIN_SOURCES, "backup_feed")
 TOO_MANY_REQUESTS = 429
+CALLS_PER_MINUTE = 100
 
 
 def freshness(ticks: DataFrame, now: datetime, stale_after: timedelta = HOUR) -> DataFrame:
@@ -80,13 +81,56 @@ def fetch_coverage(responses: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def call_rates(*response_tables: DataFrame, calls_per_minute: int = CALLS_PER_MINUTE) -> DataFrame:
+    """Per UTC hour, the calls made to all endpoints, the busiest minute, and the minutes over the limit."""
+    calls = stacked(*(responses.select("fetch_timestamp", "http_status") for responses in response_tables))
+    minutes = calls.groupBy(period_start("fetch_timestamp", timedelta(minutes=1)).alias("minute")).agg(
+        F.count("*").alias("made"), F.count_if(F.col("http_status") == TOO_MANY_REQUESTS).alias("refused")
+    )
+    return minutes.groupBy(period_start("minute", HOUR).alias("hour_start")).agg(
+        F.sum("made").alias("calls"),
+        F.sum("refused").alias("throttled"),
+        F.max("made").alias("peak_per_minute"),
+        F.count_if(F.col("made") > calls_per_minute).alias("minutes_over_limit"),
+    )
+
+
+def arrival_delays(ticks: DataFrame) -> DataFrame:
+    """Per source and lake day, how long ticks took from fetch to processing; over one cycle is late."""
+    delay = seconds_between("fetch_timestamp", "batch_timestamp")
+    return ticks.groupBy("data_source", utc_date("batch_timestamp").alias("lake_day")).agg(
+        F.count("*").alias("tick_count"),
+        F.count_if(delay > CYCLE_SECONDS).alias("late_ticks"),
+        F.count_if(utc_date("fetch_timestamp") < utc_date("batch_timestamp")).alias("from_earlier_days"),
+        F.count_if(delay < 0).alias("future_ticks"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def source_disagreements(ticks: DataFrame, tolerance_percent: float) -> DataFrame:
+    """The instants at which the sources' first positive prices for a symbol differ beyond a tolerance."""
+    priced = ticks.dropna(subset=list(TICK_KEY)).where(F.col(PRICE) > 0)
+    quotes = priced.groupBy(*TICK_KEY).agg(F.min_by(PRICE, "tick_id").alias(PRICE))
+    instants = quotes.groupBy("symbol", "fetch_timestamp").agg(
+        F.count("*").alias("sources"),
+        F.min_by("data_source", packed([PRICE, "data_source"])).alias("low_source"),
+        F.min(PRICE).alias("low_price"),
+        F.max_by("data_source", packed([PRICE, "data_source"])).alias("high_source"),
+        F.max(PRICE).alias("high_price"),
+    )
+    spread = percent_change("low_price", "high_price")
+    return instants.withColumn("spread_percent", spread).where(F.col("spread_percent") > tolerance_percent)
+
+
 def failover_series(ticks: DataFrame) -> DataFrame:
     """One price per symbol and cycle: the latest from the most preferred source that has one."""
     source = F.col("data_source")
-    usable = timed(ticks).where(F.col(PRICE) > 0).select(
-        "symbol", period_start("fetch_timestamp", CYCLE).alias("cycle_start"), "tick_id", source, PRICE, "fetch_timestamp"
-    )
+    cycle_start = period_start("fetch_timestamp", CYCLE).alias("cycle_start")
+    priced = timed(ticks).where(F.col(PRICE) > 0)
+    usable = priced.select("symbol", cycle_start, "tick_id", source, PRICE, "fetch_timestamp")
     merit = F.zeroifnull(F.array_position(F.lit(list(reversed(SOURCE_PREFERENCE))), source))
     chosen = first_per_key(usable, ["symbol", "cycle_start"], [-merit, *newest_tick_first()], candidates=F.count("*"))
     failed_over = source.isNull() | ~source.isin(*MAIN_SOURCES)
-    return chosen.select("symbol", "cycle_start", "tick_id", source, PRICE, failed_over.alias("failed_over"), "candidates")
+    return chosen.select(
+        "symbol", "cycle_start", "tick_id", source, PRICE, failed_over.alias("failed_over"), "candidates"
+    )

@@ -128,9 +128,13 @@ def sparkline_summaries(ticks: DataFrame) -> DataFrame:
     """Range, overall change and largest step of the positive points in each tick's price list."""
     points = F.filter("sparkline_7d", lambda point: point > 0)
     # The generator makes Spark filter each list once, however often the points are used.
-    listed = ticks.where(F.size("sparkline_7d") > 0).select("tick_id", "symbol", F.explode(F.array(points)).alias("points"))
+    listed = ticks.where(F.size("sparkline_7d") > 0).select(
+        "tick_id", "symbol", F.explode(F.array(points)).alias("points")
+    )
     count = F.size("points")
-    steps = F.zip_with("points", F.slice("points", 2, count), lambda point, following: F.abs(percent_change(point, following)))
+    steps = F.zip_with(
+        "points", F.slice("points", 2, count), lambda point, following: F.abs(percent_change(point, following))
+    )
     return listed.where(count > 0).select(
         "tick_id",
         "symbol",

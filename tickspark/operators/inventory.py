@@ -29,7 +29,9 @@ def bucket_totals(objects: DataFrame, now: datetime) -> DataFrame:
 def file_types(objects: DataFrame) -> DataFrame:
     """Objects and bytes by the lower-cased text after the key's last dot."""
     file_type = F.lower(F.substring_index("object_key", ".", -1)).alias("file_type")
-    return objects.groupBy(file_type).agg(F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_size_bytes"))
+    return objects.groupBy(file_type).agg(
+        F.count("*").alias("object_count"), F.sum("size_bytes").alias("total_size_bytes")
+    )
 
 
 def storage_classes(objects: DataFrame, now: datetime) -> DataFrame:
@@ -61,17 +63,7 @@ def promotion_backlog(objects: DataFrame) -> DataFrame:
 
 def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and file bytes of each of a few file-backed tables, and of all together. No column is read."""
-    sizes = (
-        rows.groupBy("_metadata.file_path", "_metadata.file_size")
-        .count()
-        .agg(
-            F.lit(name).alias("table_name"),
-            F.zeroifnull(F.sum("count")).alias("document_count"),
-            F.zeroifnull(F.sum("file_size")).alias("size_bytes"),
-        )
-        for name, rows in tables.items()
-    )
-    together = stacked(*sizes).agg(
+    together = stacked(*(_table_size(name, rows) for name, rows in tables.items())).agg(
         F.collect_list(F.struct("*")).alias("tables"),
         F.sum("document_count").alias("total_documents"),
         F.sum("size_bytes").alias("total_size_bytes"),
@@ -80,3 +72,15 @@ def table_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     return together.select("*", F.inline("tables")).select(
         "table_name", "document_count", "total_documents", "size_bytes", average, "total_size_bytes"
     )
+
+
+def _table_size(name: str, rows: DataFrame) -> DataFrame:
+    if rows.inputFiles():
+        files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    else:
+        files = rows.selectExpr("0 AS file_size", "0 AS count")
+    return files.agg(
+        F.lit(name).alias("table_name"),
+        F.zeroifnull(F.sum("count")).alias("document_count"),
+        F.zeroifnull(F.sum("file_size")).alias("size_bytes"),
+    )

@@ -97,9 +97,10 @@ def _typed(value: str, kind: DataType) -> str:
             members = (f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType)}" for field in kind)
             return f"named_struct({', '.join(members)})"
         case ArrayType():
+            at_once = f"from_json({value}, 'array<double>', map('allowNonNumericNumbers', 'false'))"
             # The parser gives up on a whole list at its first mistyped element.
             one_by_one = f"transform(from_json({value}, 'array<variant>'), item -> {_number('item', 'DOUBLE')})"
-            return f"coalesce(from_json({value}, 'array<double>', map('allowNonNumericNumbers', 'false')), {one_by_one})"
+            return f"coalesce({at_once}, {one_by_one})"
         case StringType():
             return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
         case TimestampType():

@@ -59,6 +59,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the
     partitions of hot keys. It cannot split a join that shares a shuffle with an aggregation on the
     same keys, which is how dimensions are usually made; joining on a packed key prevents that.
+    A `materialized` dimension is measured before the join starts, so if it is small, `rows` are not
+    shuffled at all.
     """
     keyed = dimension.withColumn("_key", packed(keys)).drop(*keys)
     return rows.withColumn("_key", packed(keys)).join(keyed, "_key", how).drop("_key")

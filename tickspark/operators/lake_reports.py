@@ -29,7 +29,9 @@ def daily_price_summary(ticks: DataFrame) -> DataFrame:
         F.avg(VOLUME).alias("avg_volume"),
         F.count("*").alias("data_points"),
     )
-    return days.selectExpr("symbol", "year(date) AS year", "month(date) AS month", "day(date) AS day", "* EXCEPT (symbol, date)")
+    return days.selectExpr(
+        "symbol", "year(date) AS year", "month(date) AS month", "day(date) AS day", "* EXCEPT (symbol, date)"
+    )
 
 
 def movers_of_day(ticks: DataFrame, day: date) -> DataFrame:

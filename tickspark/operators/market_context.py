@@ -19,7 +19,9 @@ TOTAL_CAP = "total_market_cap_usd"
 def market_shares(ticks: DataFrame, overviews: DataFrame) -> DataFrame:
     """Each tick's cap in percent of the whole market's, by the newest overview at most a day older."""
     fetched, day = F.col("fetch_timestamp"), period_number("fetch_timestamp", DAY)
-    capped = ticks.where(fetched.isNotNull() & (F.col(CAP) > 0)).select("tick_id", "symbol", fetched, CAP, day.alias("day"))
+    capped = ticks.where(fetched.isNotNull() & (F.col(CAP) > 0)).select(
+        "tick_id", "symbol", fetched, CAP, day.alias("day")
+    )
     # An overview can be in force only on its own day and the next, so days are independent.
     totals = overviews.where(fetched.isNotNull() & (F.col(TOTAL_CAP) > 0)).select(
         F.explode(F.array(day, day + 1)).alias("day"), fetched, fetched.alias("observed_at"), "overview_id", TOTAL_CAP
@@ -51,7 +53,9 @@ def sentiment_and_moves(ticks: DataFrame, readings: DataFrame) -> DataFrame:
             F.avg("change").alias("avg_change_percent"),
         )
     )
-    dated = readings.select(trade_date, "fear_greed_value", "fear_greed_classification", "fetch_timestamp", "response_id")
+    dated = readings.select(
+        trade_date, "fear_greed_value", "fear_greed_classification", "fetch_timestamp", "response_id"
+    )
     last_readings = first_per_key(dated, ["trade_date"], newest_first("fetch_timestamp", "response_id"))
     return days.join(last_readings.drop("fetch_timestamp", "response_id"), "trade_date", "left")
 
@@ -93,4 +97,6 @@ def identity_groups(ticks: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("root", "coin_id"))
     )
     groups = coins.groupBy("group_id").agg(F.count("*").alias("group_coins"), F.sum("owned").alias("group_symbols"))
-    return lookup(coins, groups, ["group_id"]).select("coin_id", "group_id", "group_coins", "group_symbols", "own_symbols")
+    return lookup(coins, groups, ["group_id"]).select(
+        "coin_id", "group_id", "group_coins", "group_symbols", "own_symbols"
+    )

@@ -42,7 +42,9 @@ def price_history(ticks: DataFrame, symbol: str, since: datetime) -> DataFrame:
     """Every tick of one symbol from `since` on, numbered from the oldest."""
     columns = ("symbol", "fetch_timestamp", "data_source", PRICE, CAP, VOLUME, CHANGE)
     recent = ticks.where((F.col("symbol") == symbol.upper()) & (F.col("fetch_timestamp") >= since))
-    return with_place(recent.select("tick_id", *columns), ["fetch_timestamp", "tick_id"]).select("tick_id", "place", *columns)
+    return with_place(
+        recent.select("tick_id", *columns), ["fetch_timestamp", "tick_id"]
+    ).select("tick_id", "place", *columns)
 
 
 def top_movers(ticks: DataFrame, limit: int = 20) -> DataFrame:
@@ -90,7 +92,9 @@ def dashboard_panels(ticks: DataFrame, overviews: DataFrame, metrics: DataFrame)
     panels their three counts, and the two gauges a colour `band`.
     """
     latest = latest_ticks(timed(ticks), "fetch_timestamp", "name", PRICE, CHANGE, RANK)
-    ranked = top_places(latest, [RANK, "symbol"], 10).selectExpr("*", "'top_ranked' AS panel", f"{PRICE} AS panel_value")
+    ranked = top_places(latest, [RANK, "symbol"], 10).selectExpr(
+        "*", "'top_ranked' AS panel", f"{PRICE} AS panel_value"
+    )
     movers = _largest_moves(latest, 5).selectExpr("*", "'top_movers' AS panel", f"{CHANGE} AS panel_value")
     market = newest_overview(overviews).selectExpr(
         "1 AS place",

@@ -59,7 +59,9 @@ def forecast_moves(ticks: DataFrame, first_forecast_day: date) -> DataFrame:
     if size >= _MIN_TRAINING_EXAMPLES:
         regression = LinearRegression(solver="normal", regParam=0.01)
         model = regression.fit(training.select(array_to_vector(F.array(*features)).alias("features"), "label"))
-        linear = sum((float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+        linear = sum(
+            (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
+        )
         predicted = F.least(F.greatest(linear, F.lit(0.0)), F.lit(highest_label))
     return examples.where(F.col("trade_date") >= first_forecast_day).select(
         "symbol",
@@ -87,7 +89,9 @@ def behaviour_clusters(ticks: DataFrame, clusters: int = 5, min_ticks: int = 5)
         .where(F.col("ticks") >= min_ticks)
         .drop("ticks")
     )
-    size, *moments = profiles.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    size, *moments = profiles.agg(
+        F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in features)
+    ).first()
     # Rounding and a fixed layout keep the segments the same however the ticks were partitioned.
     scaled = [
         F.round((F.col(name) - mean) / spread, 6)
@@ -130,7 +134,9 @@ def score_bad_prints(ticks: DataFrame) -> DataFrame:
         sides = (f"{figure}_before", f"{figure}_after")
         return F.least(F.greatest(figure, F.least(*sides)), F.greatest(*sides))
 
-    priced = timed(ticks, "coin_id").where(F.col(PRICE) > 0).select("tick_id", "coin_id", "fetch_timestamp", PRICE, VOLUME)
+    priced = timed(ticks, "coin_id").where(F.col(PRICE) > 0).select(
+        "tick_id", "coin_id", "fetch_timestamp", PRICE, VOLUME
+    )
     logs = priced.withColumns({"price": F.log(PRICE), "volume": F.log(VOLUME)})
     compared = materialized(with_neighbours(logs, ["coin_id"], TICK_ORDER, surroundings, before=3, after=3))
 
@@ -141,7 +147,8 @@ def score_bad_prints(ticks: DataFrame) -> DataFrame:
         normal_steps.append(F.when(F.count(step) >= _MIN_STEPS_TO_LEARN, normal).alias(f"{figure}_step"))
         scores[figure] = F.abs(F.col(figure) - expected(figure)) / F.col(f"{figure}_step")
         is_flagged |= F.zeroifnull(scores[figure]) > limit
-    return lookup(compared, compared.groupBy("coin_id").agg(*normal_steps), ["coin_id"]).select(
+    learned = materialized(compared.groupBy("coin_id").agg(*normal_steps))
+    return lookup(compared, learned, ["coin_id"]).select(
         *priced.columns,
         F.exp(expected("price")).alias("expected_price"),
         *(score.alias(f"{figure}_score") for figure, score in scores.items()),

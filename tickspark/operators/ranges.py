@@ -24,7 +24,9 @@ def split_into_ranges(rows: DataFrame, series: Sequence[str], order: Sequence[st
     """
     types = dict(rows.dtypes)
     series_hash = f"xxhash64({', '.join(series)})"
-    keys = [series_hash, *(f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order)]
+    keys = [
+        series_hash, *(f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order)
+    ]
     cuts = _draw_cuts(rows.selectExpr(*keys))
     is_cut = f"{series_hash} IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})" if cuts else "false"
 

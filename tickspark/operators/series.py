@@ -32,7 +32,9 @@ class Running(NamedTuple):
 def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
     """Add running `totals` along `order`, which must leave no ties, within each series."""
     ranged, cut = split_into_ranges(rows, series, order)
-    per_range = cut.groupBy(*series, RANGE).agg(*(total.combine(total.value).alias(name) for name, total in totals.items()))
+    per_range = cut.groupBy(*series, RANGE).agg(
+        *(total.combine(total.value).alias(name) for name, total in totals.items())
+    )
     carried, running = {}, {}
     for name, total in totals.items():
         direction = F.desc if total.to_end else F.asc

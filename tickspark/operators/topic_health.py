@@ -1,13 +1,14 @@
 """Offsets, consumer lag, and audits of what the topics carry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickspark.files import materialized
 from tickspark.functions.market import PRICE
 from tickspark.functions.times import seconds_between
 from tickspark.operators.keyed import first_per_key, lookup, stacked
 from tickspark.operators.messages import POSITION, decode, on_topics
-from tickspark.operators.series import Running, with_running
+from tickspark.operators.series import Running, with_neighbours, with_running
 from tickspark.operators.ticks import TICK_KEY
 from tickspark.settings import RAW_TOPIC
 
@@ -30,7 +31,8 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group is behind on each partition, in offsets and in messages that really exist."""
-    positions = committed_positions(commits).drop("commit_id").withColumnRenamed("next_offset", "committed_offset")
+    in_force = committed_positions(commits).drop("commit_id")
+    positions = materialized(in_force.withColumnRenamed("next_offset", "committed_offset"))
     log = messages.select(*POSITION, "message_timestamp")
     ends = log.groupBy(*PARTITION).agg((F.max("message_offset") + 1).alias("end_offset"))
     # Only the backlog has to be freed of redeliveries, and it is usually a sliver of the log.
@@ -47,11 +49,22 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def commit_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group's position backwards, so that messages were read again."""
+
+    def previous(series: WindowSpec) -> dict[str, Column]:
+        return {"previous_offset": F.lag("next_offset").over(series)}
+
+    steps = with_neighbours(commits, ["consumer_group", *PARTITION], ["commit_id"], previous, before=1)
+    return steps.withColumn("offsets_rewound", F.expr("previous_offset - next_offset")).where("offsets_rewound > 0")
+
+
 def key_order_audit(messages: DataFrame) -> DataFrame:
     """Per key: whether it stayed on one partition, and how many messages were overtaken there."""
     lane = ["topic", "message_key", "partition_id"]
     keyed = messages.where(F.col("message_key").isNotNull()).select(*lane, "message_offset", "message_timestamp")
-    clocked = with_running(keyed.distinct(), lane, ["message_offset"], clock=Running(F.max, F.col("message_timestamp")))
+    clock = Running(F.max, F.col("message_timestamp"))
+    clocked = with_running(materialized(keyed.distinct()), lane, ["message_offset"], clock=clock)
     delay = F.zeroifnull(seconds_between("message_timestamp", "clock"))
     keys = clocked.groupBy("topic", "message_key").agg(
         F.count("*").alias("message_count"),
@@ -70,7 +83,9 @@ def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
         .dropna(subset=list(TICK_KEY))
         .distinct()
     )
-    twins = ticks.groupBy(*TICK_KEY).agg(F.min("tick_id").alias("tick_id"), F.min_by(PRICE, "tick_id").alias("stored_price"))
+    twins = ticks.groupBy(*TICK_KEY).agg(
+        F.min("tick_id").alias("tick_id"), F.min_by(PRICE, "tick_id").alias("stored_price")
+    )
     status = (
         F.when(F.col("tick_id").isNull(), "missing")
         .when(F.col("message_price").eqNullSafe(F.col("stored_price")), "matched")

@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickspark.operators import alerts, correlation, feed_health, indicators, market_context, models, normalize, sketches
+from tickspark.operators import (
+    alerts,
+    correlation,
+    feed_health,
+    indicators,
+    market_context,
+    models,
+    normalize,
+    sketches,
+)
 from tickspark.sources.tables import read_settings, read_table, read_ticks
 
 DEFAULT_FIRST_FORECAST_DAY = date(2025, 1, 6)
@@ -93,7 +102,9 @@ def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_context.identity_groups(read_ticks(spark, data_dir))
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, *, first_day: date = DEFAULT_FIRST_FORECAST_DAY) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, *, first_day: date = DEFAULT_FIRST_FORECAST_DAY
+) -> DataFrame:
     """Learn from the days before `first_day` how large each symbol's moves will be on each later day."""
     return models.forecast_moves(read_ticks(spark, data_dir), first_day)
 

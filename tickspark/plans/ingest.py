@@ -38,16 +38,20 @@ def scheduled_ingest_run(
     store, lake = HotStore(folder / "hot_store"), Lake(folder / "lake", database)
     store.create()
     lake.create()
-    runs = ingest_responses(read_table(spark, data_dir, "coin_responses"), open_topics(folder, brokers), store, lake, now)
+    runs = ingest_responses(
+        read_table(spark, data_dir, "coin_responses"), open_topics(folder, brokers), store, lake, now
+    )
     succeeded = runs.where(F.col("status") == "success")
-    store.insert_metrics(succeeded.withColumnsRenamed({"run_id": "metric_id", "status": "upload_status"}), SCHEDULED_FEED, now)
+    store.insert_metrics(
+        succeeded.withColumnsRenamed({"run_id": "metric_id", "status": "upload_status"}), SCHEDULED_FEED, now
+    )
     store.clean_up(now)
     return runs
 
 
 def ingest_responses(responses: DataFrame, topics: Topics, store: HotStore, lake: Lake, now: datetime) -> DataFrame:
     """Deliver the ticks of single-coin `responses` to all three destinations, and count them per run."""
-    runs = responses.groupBy("run_id").agg(F.min("fetch_timestamp").alias("batch_timestamp"))
+    runs = materialized(responses.groupBy("run_id").agg(F.min("fetch_timestamp").alias("batch_timestamp")))
     reported = normalize.coin_ticks(responses, "run_id").withColumnRenamed("response_id", "tick_id")
     judged = normalize.with_whole_amounts(with_verdict(reported, store.prices.rules))
     ticks = materialized(lookup(judged, runs, ["run_id"]))

@@ -19,7 +19,12 @@ logger = logging.getLogger(__name__)
 
 
 def lake_catalog_setup(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, database: str | None = None, today: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    database: str | None = None,
+    today: date | None = None,
 ) -> DataFrame:
     """Write the history as a lake at `output`, declare its table and views, and describe each partition.
 
@@ -39,14 +44,18 @@ def lake_catalog_setup(
     )
 
 
-def lake_batch_load(spark: SparkSession, data_dir: str, *, output: str | None = None, database: str | None = None) -> DataFrame:
+def lake_batch_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, database: str | None = None
+) -> DataFrame:
     """Append the incoming ticks to the lake, stamped and with typed times, and read them back.
 
     An empty batch is refused, and a batch that is loaded again adds no rows.
     """
     lake = Lake(work_folder(spark, "lake", output), database)
     lake.create()
-    upload = lake.append(read_table(spark, data_dir, "incoming_ticks").withColumnRenamed("record_id", "tick_id"), INCOMING_FEED)
+    upload = lake.append(
+        read_table(spark, data_dir, "incoming_ticks").withColumnRenamed("record_id", "tick_id"), INCOMING_FEED
+    )
     logger.info("upload to %s: %s, %d records", lake.location, upload.status, upload.record_count)
     return lake.read().where(F.col("feed") == INCOMING_FEED).select(
         F.col("tick_id").alias("record_id"),
@@ -76,11 +85,15 @@ def lake_partition_expiry(
         logger.info("%s %s", "deleted" if is_deleted else "dropped but left on storage:", lake.location / hour.path)
     after = lake.read().groupBy(*HOUR_COLUMNS).count()
     return before.join(after, list(HOUR_COLUMNS), "left").select(
-        *HOUR_COLUMNS, F.col("count").isNull().alias("dropped"), "rows_before", F.zeroifnull("count").alias("rows_after")
+        *HOUR_COLUMNS, F.col("count").isNull().alias("dropped"), "rows_before", F.zeroifnull("count").alias(
+            "rows_after"
+        )
     )
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, *, lake: str | None = None, output: str | None = None) -> DataFrame:
+def lake_compaction(
+    spark: SparkSession, data_dir: str, *, lake: str | None = None, output: str | None = None
+) -> DataFrame:
     """Rewrite the hourly `lake` at `output` as few daily files without repeats, and compare the two.
 
     Without an hourly lake, one is first written from the history.
@@ -100,7 +113,9 @@ def lake_compaction(spark: SparkSession, data_dir: str, *, lake: str | None = No
     )
 
 
-def lake_object_listing(spark: SparkSession, data_dir: str, *, bucket: str | None = None, prefix: str = LAKE_PREFIX) -> DataFrame:
+def lake_object_listing(
+    spark: SparkSession, data_dir: str, *, bucket: str | None = None, prefix: str = LAKE_PREFIX
+) -> DataFrame:
     """List key, size and modification time of the files under `prefix`, without opening any.
 
     Without a `bucket`, a new one is listed after the history has been written to it as a lake.
@@ -127,11 +142,21 @@ def raw_to_processed_promotion(
     zone.land(read_table(spark, data_dir, "incoming_ticks"))
     zone.promote(now)
     return zone.read_processed().select(
-        "record_id", "symbol", "name", PRICE, "fetch_timestamp", "source_folder", "source_key", "processing_timestamp", "stage"
+        "record_id",
+        "symbol",
+        "name",
+        PRICE,
+        "fetch_timestamp",
+        "source_folder",
+        "source_key",
+        "processing_timestamp",
+        "stage",
     )
 
 
-def json_export(spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_NOW) -> DataFrame:
+def json_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """Export all ticks without loss as JSON lines with a manifest, and read their main columns back."""
     ticks, folder = read_table(spark, data_dir, "price_ticks"), work_folder(spark, "export", output)
     export_json(ticks, folder, now)

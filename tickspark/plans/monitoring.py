@@ -21,10 +21,32 @@ def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_fetch_coverage(spark: SparkSession, data_dir: str, *, settings_id: str = "default") -> DataFrame:
     """Compare the configured coins with the calls made: fetched, throttled, failing or never asked for."""
-    return feed_health.fetch_coverage(read_table(spark, data_dir, "coin_responses"), settings_row(spark, data_dir, settings_id))
+    return feed_health.fetch_coverage(
+        read_table(spark, data_dir, "coin_responses"), settings_row(spark, data_dir, settings_id)
+    )
 
 
-def run_metrics_history(spark: SparkSession, data_dir: str, *, hours: int = 24, now: datetime = DEFAULT_NOW) -> DataFrame:
+def api_call_rates(
+    spark: SparkSession, data_dir: str, *, calls_per_minute: int = feed_health.CALLS_PER_MINUTE
+) -> DataFrame:
+    """How close each hour's API calls came to the rate limit, and how many were throttled."""
+    responses = (read_table(spark, data_dir, name) for name in ("coin_responses", "feed_responses"))
+    return feed_health.call_rates(*responses, calls_per_minute=calls_per_minute)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each source's ticks reach the lake, and how many land in a later day than they belong to."""
+    return feed_health.arrival_delays(read_ticks(spark, data_dir))
+
+
+def source_disagreements(spark: SparkSession, data_dir: str, *, tolerance_percent: float = 0.0) -> DataFrame:
+    """The instants at which sources report different prices for one symbol, so that failover would jump."""
+    return feed_health.source_disagreements(read_ticks(spark, data_dir), tolerance_percent)
+
+
+def run_metrics_history(
+    spark: SparkSession, data_dir: str, *, hours: int = 24, now: datetime = DEFAULT_NOW
+) -> DataFrame:
     """The run metrics since `hours` ago with their success rates, newest first."""
     return run_health.metrics_history(read_table(spark, data_dir, "run_metrics"), now - timedelta(hours=hours))
 
@@ -56,7 +78,14 @@ def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind on each partition."""
-    return topic_health.consumer_lag(read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages"))
+    return topic_health.consumer_lag(
+        read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages")
+    )
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a consumer group's position was reset or fell back, and by how many offsets."""
+    return topic_health.commit_rewinds(read_table(spark, data_dir, "consumer_commits"))
 
 
 def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +105,9 @@ def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, *, share_percent: float = 1.0) -> DataFrame:
     """The keys that dominate the raw topic, and so overload single partitions."""
-    return sketches.hot_keys(messages.on_topics(read_table(spark, data_dir, "topic_messages"), [RAW_TOPIC]), share_percent)
+    return sketches.hot_keys(
+        messages.on_topics(read_table(spark, data_dir, "topic_messages"), [RAW_TOPIC]), share_percent
+    )
 
 
 def approx_tracked_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from tickspark.sources.tables import read_table
 
 def tick_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write valid and quarantined ticks apart, and list the quarantined ones with every broken rule."""
-    judged = write_by_verdict(read_table(spark, data_dir, "price_ticks"), TICK_RULES, work_folder(spark, "judged", output))
+    judged = write_by_verdict(
+        read_table(spark, data_dir, "price_ticks"), TICK_RULES, work_folder(spark, "judged", output)
+    )
     return judged.where(F.col("verdict") == "quarantined").select("tick_id", *TICK_KEY, "reasons")
 
 
@@ -35,7 +37,9 @@ def run_metrics_validation(spark: SparkSession, data_dir: str, *, output: str |
 
 def write_by_verdict(rows: DataFrame, rules: Rules, folder: Location) -> DataFrame:
     """In one pass, write whole rows to `verdict=valid` or `verdict=quarantined` in a new folder; read it."""
-    judged = with_verdict(rows, rules).withColumn("verdict", F.when(F.col("is_valid"), "valid").otherwise("quarantined"))
+    judged = with_verdict(rows, rules).withColumn(
+        "verdict", F.when(F.col("is_valid"), "valid").otherwise("quarantined")
+    )
     judged.write.partitionBy("verdict").parquet(str(folder))
     return rows.sparkSession.read.schema(judged.schema).parquet(str(folder))
 

@@ -21,7 +21,12 @@ READ_MESSAGE = record(TOPIC_MESSAGES, status=TEXT)
 
 
 def consumer_resume(
-    spark: SparkSession, data_dir: str, *, group: str = "archiver", output: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    group: str = "archiver",
+    output: str | None = None,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Work off a consumer group's backlog from its committed positions, and return what was read.
 
@@ -30,15 +35,21 @@ def consumer_resume(
     nothing twice. A partition on which the group never committed starts at its end.
     """
     folder = work_folder(spark, "consumer", output)
-    processed, failed = (VersionedTable(folder / name, READ_MESSAGE, by_offset_block()) for name in ("processed", "failed"))
+    processed, failed = (
+        VersionedTable(folder / name, READ_MESSAGE, by_offset_block()) for name in ("processed", "failed")
+    )
     own_commits = VersionedTable(folder / "commits", CONSUMER_COMMITS)
 
     commits = read_table(spark, data_dir, "consumer_commits").unionByName(own_commits.read())
     positions = materialized(committed_positions(messages.on_topics(commits).where(F.col("consumer_group") == group)))
     # The lowest position is a constant that the scan can use to skip what was read long ago.
     (lowest,) = positions.agg(F.min("next_offset")).first()
-    log = messages.on_topics(read_table(spark, data_dir, "topic_messages")).where(F.col("message_offset") >= F.lit(lowest))
-    unread = lookup(log, positions.select(*PARTITION, "next_offset"), PARTITION, "inner").where("message_offset >= next_offset")
+    log = messages.on_topics(
+        read_table(spark, data_dir, "topic_messages")
+    ).where(F.col("message_offset") >= F.lit(lowest))
+    unread = lookup(
+        log, positions.select(*PARTITION, "next_offset"), PARTITION, "inner"
+    ).where("message_offset >= next_offset")
     backlog = materialized(messages.decode(messages.first_deliveries(unread)).select(*READ_MESSAGE.names))
 
     in_parallel(
@@ -53,7 +64,12 @@ def consumer_resume(
 
 
 def topic_replay(
-    spark: SparkSession, data_dir: str, *, reset: str = "earliest", output: str | None = None, brokers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reset: str = "earliest",
+    output: str | None = None,
+    brokers: str | None = None,
 ) -> DataFrame:
     """Replace the table at `output` by the typed ticks on the raw topic, whatever was committed.
 

@@ -30,7 +30,9 @@ def latest_prices_for_symbols(
 
 
 def price_history(
-    spark: SparkSession, data_dir: str, *, symbol: str = DEFAULT_REQUEST[0], hours: int = 24, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, symbol: str = DEFAULT_REQUEST[
+        0
+    ], hours: int = 24, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """All ticks of one symbol since `hours` ago, oldest first."""
     return market_reports.price_history(read_ticks(spark, data_dir), symbol, now - timedelta(hours=hours))
@@ -48,7 +50,9 @@ def top_movers_latest(spark: SparkSession, data_dir: str, *, limit: int = 20) ->
 
 def market_summary(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """One row: the symbols tracked, the newest market overview, and totals over the latest ticks."""
-    return market_reports.market_summary(read_ticks(spark, data_dir), read_table(spark, data_dir, "market_overviews"), now)
+    return market_reports.market_summary(
+        read_ticks(spark, data_dir), read_table(spark, data_dir, "market_overviews"), now
+    )
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -75,7 +79,9 @@ def cap_distribution_today(spark: SparkSession, data_dir: str, *, now: datetime
     return lake_reports.coins_by_cap_tier(read_ticks(spark, data_dir), day_of(now))
 
 
-def largest_moves_of_day(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, limit: int = 10) -> DataFrame:
+def largest_moves_of_day(
+    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, limit: int = 10
+) -> DataFrame:
     """The ticks with the largest 24-hour change on the lake day of `now`."""
     return lake_reports.largest_moves_of_day(read_ticks(spark, data_dir), day_of(now), limit)
 
@@ -85,7 +91,9 @@ def cap_distribution_of_day(spark: SparkSession, data_dir: str, *, now: datetime
     return lake_reports.ticks_by_cap_tier(read_ticks(spark, data_dir), day_of(now))
 
 
-def price_volatility(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, days_back: int = 1) -> DataFrame:
+def price_volatility(
+    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, days_back: int = 1
+) -> DataFrame:
     """Rank symbols by price spread over mean, on the lake days from `days_back` to the month's end."""
     today = day_of(now)
     month_end = today.replace(day=calendar.monthrange(today.year, today.month)[1])

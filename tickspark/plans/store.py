@@ -79,7 +79,9 @@ def hot_store_load(
     is_valid = passes(store.prices.rules)
     outcome = F.when(~is_valid, "rejected").when(F.col("is_present"), "inserted").otherwise("duplicate")
     return store.prices.with_presence(incoming, INCOMING_FEED).select(
-        F.col("tick_id").alias("record_id"), "run_id", *TICK_KEY, outcome.alias("outcome"), is_valid.alias("counts_as_stored")
+        F.col("tick_id").alias("record_id"), "run_id", *TICK_KEY, outcome.alias("outcome"), is_valid.alias(
+            "counts_as_stored"
+        )
     )
 
 
@@ -162,7 +164,9 @@ def retention_cleanup(
         ("run_metrics", "run_timestamp", METRICS_RETENTION_DAYS),
         ("bucket_objects", "last_modified", retention_days),
     )
-    steps = (partial(_expire_copy, data_dir, folder, name, time, now - timedelta(days=days)) for name, time, days in rules)
+    steps = (
+        partial(_expire_copy, data_dir, folder, name, time, now - timedelta(days=days)) for name, time, days in rules
+    )
     return stacked(*in_parallel(spark, *steps))
 
 

@@ -87,7 +87,9 @@ class TickTable(ValidatedTable):
         super().__init__(root, "price_ticks", _STORED_TICK, rules, "fetch_timestamp", by_day("fetch_timestamp"))
 
     def _insert_valid(self, rows: DataFrame) -> None:
-        stamps = {"processed_timestamp": F.col("inserted_at"), "data_type": F.lit("realtime"), "stage": F.lit("hot_store")}
+        stamps = {
+            "processed_timestamp": F.col("inserted_at"), "data_type": F.lit("realtime"), "stage": F.lit("hot_store")
+        }
         self.rows.insert_new(deduplicate(rows).withColumns(stamps), unique_key(*self.identity))
 
 
@@ -98,7 +100,9 @@ class HotStore:
         self.root = root
         self.prices = TickTable(root)
         self.overviews = ValidatedTable(
-            root, "market_overviews", schemas.MARKET_OVERVIEWS, OVERVIEW_RULES, "fetch_timestamp", by_month("fetch_timestamp")
+            root, "market_overviews", schemas.MARKET_OVERVIEWS, OVERVIEW_RULES, "fetch_timestamp", by_month(
+                "fetch_timestamp"
+            )
         )
         self.metrics = ValidatedTable(
             root, "run_metrics", _STORED_METRICS, METRICS_RULES, "run_timestamp", by_month("run_timestamp")

@@ -47,7 +47,8 @@ _SMALL_HOUR_ROWS = 20_000
 
 _LATEST_OF_TODAY = f"""
     SELECT symbol, tick.* FROM (
-        SELECT symbol, max_by(struct(name, {PRICE}, {CHANGE}, {CAP}, {VOLUME}), struct(fetch_timestamp, -tick_id)) AS tick
+        SELECT symbol,
+            max_by(struct(name, {PRICE}, {CHANGE}, {CAP}, {VOLUME}), struct(fetch_timestamp, -tick_id)) AS tick
         FROM {{table}} WHERE make_date(year, month, day) = {{today}} GROUP BY symbol
     )"""
 
@@ -56,7 +57,8 @@ _VIEWS = {
         SELECT symbol, year, month, day, avg({PRICE}) AS avg_price, min({PRICE}) AS min_price,
             max({PRICE}) AS max_price, avg({VOLUME}) AS avg_volume, count(*) AS data_points
         FROM {{table}} GROUP BY ALL""",
-    "top_movers_24h": f"{_LATEST_OF_TODAY} WHERE tick.{CHANGE} IS NOT NULL ORDER BY abs({CHANGE}) DESC, symbol NULLS LAST",
+    "top_movers_24h": f"""
+        {_LATEST_OF_TODAY} WHERE tick.{CHANGE} IS NOT NULL ORDER BY abs({CHANGE}) DESC, symbol NULLS LAST""",
     "market_cap_distribution": f"""
         SELECT {FIVE_CAP_TIERS.sql(CAP)} AS market_cap_category, count(*) AS coin_count,
             sum({CAP}) AS total_market_cap, avg({CAP}) AS avg_market_cap

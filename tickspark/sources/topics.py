@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tickspark.files import Location, read_parquet, write_atomically
 from tickspark.operators.keyed import with_place, without_keys_of
-from tickspark.schemas import INT, LONG, TOPIC_MESSAGES, conform, no_rows, record
+from tickspark.schemas import INT, LONG, TOPIC_MESSAGES, conform, record
+from tickspark.settings import METRICS_TOPIC, PROCESSED_TOPIC, RAW_TOPIC
 from tickspark.sources.tables import stream_files
 
 logger = logging.getLogger(__name__)
 
 RESET_POSITIONS = ("earliest", "latest")
-TICK_PARTITIONS = 3
+PARTITION_COUNTS = {RAW_TOPIC: 3, PROCESSED_TOPIC: 3, METRICS_TOPIC: 1}
 
 # Kafka producer settings: durable and duplicate-free, compressed in batches of 16 KB or 100 ms.
 PRODUCER_OPTIONS = {
@@ -61,7 +62,7 @@ class FolderTopics:
         self.root = root
         self.spark = root.spark
 
-    def publish(self, topic: str, producer: str, messages: DataFrame, partitions: int = TICK_PARTITIONS) -> int:
+    def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
         """Append the messages that `producer` has not sent before, and return their number."""
         count, first_id, last_id, entries = messages.agg(
             F.count("*"), F.min("record_id"), F.max("record_id"), F.max("entry_index") + 1
@@ -77,7 +78,7 @@ class FolderTopics:
             spread_by = F.coalesce("message_key", F.concat_ws("/", *_MESSAGE_ID))
             address = {
                 "topic": F.lit(topic),
-                "partition_id": F.pmod(F.hash(spread_by), F.lit(partitions)),
+                "partition_id": F.pmod(F.hash(spread_by), F.lit(PARTITION_COUNTS.get(topic, 1))),
                 "message_offset": F.col("place") + start,
             }
             folder = self.root / topic / f"{start + span:020d}_{first_id}_{last_id}_{producer}"
@@ -100,20 +101,21 @@ class FolderTopics:
 
 
 class KafkaTopics:
-    """Topics on Kafka. The spark-sql-kafka connector must be on the class path."""
+    """Topics on Kafka. The spark-sql-kafka connector must be on the class path.
 
-    def __init__(self, spark: SparkSession, brokers: str):
+    Kafka keeps order only among the sends of one client, so with `keep_key_order` each key is sent by
+    a single task. Turn it off for a backfill: then nothing is shuffled and all tasks share a hot key.
+    """
+
+    def __init__(self, spark: SparkSession, brokers: str, keep_key_order: bool = True):
         self.spark = spark
+        self.keep_key_order = keep_key_order
         self._connection = {"kafka.bootstrap.servers": brokers}
 
-    def publish(self, topic: str, producer: str, messages: DataFrame, partitions: int = TICK_PARTITIONS) -> int:
-        """Send the messages at least once, and return their number.
-
-        Kafka keeps order only among the sends of one client to one partition, so the sending is as
-        parallel as the topic has `partitions`.
-        """
+    def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
+        """Send the messages at least once, and return their number."""
         sent = Observation()
-        records = to_kafka_records(messages, producer, partitions).observe(sent, F.count("*").alias("count"))
+        records = to_kafka_records(messages, producer, self.keep_key_order).observe(sent, F.count("*").alias("count"))
         records.write.format("kafka").options(topic=topic, **self._connection, **PRODUCER_OPTIONS).save()
         return _report_sent(sent.get["count"], producer, topic)
 
@@ -144,12 +146,13 @@ def open_topics(folder: Location, brokers: str | None = None) -> Topics:
     return KafkaTopics(folder.spark, brokers) if brokers else FolderTopics(folder / "topics")
 
 
-def to_kafka_records(messages: DataFrame, producer: str, partitions: int) -> DataFrame:
+def to_kafka_records(messages: DataFrame, producer: str, keep_key_order: bool) -> DataFrame:
     """Outgoing messages as the Kafka sink takes them; a header lets readers recognize resends."""
     message_id = F.concat_ws("/", F.lit(producer), *_MESSAGE_ID)
     header = F.struct(F.lit("message_id").alias("key"), message_id.cast("binary").alias("value"))
-    ordered = messages.repartition(partitions, F.coalesce("message_key", message_id)).sortWithinPartitions(*_MESSAGE_ID)
-    return ordered.select(
+    if keep_key_order:
+        messages = messages.repartition(F.coalesce("message_key", message_id)).sortWithinPartitions(*_MESSAGE_ID)
+    return messages.select(
         F.col("message_key").alias("key"), F.col("message_value").alias("value"), F.array(header).alias("headers")
     )
 

@@ -107,7 +107,9 @@ class Consumer:
         is_tick = (F.col("topic") == RAW_TOPIC) & (F.col("status") == PROCESSED)
         # An accepted tick travels on as typed columns, so its text need not be shuffled too.
         value = F.when(~is_tick, F.col("message_value"))
-        return messages.decode(batch, *TICK_VALUE.names).withColumns({**receipt, "is_tick": is_tick, "message_value": value})
+        return messages.decode(batch, *TICK_VALUE.names).withColumns(
+            {**receipt, "is_tick": is_tick, "message_value": value}
+        )
 
     def _enrich(self, received: DataFrame, batch_id: int) -> None:
         ticks = enrich(received.where("is_tick"), F.col("processing_timestamp"))
@@ -121,7 +123,9 @@ class Consumer:
         self.passed_through.append(received.where((F.col("topic") == PROCESSED_TOPIC) & F.col("is_object")), batch_id)
 
     def _set_aside(self, received: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(received.where(F.col("status") != PROCESSED).withColumnRenamed("status", "reason"), batch_id)
+        self.quarantine.append(
+            received.where(F.col("status") != PROCESSED).withColumnRenamed("status", "reason"), batch_id
+        )
 
 
 def run_consumer(
@@ -180,7 +184,9 @@ def stream_price_alerts(
     alerts = VersionedTable(folder / "alerts", ALERT_LINE, by_offset_block())
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        alerts.insert_new(messages.first_deliveries(alert_lines(messages.raw_ticks(batch, "symbol", CHANGE), alert_percent)), POSITION)
+        alerts.insert_new(
+            messages.first_deliveries(alert_lines(messages.raw_ticks(batch, "symbol", CHANGE), alert_percent)), POSITION
+        )
         alerts.compact()
 
     wait_for(start_stream(stream_table(spark, data_dir, "topic_messages"), write, folder, every_seconds))
@@ -196,12 +202,16 @@ def stream_hourly_rollup(
 
     def observations(batch: DataFrame) -> DataFrame:
         observed_at = F.coalesce(*EVENT_TIMES).alias("fetch_timestamp")
-        return messages.raw_ticks(batch, "symbol", VOLUME, *EVENT_TIMES).select(*POSITION, "symbol", observed_at, PRICE, VOLUME)
+        return messages.raw_ticks(batch, "symbol", VOLUME, *EVENT_TIMES).select(
+            *POSITION, "symbol", observed_at, PRICE, VOLUME
+        )
 
     def upsert(ticks: DataFrame, batch_id: int) -> None:
         hourly.merge(hourly_statistics(ticks), merge_hours, batch_id)
 
-    wait_for(consume_once(stream_table(spark, data_dir, "topic_messages"), observations, [upsert], folder, every_seconds))
+    wait_for(
+        consume_once(stream_table(spark, data_dir, "topic_messages"), observations, [upsert], folder, every_seconds)
+    )
     return hourly.read().select(*HOUR_KEY, *STATISTICS)
 
 

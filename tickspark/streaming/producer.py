@@ -16,7 +16,9 @@ from tickspark.streaming.runner import start_stream, wait_for
 PRODUCER_ID = "markets_producer"
 
 
-def start_producer(responses: DataFrame, topics: Topics, folder: Location, every_seconds: float | None) -> StreamingQuery:
+def start_producer(
+    responses: DataFrame, topics: Topics, folder: Location, every_seconds: float | None
+) -> StreamingQuery:
     """Publish every listed coin, and one metrics record per response that listed any.
 
     Failed and empty responses are passed over, so they never stop the stream.
@@ -25,7 +27,7 @@ def start_producer(responses: DataFrame, topics: Topics, folder: Location, every
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with cached(messages.bulk_messages(batch)) as ticks:
             topics.publish(RAW_TOPIC, PRODUCER_ID, ticks)
-            topics.publish(METRICS_TOPIC, PRODUCER_ID, messages.cycle_metrics_messages(ticks, PRODUCER_ID), partitions=1)
+            topics.publish(METRICS_TOPIC, PRODUCER_ID, messages.cycle_metrics_messages(ticks, PRODUCER_ID))
 
     return start_stream(responses, publish, folder / "producer", every_seconds)
 
@@ -48,4 +50,6 @@ def markets_producer_stream(spark: SparkSession, data_dir: str, *, output: str |
         *("producer_timestamp", "producer_version", "fetch_method"),
     )
     published = messages.decode(topics.read(RAW_TOPIC, PRODUCER_ID), "id", *members, schema=WHOLE_TICK_VALUE)
-    return published.selectExpr("record_id AS response_id", "entry_index", "topic", "message_key", "id AS coin_id", *members)
+    return published.selectExpr(
+        "record_id AS response_id", "entry_index", "topic", "message_key", "id AS coin_id", *members
+    )
