@@ -117,6 +117,17 @@ def test_a_stop_before_the_commit_loses_nothing_and_a_later_restart_reads_nothin
     assert replay.consumer_resume(spark, awkward_dir, output=str(tmp_path)).isEmpty()
 
 
+def test_a_partition_without_a_commit_is_read_from_its_end_onwards(spark, tmp_path):
+    def read_after(*offsets):
+        data_dir = land(
+            tmp_path / "in", topic_messages=[message(offset, "{}") for offset in offsets], consumer_commits=[]
+        )
+        return keyed(replay.consumer_resume(spark, data_dir, output=str(tmp_path / "out")), "message_offset", "status")
+
+    assert read_after(1, 2) == {}
+    assert read_after(2, 3) == {3: "missing_price"}
+
+
 def test_replay_replaces_its_table_and_knows_two_resets(spark, awkward_dir, tmp_path):
     replay.topic_replay(spark, awkward_dir, output=str(tmp_path))
     assert_matches_sql(replay.topic_replay(spark, awkward_dir, output=str(tmp_path)), "topic_replay", awkward_dir)

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, keyed, physical_plan
+from tests.support import assert_same_rows, configured, keyed, physical_plan, records
 from tickspark.functions.ordering import largest_first
 from tickspark.operators.components import component_roots
-from tickspark.operators.keyed import MAX_BROADCAST_KEYS, lookup, top_places, with_place, without_keys_of
+from tickspark.operators.keyed import MAX_BROADCAST_KEYS, lookup, salted_join, top_places, with_place, without_keys_of
 
 
 def test_places_run_on_across_partitions(spark):
@@ -22,19 +24,26 @@ def test_top_places_put_nulls_last_and_break_ties(spark):
     assert keyed(ranking, "place", "name") == {1: "b", 2: "c", 3: "d", 4: "a"}
 
 
-def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
-    as_on_a_large_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
-    with configured(spark, as_on_a_large_cluster):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-        assert sum(row["count"] == 30_000 for row in joined.collect()) == 30_000
-        assert "skew=true" in physical_plan(joined)
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("broadcast_limit", [10_000, 100])
+def test_lookup_broadcasts_only_below_its_limit_and_is_exact_either_way(spark, broadcast_limit, how):
+    rows = spark.range(300).withColumn("key", F.when(F.col("id") < 100, 7).when(F.col("id") < 290, F.col("id")))
+    dimension = spark.createDataFrame(
+        [(7, "hot"), (7, "twice"), (150, "long" * 50), (999, None)], "key long, label string"
+    )
+    without_own_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with without_own_broadcasts, mock.patch("tickspark.operators.keyed.MAX_BROADCAST_BYTES", broadcast_limit):
+        joined = lookup(rows, dimension, ["key"], how)
+        assert_same_rows(records(joined), records(rows.join(dimension, "key", how)))
+        assert ("Broadcast" in physical_plan(joined)) == (broadcast_limit == 10_000)
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 3000, 0).otherwise(F.col("id")))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
+        task_sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert task_sizes.total() == 9000 and max(task_sizes.values()) < 2000
 
 
 @pytest.mark.parametrize("claimed_rows", [3, MAX_BROADCAST_KEYS + 1])

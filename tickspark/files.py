@@ -6,11 +6,14 @@ only inside folders that this process has made.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cache, cached_property
 
+from py4j.protocol import Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -105,10 +108,13 @@ def work_folder(spark: SparkSession, label: str, chosen: str | None = None) -> L
     return folder
 
 
+@atexit.register
 def remove_work_folders() -> None:
     """Delete the folders that `work_folder` made. Results that are read from them become unusable."""
-    while _work_folders:
-        _work_folders.pop().remove_if_own()
+    # At exit the JVM may be gone already.
+    with suppress(Py4JNetworkError, ConnectionError):
+        while _work_folders:
+            _work_folders.pop().remove_if_own()
 
 
 def materialized(rows: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import checkpointed
+from tickspark.files import checkpointed, materialized
 from tickspark.functions.ordering import Keys, packed
 
-# Key hashes take 8 bytes each, so a broadcast of this many carries 16 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+# A row that holds one hash takes 16 bytes.
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // 16
 
+_SALTS_PER_TASK = 4
 # monotonically_increasing_id keeps the row's position in this many low bits, its partition above.
 _POSITION_BITS = 33
 
@@ -54,16 +56,28 @@ def with_place(rows: DataFrame, order: Keys) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `dimension` of any size that has few rows per key; null keys match.
+    """Join `rows`, in which a key may be hot, to a `dimension` that has few rows per key.
 
-    Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the
-    partitions of hot keys. It cannot split a join that shares a shuffle with an aggregation on the
-    same keys, which is how dimensions are usually made; joining on a packed key prevents that.
-    A `materialized` dimension is measured before the join starts, so if it is small, `rows` are not
-    shuffled at all.
+    The dimension is computed and measured first. A small one is broadcast, so that `rows` are not
+    shuffled at all; a large one takes a `salted_join`.
     """
-    keyed = dimension.withColumn("_key", packed(keys)).drop(*keys)
-    return rows.withColumn("_key", packed(keys)).join(keyed, "_key", how).drop("_key")
+    measured = materialized(dimension)
+    (size,) = measured.agg(F.zeroifnull(F.sum(_row_bytes(measured)))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(measured), list(keys), how)
+    return salted_join(rows, measured, keys, how)
+
+
+def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner or left join that spreads the different `rows` of each key over all tasks.
+
+    A row of the `dimension` is copied only to the salts that ask for it, so cold keys cost nothing
+    extra and hot ones need not be known in advance.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_TASK
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(dimension, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, key: Keys, row_count: int) -> DataFrame:
@@ -77,7 +91,7 @@ def without_keys_of(rows: DataFrame, stored: DataFrame, key: Keys, row_count: in
     if row_count <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(keyed.select(F.xxhash64("_key").alias("_hash")))
         taken = taken.join(hashes, F.xxhash64("_key") == F.col("_hash"), "left_semi")
-    return keyed.join(taken, "_key", "left_anti").drop("_key")
+    return keyed.join(taken.distinct(), "_key", "left_anti").drop("_key")
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -86,3 +100,9 @@ def stacked(*frames: DataFrame) -> DataFrame:
     Grouping stacked frames does the work of an outer join, but combines before the shuffle.
     """
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row of flat columns takes."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return sum(texts, F.lit(8 * (len(rows.columns) + 1)))

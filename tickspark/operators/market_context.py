@@ -85,12 +85,12 @@ def identity_groups(ticks: DataFrame) -> DataFrame:
     Histories are keyed by symbol, so the coins of a group with several members are mixed up there.
     """
     spellings = ticks.where(F.col("coin_id").isNotNull()).select("coin_id", F.upper(F.trim("symbol")).alias("symbol"))
-    uses = spellings.where(F.col("symbol") != "").distinct()
+    uses = materialized(spellings.where(F.col("symbol") != "").distinct())
     # Linking each user of a ticker to its smallest one connects them all without forming pairs.
     owners = uses.groupBy("symbol").agg(F.min("coin_id").alias("owner"))
-    links = materialized(lookup(uses, owners, ["symbol"]).select("coin_id", "owner"))
+    links = lookup(uses, owners, ["symbol"]).select("coin_id", "owner")
     roots = component_roots(links).withColumnRenamed("node", "coin_id")
-    coins = (
+    coins = materialized(
         links.groupBy("coin_id")
         .agg(F.count("*").alias("own_symbols"), F.count_if(F.col("owner") == F.col("coin_id")).alias("owned"))
         .join(roots, "coin_id", "left")

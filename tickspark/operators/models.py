@@ -147,7 +147,7 @@ def score_bad_prints(ticks: DataFrame) -> DataFrame:
         normal_steps.append(F.when(F.count(step) >= _MIN_STEPS_TO_LEARN, normal).alias(f"{figure}_step"))
         scores[figure] = F.abs(F.col(figure) - expected(figure)) / F.col(f"{figure}_step")
         is_flagged |= F.zeroifnull(scores[figure]) > limit
-    learned = materialized(compared.groupBy("coin_id").agg(*normal_steps))
+    learned = compared.groupBy("coin_id").agg(*normal_steps)
     return lookup(compared, learned, ["coin_id"]).select(
         *priced.columns,
         F.exp(expected("price")).alias("expected_price"),

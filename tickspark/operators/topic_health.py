@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickspark.files import materialized
 from tickspark.functions.market import PRICE
 from tickspark.functions.times import seconds_between
-from tickspark.operators.keyed import first_per_key, lookup, stacked
+from tickspark.operators.keyed import first_per_key, lookup, salted_join, stacked
 from tickspark.operators.messages import POSITION, decode, on_topics
 from tickspark.operators.series import Running, with_neighbours, with_running
 from tickspark.operators.ticks import TICK_KEY
@@ -31,14 +31,13 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group is behind on each partition, in offsets and in messages that really exist."""
-    in_force = committed_positions(commits).drop("commit_id")
-    positions = materialized(in_force.withColumnRenamed("next_offset", "committed_offset"))
+    positions = committed_positions(commits).drop("commit_id").withColumnRenamed("next_offset", "committed_offset")
     log = messages.select(*POSITION, "message_timestamp")
     ends = log.groupBy(*PARTITION).agg((F.max("message_offset") + 1).alias("end_offset"))
     # Only the backlog has to be freed of redeliveries, and it is usually a sliver of the log.
     unread = lookup(log, positions, PARTITION, "inner").where("message_offset >= committed_offset").distinct()
     return (
-        stacked(lookup(positions, ends, PARTITION), unread)
+        stacked(positions.join(ends, list(PARTITION), "left"), unread)
         .groupBy("consumer_group", *PARTITION, "committed_offset", "committed_at")
         .agg(
             F.max("end_offset").alias("end_offset"),
@@ -77,7 +76,7 @@ def key_order_audit(messages: DataFrame) -> DataFrame:
 
 def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each published tick beside the first stored tick with its key, and whether the prices agree."""
-    published = (
+    published = materialized(
         decode(on_topics(messages, [RAW_TOPIC]), *TICK_KEY)
         .select("partition_id", "message_offset", *TICK_KEY, F.col(PRICE).alias("message_price"))
         .dropna(subset=list(TICK_KEY))
@@ -91,4 +90,5 @@ def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
         .when(F.col("message_price").eqNullSafe(F.col("stored_price")), "matched")
         .otherwise("price_differs")
     )
-    return lookup(published, twins, TICK_KEY).withColumn("status", status)
+    paired = salted_join(published, twins, TICK_KEY)
+    return paired.select(*published.columns, "tick_id", "stored_price", status.alias("status"))

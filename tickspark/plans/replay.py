@@ -41,15 +41,13 @@ def consumer_resume(
     own_commits = VersionedTable(folder / "commits", CONSUMER_COMMITS)
 
     commits = read_table(spark, data_dir, "consumer_commits").unionByName(own_commits.read())
+    log = messages.on_topics(read_table(spark, data_dir, "topic_messages"))
     positions = materialized(committed_positions(messages.on_topics(commits).where(F.col("consumer_group") == group)))
+    lowest, last_commit = positions.agg(F.min("next_offset"), F.zeroifnull(F.max("commit_id"))).first()
+    starts = positions.select(*PARTITION, F.col("next_offset").alias("start"))
     # The lowest position is a constant that the scan can use to skip what was read long ago.
-    (lowest,) = positions.agg(F.min("next_offset")).first()
-    log = messages.on_topics(
-        read_table(spark, data_dir, "topic_messages")
-    ).where(F.col("message_offset") >= F.lit(lowest))
-    unread = lookup(
-        log, positions.select(*PARTITION, "next_offset"), PARTITION, "inner"
-    ).where("message_offset >= next_offset")
+    recent = log.where(F.col("message_offset") >= F.lit(lowest))
+    unread = lookup(recent, starts, PARTITION, "inner").where("message_offset >= start")
     backlog = materialized(messages.decode(messages.first_deliveries(unread)).select(*READ_MESSAGE.names))
 
     in_parallel(
@@ -57,9 +55,10 @@ def consumer_resume(
         lambda: processed.insert_new(backlog.where(F.col("status") == PROCESSED), POSITION),
         lambda: failed.insert_new(backlog.where(F.col("status") != PROCESSED), POSITION),
     )
-    reached = backlog.groupBy(*PARTITION).agg((F.max("message_offset") + 1).alias("next_offset"))
-    advanced = positions.drop("next_offset").join(reached, list(PARTITION))
-    own_commits.append(advanced.withColumns({"commit_id": F.col("commit_id") + 1, "committed_at": F.lit(now)}))
+    ends = log.groupBy(*PARTITION).agg((F.max("message_offset") + 1).alias("next_offset"))
+    advanced = ends.join(starts, list(PARTITION), "left").where("start IS NULL OR start < next_offset")
+    commit = {"commit_id": F.lit(last_commit + 1), "consumer_group": F.lit(group), "committed_at": F.lit(now)}
+    own_commits.append(advanced.withColumns(commit))
     return backlog.select(*POSITION, "message_key", "status")
 
 

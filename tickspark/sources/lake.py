@@ -100,12 +100,12 @@ class Upload(NamedTuple):
 
 
 class Lake:
-    """The files at `location` and the table `<database>.ticks`; without a name, a new database."""
+    """The files at `location` and the table `<database>.ticks`; by default a database named after them."""
 
     def __init__(self, location: Location, database: str | None = None):
         self.spark = location.spark
         self.location = location
-        self.database = database or f"tick_lake_{uuid.uuid4().hex}"
+        self.database = database or f"tick_lake_{uuid.uuid5(uuid.NAMESPACE_URL, location.qualified()).hex}"
         self.table = f"{quoted(self.database)}.ticks"
 
     def create(self) -> None:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,13 +36,15 @@ def list_objects(bucket: Location, prefix: str = "") -> DataFrame:
 
 def export_json(rows: DataFrame, folder: Location, now: datetime) -> int:
     """Write `rows` to a new folder as JSON lines, then a manifest; return the number of rows."""
-    if rows.isEmpty():
+    count = rows.count()
+    if not count:
         raise EmptyBatchError(f"no rows to export to {folder}")
-    written = Observation()
-    rows.observe(written, F.count("*").alias("record_count")).write.options(**JSON_TIME_OPTIONS).json(str(folder))
-    manifest = {**written.get, "upload_timestamp": now.isoformat(), "data_format": "json", "version": FORMAT_VERSION}
+    rows.write.options(**JSON_TIME_OPTIONS).json(str(folder))
+    manifest = {
+        "record_count": count, "upload_timestamp": now.isoformat(), "data_format": "json", "version": FORMAT_VERSION
+    }
     (folder / EXPORT_MANIFEST).write_text(json.dumps(manifest, indent=2))
-    return manifest["record_count"]
+    return count
 
 
 def read_json(folders: Sequence[Location], schema: StructType) -> DataFrame:

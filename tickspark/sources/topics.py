@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.files import Location, read_parquet, write_atomically
@@ -114,10 +114,9 @@ class KafkaTopics:
 
     def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
         """Send the messages at least once, and return their number."""
-        sent = Observation()
-        records = to_kafka_records(messages, producer, self.keep_key_order).observe(sent, F.count("*").alias("count"))
+        records = to_kafka_records(messages, producer, self.keep_key_order)
         records.write.format("kafka").options(topic=topic, **self._connection, **PRODUCER_OPTIONS).save()
-        return _report_sent(sent.get["count"], producer, topic)
+        return _report_sent(messages.count(), producer, topic)
 
     def read(self, topic: str) -> DataFrame:
         reader = self.spark.read.format("kafka").options(subscribe=topic, **self._reader_options())

@@ -36,8 +36,14 @@ def start_stream(
 
     Without `every_seconds` the query ends once it has caught up; with it, it runs until stopped.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. There, a small cached batch may shrink to a few tasks and files.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        write(batch, batch_id)
+
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", str(folder / "_checkpoint")).start()
 
 
