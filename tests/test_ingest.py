@@ -106,6 +106,13 @@ def test_a_scheduled_run_retried_after_a_stop_stores_nothing_twice(spark, tmp_pa
     assert keyed(store.metrics.rows.read(), "metric_id", "records_stored") == {1: 2, 2: 1, 5: 1}
 
 
+def test_a_scheduler_can_start_one_run_at_a_time(spark, tmp_path):
+    data_dir = land(tmp_path / "in", coin_responses=[response(run, coin("aaa", run), run_id=run) for run in (1, 2)])
+    for run, inserted in ((1, 1), (2, 0)):
+        report = ingest.scheduled_ingest_run(spark, data_dir, output=str(tmp_path / "out"), run_id=run)
+        assert keyed(report, "run_id", "records_inserted") == {run: inserted}
+
+
 def test_a_stop_before_the_commit_loses_nothing_and_a_later_restart_reads_nothing(spark, awkward_dir, tmp_path):
     with stopping_before_write_to("commits"):
         replay.consumer_resume(spark, awkward_dir, output=str(tmp_path))

@@ -92,6 +92,6 @@ def display_symbol() -> Column:
 
 
 def alert_text() -> Column:
-    # format_number rounds exact halves to even, which the %.2f of format_string does not.
+    # format_number takes exact halves to the even digit, which the %.2f of format_string does not.
     change = F.expr(f"format_number({CHANGE}, '0.00')")
     return F.format_string("ALERT: %s has %s%% price change in 24h", display_symbol(), change)

@@ -68,7 +68,7 @@ def forecast_moves(ticks: DataFrame, first_forecast_day: date) -> DataFrame:
         "trade_date",
         "actual_move",
         F.lit(baseline).cast("double").alias("baseline_move"),
-        F.expm1(predicted).alias("predicted_move"),
+        F.round(F.expm1(predicted), 6).alias("predicted_move"),
     )
 
 

@@ -27,8 +27,9 @@ def scheduled_ingest_run(
     now: datetime = DEFAULT_NOW,
     database: str | None = None,
     brokers: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Run the five-minute ingestion for every run in `coin_responses`, and report on each.
+    """Run the five-minute ingestion for every run in `coin_responses`, or for `run_id`, and report on each.
 
     Usable responses become ticks, which go to the raw topic, the hot store and the lake under
     `output`. Then each run's metrics are stored and old rows expire. A run without a single tick has
@@ -38,9 +39,10 @@ def scheduled_ingest_run(
     store, lake = HotStore(folder / "hot_store"), Lake(folder / "lake", database)
     store.create()
     lake.create()
-    runs = ingest_responses(
-        read_table(spark, data_dir, "coin_responses"), open_topics(folder, brokers), store, lake, now
-    )
+    responses = read_table(spark, data_dir, "coin_responses")
+    if run_id is not None:
+        responses = responses.where(F.col("run_id") == run_id)
+    runs = ingest_responses(responses, open_topics(folder, brokers), store, lake, now)
     succeeded = runs.where(F.col("status") == "success")
     store.insert_metrics(
         succeeded.withColumnsRenamed({"run_id": "metric_id", "status": "upload_status"}), SCHEDULED_FEED, now

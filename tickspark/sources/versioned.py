@@ -78,6 +78,7 @@ class VersionedTable:
         return self._head().last_batch
 
     def has_batch(self, batch_id: int | None) -> bool:
+        """Whether this batch has been applied. Only the last one can come again."""
         if batch_id is None:
             return False
         last = self.last_batch()
@@ -210,7 +211,7 @@ class VersionedTable:
         document = {"schema": self.schema.simpleString(), "version": asdict(version)}
         self._version_file(version.number).write_text(json.dumps(document))
         self._known = version
-        # What the version before this one replaced has had no new readers since.
+        # Replaced folders stay for one more version, so that readers that had started can finish.
         if base.number > 1:
             for path in _paths(self._load(base.number - 1)) - _paths(base):
                 (self.root / path).remove_if_own()

@@ -1,5 +1,6 @@
 """Running a stream whose micro-batches are written by ordinary batch code."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tickspark.schemas import conform
 # Takes a micro-batch and its id. After a stop, Spark repeats the unfinished batch under the same id.
 BatchWriter = Callable[[DataFrame, int], None]
 
+_POLL_SECONDS = 0.05
+
 
 class BatchLog:
     """An append-only output: plain Parquet, one folder per micro-batch, each written exactly once."""
@@ -50,8 +53,11 @@ def start_stream(
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until one of the queries ends or fails, or the caller is interrupted; then stop them all."""
     try:
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
+        while all(query.isActive for query in queries):
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        if failure := query.exception():
+            raise failure
