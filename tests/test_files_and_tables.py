@@ -102,6 +102,15 @@ def test_compaction_merges_each_append_once(open_table, ticks):
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_long_run_keeps_only_the_current_and_the_previous_write(open_table, ticks):
+    table = open_table()
+    for number in range(4):
+        reader = table.read()
+        table.replace(ticks(tick(number)))
+    assert len(table.root.names()) == 2
+    assert [row.tick_id for row in reader.collect()] == [2]
+
+
 def test_vacuum_only_reports_what_an_earlier_run_wrote(open_table, ticks, tmp_path):
     table = open_table()
     with mock.patch("tickspark.files._made_in_this_run", set()):

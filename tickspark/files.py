@@ -70,8 +70,10 @@ class Location:
     def remove_if_own(self) -> bool:
         """Delete this path if it is, or lies in, a `new_folder` of this run. Tell whether it did."""
         parts = self.qualified().split("/")
-        ancestors = {"/".join(parts[:length]) for length in range(1, len(parts) + 1)}
-        return bool(ancestors & _made_in_this_run) and self._fs.delete(self._hadoop_path, True)
+        if not any("/".join(parts[:length]) in _made_in_this_run for length in range(1, len(parts) + 1)):
+            return False
+        _made_in_this_run.discard("/".join(parts))
+        return self._fs.delete(self._hadoop_path, True)
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
@@ -80,6 +82,7 @@ class Location:
         self._fs.mkdirs(target._hadoop_path.getParent())
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
+        _made_in_this_run.discard(self.qualified())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)

@@ -71,7 +71,10 @@ def _document(text: str, kind: DataType) -> Column:
 
 
 def _carrier(kind: DataType) -> str:
-    """The type that the parser is asked for: the fastest one from which `kind` can be told for sure."""
+    """The type that the parser is asked for: the fastest one from which `kind` can be told.
+
+    A list of numbers travels as its JSON text, so one that was sent inside a string is accepted too.
+    """
     match kind:
         case StructType():
             return f"struct<{','.join(f'`{field.name}`:{_carrier(field.dataType)}' for field in kind)}>"

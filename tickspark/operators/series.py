@@ -2,8 +2,9 @@
 
 A window partitioned by symbol sends all of a symbol's ticks to one task, and fixed time buckets
 fail in the same way when one hour or one instant is busy. Here long series are cut, along their
-full sort order, into ranges of about equal size. Each range is windowed on its own, after being handed
-the little it needs from the other ranges: their totals, or their edge rows. Results are exact.
+full sort order, into ranges of about equal size. Each range is windowed on its own, after being
+handed the little it needs from the other ranges: their totals, or their edge rows. The only windows
+over a whole series run on these summaries, one row per range. Results are exact.
 """
 
 from collections.abc import Callable, Sequence

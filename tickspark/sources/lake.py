@@ -100,7 +100,7 @@ class Upload(NamedTuple):
 
 
 class Lake:
-    """The files at `location` and the table `<database>.ticks`; by default a database named after them."""
+    """The files at `location` and their table `<database>.ticks`; by default each location has its own database."""
 
     def __init__(self, location: Location, database: str | None = None):
         self.spark = location.spark

@@ -162,7 +162,7 @@ class VersionedTable:
         return [str(folder) for folder in unused if not folder.remove_if_own()]
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of `rows` fall into each partition."""
+        """How many of `rows` fall into each partition; one number per period or block is collected."""
         partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
         return dict(rows.groupBy(partition).count().collect())
 
@@ -213,8 +213,13 @@ class VersionedTable:
         self._known = version
         # Replaced folders stay for one more version, so that readers that had started can finish.
         if base.number > 1:
-            for path in _paths(self._load(base.number - 1)) - _paths(base):
-                (self.root / path).remove_if_own()
+            self._remove_replaced(self._load(base.number - 1), base)
+
+    def _remove_replaced(self, older: _Version, newer: _Version) -> None:
+        writes_in_use = {path.partition("/")[0] for path in _paths(newer)}
+        for path in _paths(older) - _paths(newer):
+            write = path.partition("/")[0]
+            (self.root / (path if write in writes_in_use else write)).remove_if_own()
 
 
 def _partition_name(first_day: Column) -> Column:
