@@ -92,11 +92,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this small file, which must not exist yet; it appears whole or not at all."""
         draft = Location(self.spark, self._hadoop_path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)

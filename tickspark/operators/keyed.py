@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickspark.files import checkpointed, materialized
 from tickspark.functions.ordering import Keys, packed
@@ -62,12 +63,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     shuffled at all; a large one takes a `salted_join`.
     """
     measured = materialized(dimension)
-    (size,) = measured.agg(F.zeroifnull(F.sum(_row_bytes(measured)))).first()
-    if size <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(measured):
         return rows.join(F.broadcast(measured), list(keys), how)
     return salted_join(rows, measured, keys, how)
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join without hot keys; a large one is left to be shuffled."""
+    measured = materialized(dimension)
+    return F.broadcast(measured) if _fits_broadcast(measured) else measured
+
+
 def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join that spreads the different `rows` of each key over all tasks.
 
@@ -102,7 +108,19 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About the memory that a row of flat columns takes."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+def _fits_broadcast(rows: DataFrame) -> bool:
+    row_bytes = sum((_value_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(8))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda so_far, element: so_far + _value_bytes(element, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot
