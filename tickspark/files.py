@@ -14,7 +14,7 @@ from contextlib import suppress
 from functools import cache, cached_property
 
 from py4j.protocol import Py4JNetworkError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tickspark.schemas import no_rows
@@ -130,6 +130,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The `materialized` rows, followed by the values of `aggregates`, which are taken while writing."""
+    observation = Observation()
+    named = {f"value_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    written = materialized(rows.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    return written, *map(observation.get.get, named)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialized`, but partitions and the order of rows are kept."""
     context = rows.sparkSession.sparkContext

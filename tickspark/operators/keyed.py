@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tickspark.files import checkpointed, materialized
+from tickspark.files import checkpointed, measured
 from tickspark.functions.ordering import Keys, packed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -62,16 +62,14 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     The dimension is computed and measured first. A small one is broadcast, so that `rows` are not
     shuffled at all; a large one takes a `salted_join`.
     """
-    measured = materialized(dimension)
-    if _fits_broadcast(measured):
-        return rows.join(F.broadcast(measured), list(keys), how)
-    return salted_join(rows, measured, keys, how)
+    written, is_small = _sized(dimension)
+    return rows.join(F.broadcast(written), list(keys), how) if is_small else salted_join(rows, written, keys, how)
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Compute and measure one side of a join without hot keys; a large one is left to be shuffled."""
-    measured = materialized(dimension)
-    return F.broadcast(measured) if _fits_broadcast(measured) else measured
+    written, is_small = _sized(dimension)
+    return F.broadcast(written) if is_small else written
 
 
 def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -108,9 +106,11 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether they are few enough to broadcast."""
     row_bytes = sum((_value_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(8))
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+    written, size = measured(rows, F.sum(row_bytes))
+    return written, (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
