@@ -48,9 +48,9 @@ class _PathTotals:
         return self.linked_chars > _MAX_LINK_SHARE * self.chars
 
     def fused(self) -> float:
-        """The geometric mean of text length, punctuation, and the two per block."""
+        """The product of text length, punctuation, and the two per block; its root, which grows as the text does."""
         length, marks = self.chars - self.linked_chars, self.marks + 1
-        return (length * marks * (length / self.blocks) * (1 + marks / self.blocks)) ** 0.25
+        return (length * marks * (length / self.blocks) * (1 + marks / self.blocks)) ** 0.5
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
