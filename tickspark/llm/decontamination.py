@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import materialized, measured
 from tickspark.operators.keyed import broadcast_if_small, lookup
 
 SHINGLE_WORDS = 5
@@ -72,9 +72,10 @@ def drop_contaminated(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     exact = Fraction(str(threshold))
-    items = materialized(_item_shingles(benchmark, width, exact))
+    largest_in_signature = F.max(F.when(F.col("in_signature"), F.col("hash")))
+    items, ceiling = measured(_item_shingles(benchmark, width, exact), largest_in_signature)
     texts = docs.select(_doc_key(), "text")
-    candidates = materialized(_candidates(texts, items.where("in_signature"), width))
+    candidates = materialized(_candidates(texts, items.where("in_signature"), width, ceiling))
 
     suspects = texts.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
     present = _shingles(suspects, width).join(broadcast_if_small(items.select("shingle")), "shingle", "left_semi")
@@ -130,9 +131,8 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: Fraction) -> Dat
     )
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """The pairs of `doc` and `item` whose sketch holds enough of the signature."""
-    (ceiling,) = signatures.agg(F.max("hash")).first()
+def _candidates(texts: DataFrame, signatures: DataFrame, width: int, ceiling: int | None) -> DataFrame:
+    """The pairs of `doc` and `item` whose sketch, the hashes up to `ceiling`, holds enough of the signature."""
     hashes = _shingles(texts, width).select("doc", F.xxhash64("shingle").alias("hash"))
     sketches = hashes.where(F.col("hash") <= F.lit(ceiling))
     hits = sketches.join(broadcast_if_small(signatures.select("hash", "item", "hits_needed")), "hash")

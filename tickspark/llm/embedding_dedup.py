@@ -43,7 +43,7 @@ def near_duplicates(
     """
     item = F.struct(F.col("label").cast("string").alias("label"), F.col("embedding").alias("vector"))
     copies = Copies(embeddings.select(F.col("vec_id").cast("long").alias("id"), item.alias("item")), _profile())
-    bits = copies.representatives.count().bit_length() + _SPARE_BITS
+    bits = copies.distinct_count.bit_length() + _SPARE_BITS
     hashing = partial(_bucket_numbers, tables_needed(bits, threshold, miss_rate), bits, seed)
     vectors = copies.distinct_items().select("id", "item.vector", F.xxhash64("item.label").alias("scope"))
     placed = map_batches(vectors, hashing, "id long, bucket long")

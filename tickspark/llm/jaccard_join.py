@@ -8,7 +8,6 @@
 4. Sets that keep a signature of the same leader form a group, and groups are verified in tiles.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -55,8 +54,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: fl
     profile = per_text(partial(_profile, width), "item", "struct<size: long, n_bytes: long, fingerprint: binary>")
     copies = Copies(items, profile)
     # A set has about as many signatures as shingles.
-    total = copies.representatives.agg(F.sum("size")).first()[0] or 1
-    shared = _shared_signatures(copies.distinct_items(), PartEnum(exact), width, math.ceil(total / RANGE_SIGNATURES))
+    ranges = copies.distinct_size // RANGE_SIGNATURES + 1
+    shared = _shared_signatures(copies.distinct_items(), PartEnum(exact), width, ranges)
     classes = copies.classes(_rarest(shared), partial(_similar, width, exact))
     return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 

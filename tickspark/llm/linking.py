@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import materialized, measured
 from tickspark.llm.tasks import gathered, map_batches, sorted_runs
 from tickspark.operators.components import component_roots
 from tickspark.operators.keyed import broadcast_if_small, lookup, stacked
@@ -47,11 +47,13 @@ class Copies:
         self._members = by_id.select("id", "row.*")
         classes = self._members.where("size > 0").groupBy("fingerprint")
         firsts = classes.agg(F.min(F.struct("id", *facts)).alias("row"), F.count("*").alias("copies"))
-        self.representatives = materialized(firsts.select("row.*", "copies"))
+        self._representatives, self.distinct_count, self.distinct_size = measured(
+            firsts.select("row.*", "copies"), F.count("*"), F.zeroifnull(F.sum("size"))
+        )
 
     def distinct_items(self) -> DataFrame:
         """`id` and `item` of the representatives. The others are fewer, so it is their keys that travel."""
-        others = self._rows.where("id IS NOT NULL").join(self.representatives, ["id", "digest"], "left_anti")
+        others = self._rows.where("id IS NOT NULL").join(self._representatives, ["id", "digest"], "left_anti")
         keys = broadcast_if_small(others.select("id", "digest"))
         return self._items.where("id IS NOT NULL").join(keys, ["id", "digest"], "left_anti").select("id", "item")
 
@@ -64,7 +66,7 @@ class Copies:
         seats = broadcast_if_small(self._seats(candidates))
         found = materialized(_compare_in_tiles(self._items.join(seats, ["id", "digest"]), similar))
         roots = component_roots(found.select("id", "root")).withColumnRenamed("node", "id")
-        own = self.representatives.select("id", "fingerprint", (F.col("copies") - 1).alias("links"))
+        own = self._representatives.select("id", "fingerprint", (F.col("copies") - 1).alias("links"))
         totals = stacked(own, found.select("id", "links"), roots).groupBy("id")
         outcome = totals.agg(
             F.max("fingerprint").alias("fingerprint"), F.sum("links").alias("links"), F.min("root").alias("root")
@@ -77,7 +79,7 @@ class Copies:
 
     def _seats(self, candidates: DataFrame) -> DataFrame:
         """Per representative, its `groups` that have other members, each with its number of blocks."""
-        entries = materialized(candidates.distinct().join(self.representatives.drop("fingerprint", "size"), "id"))
+        entries = materialized(candidates.distinct().join(self._representatives.drop("fingerprint", "size"), "id"))
         share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_ROWS))
         sizes = entries.groupBy("group").agg(F.count("*").alias("members"), F.ceil(F.sum(share)).alias("blocks"))
         shared = sizes.where("members > 1").select("group", F.least("members", "blocks").alias("blocks"))

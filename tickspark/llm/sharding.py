@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import materialized, measured
 from tickspark.operators.keyed import lookup
 
 MAX_SHARD_BYTES = 256 * 2**20
@@ -76,15 +76,16 @@ def _bucket(depth: int) -> Column:
 
 def _directory(docs: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:
     """Per level its depth, and for each `cell`, a bucket of that depth, its `shard`, or null if it must split on."""
-    pending = materialized(docs.select(_address(), F.zeroifnull(F.octet_length("text")).alias("bytes")))
-    total = pending.agg(F.sum("bytes")).first()[0] or 0
+    sizes = docs.select(_address(), F.zeroifnull(F.octet_length("text")).alias("bytes"))
+    pending, total = measured(sizes, F.zeroifnull(F.sum("bytes")))
     top, depth = 0, (total // max_bytes).bit_length() + _SPARE_BITS
     while True:
-        level = materialized(_level(pending, range(top, depth + 1), max_bytes))
+        is_open = F.col("shard").isNull()
+        level, open_cells = measured(_level(pending, range(top, depth + 1), max_bytes), F.count_if(is_open))
         yield depth, level
-        oversized = level.where("shard IS NULL").select("cell")
-        if oversized.isEmpty():
+        if not open_cells:
             return
+        oversized = level.where(is_open).select("cell")
         pending = materialized(lookup(pending.withColumn("cell", _bucket(depth)), oversized, ["cell"], "inner"))
         top, depth = depth + 1, min(depth + _BITS_PER_LEVEL, _HASH_BITS)
 

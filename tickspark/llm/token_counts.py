@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import measured
 from tickspark.llm.tasks import over_texts, readable, ship_library
 from tickspark.llm.transducer import StateMap, compiled
 
@@ -61,10 +61,9 @@ def _count(model: bytes, texts: Iterator[str]) -> Iterator[int]:
 
 def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """One row per chunk, whose `map` covers the text from its start to the end of that chunk."""
-    compiled(model)
     ship_library(texts.sparkSession)
-    maps = materialized(_chunks(texts, chunk_chars).withColumn("map", _state_map(model)).drop("content"))
-    most_chunks = maps.agg(F.max("n_chunks")).first()[0] or 0
+    mapped = _chunks(texts, chunk_chars).withColumn("map", _state_map(model)).drop("content")
+    maps, most_chunks = measured(mapped, F.zeroifnull(F.max("n_chunks")))
     covered = 1
     while covered < most_chunks:
         farthest = F.least(F.col("chunk") + (_RADIX - 1) * covered, F.col("n_chunks") - 1)

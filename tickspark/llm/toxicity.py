@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import measured
 from tickspark.llm.noisy_or import NoisyOrFit, hazard
 from tickspark.llm.tasks import map_batches, over_texts, per_text, readable
 
@@ -80,8 +80,8 @@ def train(
     to these; only that is collected for the fit. Rows with a null id or label teach nothing, and
     of conflicting labels "toxic" wins. Without toxic examples, the model scores everything 0.
     """
-    examples = materialized(_examples(docs, labels, max_examples))
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    class_sizes = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    examples, n_toxic, n_clean = measured(_examples(docs, labels, max_examples), *class_sizes)
     if not n_toxic:
         return ToxicityModel({}, 0.0)
     candidates = _telling_stems(examples, n_toxic, n_clean).limit(max_stems).collect()
