@@ -2,6 +2,7 @@
 
 The model works with hazards, -log(1 - probability), because the noisy-or of probabilities is the
 sum of their hazards. An instance's probability is logistic in the sum of its features' weights.
+Its prior odds are shared among the instances of its bag, so a large bag is not suspect for its size.
 """
 
 import heapq
@@ -10,19 +11,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BIAS = -8.0
-_BASE_HAZARD = math.log1p(math.exp(_BIAS))
-# The weights tried for a feature: none, or those that alone give an instance a probability from 2% to 98%.
-_WEIGHTS = np.append(0, np.linspace(-4, 4, 17) - _BIAS)
+_BAG_LOG_ODDS = -5.0
+# The weights tried for a feature: none, those of ambiguous ones, and some that decide a bag of any size.
+_WEIGHTS = np.array([0, *np.arange(3, 12, 0.5), 12, 14, 17, 22])
 _LEAK_HAZARDS = np.geomspace(1e-4, math.log(2), 64)
 # The log-likelihood that a feature must add. Less can be had from a rare word that two positive bags share by chance.
 _PRICE = 7.0
 _MAX_SWEEPS = 8
 
 
-def hazard(evidence: np.ndarray | float) -> np.ndarray:
+def hazard(evidence: np.ndarray | float, bag_size: np.ndarray | int) -> np.ndarray:
     """The hazard of instances whose weights add up to `evidence`; 0 without evidence."""
-    return np.maximum(np.logaddexp(0, _BIAS + evidence) - _BASE_HAZARD, 0)
+    prior = _BAG_LOG_ODDS - np.log(bag_size)
+    return np.maximum(np.logaddexp(0, prior + evidence) - np.logaddexp(0, prior), 0)
 
 
 class _Occurrences(NamedTuple):
@@ -30,6 +31,7 @@ class _Occurrences(NamedTuple):
 
     instances: np.ndarray
     counts: np.ndarray
+    bag_sizes: np.ndarray
     bags: np.ndarray
     bag_starts: np.ndarray
 
@@ -41,15 +43,17 @@ class NoisyOrFit:
     feature's whole range of weights. Features enter in order of their gain, the first of equals first.
     """
 
-    def __init__(self, labels: np.ndarray, bag_of: np.ndarray, instances_by_feature: list[np.ndarray]):
+    def __init__(self, labels: np.ndarray, sizes: np.ndarray, bag_of: np.ndarray, by_feature: list[np.ndarray]):
+        """`labels` and `sizes` are per bag, `bag_of` per instance; `by_feature` lists an instance per occurrence."""
         self._labels = labels
         self._occurrences = []
-        for instances in instances_by_feature:
+        for instances in by_feature:
             distinct, counts = np.unique(instances, return_counts=True)
-            self._occurrences.append(_Occurrences(distinct, counts, *np.unique(bag_of[distinct], return_index=True)))
+            bags = bag_of[distinct]
+            self._occurrences.append(_Occurrences(distinct, counts, sizes[bags], *np.unique(bags, return_index=True)))
         self._evidence = np.zeros(len(bag_of))
         self._bag_hazards = np.zeros(len(labels))
-        self.weights = np.zeros(len(instances_by_feature))
+        self.weights = np.zeros(len(by_feature))
         self.leak_hazard = self._best_leak()
 
     def run(self) -> None:
@@ -71,7 +75,7 @@ class NoisyOrFit:
         return round(likelihoods.max() - likelihoods[0], 6), _WEIGHTS[likelihoods.argmax()]
 
     def set_weight(self, feature: int, weight: float) -> None:
-        instances, counts, bags, _ = self._occurrences[feature]
+        instances, counts, _, bags, _ = self._occurrences[feature]
         self._bag_hazards[bags] += self._change(feature, weight)
         self._evidence[instances] += (weight - self.weights[feature]) * counts
         self.weights[feature] = weight
@@ -96,9 +100,9 @@ class NoisyOrFit:
 
     def _change(self, feature: int, weight: np.ndarray | float) -> np.ndarray:
         """How the hazards of the feature's bags would change if it had this weight."""
-        instances, counts, _, bag_starts = self._occurrences[feature]
+        instances, counts, sizes, _, bag_starts = self._occurrences[feature]
         evidence = self._evidence[instances]
-        changes = hazard(evidence + (weight - self.weights[feature]) * counts) - hazard(evidence)
+        changes = hazard(evidence + (weight - self.weights[feature]) * counts, sizes) - hazard(evidence, sizes)
         return np.add.reduceat(changes, bag_starts, axis=-1)
 
     def _best_leak(self) -> float:

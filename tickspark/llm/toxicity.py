@@ -7,7 +7,8 @@ logistic in the weights of its words and their stems, and the document's is thei
 
 Training maximizes the likelihood of the document labels, which moves the blame to the sentences
 that explain them. Weights are sparse and never negative, and a sentence without weighted stems has
-probability 0, so clean text neither hides an insult nor adds up to one, however long it is.
+probability 0, so clean text never adds up to an insult. A plain insult decides a text of any
+length, while an ambiguous word counts for less in a long text, where it turns up by chance.
 """
 
 import math
@@ -42,6 +43,7 @@ _MIN_LIFT = 3
 # A stem is obvious if it alone gains this much log-likelihood, in all and per toxic document.
 _OBVIOUS_GAIN, _OBVIOUS_GAIN_EACH = 10.0, 0.1
 
+_BAG = "struct<size: int, sentences: array<array<int>>>"
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: int, end: int, score: double>>>"
 
 
@@ -60,10 +62,10 @@ class ToxicityModel:
             return sum(self.weights.get(stem, 0.0) for stem in _stems(word))
 
         for text in texts:
-            total, offending = -math.log1p(-self.leak), []
-            for sentence in _SENTENCE.finditer(text):
+            sentences, total, offending = list(_SENTENCE.finditer(text)), -math.log1p(-self.leak), []
+            for sentence in sentences:
                 if evidence := sum(map(weight_of, _words(sentence[0]))):
-                    own = float(hazard(evidence))
+                    own = float(hazard(evidence, len(sentences)))
                     total += own
                     if (score := -math.expm1(-own)) >= _OFFENDING_FROM:
                         offending.append({"start": sentence.start(), "end": sentence.end(), "score": score})
@@ -87,8 +89,9 @@ def train(
     candidates = _telling_stems(examples, n_toxic, n_clean).limit(max_stems).collect()
     # Of stems that explain the same documents, the longest accuses the fewest unseen words.
     stems = sorted((row.stem for row in candidates), key=lambda stem: (-len(stem), stem))
-    bag = per_text(partial(_bag, {stem: number for number, stem in enumerate(stems)}), "text", "array<array<int>>")
-    return _fit(stems, examples.select("doc_id", "toxic", bag.alias("sentences")).toArrow().sort_by("doc_id"))
+    bag = per_text(partial(_bag, {stem: number for number, stem in enumerate(stems)}), "text", _BAG)
+    bags = examples.withColumn("bag", bag).select("doc_id", "toxic", "bag.*")
+    return _fit(stems, bags.toArrow().sort_by("doc_id"))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,7 +119,8 @@ def _words(text: str) -> list[str]:
 
 
 def _stems(word: str) -> list[str]:
-    return [word + " ", *(word[:length] for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1))]
+    """The whole word and its proper beginnings; a word may be harmless where those that extend it are not."""
+    return [word + " ", *(word[:length] for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM + 1)))]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -155,13 +159,13 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([list(everywhere), toxic, clean], schema=schema)
 
 
-def _bag(numbers: Mapping[str, int], text: str) -> list[list[int]]:
-    """The numbers of the candidate stems in each sentence that has any."""
+def _bag(numbers: Mapping[str, int], text: str) -> tuple[int, list[list[int]]]:
+    """A text's count of sentences, and the numbers of the candidate stems in each sentence that has any."""
     known = {word: [numbers[stem] for stem in _stems(word) if stem in numbers] for word in set(_words(text))}
-    sentences = (
+    sentences = [
         [number for word in _words(sentence) for number in known.get(word, ())] for sentence in _SENTENCE.findall(text)
-    )
-    return list(filter(None, sentences))
+    ]
+    return len(sentences), list(filter(None, sentences))
 
 
 def _fit(stems: Sequence[str], bags: pa.Table) -> ToxicityModel:
@@ -170,7 +174,7 @@ def _fit(stems: Sequence[str], bags: pa.Table) -> ToxicityModel:
     numbers = sentences.flatten().flatten().to_numpy()
     by_stem = pc.list_parent_indices(sentences.flatten()).to_numpy()[np.argsort(numbers)]
     occurrences = np.split(by_stem, np.cumsum(np.bincount(numbers, minlength=len(stems))))[:-1]
-    fit = NoisyOrFit(toxic, pc.list_parent_indices(sentences).to_numpy(), occurrences)
+    fit = NoisyOrFit(toxic, bags["size"].to_numpy(), pc.list_parent_indices(sentences).to_numpy(), occurrences)
     alone = [fit.best_weight(number) for number in range(len(stems))]
     fit.run()
 
