@@ -49,6 +49,19 @@ def test_forecast_copes_with_a_market_that_never_changes(spark):
     assert [(row["baseline_move"], row["predicted_move"]) for row in rows] == [(2.0, pytest.approx(2.0))] * 2
 
 
+def test_forecast_follows_a_market_wilder_than_any_it_has_seen(spark):
+    moves = {day: 1.0 + day % 2 / 10 if day > 9 else 60.0 for day in range(40)}
+    ticks = [tick(day, at=ago(days=day), price_change_percentage_24h=move) for day, move in moves.items()]
+    forecast = models.forecast_moves(frame(spark, "price_ticks", ticks), date(2025, 1, 5))
+    assert keyed(forecast, "trade_date", "predicted_move")[date(2025, 1, 15)] > 30
+
+
+def test_a_single_example_already_moves_the_forecast(spark):
+    ticks = [tick(day, at=ago(days=day), price_change_percentage_24h=8.0 / 2**day) for day in range(3)]
+    (row,) = models.forecast_moves(frame(spark, "price_ticks", ticks), date(2025, 1, 15)).collect()
+    assert 4 < row.predicted_move < 10
+
+
 def test_segments_are_tight_and_independent_of_layout(spark, data_dir):
     segments = analytics.coin_behaviour_clusters(spark, data_dir).toPandas()
     features, labels = segments[["log_cap", "avg_move", "log_turnover"]].to_numpy(), segments["cluster_id"].to_numpy()
@@ -91,6 +104,19 @@ def test_planted_bad_prints_are_found_and_lasting_moves_are_not(spark):
     assert {number for number, row in scores.items() if row["is_anomaly"]} == planted
 
 
+def test_a_bad_print_is_found_anywhere_in_a_new_coin(spark):
+    def price(place, bad_place):
+        return (1 + place / 100) * (10 if place == bad_place else 1)
+
+    ticks = [
+        tick(10 * bad + place, at=ago(hours=5 - place), price=price(place, bad), coin_id=f"coin-{bad}")
+        for bad in range(5)
+        for place in range(5)
+    ]
+    flagged = models.score_bad_prints(frame(spark, "price_ticks", ticks)).where("is_anomaly")
+    assert {row.tick_id for row in flagged.collect()} == {0, 11, 22, 33, 44}
+
+
 def test_few_collected_ticks_are_flagged(spark, data_dir):
     (share,) = analytics.price_anomaly_model(spark, data_dir).agg(F.avg(F.col("is_anomaly").cast("int"))).first()
     assert 0.001 < share < 0.03

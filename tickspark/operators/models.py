@@ -3,13 +3,13 @@
 import math
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized
+from tickspark.files import materialized, measured
 from tickspark.functions.market import CAP, CHANGE, PRICE, VOLUME
 from tickspark.functions.times import utc_date
 from tickspark.operators.indicators import TICK_ORDER, on_day_before
@@ -18,7 +18,7 @@ from tickspark.operators.series import with_neighbours
 from tickspark.operators.ticks import timed
 from tickspark.session import cached
 
-_MIN_TRAINING_EXAMPLES = 20
+_RIDGE_PENALTY = 1.0
 _SYMBOLS_PER_TASK = 200_000
 _CLUSTERING_TRIES = 5
 
@@ -27,16 +27,17 @@ _CLUSTERING_TRIES = 5
 _MIN_STEP = {"price": 0.02, "volume": 0.05}
 # How many normal steps a spike must exceed to be flagged.
 _FLAG_ABOVE = {"price": 10.0, "volume": 4.0}
-_MIN_STEPS_TO_LEARN = 5
+# The prior of a normal step counts as this many observed steps.
+_PRIOR_STEPS = 10
 
 
 def forecast_moves(ticks: DataFrame, first_forecast_day: date) -> DataFrame:
     """Predict each symbol's mean absolute 24-hour change on the days from `first_forecast_day` on.
 
-    A ridge regression, fitted on earlier days only, weighs yesterday's move against the symbol's
-    moves on its last five days and on all days so far. It works on logarithms, so that a few wild
-    days do not dominate. `baseline_move`, the mean move in training, is the figure to beat. With too
-    little history to fit, yesterday's move is the forecast.
+    A ridge regression, fitted on earlier days only, learns how a move differs from yesterday's,
+    given the symbol's moves on its last five days and on all days so far. The less history there
+    is, the closer the forecast stays to yesterday's move. It works on logarithms, so that a few
+    wild days do not dominate. `baseline_move`, the mean move in training, is the figure to beat.
     """
     moves = (
         timed(ticks)
@@ -53,16 +54,15 @@ def forecast_moves(ticks: DataFrame, first_forecast_day: date) -> DataFrame:
     }
     examples = materialized(moves.withColumns(features).where(F.col("yesterday").isNotNull()))
     training = examples.where(F.col("trade_date") < first_forecast_day)
-    size, baseline, highest_label = training.agg(F.count("*"), F.avg("actual_move"), F.max("label")).first()
-
-    predicted = F.col("yesterday")
-    if size >= _MIN_TRAINING_EXAMPLES:
-        regression = LinearRegression(solver="normal", regParam=0.01)
-        model = regression.fit(training.select(array_to_vector(F.array(*features)).alias("features"), "label"))
-        linear = sum(
-            (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
-        )
-        predicted = F.least(F.greatest(linear, F.lit(0.0)), F.lit(highest_label))
+    terms = [F.lit(1.0), *map(F.col, features)]
+    baseline, products, responses = training.agg(
+        F.avg("actual_move"),
+        F.array(*(F.array(*(F.zeroifnull(F.sum(one * other)) for other in terms)) for one in terms)),
+        F.array(*(F.zeroifnull(F.sum(term * (F.col("label") - F.col("yesterday")))) for term in terms)),
+    ).first()
+    weights = np.linalg.solve(np.array(products) + _RIDGE_PENALTY * np.eye(len(terms)), responses)
+    linear = sum((weight * term for weight, term in zip(weights.tolist(), terms)), F.col("yesterday"))
+    predicted = F.greatest(linear, F.lit(0.0))
     return examples.where(F.col("trade_date") >= first_forecast_day).select(
         "symbol",
         "trade_date",
@@ -119,44 +119,74 @@ def score_bad_prints(ticks: DataFrame) -> DataFrame:
     A real move lasts, while a bad print stands out from the ticks on both sides of it. A tick's
     spike is how far its log price, or log volume, lies beyond both the median of the three ticks
     before and that of the three after. The scores are these spikes in units of the coin's normal
-    step, learned as the 80th percentile of its steps. A tick with fewer than three ticks on one side
-    is judged by the other, and the scores of a coin with hardly any history are null.
+    step: the 80th percentile of its steps, drawn towards that of all coins the fewer steps it has.
+    A tick with fewer than three ticks on one side is judged by the other, and failing that by the
+    middle of all its neighbours. Only a tick without any has null scores.
     """
 
     def surroundings(series: WindowSpec) -> dict[str, Column]:
         return {
-            f"{figure}_{side}": _median_of_three(*(shift(figure, distance).over(series) for distance in (1, 2, 3)))
+            f"{figure}_{side}": F.sort_array(
+                F.array_compact(F.array(*(shift(figure, distance).over(series) for distance in (1, 2, 3))))
+            )
             for figure in _FLAG_ABOVE
             for side, shift in (("before", F.lag), ("after", F.lead))
         }
 
-    def expected(figure: str) -> Column:
-        sides = (f"{figure}_before", f"{figure}_after")
-        return F.least(F.greatest(figure, F.least(*sides)), F.greatest(*sides))
-
-    priced = timed(ticks, "coin_id").where(F.col(PRICE) > 0).select(
-        "tick_id", "coin_id", "fetch_timestamp", PRICE, VOLUME
-    )
+    priced = timed(ticks, "coin_id").where(F.col(PRICE) > 0)
+    priced = priced.select("tick_id", "coin_id", "fetch_timestamp", PRICE, VOLUME)
     logs = priced.withColumns({"price": F.log(PRICE), "volume": F.log(VOLUME)})
-    compared = materialized(with_neighbours(logs, ["coin_id"], TICK_ORDER, surroundings, before=3, after=3))
-
-    normal_steps, scores, is_flagged = [], {}, F.lit(False)
+    neighboured = with_neighbours(logs, ["coin_id"], TICK_ORDER, surroundings, before=3, after=3)
+    compared = materialized(
+        neighboured.select(
+            *logs.columns,
+            *(_expected(figure).alias(f"{figure}_expected") for figure in _FLAG_ABOVE),
+            *(F.abs(F.col(figure) - _full_median(f"{figure}_before")).alias(f"{figure}_step") for figure in _FLAG_ABOVE),
+        )
+    )
+    scores, is_flagged = {}, F.lit(False)
     for figure, limit in _FLAG_ABOVE.items():
-        step = F.abs(F.col(figure) - F.col(f"{figure}_before"))
-        normal = F.greatest(F.percentile_approx(step, 0.8, 1000), F.lit(_MIN_STEP[figure]))
-        normal_steps.append(F.when(F.count(step) >= _MIN_STEPS_TO_LEARN, normal).alias(f"{figure}_step"))
-        scores[figure] = F.abs(F.col(figure) - expected(figure)) / F.col(f"{figure}_step")
+        scores[figure] = F.abs(F.col(figure) - F.col(f"{figure}_expected")) / F.col(f"{figure}_normal")
         is_flagged |= F.zeroifnull(scores[figure]) > limit
-    learned = compared.groupBy("coin_id").agg(*normal_steps)
-    return lookup(compared, learned, ["coin_id"]).select(
+    return lookup(compared, _normal_steps(compared), ["coin_id"]).select(
         *priced.columns,
-        F.exp(expected("price")).alias("expected_price"),
+        F.exp("price_expected").alias("expected_price"),
         *(score.alias(f"{figure}_score") for figure, score in scores.items()),
         is_flagged.alias("is_anomaly"),
     )
 
 
-def _median_of_three(first: Column, second: Column, third: Column) -> Column:
-    """Null unless all three are there."""
-    median = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
-    return F.when((first + second + third).isNotNull(), median)
+def _full_median(side: str) -> Column:
+    """The median of a sorted side that has all three neighbours, else null."""
+    return F.when(F.size(side) == 3, F.get(side, 1))
+
+
+def _expected(figure: str) -> Column:
+    """The value nearest to the tick's that lies between the medians of its neighbours."""
+    sides = (f"{figure}_before", f"{figure}_after")
+    medians, everyone = list(map(_full_median, sides)), F.sort_array(F.concat(*sides))
+    low = F.coalesce(F.least(*medians), F.get(everyone, F.shiftright(F.size(everyone) - 1, 1)))
+    high = F.coalesce(F.greatest(*medians), F.get(everyone, F.shiftright(F.size(everyone), 1)))
+    return F.when(low.isNotNull(), F.least(F.greatest(figure, low), high))
+
+
+def _normal_steps(compared: DataFrame) -> DataFrame:
+    """Per coin, a weighted geometric mean of its own step and the market's, whose own prior is the least step."""
+
+    def own(figure: str) -> Column:
+        step = f"{figure}_step"
+        usual = F.greatest(F.percentile_approx(step, 0.8, 1000), F.lit(_MIN_STEP[figure]))
+        return F.struct(F.count(step).alias("steps"), (F.count(step) * F.log(usual)).alias("logs")).alias(figure)
+
+    def shrunk(logs: Column, steps: Column, prior: float) -> Column:
+        return (F.zeroifnull(logs) + _PRIOR_STEPS * prior) / (F.zeroifnull(steps) + _PRIOR_STEPS)
+
+    coins, *market = measured(
+        compared.groupBy("coin_id").agg(*map(own, _MIN_STEP)),
+        *(shrunk(F.sum(f"{name}.logs"), F.sum(f"{name}.steps"), math.log(least)) for name, least in _MIN_STEP.items()),
+    )
+    normals = (
+        F.exp(shrunk(F.col(f"{name}.logs"), F.col(f"{name}.steps"), prior)).alias(f"{name}_normal")
+        for name, prior in zip(_MIN_STEP, market)
+    )
+    return coins.select("coin_id", *normals)
