@@ -270,7 +270,7 @@ class AwkwardTables:
         return self._sparse(item=self._sparse(**self._identity(), score=self._number(COUNTS)))
 
     def _fear_greed_entry(self) -> dict:
-        value = self.pick(["0", "55", "071", "250", "-4", None, "", "n/a", "5.5"])
+        value = self.pick(["0", "55", "071", "250", "-4", None, "", "n/a", "5.5", 77])
         return self._sparse(value=value, value_classification=self.pick(NAMES), timestamp="1736899200")
 
     def _tick_value(self) -> dict:

@@ -20,8 +20,9 @@ SCHEMA = record(
 )
 VALUES = [
     *(None, True, 0, -7, 3.0, 2.5, -0.5, 1e3, 1.5e-7, 2**53 + 1, 1e30),
-    *("", "n/a", "12", "NaN", 'quo"te\n\\', "Ж币😀"),
+    *("", "n/a", "12", "NaN", "[1,2]", 'quo"te\n\\', "Ж币😀"),
     *([], [1, None, 2.5], [1, "n/a", {"a": [2]}, "3", True, 4], {}, {"real": 1}, [{"real": 1}]),
+    *(["1"], [True], [[1]], [None], [0.1, 1e-30, 2**70]),
 ]
 
 
@@ -77,6 +78,7 @@ def test_objects_decode_as_python_reads_them(spark):
     draw = random.Random(1)
     documents = [maybe_damaged(json.dumps(random_object(draw), ensure_ascii=False), draw) for _ in range(6000)]
     documents += [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{},{}", "{'real': 1}", '{"real": 1, "real": 2}']
+    documents += ['{"real":1}],"x":[1', '{"real":1}]}', '{"real":1,"small":"n/a","a":1,"a":2}', '{"text":{"a":1,"a":2}}']
     for row in records(parse_object(texts(spark, documents), "body", SCHEMA)):
         parsed = python_parse(row["body"])
         assert row == {

@@ -5,6 +5,8 @@ spoils nothing else. `from_json` alone gives neither: it ignores trailing junk,
 document just like a mistyped member, and reads a number as text where text was declared.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,6 +25,8 @@ from pyspark.sql.types import (
 from tickspark.functions.times import parse_instant_sql
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+# A name that no text can guess, so that none can forge a part of the envelope it is put in.
+_SEAL = f"documents_{secrets.token_hex(8)}"
 
 
 def parse_object(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -56,25 +60,28 @@ def narrowed_to(rows: DataFrame, text: str, member: str, path: str = "$") -> Dat
 def _document(text: str, kind: DataType) -> Column:
     """An array of one element: the document as `_carrier` of `kind`, or null if it is not valid.
 
-    The text is parsed inside an envelope, whose last member is reached only if nothing trails the
-    document. Only a text that the parser found flawed is read a second time, to learn whether the
-    flaw was in its syntax or just in the type of a member.
+    The text is parsed as the first element of a list, and the seal is the second only if the text is
+    exactly one value. A text that the parser found flawed may just have a mistyped member. It is
+    read a second time without a schema, so validity never depends on the members asked for.
     """
+    is_list = isinstance(kind, ArrayType)
+    sealed = StructType([*(kind.elementType if is_list else kind)]).add(_SEAL, DoubleType())
+    seal = f'[{{"{_SEAL}":1}}]' if is_list else f'{{"{_SEAL}":1}}'
+    untyped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')), "array<string>", _STRICT)
 
     def if_valid(envelope: Column) -> Column:
-        well_formed = envelope.flawed.isNull() | F.try_parse_json(envelope.flawed).isNotNull()
-        return F.when(envelope.is_whole & (F.size(envelope.documents) == 1) & well_formed, envelope.documents[0])
+        document, following = (F.get(envelope[_SEAL], index) for index in (0, 1))
+        is_sealed = (F.get(following, 0) if is_list else following)[_SEAL].isNotNull()
+        is_valid = F.when(envelope.flawed.isNull(), is_sealed).otherwise(F.get(untyped, 1) == _SEAL)
+        return F.when(is_valid, document)
 
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"is_whole":true}'))
-    shape = f"documents array<{_carrier(kind)}>, is_whole boolean, flawed string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    shape = f"{_SEAL} array<{_carrier(ArrayType(sealed) if is_list else sealed)}>, flawed string"
     return F.transform(F.array(F.from_json(wrapped, shape, _STRICT)), if_valid)
 
 
 def _carrier(kind: DataType) -> str:
-    """The type that the parser is asked for: the fastest one from which `kind` can be told.
-
-    A list of numbers travels as its JSON text, so one that was sent inside a string is accepted too.
-    """
+    """The type that the parser is asked for: the fastest one from which `kind` can be told."""
     match kind:
         case StructType():
             return f"struct<{','.join(f'`{field.name}`:{_carrier(field.dataType)}' for field in kind)}>"
@@ -82,9 +89,9 @@ def _carrier(kind: DataType) -> str:
             return f"array<{_carrier(kind.elementType)}>"
         case DoubleType() | IntegerType():
             return "double"
-        case TimestampType() | ArrayType(elementType=DoubleType()):
+        case TimestampType():
             return "string"
-        case StringType() | LongType() | DecimalType() | VariantType():
+        case StringType() | LongType() | DecimalType() | VariantType() | ArrayType(elementType=DoubleType()):
             return "variant"
     raise TypeError(f"JSON members cannot be read as {kind.simpleString()}")
 
@@ -100,10 +107,10 @@ def _typed(value: str, kind: DataType) -> str:
             members = (f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType)}" for field in kind)
             return f"named_struct({', '.join(members)})"
         case ArrayType():
-            at_once = f"from_json({value}, 'array<double>', map('allowNonNumericNumbers', 'false'))"
-            # The parser gives up on a whole list at its first mistyped element.
-            one_by_one = f"transform(from_json({value}, 'array<variant>'), item -> {_number('item', 'DOUBLE')})"
-            return f"coalesce({at_once}, {one_by_one})"
+            # A cast would also turn texts and flags into numbers.
+            has_others = f"schema_of_variant({value}) IN ('ARRAY<STRING>', 'ARRAY<BOOLEAN>', 'ARRAY<VARIANT>')"
+            one_by_one = f"transform(try_cast({value} AS ARRAY<VARIANT>), item -> {_number('item', 'DOUBLE')})"
+            return f"IF({has_others}, {one_by_one}, try_cast({value} AS ARRAY<DOUBLE>))"
         case StringType():
             return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
         case TimestampType():

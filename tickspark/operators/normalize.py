@@ -125,16 +125,18 @@ def trending_mentions(responses: DataFrame) -> DataFrame:
     return named.select("response_id", "fetch_timestamp", coin_id.cast("string").alias("coin_id"))
 
 
-def fear_greed_readings(responses: DataFrame, missing_value: int | None = 0) -> DataFrame:
+def fear_greed_readings(responses: DataFrame, text_only: bool = False) -> DataFrame:
     """The newest reading of each sentiment response.
 
-    The index comes as a whole number in text. A reading without one gets `missing_value`, or is
-    left out if that is None; a reading with anything else in its place is always left out.
+    The index comes as a whole number in text. Unless `text_only`, a bare whole number counts too and
+    a missing index is 0. A reading with anything else in its place is left out.
     """
     entries = narrowed_to(_answers_of(responses, "fear_greed", was_ok()), "body", "data", "$[0]")
     newest = parse_object(entries, "body", schemas.FEAR_GREED_ENTRY).where("is_object")
     text = F.col("value").cast("string")
-    value = F.when(text.isNull(), missing_value).when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
+    value = F.when(text.isNull(), 0).when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
+    if text_only:
+        newest = newest.where(F.schema_of_variant("value") == "STRING")
     readings = newest.select(
         "response_id",
         value.alias("fear_greed_value"),
