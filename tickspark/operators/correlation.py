@@ -1,10 +1,6 @@
 """The correlation matrix of the largest coins' daily returns."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.files import materialized
@@ -13,20 +9,12 @@ from tickspark.functions.times import utc_date
 from tickspark.operators.indicators import closing, on_day_before
 from tickspark.operators.ticks import timed
 
-_SIDE_MOMENTS = ("mean", "squares", "low", "high")
-_MOMENTS = ", ".join(
-    [
-        "symbol_a string, symbol_b string, days bigint, products double",
-        *(f"{moment}_{side} double" for side in "ab" for moment in _SIDE_MOMENTS),
-    ]
-)
-
 
 def return_correlations(ticks: DataFrame, coins: int = 100, min_common_days: int = 5) -> DataFrame:
     """Pearson coefficients among the `coins` symbols with the largest latest cap, over common days.
 
-    Each day is one vector of at most `coins` returns. Tasks turn their days into matrices of central
-    moments, and Spark merges the cells, so rows are never joined with each other.
+    Each day is one list of at most `coins` returns, which gives that day's term of every cell. Tasks
+    sum the terms before the shuffle, and rows are never joined with each other.
     """
     closes = materialized(
         timed(ticks)
@@ -41,59 +29,13 @@ def return_correlations(ticks: DataFrame, coins: int = 100, min_common_days: int
         .withColumn("gain", F.col(PRICE) / on_day_before(PRICE) - 1)
         .where(F.col("gain").isNotNull())
         .groupBy("trade_date")
-        .agg(F.collect_list(F.struct("symbol", "gain")).alias("returns"))
-        .select("returns.symbol", "returns.gain")
+        .agg(F.sort_array(F.collect_list(F.struct("symbol", "gain"))).alias("returns"))
     )
-    return _merge_moments(_moments_per_batch(days)).where(F.col("common_days") >= min_common_days)
-
-
-def _moments_per_batch(days: DataFrame) -> DataFrame:
-    """For each batch of days, the upper triangle of the moment matrices as rows."""
-
-    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            table = pd.DataFrame(map(dict, map(zip, batch["symbol"], batch["gain"]))).sort_index(axis=1)
-            symbols, returns = table.columns.to_numpy(), table.to_numpy(float)
-            strips = []
-            for first in range(len(symbols) - 1):
-                common = ~np.isnan(returns[:, [first]] + returns)
-                others = first + 1 + np.flatnonzero(common[:, first + 1 :].any(axis=0))
-                common = common[:, others]
-                cells = {"symbol_a": symbols[first], "symbol_b": symbols[others], "days": common.sum(axis=0)}
-                products = 1.0
-                for side, values in (("a", returns[:, [first]]), ("b", returns[:, others])):
-                    shared = np.where(common, values, np.nan)
-                    mean = np.nanmean(shared, axis=0)
-                    products = products * (shared - mean)
-                    cells[f"mean_{side}"] = mean
-                    cells[f"squares_{side}"] = np.nansum((shared - mean) ** 2, axis=0)
-                    cells[f"low_{side}"] = np.nanmin(shared, axis=0)
-                    cells[f"high_{side}"] = np.nanmax(shared, axis=0)
-                strips.append(pd.DataFrame({**cells, "products": np.nansum(products, axis=0)}))
-            if strips:
-                yield pd.concat(strips)
-
-    return days.mapInPandas(moments, _MOMENTS)
-
-
-def _merge_moments(cells: DataFrame) -> DataFrame:
-    """Central moments add up once each batch's is shifted to the mean over all batches."""
-    cell, days = Window.partitionBy("symbol_a", "symbol_b"), F.col("days")
-
-    def shift(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(days * mean).over(cell) / F.sum(days).over(cell)
-
-    def merged(moment: str, one: str, other: str) -> Column:
-        return F.sum(F.col(moment) + days * F.col(f"shift_{one}") * F.col(f"shift_{other}"))
-
-    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    spread = F.sqrt(merged("squares_a", "a", "a") * merged("squares_b", "b", "b"))
-    return (
-        cells.withColumns({f"shift_{side}": shift(side) for side in "ab"})
-        .groupBy("symbol_a", "symbol_b")
-        .agg(
-            F.sum(days).cast("int").alias("common_days"),
-            F.when(both_vary, F.try_divide(merged("products", "a", "b"), spread)).alias("correlation"),
-        )
+    firsts = days.select("returns", F.posexplode("returns").alias("place", "a"))
+    terms = firsts.select("a", F.explode(F.slice("returns", F.col("place") + 2, coins)).alias("b"))
+    both_vary = (F.min("a.gain") < F.max("a.gain")) & (F.min("b.gain") < F.max("b.gain"))
+    coefficient = F.try_divide(F.covar_pop("a.gain", "b.gain"), F.stddev_pop("a.gain") * F.stddev_pop("b.gain"))
+    cells = terms.groupBy(F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b")).agg(
+        F.count("*").cast("int").alias("common_days"), F.when(both_vary, coefficient).alias("correlation")
     )
+    return cells.where(F.col("common_days") >= min_common_days)

@@ -24,9 +24,9 @@ def closing(value: str) -> Column:
     return F.min_by(value, packed(newest_tick_first()))
 
 
-def on_day_before(value: str) -> Column:
-    """In one row per symbol and `trade_date`: `value` of the previous calendar day, if that has a row."""
-    days = Window.partitionBy("symbol").orderBy("trade_date")
+def on_day_before(value: str, key: str = "symbol") -> Column:
+    """In one row per `key` and `trade_date`: `value` of the previous calendar day, if that has a row."""
+    days = Window.partitionBy(key).orderBy("trade_date")
     return F.when(F.lag("trade_date").over(days) == F.date_sub("trade_date", 1), F.lag(value).over(days))
 
 

@@ -1,6 +1,6 @@
 """Ticks set against the other feeds and against each other's tickers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.files import materialized
@@ -9,7 +9,7 @@ from tickspark.functions.ordering import newest_first
 from tickspark.functions.times import DAY, micros, period_number, utc_date
 from tickspark.operators.components import component_roots
 from tickspark.operators.indicators import closing
-from tickspark.operators.keyed import first_per_key, lookup
+from tickspark.operators.keyed import first_per_key, lookup, stacked
 from tickspark.operators.series import as_of_join
 from tickspark.operators.ticks import positive_series, timed
 
@@ -61,7 +61,11 @@ def sentiment_and_moves(ticks: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def trending_follow_through(mentions: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per coin and day on the trending list: its price when first seen there, and up to a day later."""
+    """Per coin and day on the trending list: its price when first seen there, and up to a day later.
+
+    Prices are asked for at no more than two moments of a coin's day. Only the last tick before each
+    and the day's last can matter, so the ticks are reduced to those before anything is sorted.
+    """
     sightings = materialized(
         mentions.groupBy("coin_id", utc_date("fetch_timestamp").alias("trend_date")).agg(
             F.count_distinct("response_id").alias("sightings"), F.min("fetch_timestamp").alias("first_seen_at")
@@ -70,11 +74,20 @@ def trending_follow_through(mentions: DataFrame, ticks: DataFrame) -> DataFrame:
     seen_at = F.col("first_seen_at")
     day_later = F.timestamp_micros(F.unix_micros(seen_at) + micros(DAY))
     moments = sightings.withColumn("moment", F.explode(F.array(seen_at, day_later)))
-    prices = positive_series(ticks, key="coin_id").withColumn("moment", F.col("fetch_timestamp"))
-    priced = as_of_join(moments, prices, ["coin_id"], "moment", F.unix_micros(seen_at), "tick_id")
-    trades = priced.groupBy(*sightings.columns).agg(
-        F.max(F.when(F.col("moment") == seen_at, F.col(PRICE))).alias("entry_price"),
-        F.max(F.when(F.col("fetch_timestamp") > seen_at, F.col(PRICE))).alias("exit_price"),
+    cuts = moments.groupBy("coin_id", utc_date("moment").alias("day")).agg(
+        F.min("moment").alias("early"), F.max("moment").alias("late")
+    )
+    fetched = F.col("fetch_timestamp")
+    prices = positive_series(ticks, key="coin_id").withColumn("day", utc_date(fetched))
+    stretches = lookup(prices, cuts, ["coin_id", "day"]).groupBy(
+        "coin_id", "day", fetched <= F.col("early"), fetched <= F.col("late")
+    )
+    closes = stretches.agg(F.struct(F.max(fetched).alias("moment"), closing(PRICE).alias("price")).alias("quote"))
+    timeline = stacked(moments, closes.select("coin_id", "quote.moment", "quote"))
+    priced = timeline.withColumn("quote", F.max("quote").over(Window.partitionBy("coin_id").orderBy("moment")))
+    trades = priced.where(seen_at.isNotNull()).groupBy(*sightings.columns).agg(
+        F.max(F.when(F.col("moment") == seen_at, F.col("quote.price"))).alias("entry_price"),
+        F.max(F.when(F.col("quote.moment") > seen_at, F.col("quote.price"))).alias("exit_price"),
     )
     return trades.withColumn("return_percent", percent_change("entry_price", "exit_price"))
 

@@ -7,27 +7,30 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickspark.files import measured
+
 RANGE = "_range"
 
 _ROWS_PER_RANGE = 2_000_000
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 2**15
 _PROBES_PER_RANGE = 8
+_AS_WHOLE_NUMBER = {"timestamp": "unix_micros({})", "double": "bigint(log2({}) * 1e15)"}
 
 
 def split_into_ranges(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add a `_range` number that never falls along `order` (times, whole numbers or flags) in a series.
+    """Add a `_range` number that never falls along `order` in a series.
 
-    Returns all rows, and the rows of the series that were long enough to be cut. The cuts decide only
-    how work is shared. They enter the plan as constants, so a task that is run again, after an
-    executor was lost, puts each row in the same range.
+    `order` names times, whole numbers or flags; its last column may also be a positive double.
+    Returns all rows, and the rows of the series that were long enough to be cut. `rows` are computed
+    once. The cuts decide only how work is shared. They enter the plan as constants, so a task that
+    is run again, after an executor was lost, puts each row in the same range.
     """
+    rows, total = measured(rows, F.count("*"))
     types = dict(rows.dtypes)
     series_hash = f"xxhash64({', '.join(series)})"
-    keys = [
-        series_hash, *(f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order)
-    ]
-    cuts = _draw_cuts(rows.selectExpr(*keys))
+    keys = [series_hash, *(_AS_WHOLE_NUMBER.get(types[name], "bigint({})").format(name) for name in order)]
+    cuts = _draw_cuts(rows.selectExpr(*keys), total)
     is_cut = f"{series_hash} IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})" if cuts else "false"
 
     # A binary search for the number of cuts at or before the row, one bit of that number per step.
@@ -38,9 +41,8 @@ def split_into_ranges(rows: DataFrame, series: Sequence[str], order: Sequence[st
     return ranged.drop("_is_cut"), ranged.where("_is_cut").drop("_is_cut")
 
 
-def _draw_cuts(keys: DataFrame) -> list[tuple[int, ...]]:
+def _draw_cuts(keys: DataFrame, total: int) -> list[tuple[int, ...]]:
     """Evenly spaced keys of the long series, in order, taken from a sample of bounded size."""
-    total = keys.count()
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = _PROBES_PER_RANGE * min(_MAX_RANGES, max(tasks * _RANGES_PER_TASK, total // _ROWS_PER_RANGE))
     sample = keys.sample(probes / max(total, probes), seed=0).collect()

@@ -66,6 +66,18 @@ def with_neighbours(
     return _with_borrowed_rows(ranged, borrowed, columns(Window.partitionBy(*series, RANGE).orderBy(*order)))
 
 
+def exact_medians(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """The median of the positive double `value` in each series, found by rank and without gathering the series."""
+    repeats = F.col("count")
+    distinct = rows.groupBy(*series, value).count()
+    ranked = with_running(
+        distinct, series, [value], up_to=Running(F.sum, repeats), onwards=Running(F.sum, repeats, to_end=True)
+    )
+    # A middle value has at most half of the rows below it, and at most half above.
+    middle = ranked.where(F.abs(F.col("up_to") - F.col("onwards")) <= repeats)
+    return middle.groupBy(*series).agg(F.avg(value).alias(value))
+
+
 def with_trailing_sums(
     rows: DataFrame, series: Sequence[str], time: str, row_id: str, width: timedelta, **values: Column
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickspark.files import materialized
 from tickspark.functions.market import PRICE
 from tickspark.functions.times import seconds_between
-from tickspark.operators.keyed import first_per_key, lookup, salted_join, stacked
+from tickspark.operators.keyed import first_per_key, lookup, stacked
 from tickspark.operators.messages import POSITION, decode, on_topics
 from tickspark.operators.series import Running, with_neighbours, with_running
 from tickspark.operators.ticks import TICK_KEY
@@ -63,7 +63,7 @@ def key_order_audit(messages: DataFrame) -> DataFrame:
     lane = ["topic", "message_key", "partition_id"]
     keyed = messages.where(F.col("message_key").isNotNull()).select(*lane, "message_offset", "message_timestamp")
     clock = Running(F.max, F.col("message_timestamp"))
-    clocked = with_running(materialized(keyed.distinct()), lane, ["message_offset"], clock=clock)
+    clocked = with_running(keyed.distinct(), lane, ["message_offset"], clock=clock)
     delay = F.zeroifnull(seconds_between("message_timestamp", "clock"))
     keys = clocked.groupBy("topic", "message_key").agg(
         F.count("*").alias("message_count"),
@@ -82,7 +82,9 @@ def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
         .dropna(subset=list(TICK_KEY))
         .distinct()
     )
-    twins = ticks.groupBy(*TICK_KEY).agg(
+    asked_for = published.select(*TICK_KEY).distinct()
+    candidates = lookup(ticks.select(*TICK_KEY, "tick_id", PRICE), asked_for, TICK_KEY, "inner")
+    twins = candidates.groupBy(*TICK_KEY).agg(
         F.min("tick_id").alias("tick_id"), F.min_by(PRICE, "tick_id").alias("stored_price")
     )
     status = (
@@ -90,5 +92,5 @@ def reconciliation(messages: DataFrame, ticks: DataFrame) -> DataFrame:
         .when(F.col("message_price").eqNullSafe(F.col("stored_price")), "matched")
         .otherwise("price_differs")
     )
-    paired = salted_join(published, twins, TICK_KEY)
+    paired = lookup(published, twins, TICK_KEY)
     return paired.select(*published.columns, "tick_id", "stored_price", status.alias("status"))

@@ -8,6 +8,7 @@ from tickspark.operators import (
     alerts,
     correlation,
     feed_health,
+    history,
     indicators,
     market_context,
     models,
@@ -80,9 +81,14 @@ def market_share_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_context.market_shares(read_ticks(spark, data_dir), read_table(spark, data_dir, "market_overviews"))
 
 
+def market_cap_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily cap-weighted price index of all tracked coins, which listings and delistings do not move."""
+    return history.cap_weighted_index(read_ticks(spark, data_dir))
+
+
 def sentiment_and_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's numbers of rising and falling coins beside its fear and greed reading."""
-    readings = normalize.fear_greed_readings(read_table(spark, data_dir, "feed_responses"), missing_value=None)
+    readings = normalize.fear_greed_readings(read_table(spark, data_dir, "feed_responses"), text_only=True)
     return market_context.sentiment_and_moves(read_ticks(spark, data_dir), readings)
 
 
