@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from functools import cache, cached_property
 
@@ -52,6 +52,10 @@ class Location:
         """The absolute, normalized path with its scheme."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def resolved(self) -> str:
+        """The `qualified` path behind any mount points; it must exist."""
+        return self._fs.resolvePath(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -67,12 +71,24 @@ class Location:
         _made_in_this_run.add(folder.qualified())
         return folder
 
-    def remove_if_own(self) -> bool:
-        """Delete this path if it is, or lies in, a `new_folder` of this run. Tell whether it did."""
+    def claim_missing(self, names: Iterable[str]) -> set[str]:
+        """Note which of the folders `names`, about to be written in this one, this run will have made; return them."""
+        is_empty = not self.names()
+        missing = {name for name in names if is_empty or not (self / name).exists()}
+        root = self.qualified()
+        _made_in_this_run.update(f"{root}/{name}" for name in missing)
+        return missing
+
+    def is_own(self) -> bool:
+        """Whether this path is, or lies in, a folder that this run has made."""
         parts = self.qualified().split("/")
-        if not any("/".join(parts[:length]) in _made_in_this_run for length in range(1, len(parts) + 1)):
+        return any("/".join(parts[:length]) in _made_in_this_run for length in range(1, len(parts) + 1))
+
+    def remove_if_own(self) -> bool:
+        """Delete this path if it `is_own`. Tell whether it did."""
+        if not self.is_own():
             return False
-        _made_in_this_run.discard("/".join(parts))
+        _made_in_this_run.discard(self.qualified())
         return self._fs.delete(self._hadoop_path, True)
 
     def move_to(self, target: Location) -> None:
@@ -158,15 +174,21 @@ def write_atomically(rows: DataFrame, folder: Location, root: Location) -> None:
     staged.move_to(folder)
 
 
-def publish_folders(staged: Location, target: Location, names: dict[str, str]) -> None:
-    """Move finished folders from `staged` into `target`; `names` maps their old names to the new.
+def publish(staged: Location, target: Location, names: dict[str, str], outdated: Iterable[str] = ()) -> None:
+    """Move finished files or folders from `staged` into `target`; `names` maps their old names to the new.
 
-    A folder that is in the way is kept under `target/_replaced`, where readers do not look.
+    What is in the way or `outdated` is kept under `target/_replaced`, where readers do not look.
     """
     replaced = target / "_replaced" / uuid.uuid4().hex
-    for staged_name, name in names.items():
+
+    def set_aside(name: str) -> None:
         if (target / name).exists():
             (target / name).move_to(replaced / name)
+
+    for name in outdated:
+        set_aside(name)
+    for staged_name, name in names.items():
+        set_aside(name)
         (staged / staged_name).move_to(target / name)
     staged.remove_if_own()
 

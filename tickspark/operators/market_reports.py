@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.market import CAP, CHANGE, PRICE, VOLUME, Bands, run_success_rate
-from tickspark.functions.ordering import newest_first, newest_tick_first
+from tickspark.functions.ordering import newest_first
 from tickspark.operators.keyed import first_per_key, stacked, top_places, with_place
 from tickspark.operators.ticks import timed
 
@@ -21,9 +21,13 @@ _QUOTE = ("tick_id", "name", PRICE, CAP, VOLUME, CHANGE, RANK, "fetch_timestamp"
 
 
 def latest_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
-    """`symbol` and `columns` of each symbol's latest tick; its nulls are not filled from older ones."""
-    needed = dict.fromkeys(("symbol", "fetch_timestamp", "tick_id", *columns))
-    return first_per_key(ticks.select(*needed), ["symbol"], newest_tick_first()).select("symbol", *columns)
+    """`symbol` and `columns` of each symbol's latest tick; its nulls are not filled from older ones.
+
+    Ties go to the first stored: by `load_number`, where the ticks have one, and then by id.
+    """
+    arrival = [name for name in ("load_number", "tick_id") if name in ticks.columns]
+    needed = ticks.select(*dict.fromkeys(("symbol", "fetch_timestamp", *arrival, *columns)))
+    return first_per_key(needed, ["symbol"], newest_first("fetch_timestamp", *arrival)).select("symbol", *columns)
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
@@ -42,9 +46,8 @@ def price_history(ticks: DataFrame, symbol: str, since: datetime) -> DataFrame:
     """Every tick of one symbol from `since` on, numbered from the oldest."""
     columns = ("symbol", "fetch_timestamp", "data_source", PRICE, CAP, VOLUME, CHANGE)
     recent = ticks.where((F.col("symbol") == symbol.upper()) & (F.col("fetch_timestamp") >= since))
-    return with_place(
-        recent.select("tick_id", *columns), ["fetch_timestamp", "tick_id"]
-    ).select("tick_id", "place", *columns)
+    placed = with_place(recent.select("tick_id", *columns), ["fetch_timestamp", "tick_id"])
+    return placed.select("tick_id", "place", *columns)
 
 
 def top_movers(ticks: DataFrame, limit: int = 20) -> DataFrame:

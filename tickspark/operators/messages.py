@@ -85,18 +85,16 @@ def bulk_messages(responses: DataFrame) -> DataFrame:
     return encode(records, records.columns, "symbol", "producer_timestamp", "response_id")
 
 
-def cycle_metrics_messages(sent: DataFrame, producer_id: str) -> DataFrame:
-    """One metrics message per response among the `sent` bulk messages.
-
-    A publish either succeeds as a whole or is retried, so a finished cycle has no failed records.
-    """
-    cycles = sent.groupBy(F.col("record_id").alias("iteration"), F.col("message_timestamp").alias("timestamp")).agg(
+def cycle_metrics_messages(fetched: DataFrame, was_sent: Column, seconds: float, producer_id: str) -> DataFrame:
+    """One metrics message per response among the `fetched` bulk messages, whose batch took `seconds` to publish."""
+    cycles = fetched.groupBy(F.col("record_id").alias("iteration"), F.col("message_timestamp").alias("timestamp")).agg(
         F.count("*").alias("records_fetched"),
-        F.count("*").alias("records_sent"),
-        F.lit(0).alias("records_failed"),
+        F.count_if(was_sent).alias("records_sent"),
+        F.count_if(~was_sent).alias("records_failed"),
     )
     metrics = cycles.withColumns(
         {
+            "fetch_time_seconds": F.lit(seconds),
             "success_rate": success_percent("records_sent", "records_failed"),
             "producer_id": F.lit(producer_id),
             "topic": F.lit(RAW_TOPIC),

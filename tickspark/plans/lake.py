@@ -75,19 +75,18 @@ def lake_partition_expiry(
 ) -> DataFrame:
     """Drop the lake's hours that lie wholly before the retention period, and count each hour's rows.
 
-    Without a lake at `output`, one is first written from the history. The dropped folders are logged;
-    `Lake.expire` says which of them are deleted from storage.
+    Without a lake at `output`, one is first written from the history. A record under the lake's
+    `_expired` lists the dropped folders: those deleted, and those of earlier runs left on storage.
     """
     lake = _existing_or_new_lake(data_dir, work_folder(spark, "lake", output), database)
     before = materialized(lake.read().groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_before")))
     cutoff = now - timedelta(days=read_settings(spark, data_dir, settings_id).data_retention_days)
-    for hour, is_deleted in lake.expire(cutoff).items():
-        logger.info("%s %s", "deleted" if is_deleted else "dropped but left on storage:", lake.location / hour.path)
+    dropped = lake.expire(cutoff)
+    logger.info("dropped %d hours of %s and deleted %d", len(dropped), lake.location, sum(dropped.values()))
     after = lake.read().groupBy(*HOUR_COLUMNS).count()
+    is_dropped, rows_after = F.col("count").isNull(), F.zeroifnull("count")
     return before.join(after, list(HOUR_COLUMNS), "left").select(
-        *HOUR_COLUMNS, F.col("count").isNull().alias("dropped"), "rows_before", F.zeroifnull("count").alias(
-            "rows_after"
-        )
+        *HOUR_COLUMNS, is_dropped.alias("dropped"), "rows_before", rows_after.alias("rows_after")
     )
 
 
@@ -96,9 +95,10 @@ def lake_compaction(
 ) -> DataFrame:
     """Rewrite the hourly `lake` at `output` as few daily files without repeats, and compare the two.
 
-    Without an hourly lake, one is first written from the history.
+    Days that have not changed since an earlier run are left alone. Without an hourly lake, one is
+    first written from the history.
     """
-    hours = _existing_or_new_lake(data_dir, work_folder(spark, "lake", lake)).read()
+    hours = _existing_or_new_lake(data_dir, work_folder(spark, "lake", lake)).read_files()
     daily = compact_by_day(hours, work_folder(spark, "daily-lake", output))
     sizes = stacked(
         hours.groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("hour_rows")),

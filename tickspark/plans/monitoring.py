@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickspark.files import Location
 from tickspark.operators import feed_health, inventory, messages, run_health, sketches, topic_health
 from tickspark.settings import DEFAULT_NOW, RAW_TOPIC
+from tickspark.sources.objects import list_objects
 from tickspark.sources.tables import read_table, read_ticks, settings_row
 
 
@@ -115,21 +117,29 @@ def approx_tracked_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.tracked_symbols(read_ticks(spark, data_dir))
 
 
-def bucket_metrics(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Total size and object counts of the bucket, with raw and processed files told apart."""
-    return inventory.bucket_totals(read_table(spark, data_dir, "bucket_objects"), now)
+def bucket_metrics(
+    spark: SparkSession, data_dir: str, *, bucket: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Total size and object counts, raw and processed apart, of `bucket` or else of the landed listing."""
+    return inventory.bucket_totals(_objects(spark, data_dir, bucket), now)
 
 
-def bucket_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket's objects and bytes by file extension."""
-    return inventory.file_types(read_table(spark, data_dir, "bucket_objects"))
+def bucket_file_types(spark: SparkSession, data_dir: str, *, bucket: str | None = None) -> DataFrame:
+    """Objects and bytes by file extension, of `bucket` or else of the landed listing."""
+    return inventory.file_types(_objects(spark, data_dir, bucket))
 
 
-def bucket_lifecycle(spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """What the lifecycle rule keeps, moves to colder storage and expires."""
-    return inventory.storage_classes(read_table(spark, data_dir, "bucket_objects"), now)
+def bucket_lifecycle(
+    spark: SparkSession, data_dir: str, *, bucket: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """What the lifecycle rule keeps, moves to colder storage and expires, in `bucket` or else the landed listing."""
+    return inventory.storage_classes(_objects(spark, data_dir, bucket), now)
 
 
 def promotion_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw objects that still have to be copied to the processed area."""
     return inventory.promotion_backlog(read_table(spark, data_dir, "bucket_objects"))
+
+
+def _objects(spark: SparkSession, data_dir: str, bucket: str | None) -> DataFrame:
+    return list_objects(Location(spark, bucket)) if bucket else read_table(spark, data_dir, "bucket_objects")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.files import Location, work_folder
+from tickspark.files import Location, publish, work_folder
 from tickspark.functions.market import CHANGE, PRICE, enrichment, run_success_rate
 from tickspark.operators.ticks import TICK_KEY, deduplicate, enrich
 from tickspark.operators.validation import METRICS_RULES, OVERVIEW_RULES, TICK_RULES, Rules, with_verdict
@@ -36,11 +36,12 @@ def run_metrics_validation(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def write_by_verdict(rows: DataFrame, rules: Rules, folder: Location) -> DataFrame:
-    """In one pass, write whole rows to `verdict=valid` or `verdict=quarantined` in a new folder; read it."""
-    judged = with_verdict(rows, rules).withColumn(
-        "verdict", F.when(F.col("is_valid"), "valid").otherwise("quarantined")
-    )
-    judged.write.partitionBy("verdict").parquet(str(folder))
+    """In one pass, write whole rows to `verdict=valid` or `verdict=quarantined`, in place of earlier ones; read them."""
+    verdict = F.when(F.col("is_valid"), "valid").otherwise("quarantined")
+    judged = with_verdict(rows, rules).withColumn("verdict", verdict)
+    staged = (folder / "_staging").new_folder("verdicts")
+    judged.write.partitionBy("verdict").parquet(str(staged))
+    publish(staged, folder, {name: name for name in staged.names()}, ["verdict=valid", "verdict=quarantined"])
     return rows.sparkSession.read.schema(judged.schema).parquet(str(folder))
 
 

@@ -15,7 +15,7 @@ from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_NOW, RAW_TOPIC
 from tickspark.sources.tables import read_table
 from tickspark.sources.topics import KafkaTopics, checked_reset
-from tickspark.sources.versioned import VersionedTable, by_offset_block
+from tickspark.sources.versioned import VersionedTable, message_table
 
 READ_MESSAGE = record(TOPIC_MESSAGES, status=TEXT)
 
@@ -35,9 +35,7 @@ def consumer_resume(
     nothing twice. A partition on which the group never committed starts at its end.
     """
     folder = work_folder(spark, "consumer", output)
-    processed, failed = (
-        VersionedTable(folder / name, READ_MESSAGE, by_offset_block()) for name in ("processed", "failed")
-    )
+    processed, failed = (message_table(folder / name, READ_MESSAGE) for name in ("processed", "failed"))
     own_commits = VersionedTable(folder / "commits", CONSUMER_COMMITS)
 
     commits = read_table(spark, data_dir, "consumer_commits").unionByName(own_commits.read())

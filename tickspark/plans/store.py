@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.files import Location, materialized, work_folder
-from tickspark.functions.market import PRICE, VOLUME
+from tickspark.functions.market import CHANGE, PRICE, VOLUME
 from tickspark.operators import inventory, normalize, run_health
+from tickspark.operators.bounds import bounds_of
 from tickspark.operators.keyed import stacked, without_keys_of
-from tickspark.operators.rollup import HOUR_KEY, HOURLY, STATISTICS, hourly_statistics, merge_hours
+from tickspark.operators.rollup import HOUR_KEY, STATISTICS, hourly_statistics
 from tickspark.operators.ticks import TICK_KEY, deduplicate, from_incoming, timed, unique_key
 from tickspark.operators.validation import passes
 from tickspark.schemas import BUCKET_OBJECTS, DOUBLE, INSTANT, LONG, TABLES, TEXT, record
 from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_NOW, DEFAULT_SETTINGS, HISTORY_FEED, INCOMING_FEED, METRICS_RETENTION_DAYS
 from tickspark.sources.hot_store import LATEST_PRICES_VIEW, TOP_MOVERS_VIEW, HotStore, ValidatedTable
+from tickspark.sources.hourly import HourlyTable
 from tickspark.sources.tables import read_table
-from tickspark.sources.versioned import VersionedTable, by_day, by_month, by_week
+from tickspark.sources.versioned import VersionedTable, by_day, by_month
 
 STORE_TABLES = ("price_ticks", "market_overviews", "run_metrics")
 
@@ -49,7 +51,7 @@ def hot_store_bootstrap(
         lambda: store.overviews.insert(overviews, HISTORY_FEED, now),
         lambda: store.insert_metrics(metrics, HISTORY_FEED, now),
     )
-    store.create_views()
+    store.prices.create_views()
     views = (
         spark.table(view).agg(F.lit(view).alias("object_name"), F.count("*").alias("row_count"))
         for view in (LATEST_PRICES_VIEW, TOP_MOVERS_VIEW)
@@ -78,11 +80,34 @@ def hot_store_load(
 
     is_valid = passes(store.prices.rules)
     outcome = F.when(~is_valid, "rejected").when(F.col("is_present"), "inserted").otherwise("duplicate")
-    return store.prices.with_presence(incoming, INCOMING_FEED).select(
-        F.col("tick_id").alias("record_id"), "run_id", *TICK_KEY, outcome.alias("outcome"), is_valid.alias(
-            "counts_as_stored"
-        )
-    )
+    fates = store.prices.with_presence(incoming, INCOMING_FEED).withColumnRenamed("tick_id", "record_id")
+    return fates.select("record_id", "run_id", *TICK_KEY, outcome.alias("outcome"), is_valid.alias("counts_as_stored"))
+
+
+def hot_store_live_views(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Load the history, load the arrivals and clean up, and return what the two views showed after each stage.
+
+    The views are created once, before any load. A row is a symbol's latest tick, with its place
+    among the top movers if it has one.
+    """
+    store = _open_store(spark, output)
+    store.prices.create_views()
+    history, arrivals = (read_table(spark, data_dir, name) for name in ("price_ticks", "incoming_ticks"))
+    stages = {
+        "history": lambda: store.prices.insert(history, HISTORY_FEED, now),
+        "arrivals": lambda: store.prices.insert(from_incoming(arrivals), INCOMING_FEED, now),
+        "cleanup": lambda: store.clean_up(now, store.settings().data_retention_days),
+    }
+    shown = []
+    for stage, run in stages.items():
+        run()
+        movers = spark.table(TOP_MOVERS_VIEW).select("symbol", F.col("place").alias("mover_place"))
+        latest = spark.table(LATEST_PRICES_VIEW).select("symbol", "fetch_timestamp", "data_source", PRICE, CHANGE)
+        both = latest.join(F.broadcast(movers), "symbol", "left")
+        shown.append(materialized(both.select(F.lit(stage).alias("stage"), "*")))
+    return stacked(*shown)
 
 
 def market_overview_ingest(
@@ -112,33 +137,37 @@ def store_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rollup_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the table of hourly statistics per symbol; readers see the old one until it is done."""
-    hourly = VersionedTable(work_folder(spark, "rollup", output) / "hourly", HOURLY, by_week("hour_start"))
-    hourly.replace(hourly_statistics(read_table(spark, data_dir, "price_ticks")))
+    hourly = HourlyTable(work_folder(spark, "rollup", output) / "hourly")
+    hourly.rebuild(read_table(spark, data_dir, "price_ticks"))
     return hourly.read().select(*HOUR_KEY, *STATISTICS)
 
 
 def hourly_rollup_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Fold the new ones among the incoming ticks into the hourly table, and return the changed hours.
 
-    Only weeks that gain a tick are rewritten. New ticks are first noted under the number of the merge,
-    which the hourly table then applies once; so neither a stop nor a second run counts a tick twice.
+    Nothing is rewritten, and the history is read only around the times of the incoming ticks. New
+    ticks are first noted under the number of the merge, which the hourly table then applies once; so
+    neither a stop nor a second run counts a tick twice. After a refresh, the notes start afresh.
     """
     folder = work_folder(spark, "rollup", output)
-    hourly = VersionedTable(folder / "hourly", HOURLY, by_week("hour_start"))
-    merged = VersionedTable(folder / "merged_ticks", _MERGED_TICK, by_month("fetch_timestamp"))
-    history = read_table(spark, data_dir, "price_ticks")
-    if not hourly.exists():
-        hourly.replace(hourly_statistics(history))
-
-    merge_id = hourly.last_batch() + 1
-    incoming = read_table(spark, data_dir, "incoming_ticks")
-    candidates = deduplicate(timed(from_incoming(incoming)).select("tick_id", *TICK_KEY, PRICE, VOLUME))
-    unseen = without_keys_of(candidates, history.dropna(subset=list(TICK_KEY)), TICK_KEY, incoming.count())
+    hourly, history = HourlyTable(folder / "hourly"), read_table(spark, data_dir, "price_ticks")
+    if not hourly.parts.exists():
+        hourly.rebuild(history)
+    notes = folder / "merged_ticks" / f"generation-{hourly.parts.generation()}"
+    merged = VersionedTable(notes, _MERGED_TICK, by_month("fetch_timestamp"), ["fetch_timestamp"])
+
+    merge_id = hourly.parts.last_batch() + 1
+    incoming = timed(from_incoming(read_table(spark, data_dir, "incoming_ticks")))
+    sizes, is_near = bounds_of(incoming, by_day("fetch_timestamp"), ["fetch_timestamp"])
+    candidates = deduplicate(incoming.select("tick_id", *TICK_KEY, PRICE, VOLUME))
+    known = history.where(is_near).dropna(subset=list(TICK_KEY))
+    unseen = without_keys_of(candidates, known, TICK_KEY, sum(sizes.values()))
     merged.insert_new(unseen.withColumn("merge_id", F.lit(merge_id)), unique_key("tick_id"))
-    additions = hourly_statistics(merged.read().where(F.col("merge_id") == merge_id))
-    hourly.merge(additions, merge_hours, merge_id)
+    additions = materialized(hourly_statistics(merged.read().where(F.col("merge_id") == merge_id)))
+    hourly.add(additions, merge_id)
 
-    changed = hourly.read().join(additions.select(*HOUR_KEY, F.col("data_points").alias("ticks_added")), list(HOUR_KEY))
+    added = additions.select(*HOUR_KEY, F.col("data_points").alias("ticks_added"))
+    changed = hourly.read_hours(additions).join(added, list(HOUR_KEY))
     action = F.when(F.col("data_points") > F.col("ticks_added"), "updated").otherwise("inserted")
     return changed.select(*HOUR_KEY, action.alias("merge_action"), "ticks_added", *STATISTICS)
 

@@ -16,6 +16,7 @@ CONSUMED_TOPICS = (RAW_TOPIC, PROCESSED_TOPIC)
 HISTORY_FEED = "history"
 INCOMING_FEED = "incoming"
 SCHEDULED_FEED = "scheduled_run"
+SINGLE_COIN_FEED = "single_coin"
 
 LAKE_PREFIX = "tick-data/"
 RAW_PREFIX = "raw-data/"

@@ -19,16 +19,23 @@ from tickspark.functions.market import run_success_rate
 from tickspark.operators import market_reports
 from tickspark.operators.ticks import deduplicate, unique_key
 from tickspark.operators.validation import METRICS_RULES, OVERVIEW_RULES, TICK_RULES, Rules, with_verdict
-from tickspark.schemas import DOUBLE, INSTANT, INT, TEXT, record
+from tickspark.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from tickspark.session import in_parallel
 from tickspark.settings import DEFAULT_SETTINGS, METRICS_RETENTION_DAYS, JobSettings
 from tickspark.sources.versioned import VersionedTable, by_day, by_month
 
 LATEST_PRICES_VIEW = "latest_prices"
 TOP_MOVERS_VIEW = "top_movers_24h"
+# The session setting that names the table behind the two views.
+_VIEWED_TABLE = "tickspark.viewedTable"
 
 _STORED_TICK = record(
-    schemas.PRICE_TICKS, distance_from_ath_percent=DOUBLE, processed_timestamp=INSTANT, data_type=TEXT, stage=TEXT
+    schemas.PRICE_TICKS,
+    distance_from_ath_percent=DOUBLE,
+    processed_timestamp=INSTANT,
+    data_type=TEXT,
+    stage=TEXT,
+    load_number=LONG,
 )
 _STORED_METRICS = record(schemas.RUN_METRICS, success_rate=DOUBLE)
 
@@ -42,9 +49,9 @@ class ValidatedTable:
         self.row_id = schema.names[0]
         self.identity = ["feed", self.row_id]
         stamped = record(schema, feed=TEXT, inserted_at=INSTANT, document_version=INT)
-        self.rows = VersionedTable(root / name, stamped, partition)
+        self.rows = VersionedTable(root / name, stamped, partition, [time], self._after_commit)
         self.quarantine = VersionedTable(
-            root / f"{name}_quarantine", record(stamped, reasons=ArrayType(TEXT)), by_month(time)
+            root / f"{name}_quarantine", record(stamped, reasons=ArrayType(TEXT)), by_month(time), [time]
         )
 
     def insert(self, rows: DataFrame, feed: str, now: datetime | Column) -> None:
@@ -62,13 +69,13 @@ class ValidatedTable:
 
     def with_presence(self, rows: DataFrame, feed: str) -> DataFrame:
         """Add `is_present`: whether this very row of `feed`, and not just a copy of it, is stored."""
-        stored = self.rows.read(self.rows.partition_sizes(rows)).where(F.col("feed") == feed)
+        stored = self.rows.read_around(rows).where(F.col("feed") == feed)
         found = rows.join(stored.select(self.row_id, F.lit(True).alias("is_present")), self.row_id, "left")
         return found.fillna({"is_present": False})
 
     def clean_up(self, cutoff: datetime) -> int:
         """Expire rows older than `cutoff` and merge small files; return the number of rows expired."""
-        expired = self.rows.expire(self.time, cutoff)
+        expired = self.rows.expire_lazily(self.time, cutoff)
         self.compact()
         return expired
 
@@ -79,6 +86,9 @@ class ValidatedTable:
     def _insert_valid(self, rows: DataFrame) -> None:
         self.rows.insert_new(rows, self.identity)
 
+    def _after_commit(self) -> None:
+        """Called after every change of the stored rows."""
+
 
 class TickTable(ValidatedTable):
     """Ticks, unique by symbol, fetch time and source. The first write wins, however late a copy comes."""
@@ -86,9 +96,23 @@ class TickTable(ValidatedTable):
     def __init__(self, root: Location, rules: Rules = TICK_RULES):
         super().__init__(root, "price_ticks", _STORED_TICK, rules, "fetch_timestamp", by_day("fetch_timestamp"))
 
+    def create_views(self) -> None:
+        """Give the session the two views. They follow every later load and cleanup of this table in the session."""
+        self.rows.root.spark.conf.set(_VIEWED_TABLE, self.rows.root.qualified())
+        ticks = self.rows.read()
+        market_reports.latest_prices(ticks).createOrReplaceTempView(LATEST_PRICES_VIEW)
+        market_reports.top_movers(ticks).createOrReplaceTempView(TOP_MOVERS_VIEW)
+
+    def _after_commit(self) -> None:
+        if self.rows.root.spark.conf.get(_VIEWED_TABLE, None) == self.rows.root.qualified():
+            self.create_views()
+
     def _insert_valid(self, rows: DataFrame) -> None:
         stamps = {
-            "processed_timestamp": F.col("inserted_at"), "data_type": F.lit("realtime"), "stage": F.lit("hot_store")
+            "processed_timestamp": F.col("inserted_at"),
+            "data_type": F.lit("realtime"),
+            "stage": F.lit("hot_store"),
+            "load_number": F.lit(self.rows.version()),
         }
         self.rows.insert_new(deduplicate(rows).withColumns(stamps), unique_key(*self.identity))
 
@@ -99,10 +123,9 @@ class HotStore:
     def __init__(self, root: Location):
         self.root = root
         self.prices = TickTable(root)
+        fetched = "fetch_timestamp"
         self.overviews = ValidatedTable(
-            root, "market_overviews", schemas.MARKET_OVERVIEWS, OVERVIEW_RULES, "fetch_timestamp", by_month(
-                "fetch_timestamp"
-            )
+            root, "market_overviews", schemas.MARKET_OVERVIEWS, OVERVIEW_RULES, fetched, by_month(fetched)
         )
         self.metrics = ValidatedTable(
             root, "run_metrics", _STORED_METRICS, METRICS_RULES, "run_timestamp", by_month("run_timestamp")
@@ -119,18 +142,11 @@ class HotStore:
     def settings(self) -> JobSettings:
         return JobSettings(**json.loads(self._settings_file.read_text()))
 
-    def create_views(self) -> None:
-        """Give the session the two views, over the ticks stored so far."""
-        ticks = self.prices.rows.read()
-        market_reports.latest_prices(ticks).createOrReplaceTempView(LATEST_PRICES_VIEW)
-        market_reports.top_movers(ticks).createOrReplaceTempView(TOP_MOVERS_VIEW)
-
     def insert_metrics(self, metrics: DataFrame, feed: str, now: datetime) -> None:
         self.metrics.insert(metrics.withColumn("success_rate", run_success_rate()), feed, now)
 
-    def clean_up(self, now: datetime) -> int:
-        """Apply the retention periods and return the number of rows expired."""
-        market_days = self.settings().data_retention_days
+    def clean_up(self, now: datetime, market_days: int) -> int:
+        """Keep `market_days` of ticks and overviews, and 90 of metrics; return the number of rows expired."""
         periods = ((self.prices, market_days), (self.overviews, market_days), (self.metrics, METRICS_RETENTION_DAYS))
         steps = (partial(table.clean_up, now - timedelta(days=days)) for table, days in periods)
         return sum(in_parallel(self.root.spark, *steps))

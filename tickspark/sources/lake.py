@@ -6,8 +6,11 @@ is validated here; the lake is the record of what arrived.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import random
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from typing import NamedTuple
@@ -15,11 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.files import EmptyBatchError, Location, publish_folders, read_parquet
+from tickspark.files import EmptyBatchError, Location, publish, read_parquet
 from tickspark.functions.market import CAP, CHANGE, FIVE_CAP_TIERS, PRICE, VOLUME
 from tickspark.functions.times import HOUR, calendar_parts, utc_date
-from tickspark.operators.keyed import first_per_key, without_keys_of
-from tickspark.operators.ticks import unique_key, with_typed_times
+from tickspark.operators.keyed import lookup, without_keys_of
+from tickspark.operators.ticks import TICK_KEY, with_typed_times
 from tickspark.schemas import DOUBLE, INSTANT, INT, PRICE_TICKS, TEXT, conform, only, record
 from tickspark.sources.catalog import create_database, create_table, quoted, register_partitions
 
@@ -44,6 +47,10 @@ LAKE_TICK = record(
 
 _IDENTITY = ("feed", "tick_id")
 _SMALL_HOUR_ROWS = 20_000
+# Each expiry leaves a record, named for the instant up to which the lake has expired.
+_EXPIRY_RECORDS, _EXPIRY_NAME = "_expired", "%Y-%m-%dT%H.json"
+# In a compacted day, the digest of the hourly files that it was made from.
+_MADE_FROM = "_made_from"
 
 _LATEST_OF_TODAY = f"""
     SELECT symbol, tick.* FROM (
@@ -112,10 +119,12 @@ class Lake:
         """Declare the database and the external table if they are missing."""
         create_database(self.location, self.database)
         create_table(self.location, self.table, LAKE_TICK, HOUR_COLUMNS)
+        self._unregister_expired()
 
     def register_all_partitions(self) -> None:
-        """Make every hour on storage queryable, including those that other writers put there."""
+        """Make every unexpired hour on storage queryable, including those that other writers put there."""
         register_partitions(self.location, self.table)
+        self._unregister_expired()
 
     def create_views(self, today: date | None = None) -> None:
         """Create or replace the three views. Without `today` they follow the current UTC day."""
@@ -127,20 +136,41 @@ class Lake:
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def read_files(self) -> DataFrame:
+        """The unexpired ticks, read by path and without the catalog."""
+        ticks = self.spark.read.schema(LAKE_TICK).parquet(str(self.location))
+        if horizon := self.expired_until():
+            start = F.make_timestamp(*HOUR_COLUMNS, F.lit(0), F.lit(0), F.lit("UTC"))
+            return ticks.where(start >= horizon)
+        return ticks
+
+    def expired_until(self) -> datetime | None:
+        """The end of the latest hour that has been dropped, if any has."""
+        records = (self.location / _EXPIRY_RECORDS).names()
+        return datetime.strptime(records[-1], _EXPIRY_NAME).replace(tzinfo=UTC) if records else None
+
     def partitions(self) -> list[Hour]:
         return sorted(Hour.from_path(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect())
 
     def append(self, ticks: DataFrame, feed: str) -> Upload:
-        """Store a batch and register its partitions. Ticks that `feed` has stored before are skipped."""
+        """Store a batch and register its partitions.
+
+        Ticks that `feed` has stored before are skipped, and so are those of hours that have expired.
+        """
         rows = _as_lake_rows(ticks, feed)
-        sizes = {Hour(*hour): size for *hour, size in rows.groupBy(*HOUR_COLUMNS).count().collect()}
+        sizes = _hour_sizes(rows)
         if not sizes:
             raise EmptyBatchError(f"no ticks to append to {self.location}")
         record_count = sum(sizes.values())
+        if horizon := self.expired_until():
+            rows = rows.where(F.col("batch_timestamp") >= horizon)
+            sizes = {hour: size for hour, size in sizes.items() if hour.end > horizon}
+            if not sizes:
+                return Upload("success", record_count, [])
 
         # Storage is asked, not the catalog: an earlier try may have stopped between the two.
-        if self.location.names():
-            written = [folder for folder in self._folders(sizes) if folder.exists()]
+        missing = self.location.claim_missing(hour.path for hour in sizes)
+        if written := self._folders(hour for hour in sizes if hour.path not in missing):
             stored = read_parquet(self.spark, written, only(LAKE_TICK, *_IDENTITY))
             rows = without_keys_of(rows, stored, _IDENTITY, record_count)
         writer = _grouped_by_hour(rows, list(sizes.values())).write.mode("append").partitionBy(*HOUR_COLUMNS)
@@ -151,16 +181,42 @@ class Lake:
         self.spark.catalog.refreshTable(self.table)
         return Upload("success", record_count, [hour.path for hour in sorted(sizes)])
 
+    def sizes_before(self, cutoff: datetime) -> dict[Hour, int]:
+        """The number of ticks in each hour that `expire` would drop."""
+        due = self._folders(self._ending_by(cutoff))
+        reader = self.spark.read.schema(LAKE_TICK).option("basePath", str(self.location))
+        return _hour_sizes(reader.parquet(*map(str, due))) if due else {}
+
     def expire(self, cutoff: datetime) -> dict[Hour, bool]:
-        """Drop the hours that end by `cutoff`, and tell for each whether its folder was deleted.
+        """Drop the hours that end by `cutoff` for good, and tell for each whether its folder was deleted.
 
-        Folders are deleted only from a lake that this run has made. Those of any other lake leave
-        the table but stay on storage, for its lifecycle rule or its owner to remove.
+        Only folders that this run has made are deleted. The others stay on storage, for its
+        lifecycle rule or its owner to remove. A record under `_expired` lists both kinds, and keeps
+        them out of every later declaration or read of the lake.
         """
-        expired = [hour for hour in self.partitions() if hour.end <= cutoff]
-        if expired:
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(hour.clause for hour in expired)}")
-        return {hour: folder.remove_if_own() for hour, folder in zip(expired, self._folders(expired))}
+        expired = self._ending_by(cutoff)
+        if not expired:
+            return {}
+        folders = self._folders(expired)
+        note = self.location / _EXPIRY_RECORDS / expired[-1].end.strftime(_EXPIRY_NAME)
+        if not note.exists():
+            fates = {"deleted": [], "left_on_storage": []}
+            for folder in folders:
+                fates["deleted" if folder.is_own() else "left_on_storage"].append(str(folder))
+            note.write_text(json.dumps(fates, indent=2))
+        self._unregister(expired)
+        return {hour: folder.remove_if_own() for hour, folder in zip(expired, folders)}
+
+    def _ending_by(self, cutoff: datetime) -> list[Hour]:
+        return [hour for hour in self.partitions() if hour.end <= cutoff]
+
+    def _unregister_expired(self) -> None:
+        if horizon := self.expired_until():
+            self._unregister(self._ending_by(horizon))
+
+    def _unregister(self, hours: list[Hour]) -> None:
+        if hours:
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {', '.join(hour.clause for hour in hours)}")
 
     def _folders(self, hours: Iterable[Hour]) -> list[Location]:
         return [self.location / hour.path for hour in hours]
@@ -169,17 +225,47 @@ class Lake:
 def compact_by_day(hours: DataFrame, target: Location) -> DataFrame:
     """Write whole days of the lake to `target` as daily folders without repeats, and read `target`.
 
-    The hourly files are only read, and a day appears at `target` only once it is complete.
+    Only days whose hourly files have changed since their last compaction are read. The hourly files
+    stay as they are, and a day appears at `target` only once it is complete.
     """
-    kept = first_per_key(hours, [*DAY_COLUMNS, *unique_key(*_IDENTITY)], ["tick_id", "feed"])
+    digests = _day_digests(hours)
+    changed = [day for day, digest in digests.items() if not _holds(target / day / _MADE_FROM, digest)]
     staged = (target / "_staging").new_folder("days")
+    day_path = F.format_string("/".join(f"{name}=%d" for name in DAY_COLUMNS), *DAY_COLUMNS)
+    kept = _without_repeats(hours.where(day_path.isin(changed)))
     kept.hint("rebalance", *DAY_COLUMNS).write.partitionBy(*DAY_COLUMNS).parquet(str(staged))
-    months = [f"{year}/{month}" for year in staged.names() for month in (staged / year).names()]
-    days = [f"{month}/{day}" for month in months for day in (staged / month).names()]
-    publish_folders(staged, target, {day: day for day in days})
+    written = [day for day in changed if (staged / day).exists()]
+    for day in written:
+        (staged / day / _MADE_FROM).write_text(digests[day])
+    publish(staged, target, dict(zip(written, written)))
     return target.spark.read.schema(hours.schema).parquet(str(target))
 
 
+def _day_digests(hours: DataFrame) -> dict[str, str]:
+    """Per day's path, a digest of the names of its files. Files never change, and names never repeat."""
+    digests = defaultdict(hashlib.sha256)
+    for file in sorted(hours.inputFiles()):
+        *_, year, month, day, hour, name = file.split("/")
+        digests[f"{year}/{month}/{day}"].update(f"{hour}/{name}".encode())
+    return {day: digest.hexdigest() for day, digest in digests.items()}
+
+
+def _holds(file: Location, text: str) -> bool:
+    return file.exists() and file.read_text() == text
+
+
+def _without_repeats(ticks: DataFrame) -> DataFrame:
+    """The few keys that a day has twice are found on the key columns, so whole rows need no shuffle for it."""
+    key, arrival = [*DAY_COLUMNS, *TICK_KEY], F.struct("tick_id", "feed")
+    groups = ticks.dropna(subset=key).groupBy(*key).agg(F.min(arrival).alias("first"), F.count("*").alias("copies"))
+    marked = lookup(ticks, groups.where("copies > 1"), key)
+    return marked.where(F.col("first").isNull() | (F.col("first") == arrival)).select(ticks.columns)
+
+
+def _hour_sizes(rows: DataFrame) -> dict[Hour, int]:
+    return {Hour(*hour): size for *hour, size in rows.groupBy(*HOUR_COLUMNS).count().collect()}
+
+
 def _grouped_by_hour(rows: DataFrame, hour_sizes: list[int]) -> DataFrame:
     """Bring each hour's rows together, so that it gets few files, and split the large hours."""
     if max(hour_sizes) > _SMALL_HOUR_ROWS:

@@ -1,49 +1,93 @@
 """Files in the object store: listing them, JSON exports, and the raw and processed areas."""
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickspark.files import EmptyBatchError, Location, publish_folders
+from tickspark.files import EmptyBatchError, Location, publish
 from tickspark.functions.times import JSON_TIME_OPTIONS, utc_date
-from tickspark.schemas import INCOMING_TICKS, INSTANT, LONG, TEXT, no_rows, record
+from tickspark.schemas import BOOLEAN, INCOMING_TICKS, INSTANT, LONG, TEXT, no_rows, record
 from tickspark.settings import FORMAT_VERSION, PROCESSED_PREFIX, RAW_PREFIX
 
 EXPORT_MANIFEST = "_manifest.json"
 PROCESSED_RECORD = record(INCOMING_TICKS, source_folder=TEXT, source_key=TEXT, processing_timestamp=INSTANT, stage=TEXT)
 
 _LISTING = record(object_key=TEXT, size_bytes=LONG, last_modified=INSTANT)
+_ENTRY = record(path=TEXT, size=LONG, modified=LONG, is_folder=BOOLEAN)
+# Folders are dealt out anew at so many levels, which in a lake gives each task whole days.
+_SPREAD_LEVELS = 3
 
 
 def list_objects(bucket: Location, prefix: str = "") -> DataFrame:
-    """Key, size and modification time of every data file whose key starts with `prefix`.
+    """Key, size and modification time of every file whose key starts with `prefix`, empty and hidden ones too.
 
-    Only the folder that the prefix names is walked, and no file is opened. Like every Spark reader
-    this passes over empty files and those whose name starts with a dot or an underscore.
+    Only the folder that the prefix names is walked, by tasks, and no file is opened. Spark's own
+    readers would pass over some files, so the tasks use Arrow's local, HDFS, S3, GCS and Azure clients.
     """
-    folder = bucket / prefix.rpartition("/")[0]
-    if not folder.exists():
-        return no_rows(bucket.spark, _LISTING)
-    files = bucket.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    key = F.substr("path", F.lit(len(bucket.qualified().rstrip("/")) + 2))
-    listing = files.select(key, "length", "modificationTime").toDF(*_LISTING.names)
-    return listing.where(F.col("object_key").startswith(prefix))
+    spark, parent = bucket.spark, "".join(prefix.rpartition("/")[:2])
+    if not (bucket / parent).exists():
+        return no_rows(spark, _LISTING)
+    uri = quote(re.sub("^s3[an]:", "s3:", (bucket / parent).resolved()), safe=":/@")
+    entries = _opened(spark.sql("SELECT '' AS path, 0L AS size, 0L AS modified, true AS is_folder"), uri, False)
+    for level in range(1, _SPREAD_LEVELS + 1):
+        spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = _opened(spread, uri, recursive=level == _SPREAD_LEVELS)
+    key = F.concat(F.lit(parent), "path")
+    files = entries.where(~F.col("is_folder") & key.startswith(prefix))
+    return files.select(key, "size", F.timestamp_micros("modified")).toDF(*_LISTING.names)
+
+
+def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """`entries`, whose paths are relative to `uri`, with each folder replaced by what it holds."""
+    schema = to_arrow_schema(_ENTRY)
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~is_folder).cast(schema)
+            for path in batch["path"].filter(is_folder).to_pylist():
+                inside = FileSelector(f"{root}/{path}", allow_not_found=True, recursive=recursive)
+                rows = [
+                    {
+                        "path": info.path.removeprefix(root).lstrip("/"),
+                        "size": info.size,
+                        "modified": info.mtime_ns and info.mtime_ns // 1000,
+                        "is_folder": info.type == FileType.Directory,
+                    }
+                    for info in storage.get_file_info(inside)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return entries.mapInArrow(open_folders, _ENTRY)
 
 
 def export_json(rows: DataFrame, folder: Location, now: datetime) -> int:
-    """Write `rows` to a new folder as JSON lines, then a manifest; return the number of rows."""
+    """Write `rows` as JSON lines in place of any earlier export; return the number of rows.
+
+    The old manifest goes first and the new one comes last, so a folder with a manifest is complete.
+    """
     count = rows.count()
     if not count:
         raise EmptyBatchError(f"no rows to export to {folder}")
-    rows.write.options(**JSON_TIME_OPTIONS).json(str(folder))
+    staged = (folder / "_staging").new_folder("export")
+    rows.write.options(**JSON_TIME_OPTIONS).json(str(staged))
     manifest = {
         "record_count": count, "upload_timestamp": now.isoformat(), "data_format": "json", "version": FORMAT_VERSION
     }
-    (folder / EXPORT_MANIFEST).write_text(json.dumps(manifest, indent=2))
+    (staged / EXPORT_MANIFEST).write_text(json.dumps(manifest, indent=2))
+    earlier_parts = [name for name in folder.names() if name.startswith("part-") and name.endswith(".json")]
+    names = [*staged.names(), EXPORT_MANIFEST]
+    publish(staged, folder, dict(zip(names, names)), [EXPORT_MANIFEST, *earlier_parts])
     return count
 
 
@@ -91,7 +135,7 @@ class LandingZone:
             day.alias("day"),
         )
         staged = _stage_by_day(stamped, self.processed)
-        publish_folders(staged, self.processed, {name: name.removeprefix("day=") for name in staged.names()})
+        publish(staged, self.processed, {name: name.removeprefix("day=") for name in staged.names()})
 
     def read_processed(self) -> DataFrame:
         return _read_days(self.processed, self.processed.names(), PROCESSED_RECORD)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tickspark.files import Location
 from tickspark.schemas import TABLES
 from tickspark.settings import JobSettings
+from tickspark.sources.hot_store import TickTable
+from tickspark.sources.lake import Lake
 from tickspark.sources.versioned import VersionedTable
 
 # A stream works off a backlog in micro-batches of at most this many files.
@@ -24,9 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `price_ticks`, or the ticks of a lake if `data_dir` is one."""
-    if any(name.startswith("year=") for name in Location(spark, data_dir).names()):
-        return spark.read.schema(TABLES["price_ticks"]).parquet(data_dir)
+    """The table `price_ticks`, or the unexpired ticks of a lake or a hot store if `data_dir` is one."""
+    folder = Location(spark, data_dir)
+    if any(name.startswith("year=") for name in folder.names()):
+        return Lake(folder).read_files()
+    if (folder / "price_ticks").exists():
+        return TickTable(folder).rows.read()
     return read_table(spark, data_dir, "price_ticks")
 
 

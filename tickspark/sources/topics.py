@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.files import Location, read_parquet, write_atomically
@@ -30,10 +30,11 @@ PRODUCER_OPTIONS = {
     "kafka.batch.size": "16384",
     "kafka.linger.ms": "100",
 }
+# Kafka's default limit of 1 MiB a request, less room for the key and the headers.
+MAX_KAFKA_MESSAGE_BYTES = 1_000_000
 
 _MESSAGE_ID = ("record_id", "entry_index")
 _PUBLISHED = record(TOPIC_MESSAGES, record_id=LONG, entry_index=INT)
-_MAX_OFFSETS_PER_PUBLISH = 2**44
 
 
 def checked_reset(reset: str) -> str:
@@ -56,17 +57,20 @@ class _Publish(NamedTuple):
 
 
 class FolderTopics:
-    """Topics as Parquet folders. Each publish appears at once, and no record is published twice."""
+    """Topics as Parquet folders. Each publish appears at once, and no record is published twice.
 
-    def __init__(self, root: Location):
+    Offsets count a topic's messages in the order of their records, across its partitions.
+    """
+
+    def __init__(self, root: Location, max_message_bytes: int | None = None):
         self.root = root
         self.spark = root.spark
+        self.accepts = _within(max_message_bytes)
 
     def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
-        """Append the messages that `producer` has not sent before, and return their number."""
-        count, first_id, last_id, entries = messages.agg(
-            F.count("*"), F.min("record_id"), F.max("record_id"), F.max("entry_index") + 1
-        ).first()
+        """Append the messages that it `accepts` and that `producer` has not sent before; return their number."""
+        messages = messages.where(self.accepts)
+        count, first_id, last_id = messages.agg(F.count("*"), F.min("record_id"), F.max("record_id")).first()
         earlier = self._publishes(topic)
         retried = [publish for publish in earlier if count and publish.overlaps(producer, first_id, last_id)]
         if retried:
@@ -74,14 +78,14 @@ class FolderTopics:
             count = messages.count()
         if count:
             start = earlier[-1].next_offset if earlier else 0
-            placed, span = _in_record_order(messages, first_id, last_id, entries, count)
+            placed = with_place(messages, _MESSAGE_ID)
             spread_by = F.coalesce("message_key", F.concat_ws("/", *_MESSAGE_ID))
             address = {
                 "topic": F.lit(topic),
                 "partition_id": F.pmod(F.hash(spread_by), F.lit(PARTITION_COUNTS.get(topic, 1))),
-                "message_offset": F.col("place") + start,
+                "message_offset": F.col("place") + start - 1,
             }
-            folder = self.root / topic / f"{start + span:020d}_{first_id}_{last_id}_{producer}"
+            folder = self.root / topic / f"{start + count:020d}_{first_id}_{last_id}_{producer}"
             write_atomically(conform(placed.withColumns(address), _PUBLISHED), folder, self.root)
         return _report_sent(count, producer, topic)
 
@@ -105,15 +109,18 @@ class KafkaTopics:
 
     Kafka keeps order only among the sends of one client, so with `keep_key_order` each key is sent by
     a single task. Turn it off for a backfill: then nothing is shuffled and all tasks share a hot key.
+    A message that is too large for the brokers fails alone, instead of blocking its batch for ever.
     """
 
     def __init__(self, spark: SparkSession, brokers: str, keep_key_order: bool = True):
         self.spark = spark
         self.keep_key_order = keep_key_order
+        self.accepts = _within(MAX_KAFKA_MESSAGE_BYTES)
         self._connection = {"kafka.bootstrap.servers": brokers}
 
     def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
-        """Send the messages at least once, and return their number."""
+        """Send the messages that it `accepts` at least once, and return their number."""
+        messages = messages.where(self.accepts)
         records = to_kafka_records(messages, producer, self.keep_key_order)
         records.write.format("kafka").options(topic=topic, **self._connection, **PRODUCER_OPTIONS).save()
         return _report_sent(messages.count(), producer, topic)
@@ -140,9 +147,9 @@ class KafkaTopics:
 Topics = FolderTopics | KafkaTopics
 
 
-def open_topics(folder: Location, brokers: str | None = None) -> Topics:
+def open_topics(folder: Location, brokers: str | None = None, keep_key_order: bool = True) -> Topics:
     """The topics of a job: on `brokers` if given, else under the job's `folder`."""
-    return KafkaTopics(folder.spark, brokers) if brokers else FolderTopics(folder / "topics")
+    return KafkaTopics(folder.spark, brokers, keep_key_order) if brokers else FolderTopics(folder / "topics")
 
 
 def to_kafka_records(messages: DataFrame, producer: str, keep_key_order: bool) -> DataFrame:
@@ -161,15 +168,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed({**names, "partition": "partition_id"}), TOPIC_MESSAGES)
 
 
-def _in_record_order(
-    messages: DataFrame, first_id: int, last_id: int, entries: int, count: int
-) -> tuple[DataFrame, int]:
-    """Add a `place` that rises with the records, and return a bound that all places stay below."""
-    span = (last_id - first_id + 1) * entries
-    if span > _MAX_OFFSETS_PER_PUBLISH:
-        return with_place(messages, _MESSAGE_ID), count + 1
-    # Offsets may have gaps, so ids that lie close enough together need no sorting.
-    return messages.withColumn("place", (F.col("record_id") - first_id) * entries + F.col("entry_index")), span
+def _within(max_bytes: int | None) -> Column:
+    return F.lit(True) if max_bytes is None else F.octet_length("message_value") <= max_bytes
 
 
 def _report_sent(count: int, producer: str, topic: str) -> int:

@@ -7,9 +7,9 @@ has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from tickspark.files import Location, read_parquet
 from tickspark.functions.ordering import Keys
 from tickspark.functions.times import day_of, utc_date
-from tickspark.operators.keyed import without_keys_of
-from tickspark.schemas import conform
+from tickspark.operators.bounds import Bounds, bounds_of
+from tickspark.operators.keyed import stacked, without_keys_of
+from tickspark.schemas import MESSAGE_POSITION, conform
 from tickspark.session import cached
 
 _WHOLE_TABLE = "all"
@@ -39,31 +40,49 @@ def by_month(time: str) -> Column:
     return _partition_name(F.trunc(utc_date(time), "month"))
 
 
-def by_offset_block() -> Column:
-    return F.shiftright("message_offset", _OFFSET_BLOCK_BITS).cast("string")
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     last_batch: int = -1
     folders: dict[str, list[str]] = field(default_factory=dict)
+    # The number of the version that last replaced the whole table.
+    generation: int = 0
+    # For partly expired folders, the time column and the instant from which their rows count.
+    cutoffs: dict[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
     """A table with a declared schema, optionally split by a `partition` name derived from each row.
 
-    Writes that carry a `batch_id` are applied once: repeating the last batch does nothing.
+    Files are `sorted_by` columns of the key, so that a batch is checked only against the ranges it
+    covers. Writes that carry a `batch_id` are applied once: repeating the last batch does nothing.
     """
 
-    def __init__(self, root: Location, schema: StructType, partition: Column | None = None):
+    def __init__(
+        self,
+        root: Location,
+        schema: StructType,
+        partition: Column | None = None,
+        sorted_by: Sequence[str] = (),
+        after_commit: Callable[[], None] = lambda: None,
+    ):
         self.root = root
         self.schema = schema
         self._partition = partition
+        self._sorted_by = sorted_by
+        self._after_commit = after_commit
         self._known = _Version()
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._head().number
+
+    def generation(self) -> int:
+        """A number that changes whenever the whole table is replaced."""
+        return self._head().generation
+
     def exists(self) -> bool:
-        return self._head().number > 0
+        return self.version() > 0
 
     def create(self) -> None:
         """Declare the table, empty, unless it exists."""
@@ -88,9 +107,7 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they stand now, from all partitions or only the named ones."""
-        folders = self._head().folders
-        names = folders if partitions is None else partitions
-        return self._read([path for name in names for path in folders.get(name, [])])
+        return self._read(self._folders(partitions))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.replace(rows, [], batch_id)
@@ -99,9 +116,13 @@ class VersionedTable:
         """Put `rows` in place of the whole table, or of the named partitions."""
         if self.has_batch(batch_id):
             return
-        folders = self._head().folders
-        names = folders if partitions is None else partitions
-        self._commit(self._write(rows), {path for name in names for path in folders.get(name, [])}, batch_id)
+        removed, base = set(self._folders(partitions)), self._known
+        self._commit(
+            self._write(rows),
+            removed,
+            last_batch=base.last_batch if batch_id is None else batch_id,
+            generation=base.number + 1 if partitions is None else base.generation,
+        )
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Upsert: rewrite only the partitions that `rows` fall into, as `combine` of old and new."""
@@ -126,31 +147,51 @@ class VersionedTable:
     def not_stored(self, rows: DataFrame, key: Keys) -> DataFrame:
         """Those of `rows` whose `key` is not in the table; equal keys must share a partition.
 
-        Only the key columns of the partitions that `rows` fall into are read.
+        Only the key columns of the partitions and ranges that `rows` fall into are read.
         """
         if not self.partitions():
             return rows
-        sizes = self.partition_sizes(rows)
-        return without_keys_of(rows, self.read(sizes), key, sum(sizes.values()))
+        sizes, condition = self._bounds(rows)
+        return without_keys_of(rows, self.read(sizes).where(condition), key, sum(sizes.values()))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions and ranges that `rows` fall into."""
+        sizes, condition = self._bounds(rows)
+        return self.read(sizes).where(condition)
 
     def expire(self, time: str, cutoff: datetime) -> int:
         """Remove rows older than `cutoff` from a table partitioned by `time`; return how many.
 
         Later partitions are not read, and only the one that holds the cutoff has rows to rewrite.
         """
-        due = [name for name in self.partitions() if name <= day_of(cutoff).isoformat()]
+        due = self._due(cutoff)
         rows = self.read(due)
         expired = rows.where(F.col(time) < cutoff).count() if due else 0
         if expired:
             self.replace(rows.where(F.col(time) >= cutoff), due)
         return expired
 
-    def compact(self, max_writes: int = 32) -> None:
-        """Merge the appends of each partition that has over `max_writes`; no row is merged twice."""
+    def expire_lazily(self, time: str, cutoff: datetime) -> int:
+        """Like `expire`, for frequent runs: nothing is rewritten.
+
+        The partition that holds the cutoff is filtered when read, until a later cutoff passes all of it.
+        """
+        due, is_old = self._due(cutoff), F.col(time) < cutoff
+        counts = self.read(due).groupBy(self._partition).agg(F.count_if(is_old), F.count_if(~is_old)).collect()
+        expired = sum(old for _, old, _ in counts)
+        if expired:
+            surviving = self._folders(name for name, _, kept in counts if kept)
+            limit, earlier = [time, cutoff.astimezone(UTC).isoformat()], self._known.cutoffs
+            cutoffs = earlier | {path: max(limit, earlier.get(path, limit)) for path in surviving}
+            self._commit({}, set(self._folders(due)).difference(surviving), cutoffs=cutoffs)
+        return expired
+
+    def compact(self, max_writes: int = 32, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge, through `combine`, the appends of each partition that has over `max_writes`; none twice."""
         appends = ([path for path in paths if not path.startswith(_MERGED)] for paths in self._head().folders.values())
         scattered = [path for paths in appends if len(paths) > max_writes for path in paths]
         if scattered:
-            self._commit(self._write(self._read(scattered), _MERGED), set(scattered))
+            self._commit(self._write(combine(self._read(scattered)), _MERGED), set(scattered))
 
     def vacuum(self) -> list[str]:
         """Delete the replaced folders that this run wrote, and return those of earlier runs."""
@@ -163,11 +204,28 @@ class VersionedTable:
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         """How many of `rows` fall into each partition; one number per period or block is collected."""
-        partition = F.lit(_WHOLE_TABLE) if self._partition is None else self._partition
-        return dict(rows.groupBy(partition).count().collect())
+        return self._bounds(rows).sizes
+
+    def _bounds(self, rows: DataFrame) -> Bounds:
+        return bounds_of(rows, F.lit(_WHOLE_TABLE) if self._partition is None else self._partition, self._sorted_by)
+
+    def _folders(self, partitions: Iterable[str] | None) -> list[str]:
+        folders = self._head().folders
+        return [path for name in (folders if partitions is None else partitions) for path in folders.get(name, [])]
+
+    def _due(self, cutoff: datetime) -> list[str]:
+        return [name for name in self.partitions() if name <= day_of(cutoff).isoformat()]
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return read_parquet(self.root.spark, [self.root / path for path in paths], self.schema)
+        by_cutoff: dict[tuple[str, ...], list[Location]] = {(): []}
+        for path in paths:
+            by_cutoff.setdefault(tuple(self._known.cutoffs.get(path, ())), []).append(self.root / path)
+        whole = read_parquet(self.root.spark, by_cutoff.pop(()), self.schema)
+        trimmed = (
+            read_parquet(self.root.spark, folders, self.schema).where(F.col(time) >= datetime.fromisoformat(cutoff))
+            for (time, cutoff), folders in by_cutoff.items()
+        )
+        return stacked(whole, *trimmed)
 
     def _write(self, rows: DataFrame, label: str = "write") -> dict[str, str]:
         """Write to a new folder and return the relative path of each partition in it."""
@@ -179,7 +237,7 @@ class VersionedTable:
             return {_WHOLE_TABLE: name}
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         clustered = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        clustered.write.partitionBy("part").parquet(str(folder))
+        clustered.sortWithinPartitions("part", *self._sorted_by).write.partitionBy("part").parquet(str(folder))
         return {part.removeprefix("part="): f"{name}/{part}" for part in folder.names()}
 
     def _version_file(self, number: int) -> Location:
@@ -200,17 +258,20 @@ class VersionedTable:
             self._known = self._load(number)
         return self._known
 
-    def _commit(self, added: dict[str, str], removed: set[str], batch_id: int | None = None) -> None:
+    def _commit(self, added: dict[str, str], removed: set[str], **changes: object) -> None:
         """Publish the version after the one last seen; this fails if another writer got there first."""
         base = self._known
         folders: dict[str, list[str]] = {}
         kept = [(name, path) for name, paths in base.folders.items() for path in paths if path not in removed]
         for name, path in (*kept, *added.items()):
             folders.setdefault(name, []).append(path)
-        version = _Version(base.number + 1, base.last_batch if batch_id is None else batch_id, folders)
+        changed = replace(base, **changes)
+        cutoffs = {path: cutoff for path, cutoff in changed.cutoffs.items() if path not in removed}
+        version = replace(changed, number=base.number + 1, folders=folders, cutoffs=cutoffs)
         document = {"schema": self.schema.simpleString(), "version": asdict(version)}
         self._version_file(version.number).write_text(json.dumps(document))
         self._known = version
+        self._after_commit()
         # Replaced folders stay for one more version, so that readers that had started can finish.
         if base.number > 1:
             self._remove_replaced(self._load(base.number - 1), base)
@@ -222,6 +283,15 @@ class VersionedTable:
             (self.root / (path if write in writes_in_use else write)).remove_if_own()
 
 
+def message_table(root: Location, schema: StructType) -> VersionedTable:
+    """A table of rows that are keyed by their position in a topic.
+
+    A topic's partitions drift apart, so they get files of their own, each with a narrow range of offsets.
+    """
+    block = F.concat_ws("-", F.crc32("topic"), "partition_id", F.shiftright("message_offset", _OFFSET_BLOCK_BITS))
+    return VersionedTable(root, schema, block, MESSAGE_POSITION.names)
+
+
 def _partition_name(first_day: Column) -> Column:
     """Names sort by time; rows without a time sort last and so never expire."""
     return F.coalesce(first_day.cast("string"), F.lit("undated"))

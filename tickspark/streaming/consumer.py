@@ -17,14 +17,15 @@ from tickspark.functions.market import CHANGE, PRICE, VOLUME, display_symbol, mo
 from tickspark.operators import messages
 from tickspark.operators.alerts import ALERT_LINE, alert_lines
 from tickspark.operators.messages import EVENT_TIMES, INVALID_FORMAT, MISSING_PRICE, POSITION, PROCESSED, UNKNOWN_TOPIC
-from tickspark.operators.rollup import HOUR_KEY, HOURLY, STATISTICS, hourly_statistics, merge_hours
+from tickspark.operators.rollup import HOUR_KEY, STATISTICS, hourly_statistics
 from tickspark.operators.ticks import enrich
 from tickspark.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, MESSAGE_POSITION, TEXT, TICK_VALUE, record
 from tickspark.session import cached, in_parallel
 from tickspark.settings import CONSUMED_TOPICS, DEFAULT_SETTINGS, PROCESSED_TOPIC, RAW_TOPIC
+from tickspark.sources.hourly import HourlyTable
 from tickspark.sources.tables import stream_table
-from tickspark.sources.topics import KafkaTopics
-from tickspark.sources.versioned import VersionedTable, by_offset_block, by_week
+from tickspark.sources.topics import KafkaTopics, open_topics
+from tickspark.sources.versioned import VersionedTable, message_table
 from tickspark.streaming.runner import BatchLog, BatchWriter, start_stream, wait_for
 
 DEFAULT_GROUP = "enricher"
@@ -60,7 +61,7 @@ def consume_once(
     `prepare` decodes and narrows the messages before they are shuffled. The positions are recorded
     last, so a batch that is repeated after a stop sees the same rows again.
     """
-    handled = VersionedTable(folder / "handled_positions", MESSAGE_POSITION, by_offset_block())
+    handled = message_table(folder / "handled_positions", MESSAGE_POSITION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if handled.has_batch(batch_id):
@@ -134,13 +135,20 @@ def run_consumer(
     *,
     output: str,
     brokers: str | None = None,
+    producer_output: str | None = None,
     group: str = DEFAULT_GROUP,
     reset: str = "latest",
     every_seconds: float = 1,
 ) -> None:
-    """Consume until stopped, from `brokers` (at first from `reset`) or from the landed message log."""
+    """Consume the raw and processed topics until stopped.
+
+    They are read from `brokers` (at first from `reset`), else from the `output` folder that any
+    producers share, given as `producer_output`, else from the landed message log.
+    """
     if brokers:
         stream = KafkaTopics(spark, brokers).stream(CONSUMED_TOPICS, reset)
+    elif producer_output:
+        stream = open_topics(Location(spark, producer_output)).stream(CONSUMED_TOPICS)
     else:
         stream = messages.on_topics(stream_table(spark, data_dir, "topic_messages"))
     wait_for(Consumer(Location(spark, output), group).start(stream, every_seconds))
@@ -181,7 +189,7 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Append one alert line for each streamed tick that moved by more than `alert_percent` in 24 hours."""
     folder = work_folder(spark, "alerts", output)
-    alerts = VersionedTable(folder / "alerts", ALERT_LINE, by_offset_block())
+    alerts = message_table(folder / "alerts", ALERT_LINE)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         alerts.insert_new(
@@ -198,7 +206,7 @@ def stream_hourly_rollup(
 ) -> DataFrame:
     """Keep hourly statistics per symbol up to date from the raw topic; no message is too late."""
     folder = work_folder(spark, "rollup", output)
-    hourly = VersionedTable(folder / "hourly", HOURLY, by_week("hour_start"))
+    hourly = HourlyTable(folder / "hourly")
 
     def observations(batch: DataFrame) -> DataFrame:
         observed_at = F.coalesce(*EVENT_TIMES).alias("fetch_timestamp")
@@ -207,7 +215,7 @@ def stream_hourly_rollup(
         )
 
     def upsert(ticks: DataFrame, batch_id: int) -> None:
-        hourly.merge(hourly_statistics(ticks), merge_hours, batch_id)
+        hourly.add(hourly_statistics(ticks), batch_id)
 
     wait_for(
         consume_once(stream_table(spark, data_dir, "topic_messages"), observations, [upsert], folder, every_seconds)

@@ -1,15 +1,16 @@
-"""Producer and consumer together, with totals per symbol that show nothing is lost between them."""
+"""Producers and consumer together, with totals per symbol that show nothing is lost between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.files import work_folder
 from tickspark.functions.market import CHANGE, PRICE, PRICE_CATEGORIES, moved_beyond
 from tickspark.functions.ordering import newest_first, packed
+from tickspark.operators import messages
 from tickspark.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from tickspark.settings import CONSUMED_TOPICS
-from tickspark.sources.tables import stream_table
+from tickspark.settings import CONSUMED_TOPICS, INCOMING_FEED, RAW_TOPIC, SINGLE_COIN_FEED
+from tickspark.sources.tables import read_table, stream_table
 from tickspark.sources.topics import open_topics
 from tickspark.sources.versioned import VersionedTable
 from tickspark.streaming.consumer import Consumer
@@ -19,6 +20,7 @@ from tickspark.streaming.runner import wait_for
 _COUNTS = ("published", "processed", "failed", "alerts")
 _QUOTE = record(current_price_usd=DOUBLE, producer_timestamp=INSTANT, response_id=LONG, entry_index=INT)
 _SYMBOL_TOTALS = record(symbol=TEXT, **dict.fromkeys(_COUNTS, LONG), quote=_QUOTE)
+_PRODUCER_TOTALS = record(producer=TEXT, symbol=TEXT, **dict.fromkeys(_COUNTS, LONG))
 
 
 def producer_to_consumer_stream(
@@ -33,16 +35,8 @@ def producer_to_consumer_stream(
     totals = VersionedTable(consumer.folder / "symbol_totals", _SYMBOL_TOTALS)
 
     def add_to_totals(received: DataFrame, batch_id: int) -> None:
-        is_tick = F.col("is_tick")
-        increments = received.select(
-            "symbol",
-            F.lit(1).alias("published"),
-            is_tick.alias("processed"),
-            (~is_tick).alias("failed"),
-            (is_tick & moved_beyond(CHANGE, consumer.alert_percent)).alias("alerts"),
-            F.when(is_tick, F.struct(*_QUOTE.names)).alias("quote"),
-        )
-        totals.merge(increments, _total_per_symbol, batch_id)
+        quote = F.when(F.col("is_tick"), F.struct(*_QUOTE.names)).alias("quote")
+        totals.merge(received.select("symbol", *_increments(consumer), quote), _total_per_symbol, batch_id)
 
     def start_consumer() -> StreamingQuery:
         return consumer.start(topics.stream(CONSUMED_TOPICS), every_seconds, add_to_totals)
@@ -61,8 +55,43 @@ def producer_to_consumer_stream(
     )
 
 
+def all_producers_to_consumer(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Let the scheduled, bulk and single-coin producers share one raw topic, and one consumer catch up with it.
+
+    Returns the messages consumed, processed, failed and alerted on per producer and symbol. Run again
+    on the same `output`, each side takes up only what is new.
+    """
+    folder = work_folder(spark, "end-to-end", output)
+    topics, consumer = open_topics(folder), Consumer(folder / "consumer")
+    arrivals, calls = (read_table(spark, data_dir, name) for name in ("incoming_ticks", "coin_responses"))
+    topics.publish(RAW_TOPIC, INCOMING_FEED, messages.scheduled_messages(arrivals, "record_id"))
+    topics.publish(RAW_TOPIC, SINGLE_COIN_FEED, messages.single_coin_messages(calls))
+    wait_for(start_producer(stream_table(spark, data_dir, "feed_responses"), topics, folder, None))
+
+    totals = VersionedTable(consumer.folder / "producer_totals", _PRODUCER_TOTALS)
+    method = F.col("fetch_method")
+    producer = F.when(method == "bulk_api", "bulk").when(method == "single_api", "single").otherwise("scheduled")
+    keys = (producer.alias("producer"), F.coalesce("symbol", F.lit("")).alias("symbol"))
+
+    def add_to_totals(received: DataFrame, batch_id: int) -> None:
+        increments = received.select(*keys, *_increments(consumer))
+        totals.merge(increments, lambda parts: parts.groupBy("producer", "symbol").agg(*_sums()), batch_id)
+
+    wait_for(consumer.start(topics.stream(CONSUMED_TOPICS), None, add_to_totals))
+    return totals.read().withColumnRenamed("published", "consumed")
+
+
+def _increments(consumer: Consumer) -> list[Column]:
+    """What one received message adds to each of the counts."""
+    is_tick = F.col("is_tick")
+    values = (F.lit(1), is_tick, ~is_tick, is_tick & moved_beyond(CHANGE, consumer.alert_percent))
+    return [value.alias(name) for name, value in zip(_COUNTS, values)]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
 def _total_per_symbol(parts: DataFrame) -> DataFrame:
     recency = newest_first("quote.producer_timestamp", "quote.response_id", "quote.entry_index")
-    return parts.groupBy("symbol").agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), F.min_by("quote", packed(recency)).alias("quote")
-    )
+    return parts.groupBy("symbol").agg(*_sums(), F.min_by("quote", packed(recency)).alias("quote"))

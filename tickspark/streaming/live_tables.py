@@ -27,7 +27,7 @@ def stream_tick_dedup(
 ) -> DataFrame:
     """Store a tick stream insert-only, so that each fetch is kept once however late its copies come.
 
-    The store itself is the state: a batch is checked against the keys of the days it touches. Ticks
+    The store itself is the state: a batch is checked against the keys of the times it covers. Ticks
     without a symbol or a fetch time are quarantined.
     """
     folder = work_folder(spark, "tick-store", output)

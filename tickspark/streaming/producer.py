@@ -1,5 +1,7 @@
 """The producer: bulk markets responses in, keyed tick messages and cycle metrics out."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,18 +28,29 @@ def start_producer(
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with cached(messages.bulk_messages(batch)) as ticks:
+            started = time.monotonic()
             topics.publish(RAW_TOPIC, PRODUCER_ID, ticks)
-            topics.publish(METRICS_TOPIC, PRODUCER_ID, messages.cycle_metrics_messages(ticks, PRODUCER_ID))
+            metrics = messages.cycle_metrics_messages(ticks, topics.accepts, time.monotonic() - started, PRODUCER_ID)
+            topics.publish(METRICS_TOPIC, PRODUCER_ID, metrics)
 
     return start_stream(responses, publish, folder / "producer", every_seconds)
 
 
 def run_producer(
-    spark: SparkSession, data_dir: str, *, output: str, brokers: str | None = None, every_seconds: float = CYCLE_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    brokers: str | None = None,
+    keep_key_order: bool = True,
+    every_seconds: float = CYCLE_SECONDS,
 ) -> None:
-    """Publish newly landed markets responses until stopped, to `brokers` or to topics under `output`."""
+    """Publish newly landed markets responses until stopped, to `brokers` or to topics under `output`.
+
+    For a backfill to Kafka, turn `keep_key_order` off, so that all tasks share a busy symbol.
+    """
     folder, responses = Location(spark, output), stream_table(spark, data_dir, "feed_responses")
-    wait_for(start_producer(responses, open_topics(folder, brokers), folder, every_seconds))
+    wait_for(start_producer(responses, open_topics(folder, brokers, keep_key_order), folder, every_seconds))
 
 
 def markets_producer_stream(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
