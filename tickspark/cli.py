@@ -62,9 +62,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-        is_required = parameter.default is parameter.empty
+        option, is_required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+        if kind is bool:
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            continue
         command.add_argument(
-            "--" + parameter.name.replace("_", "-"),
+            option,
             type={datetime: instant, date: date.fromisoformat}.get(kind, kind),
             nargs="*" if get_origin(parameter.annotation) is Sequence else None,
             required=is_required,

@@ -5,12 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickspark.plans import analytics, ingest, lake, monitoring, quality, replay, reports, store
+from tickspark.plans import analytics, history, ingest, lake, monitoring, quality, replay, reports, scheduled, store
 from tickspark.streaming import consumer, end_to_end, live_tables, producer
 
 Job = Callable[..., DataFrame | None]
 
-_BATCH_MODULES = (ingest, quality, store, lake, replay, reports, monitoring, analytics)
+_BATCH_MODULES = (scheduled, ingest, quality, store, lake, history, replay, reports, monitoring, analytics)
 _STREAMING_MODULES = (producer, consumer, end_to_end, live_tables)
 
 JOBS: dict[str, Job] = {

@@ -1,94 +1,33 @@
-"""Jobs that normalize landed responses and hand the ticks on: the scheduled run and its parts."""
-
-from datetime import datetime
+"""Jobs that normalize landed responses and publish ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.files import materialized, work_folder
-from tickspark.functions.market import PRICE, run_success_rate
+from tickspark.files import work_folder
+from tickspark.functions.market import PRICE
 from tickspark.operators import messages, normalize
-from tickspark.operators.keyed import lookup, stacked
-from tickspark.operators.validation import with_verdict
 from tickspark.schemas import WHOLE_TICK_VALUE
-from tickspark.session import in_parallel
-from tickspark.settings import DEFAULT_NOW, INCOMING_FEED, RAW_TOPIC, SCHEDULED_FEED
-from tickspark.sources.hot_store import HotStore
-from tickspark.sources.lake import Lake
+from tickspark.settings import INCOMING_FEED, RAW_TOPIC, SINGLE_COIN_FEED
 from tickspark.sources.tables import read_table
-from tickspark.sources.topics import Topics, open_topics
+from tickspark.sources.topics import FolderTopics, Topics, open_topics
 
 
-def scheduled_ingest_run(
+def tick_publish(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
-    now: datetime = DEFAULT_NOW,
-    database: str | None = None,
     brokers: str | None = None,
-    run_id: int | None = None,
+    keep_key_order: bool = True,
 ) -> DataFrame:
-    """Run the five-minute ingestion for every run in `coin_responses`, or for `run_id`, and report on each.
-
-    Usable responses become ticks, which go to the raw topic, the hot store and the lake under
-    `output`. Then each run's metrics are stored and old rows expire. A run without a single tick has
-    failed and writes nothing. After a stop the job can be started again: nothing is stored twice.
-    """
-    folder = work_folder(spark, "ingest", output)
-    store, lake = HotStore(folder / "hot_store"), Lake(folder / "lake", database)
-    store.create()
-    lake.create()
-    responses = read_table(spark, data_dir, "coin_responses")
-    if run_id is not None:
-        responses = responses.where(F.col("run_id") == run_id)
-    runs = ingest_responses(responses, open_topics(folder, brokers), store, lake, now)
-    succeeded = runs.where(F.col("status") == "success")
-    store.insert_metrics(
-        succeeded.withColumnsRenamed({"run_id": "metric_id", "status": "upload_status"}), SCHEDULED_FEED, now
-    )
-    store.clean_up(now)
-    return runs
-
-
-def ingest_responses(responses: DataFrame, topics: Topics, store: HotStore, lake: Lake, now: datetime) -> DataFrame:
-    """Deliver the ticks of single-coin `responses` to all three destinations, and count them per run."""
-    runs = responses.groupBy("run_id").agg(F.min("fetch_timestamp").alias("batch_timestamp"))
-    reported = normalize.coin_ticks(responses, "run_id").withColumnRenamed("response_id", "tick_id")
-    judged = normalize.with_whole_amounts(with_verdict(reported, store.prices.rules))
-    ticks = materialized(lookup(judged, runs, ["run_id"]))
-    if not ticks.isEmpty():
-        outgoing = messages.scheduled_messages(ticks.drop("is_valid", "reasons"), "tick_id")
-        in_parallel(
-            responses.sparkSession,
-            lambda: topics.publish(RAW_TOPIC, SCHEDULED_FEED, outgoing),
-            lambda: store.prices.insert_judged(ticks, SCHEDULED_FEED, now),
-            lambda: lake.append(ticks, SCHEDULED_FEED),
-        )
-
-    fates = store.prices.with_presence(ticks, SCHEDULED_FEED)
-    delivered = F.count("tick_id")
-    counts = stacked(runs, fates).groupBy("run_id").agg(
-        F.min("batch_timestamp").alias("run_timestamp"),
-        F.when(delivered > 0, "success").otherwise("failed").alias("status"),
-        delivered.alias("messages_sent"),
-        F.count_if("is_valid").alias("records_stored"),
-        F.count_if("is_present").alias("records_inserted"),
-        delivered.alias("records_uploaded"),
-    )
-    return materialized(counts.withColumn("success_rate", run_success_rate()))
-
-
-def tick_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish the incoming ticks as JSON keyed by symbol, and return the messages as a reader finds them.
+    """Publish the incoming ticks as JSON keyed by symbol, to `brokers` or under `output`, and return the messages.
 
-    Equal keys share a partition and keep their record order. The `sent_` columns are decoded from the
-    written values, and the number of messages sent is logged.
+    Equal keys share a partition and keep their record order, unless `keep_key_order` is turned off for
+    a backfill to Kafka. The `sent_` columns are decoded from the values, and the number sent is logged.
     """
-    topics = open_topics(work_folder(spark, "publish", output))
+    topics = open_topics(work_folder(spark, "publish", output), brokers, keep_key_order)
     outgoing = messages.scheduled_messages(read_table(spark, data_dir, "incoming_ticks"), "record_id")
-    topics.publish(RAW_TOPIC, INCOMING_FEED, outgoing)
-    return messages.decode(topics.read(RAW_TOPIC, INCOMING_FEED), "symbol", "name").select(
+    return messages.decode(_publish(topics, INCOMING_FEED, outgoing), "symbol", "name").select(
         *("record_id", "topic", "partition_id", "message_key", "message_value"),
         F.col("symbol").alias("sent_symbol"),
         F.col("name").alias("sent_name"),
@@ -96,14 +35,20 @@ def tick_publish(spark: SparkSession, data_dir: str, *, output: str | None = Non
     )
 
 
-def single_coin_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def single_coin_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    brokers: str | None = None,
+    keep_key_order: bool = True,
+) -> DataFrame:
     """Publish the reduced record of each single-coin call; per call, return whether and what was sent."""
     responses = read_table(spark, data_dir, "coin_responses")
-    topics = open_topics(work_folder(spark, "publish", output))
-    topics.publish(RAW_TOPIC, "single_coin", messages.single_coin_messages(responses))
+    topics = open_topics(work_folder(spark, "publish", output), brokers, keep_key_order)
+    published = _publish(topics, SINGLE_COIN_FEED, messages.single_coin_messages(responses))
     members = messages.SINGLE_RECORD_MEMBERS
-    decoded = messages.decode(topics.read(RAW_TOPIC, "single_coin"), *members, schema=WHOLE_TICK_VALUE)
-    sent = decoded.select("record_id", "message_key", *members)
+    sent = messages.decode(published, *members, schema=WHOLE_TICK_VALUE).select("record_id", "message_key", *members)
     calls = responses.select("response_id").join(sent, F.col("response_id") == F.col("record_id"), "left")
     was_sent = F.col("record_id").isNotNull().alias("sent")
     return calls.select("response_id", was_sent, *sent.columns[1:]).withColumnRenamed("id", "coin_id")
@@ -128,3 +73,12 @@ def trending_coins_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def fear_greed_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the current fear and greed reading from each sentiment response."""
     return normalize.fear_greed_readings(read_table(spark, data_dir, "feed_responses"))
+
+
+def _publish(topics: Topics, producer: str, outgoing: DataFrame) -> DataFrame:
+    """Publish to the raw topic and return what was sent. Kafka does not tell which partitions it chose."""
+    topics.publish(RAW_TOPIC, producer, outgoing)
+    if isinstance(topics, FolderTopics):
+        return topics.read(RAW_TOPIC, producer)
+    address = {"topic": F.lit(RAW_TOPIC), "partition_id": F.lit(None).cast("int")}
+    return outgoing.where(topics.accepts).withColumns(address)

@@ -13,9 +13,6 @@ from tickspark.settings import DEFAULT_NOW
 from tickspark.sources.tables import read_table, read_ticks
 from tickspark.sources.versioned import VersionedTable
 
-# The lookup that is made when a caller names no symbols of their own.
-DEFAULT_REQUEST = ("zorq", "Vexl", "QUIB", "narv", "bruq", "zorq", "nosuch")
-
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest tick of every symbol, ordered by market cap rank."""
@@ -23,16 +20,14 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_prices_for_symbols(
-    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] = DEFAULT_REQUEST, limit: int = 100
+    spark: SparkSession, data_dir: str, *, symbols: Sequence[str] = (), limit: int = 100
 ) -> DataFrame:
-    """The newest tick of the requested symbols, in any case, by symbol. An empty request means all."""
+    """The newest tick of the requested symbols, in any case, by symbol. No symbols means all."""
     return market_reports.latest_prices_of(read_ticks(spark, data_dir), symbols, limit)
 
 
 def price_history(
-    spark: SparkSession, data_dir: str, *, symbol: str = DEFAULT_REQUEST[
-        0
-    ], hours: int = 24, now: datetime = DEFAULT_NOW
+    spark: SparkSession, data_dir: str, *, symbol: str, hours: int = 24, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """All ticks of one symbol since `hours` ago, oldest first."""
     return market_reports.price_history(read_ticks(spark, data_dir), symbol, now - timedelta(hours=hours))
@@ -57,8 +52,8 @@ def market_summary(spark: SparkSession, data_dir: str, *, now: datetime = DEFAUL
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Replace the table that feeds the dashboard's six panels, and return each row's headline value."""
-    inputs = (read_table(spark, data_dir, name) for name in ("price_ticks", "market_overviews", "run_metrics"))
-    panels = market_reports.dashboard_panels(*inputs)
+    overviews, metrics = (read_table(spark, data_dir, name) for name in ("market_overviews", "run_metrics"))
+    panels = market_reports.dashboard_panels(read_ticks(spark, data_dir), overviews, metrics)
     table = VersionedTable(work_folder(spark, "dashboard", output), panels.schema)
     table.replace(panels.hint("rebalance"))
     return table.read().select("panel", "place", "symbol", "observed_at", "panel_value", "band")
