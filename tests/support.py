@@ -1,6 +1,7 @@
 """Building small tables, and comparing a job's result with the SQL that states it."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
@@ -16,11 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import tickspark
 from tickspark.files import Location
+from tickspark.jobs import JOBS
 from tickspark.schemas import TABLES
 from tickspark.settings import DEFAULT_NOW, RAW_TOPIC
 
 NOW = DEFAULT_NOW
 SQL_FILES = {file.stem: file for file in sorted(Path(tickspark.__file__).parent.glob("*/sql/*.sql"))}
+# The requests that the SQL of these jobs spells out.
+SAMPLE_OPTIONS = {
+    "latest_prices_for_symbols": {"symbols": ("zorq", "Vexl", "QUIB", "narv", "bruq", "zorq", "nosuch")},
+    "price_history": {"symbol": "zorq"},
+}
+
+
+def run_job(spark: SparkSession, name: str, data_dir: Path | str) -> DataFrame:
+    return JOBS[name](spark, str(data_dir), **SAMPLE_OPTIONS.get(name, {}))
 
 
 def ago(**span: float) -> datetime:
@@ -166,6 +177,25 @@ def stopping_before_write_to(name: str) -> AbstractContextManager[None]:
     return stopping_at(Location, "move_to", lambda _, target: f"/{name}/" in str(target))
 
 
+def as_another_run() -> AbstractContextManager[object]:
+    """What the block writes is, afterwards, the work of an earlier run."""
+    return mock.patch("tickspark.files._made_in_this_run", set())
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of `action`, which must run on this thread, read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def files_under(folder: Path, pattern: str = "*") -> dict[Path, int]:
     """The files below `folder` with their modification times."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}

@@ -17,11 +17,13 @@ def test_every_job_has_help():
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
-    assert parse("price_history", "in", "--hours", "6").hours == 6
+    assert parse("price_history", "in", "--symbol", "aaa", "--hours", "6").hours == 6
     assert parse("market_summary", "in", "--now", "2025-01-15T19:00:00+01:00").now == NOW
     assert parse("market_summary", "in", "--now", "2025-01-15T18:00").now == NOW
     assert parse("volatility_forecast", "in", "--first-day", "2025-01-02").first_day == date(2025, 1, 2)
     assert parse("run_producer", "in", "--output", "out").every_seconds == 300
+    assert parse("tick_publish", "in").keep_key_order
+    assert not parse("scheduled_ingest_run", "in", "--no-keep-key-order").keep_key_order
 
 
 def test_the_clock_defaults_to_the_time_of_day():
@@ -33,9 +35,12 @@ def test_an_endless_job_needs_an_output():
         parse("run_consumer", "in")
 
 
-@pytest.mark.parametrize(("symbols", "expected"), [(["bbb", "nope"], {"BBB": 2}), ([], {"AAA": 1, "BBB": 2})])
-def test_a_result_is_saved(spark, tmp_path, symbols, expected):
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [(["--symbols", "bbb", "nope"], {"BBB": 2}), (["--symbols"], {"AAA": 1, "BBB": 2}), ([], {"AAA": 1, "BBB": 2})],
+)
+def test_a_result_is_saved(spark, tmp_path, options, expected):
     data_dir, saved = land(tmp_path / "in", price_ticks=[tick(1), tick(2, "BBB")]), str(tmp_path / "out")
     with mock.patch.object(cli, "build_session", return_value=spark), mock.patch("signal.signal"):
-        assert cli.main(["latest_prices_for_symbols", data_dir, "--save", saved, "--symbols", *symbols]) == 0
+        assert cli.main(["latest_prices_for_symbols", data_dir, "--save", saved, *options]) == 0
     assert keyed(spark.read.parquet(saved), "symbol", "tick_id") == expected

@@ -4,11 +4,22 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ago, files_under, frame, keyed, stopping_before_write_to, tick
+from tests.support import (
+    ago,
+    as_another_run,
+    configured,
+    files_under,
+    frame,
+    keyed,
+    physical_plan,
+    rows_scanned,
+    stopping_before_write_to,
+    tick,
+)
 from tickspark.files import Location, materialized, work_folder
 from tickspark.operators.keyed import first_per_key
-from tickspark.schemas import PRICE_TICKS
-from tickspark.sources.versioned import VersionedTable, by_day
+from tickspark.schemas import MESSAGE_POSITION, PRICE_TICKS
+from tickspark.sources.versioned import VersionedTable, by_day, message_table
 
 
 @pytest.fixture
@@ -30,9 +41,7 @@ def test_only_folders_made_in_this_run_are_removed(spark, tmp_path):
     own = root.new_folder("work")
     for folder in (root / "theirs", own):
         (folder / "note").write_text("币")
-    assert not root.remove_if_own() and not (root / "theirs").remove_if_own() and not (
-        own / "../theirs"
-    ).remove_if_own()
+    assert not any(folder.remove_if_own() for folder in (root, root / "theirs", own / "../theirs"))
     assert own.remove_if_own()
     assert root.names() == ["theirs"] and (root / "theirs/note").read_text() == "币"
 
@@ -93,6 +102,39 @@ def test_expiry_keeps_the_cutoff_itself_and_undated_rows(open_table, ticks):
     assert ids(table) == [2, 3, 4]
 
 
+def test_lazy_expiry_rewrites_nothing_and_spares_later_writes(open_table, ticks, tmp_path):
+    times = [ago(days=9), ago(days=3, hours=2), ago(days=3, hours=1), ago(days=3), None]
+    open_table().append(ticks(*(tick(number, at=at) for number, at in enumerate(times))))
+    files = files_under(tmp_path, "*.parquet")
+    assert [open_table().expire_lazily("fetch_timestamp", cutoff) for cutoff in (*times[2:4], times[3])] == [2, 1, 0]
+    assert files_under(tmp_path, "*.parquet").items() <= files.items()
+
+    open_table().append(ticks(tick(5, at=times[1])))
+    open_table().compact(max_writes=1)
+    assert ids(open_table()) == [3, 4, 5]
+    assert open_table().expire_lazily("fetch_timestamp", ago(days=2)) == 2
+    assert open_table().partitions() == ["undated"]
+
+
+def test_a_batch_is_checked_at_the_same_cost_however_long_the_history(spark, tmp_path):
+    def positions(start, end):
+        """Two partitions that are far apart in their offsets."""
+        lanes = "stack(2, 0, id, 1, id + 500000) AS (partition_id, message_offset)"
+        return spark.range(start, end).selectExpr("'raw' AS topic", lanes)
+
+    table, costs = message_table(Location(spark, tmp_path), MESSAGE_POSITION), []
+    for end in range(1000, 10_001, 1000):
+        table.append(positions(end - 1000, end))
+        if end in (1000, 10_000):
+            fresh = table.not_stored(positions(end - 5, end + 5), MESSAGE_POSITION.names)
+            costs.append(rows_scanned(spark, fresh.collect))
+    assert fresh.count() == 10
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = physical_plan(table.not_stored(positions(9995, 10_005), MESSAGE_POSITION.names))
+    assert all(f"GreaterThanOrEqual(message_offset,{start})" in plan for start in (9995, 509_995))
+    assert 2000 <= costs[0] == costs[1] < 3000
+
+
 def test_compaction_merges_each_append_once(open_table, ticks):
     table = open_table()
     for number in range(7):
@@ -113,7 +155,7 @@ def test_a_long_run_keeps_only_the_current_and_the_previous_write(open_table, ti
 
 def test_vacuum_only_reports_what_an_earlier_run_wrote(open_table, ticks, tmp_path):
     table = open_table()
-    with mock.patch("tickspark.files._made_in_this_run", set()):
+    with as_another_run():
         table.replace(ticks(tick(1)))
     (earlier_file,) = files_under(tmp_path, "*.parquet")
     for number in (2, 3, 4):

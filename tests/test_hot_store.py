@@ -16,11 +16,12 @@ from tests.support import (
     tick,
 )
 from tickspark.files import Location
-from tickspark.operators.rollup import HOURLY, hourly_statistics
+from tickspark.operators.rollup import hourly_statistics
 from tickspark.plans import quality, reports, store
 from tickspark.schemas import BUCKET_OBJECTS
 from tickspark.settings import JobSettings
 from tickspark.sources.hot_store import HotStore
+from tickspark.sources.hourly import HourlyTable
 from tickspark.sources.tables import read_table
 from tickspark.sources.versioned import VersionedTable
 
@@ -85,7 +86,8 @@ def test_the_store_ends_with_exactly_the_rows_reported_as_stored(spark, awkward_
     ) == {key for key in verdicts if not verdicts[key]}
 
 
-def test_valid_and_quarantined_ticks_together_are_the_input(spark, awkward_dir, tmp_path):
+def test_valid_and_quarantined_ticks_together_are_the_latest_input(spark, awkward_dir, tmp_path):
+    quality.tick_validation(spark, land(tmp_path / "earlier", price_ticks=HISTORY), output=str(tmp_path / "out"))
     quarantined = quality.tick_validation(spark, awkward_dir, output=str(tmp_path / "out"))
     ticks = read_table(spark, awkward_dir, "price_ticks")
     assert_same_rows(records(spark.read.parquet(f"{tmp_path}/out").select(ticks.columns)), records(ticks))
@@ -105,10 +107,37 @@ def test_a_stopped_or_repeated_merge_equals_a_rebuild(spark, tmp_path):
     ) == {"updated": 2.0}
     assert store.hourly_rollup_merge(spark, data_dir, output=output).isEmpty()
     everything = [*history, tick(2, "BAD"), tick(3, "LOOSE"), tick(8, "OLD", ago(minutes=-30), 3.0)]
-    hourly = VersionedTable(Location(spark, output) / "hourly", HOURLY).read()
+    hourly = HourlyTable(Location(spark, output) / "hourly").read()
     assert_same_rows(records(hourly), records(hourly_statistics(frame(spark, "price_ticks", everything))))
 
 
+def test_a_merge_rewrites_nothing_and_applies_again_after_a_refresh(spark, tmp_path):
+    late = incoming(1, "OLD", ago(days=20, minutes=-5).isoformat(), current_price_usd=3.0)
+    data_dir = land(tmp_path / "in", price_ticks=[tick(1, "OLD"), tick(2, "OLD", ago(days=20))], incoming_ticks=[late])
+    output = tmp_path / "out"
+    hourly = HourlyTable(Location(spark, output / "hourly"))
+    for _ in range(2):
+        store.hourly_rollup_refresh(spark, data_dir, output=str(output))
+        files = set(hourly.read().inputFiles())
+        assert keyed(store.hourly_rollup_merge(spark, data_dir, output=str(output)), "symbol", "ticks_added") == {"OLD": 1}
+        assert keyed(hourly.read(), "hour_start", "avg_price") == {NOW: 1.0, ago(days=20): 2.0}
+        assert files < set(hourly.read().inputFiles())
+
+
+def test_the_views_follow_later_loads_of_their_own_store(spark, tmp_path):
+    arrivals = [incoming(1, "AAA", ago(hours=-1).isoformat(), current_price_usd=9.0), incoming(2, "BBB")]
+    tied = incoming(3, "TIE", current_price_usd=7.0, data_source="backup_feed")
+    land(tmp_path / "in", market_overviews=[], run_metrics=[])
+    data_dir = land(tmp_path / "in", price_ticks=[tick(8), tick(9, "TIE")], incoming_ticks=[*arrivals, tied])
+    store.hot_store_bootstrap(spark, data_dir, output=f"{tmp_path}/store")
+    store.hot_store_load(spark, data_dir, output=f"{tmp_path}/another")
+    assert keyed(spark.table("latest_prices"), "symbol", "current_price_usd") == {"AAA": 1.0, "TIE": 1.0}
+    store.hot_store_load(spark, data_dir, output=f"{tmp_path}/store")
+    assert keyed(spark.table("latest_prices"), "symbol", "current_price_usd") == {"AAA": 9.0, "BBB": 1.0, "TIE": 1.0}
+    HotStore(Location(spark, tmp_path / "store")).clean_up(ago(minutes=-1), 0)
+    assert keyed(spark.table("latest_prices"), "symbol", "current_price_usd") == {"AAA": 9.0}
+
+
 def test_a_stopped_cleanup_can_be_finished_and_then_deletes_nothing_more(spark, awkward_dir, tmp_path):
     with stopping_before_write_to("deleted_objects"):
         store.retention_cleanup(spark, awkward_dir, output=str(tmp_path))

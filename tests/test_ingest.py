@@ -2,14 +2,17 @@
 
 import json
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
 from tests.support import (
     NOW,
     ago,
+    as_another_run,
     assert_matches_sql,
     assert_same_rows,
+    files_under,
     frame,
     incoming,
     keyed,
@@ -22,11 +25,11 @@ from tests.support import (
 )
 from tickspark.files import Location
 from tickspark.operators.messages import scheduled_messages
-from tickspark.plans import ingest, replay
+from tickspark.plans import ingest, replay, scheduled
 from tickspark.settings import RAW_TOPIC
 from tickspark.sources.hot_store import HotStore, TickTable
 from tickspark.sources.lake import Lake
-from tickspark.sources.tables import read_table
+from tickspark.sources.tables import read_table, read_ticks
 from tickspark.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from tickspark.sources.versioned import VersionedTable
 
@@ -62,11 +65,10 @@ def test_offsets_follow_the_records_and_a_retry_sends_only_the_rest(spark, tmp_p
         outgoing = scheduled_messages(frame(spark, "incoming_ticks", map(incoming, ids)), "record_id")
         return topics.publish(RAW_TOPIC, "a_producer", outgoing)
 
-    assert [
-        publish(7, -3, 5), publish(5, last_id, 7, 9), publish(9), publish(), publish(last_id + 1)
-    ] == [3, 2, 0, 0, 1]
+    counts = [publish(7, -3, 5), publish(5, last_id, 7, 9), publish(9), publish(), publish(last_id + 1)]
+    assert counts == [3, 2, 0, 0, 1]
     by_offset = keyed(topics.read(RAW_TOPIC), "message_offset", "record_id")
-    assert [by_offset[offset] for offset in sorted(by_offset)] == [-3, 5, 7, 9, last_id, last_id + 1]
+    assert by_offset == dict(enumerate([-3, 5, 7, 9, last_id, last_id + 1]))
 
 
 def test_messages_convert_to_and_from_kafka_columns(spark):
@@ -93,15 +95,15 @@ def test_a_scheduled_run_retried_after_a_stop_stores_nothing_twice(spark, tmp_pa
     ]
     data_dir, output = land(tmp_path / "in", coin_responses=calls), Location(spark, tmp_path / "out")
     with stopping_at(*step):
-        ingest.scheduled_ingest_run(spark, data_dir, output=str(output))
+        scheduled.scheduled_ingest_run(spark, data_dir, output=str(output))
     land(tmp_path / "in", coin_responses=[response(7, coin("new", 7), run_id=5)])
     assert_matches_sql(
-        ingest.scheduled_ingest_run(spark, data_dir, output=str(output)), "scheduled_ingest_run", data_dir
+        scheduled.scheduled_ingest_run(spark, data_dir, output=str(output)), "scheduled_ingest_run", data_dir
     )
 
     store, delivered = HotStore(output / "hot_store"), {1: "AAA", 2: "AAA", 3: "BBB", 4: "OLD", 5: "OLDER", 7: "NEW"}
     assert keyed(FolderTopics(output / "topics").read(RAW_TOPIC), "record_id", "message_key") == delivered
-    assert keyed(spark.read.parquet(str(output / "lake")), "tick_id", "symbol") == delivered
+    assert keyed(read_ticks(spark, str(output / "lake")), "tick_id", "symbol") == {1: "AAA", 2: "AAA", 3: "BBB", 7: "NEW"}
     assert keyed(store.prices.rows.read(), "symbol", "current_price_usd") == {"AAA": 1.5, "NEW": 7.0}
     assert keyed(store.metrics.rows.read(), "metric_id", "records_stored") == {1: 2, 2: 1, 5: 1}
 
@@ -109,10 +111,28 @@ def test_a_scheduled_run_retried_after_a_stop_stores_nothing_twice(spark, tmp_pa
 def test_a_scheduler_can_start_one_run_at_a_time(spark, tmp_path):
     data_dir = land(tmp_path / "in", coin_responses=[response(run, coin("aaa", run), run_id=run) for run in (1, 2)])
     for run, inserted in ((1, 1), (2, 0)):
-        report = ingest.scheduled_ingest_run(spark, data_dir, output=str(tmp_path / "out"), run_id=run)
+        report = scheduled.scheduled_ingest_run(spark, data_dir, output=str(tmp_path / "out"), run_id=run)
         assert keyed(report, "run_id", "records_inserted") == {run: inserted}
 
 
+def test_a_repeated_start_parses_and_writes_nothing_until_more_lands(spark, tmp_path):
+    calls = [response(run, coin("aaa", 1), run_id=run, fetch_timestamp=ago(days=30, hours=run)) for run in (-1, 1)]
+    data_dir, output = land(tmp_path / "in", coin_responses=calls), tmp_path / "out"
+
+    def start(database):
+        (row,) = records(scheduled.scheduled_start(spark, data_dir, output=str(output), database=database))
+        return list(row.values())[1:]
+
+    with as_another_run():
+        assert start("first_session") == [2, 2, 1, 1, 1, ago(days=30, hours=-1)]
+    files = files_under(output)
+    with mock.patch("tickspark.operators.normalize.coin_ticks", side_effect=AssertionError):
+        assert start("second_session") == [0, 0, 0, 0, 1, ago(days=30, hours=-1)]
+    assert files_under(output) == files
+    land(tmp_path / "in", coin_responses=[response(5, coin("late", 1), run_id=-1)])
+    assert start("second_session")[2:5] == [0, 0, 2]
+
+
 def test_a_stop_before_the_commit_loses_nothing_and_a_later_restart_reads_nothing(spark, awkward_dir, tmp_path):
     with stopping_before_write_to("commits"):
         replay.consumer_resume(spark, awkward_dir, output=str(tmp_path))

@@ -1,4 +1,5 @@
 import json
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import (
     NOW,
     ago,
+    as_another_run,
     assert_matches_sql,
     assert_same_rows,
+    configured,
     files_under,
     frame,
     incoming,
@@ -20,10 +23,10 @@ from tests.support import (
     tick,
 )
 from tickspark.files import Location
-from tickspark.plans import lake, reports
+from tickspark.plans import lake, monitoring, reports
 from tickspark.sources.lake import Hour, Lake
 from tickspark.sources.objects import EXPORT_MANIFEST, read_json
-from tickspark.sources.tables import read_table
+from tickspark.sources.tables import read_table, read_ticks
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 AROUND_NEW_YEAR = [tick(1, at=ago(days=14, hours=18, microseconds=1)), tick(2, at=NEW_YEAR), tick(3)]
@@ -85,26 +88,46 @@ def test_files_left_by_a_killed_job_are_not_committed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("is_own", [True, False])
-def test_expiry_deletes_folders_only_from_a_lake_made_in_this_run(spark, tmp_path, is_own):
+def test_expiry_lasts_and_deletes_only_folders_made_in_this_run(spark, tmp_path, is_own):
     root = Location(spark, tmp_path)
-    hours = filled_lake(root.new_folder("lake") if is_own else root, AROUND_NEW_YEAR)
+    with nullcontext() if is_own else as_another_run():
+        hours = filled_lake(root, AROUND_NEW_YEAR)
     files = files_under(tmp_path, "*.parquet")
     assert hours.expire(NEW_YEAR) == {Hour(2024, 12, 31, 23): is_own}
-    hours.create()
+    report = json.loads((tmp_path / "_expired/2025-01-01T00.json").read_text())
+    assert report["deleted" if is_own else "left_on_storage"] == [f"{root}/year=2024/month=12/day=31/hour=23"]
+
+    spark.sql(f"DROP TABLE {hours.table}")
+    hours = filled_lake(root, AROUND_NEW_YEAR)
+    hours.register_all_partitions()
     assert hours.expire(NEW_YEAR) == {}
-    assert sorted(row.tick_id for row in hours.read().collect()) == [2, 3]
+    for ticks in (hours.read(), read_ticks(spark, str(root))):
+        assert sorted(row.tick_id for row in ticks.collect()) == [2, 3]
     kept = {path: time for path, time in files.items() if "year=2025" in path.parts or not is_own}
     assert files_under(tmp_path, "*.parquet") == kept
 
 
+def test_a_folder_that_an_earlier_run_began_is_not_deleted(spark, tmp_path):
+    with as_another_run():
+        filled_lake(Location(spark, tmp_path), [tick(1)])
+    assert filled_lake(Location(spark, tmp_path), [tick(2)]).expire(ago(days=-1)) == {Hour(2025, 1, 15, 18): False}
+    assert len(files_under(tmp_path, "*.parquet")) == 2
+
+
+def test_a_large_hour_is_written_by_several_tasks(spark, tmp_path):
+    hours = Lake(Location(spark, tmp_path))
+    hours.create()
+    ticks = spark.range(30_000, numPartitions=6).select(F.col("id").alias("tick_id"), F.lit(NOW).alias("batch_timestamp"))
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        hours.append(ticks, "test")
+    assert hours.read().count() == 30_000 and len(hours.read().inputFiles()) > 1
+
+
 def test_compaction_drops_copies_within_a_day_and_survives_a_stop(spark, tmp_path):
-    first, loose, late = tick(
-        1, name="first", sparkline_7d=[1.0, None]
-    ), tick(4, None), tick(3, batch_timestamp=ago(days=-1))
-    ticks = [tick(2, price=2.0, batch_timestamp=ago(hours=3)), first, late, loose, tick(5, None)]
-    data_dir, options = land(tmp_path / "in", price_ticks=ticks), {
-        "lake": f"{tmp_path}/hourly", "output": f"{tmp_path}/daily"
-    }
+    first, late = tick(1, name="first", sparkline_7d=[1.0, None]), tick(3, batch_timestamp=ago(days=-1))
+    ticks = [tick(2, price=2.0, batch_timestamp=ago(hours=3)), first, late, tick(4, None), tick(5, None)]
+    data_dir = land(tmp_path / "in", price_ticks=ticks)
+    options = {"lake": f"{tmp_path}/hourly", "output": f"{tmp_path}/daily"}
     with stopping_at(Location, "move_to", lambda _, target: str(target).endswith("day=16")):
         lake.lake_compaction(spark, data_dir, **options)
     hourly_files = files_under(tmp_path / "hourly")
@@ -115,23 +138,35 @@ def test_compaction_drops_copies_within_a_day_and_survives_a_stop(spark, tmp_pat
     assert_same_rows(records(spark.read.parquet(options["output"]).select(survivors.columns)), records(survivors))
     assert files_under(tmp_path / "hourly") == hourly_files
 
+    daily_files = files_under(tmp_path / "daily", "*.parquet")
+    lake.lake_compaction(spark, data_dir, **options)
+    assert files_under(tmp_path / "daily", "*.parquet") == daily_files
+    filled_lake(Location(spark, options["lake"]), [tick(6, at=ago(days=-1))])
+    assert keyed(lake.lake_compaction(spark, data_dir, **options), "day", "rows_after") == {15: 3, 16: 2}
+    assert files_under(tmp_path / "daily/year=2025/month=1/day=15", "*.parquet").items() <= daily_files.items()
+
 
 def test_listing_matches_the_file_system(spark, tmp_path):
-    filled_lake(Location(spark, tmp_path / "tick-data"), AROUND_NEW_YEAR)
+    bucket = tmp_path / "a 100% bucket"
+    sizes = {"top.txt": 1, "a/empty.parquet": 0, "a/_manifest.json": 2, "a/.hidden": 3, "a/b=1/c/d/e/f/币 %20.csv": 4}
+    for key, size in sizes.items():
+        (bucket / key).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / key).write_bytes(b"x" * size)
 
-    def listed(prefix):
-        return keyed(
-            lake.lake_object_listing(spark, "", bucket=str(tmp_path), prefix=prefix), "object_key", "size_bytes"
-        )
+    def listed(prefix, column="size_bytes"):
+        return keyed(lake.lake_object_listing(spark, "", bucket=str(bucket), prefix=prefix), "object_key", column)
 
-    sizes = {str(path.relative_to(tmp_path)): path.stat().st_size for path in tmp_path.rglob("*.parquet")}
-    assert len(sizes) == 3 and listed("") == listed("tick-data/") == sizes
-    assert len(listed("tick-data/year=2025/month=1/day=1")) == 2
+    assert listed("") == sizes
     assert listed("elsewhere/") == {}
+    (modified,) = listed("a/_man", "last_modified").values()
+    assert modified.timestamp() == pytest.approx((bucket / "a/_manifest.json").stat().st_mtime, abs=1e-3)
+    assert monitoring.bucket_metrics(spark, "", bucket=str(bucket)).first()[:2] == (5, 10)
 
 
 def test_listing_writes_its_own_lake_if_given_none(spark, tmp_path):
-    assert lake.lake_object_listing(spark, land(tmp_path, price_ticks=AROUND_NEW_YEAR)).count() == 3
+    listing = lake.lake_object_listing(spark, land(tmp_path, price_ticks=AROUND_NEW_YEAR))
+    sizes = keyed(listing, "object_key", "size_bytes")
+    assert sum(key.endswith(".parquet") for key in sizes) == 3 and sizes["tick-data/_SUCCESS"] == 0
 
 
 def test_crawl_adds_and_deprecates_columns_without_touching_files(spark, tmp_path):
@@ -175,8 +210,9 @@ def test_promotion_replaces_copies_and_leaves_raw_files_alone(spark, awkward_dir
         assert f'"record_id":{record_id},' in (bucket / key).read_text()
 
 
-def test_export_keeps_every_column_and_writes_a_manifest(spark, awkward_dir, tmp_path):
+def test_export_replaces_an_earlier_one_keeps_every_column_and_writes_a_manifest(spark, awkward_dir, tmp_path):
     ticks, folder = read_table(spark, awkward_dir, "price_ticks"), tmp_path / "export"
+    lake.json_export(spark, land(tmp_path / "earlier", price_ticks=[tick(1)]), output=str(folder))
     lake.json_export(spark, awkward_dir, output=str(folder))
     read_back = read_json([Location(spark, folder)], ticks.schema)
     assert records(read_back.orderBy("tick_id")) == records(ticks.orderBy("tick_id"))

@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import configured, physical_plan
+from tests.support import configured, physical_plan, run_job
 from tickspark.jobs import JOBS
 from tickspark.plans import analytics, monitoring, reports
 
@@ -17,7 +19,7 @@ REPORTS = [
 def plan_of(spark, data_root):
     def plan(name, run=False):
         with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-            result = JOBS[name](spark, str(data_root / "sf0.001"))
+            result = run_job(spark, name, data_root / "sf0.001")
             if run:
                 result.collect()
             return physical_plan(result).split("== Initial Plan ==")[0]
@@ -26,9 +28,9 @@ def plan_of(spark, data_root):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_cross_join_row_udf_or_global_window(plan_of, name):
+def test_no_cross_join_python_or_global_window(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|MapIn", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
@@ -61,6 +63,19 @@ def test_ticks_are_scanned_once(plan_of, name):
     assert plan_of(name, run=True).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("moving_averages", "volume_spike_alerts", "max_drawdown", "market_share_as_of", "market_cap_index"),
+        *("trending_follow_through", "topic_store_reconciliation", "return_correlations"),
+    ],
+)
+def test_ticks_are_scanned_once_in_all_steps_together(plan_of, name):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        plans = [plan_of(name), *(physical_plan(call.args[0]._df) for call in write.call_args_list)]
+    assert len(re.findall(r"FileScan .*sf0\.001/price_ticks", "\n".join(plans))) == 1
+
+
 @pytest.mark.parametrize("name", ["moving_averages", "volume_spike_alerts", "max_drawdown", "market_share_as_of"])
 def test_windows_over_ticks_are_split_into_ranges(plan_of, name):
     windows = [line for line in plan_of(name).splitlines() if " Window " in line]

@@ -3,9 +3,8 @@
 import pytest
 
 from tests.awkward_data import AwkwardTables
-from tests.support import SQL_FILES, assert_matches_sql, land, run_sql
+from tests.support import SQL_FILES, assert_matches_sql, land, run_job, run_sql
 from tickspark.files import EmptyBatchError
-from tickspark.jobs import JOBS
 from tickspark.schemas import TABLES
 
 ORDERED = {
@@ -31,19 +30,19 @@ def empty_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", SQL_FILES)
 def test_on_collected_data(spark, data_root, name):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir, name in ORDERED)
+    assert_matches_sql(run_job(spark, name, data_dir), name, data_dir, name in ORDERED)
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
 def test_on_awkward_rows(spark, awkward_dir, name):
     assert run_sql(SQL_FILES[name].read_text(), awkward_dir).num_rows > 0
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir, name in ORDERED)
+    assert_matches_sql(run_job(spark, name, awkward_dir), name, awkward_dir, name in ORDERED)
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in REFUSE_EMPTY_INPUT:
         with pytest.raises(EmptyBatchError):
-            JOBS[name](spark, empty_dir)
+            run_job(spark, name, empty_dir)
     else:
-        assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+        assert_matches_sql(run_job(spark, name, empty_dir), name, empty_dir)

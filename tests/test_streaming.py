@@ -12,6 +12,7 @@ from tests.awkward_data import AwkwardTables
 from tests.support import (
     ago,
     assert_matches_sql,
+    incoming,
     keyed,
     land,
     message,
@@ -25,10 +26,11 @@ from tickspark.jobs import JOBS
 from tickspark.settings import METRICS_TOPIC, PROCESSED_TOPIC, RAW_TOPIC
 from tickspark.sources.hot_store import TickTable
 from tickspark.sources.tables import stream_table
-from tickspark.sources.topics import open_topics
-from tickspark.streaming.consumer import Consumer, consumer_enrich_stream
+from tickspark.sources.topics import FolderTopics, open_topics
+from tickspark.streaming.consumer import Consumer, consumer_enrich_stream, run_consumer
 from tickspark.streaming.live_tables import stream_alert_episodes, stream_tick_dedup
-from tickspark.streaming.producer import markets_producer_stream, start_producer
+from tickspark.streaming.producer import markets_producer_stream, run_producer, start_producer
+from tickspark.streaming.runner import wait_for
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,41 @@ def test_the_producer_reports_each_cycle_that_had_records(spark, tmp_path):
     assert {(row["message_key"], row["partition_id"]) for row in metrics} == {("producer_metrics", 0)}
 
 
+def test_cycle_metrics_count_refused_sends_and_time(spark, tmp_path):
+    body = json.dumps([{"symbol": "a"}, {"symbol": "b", "name": "long" * 2000}])
+    data_dir = land(tmp_path / "in", feed_responses=[response(1, body, "markets")])
+    topics = FolderTopics(Location(spark, tmp_path / "out"), max_message_bytes=5000)
+    wait_for(start_producer(stream_table(spark, data_dir, "feed_responses"), topics, topics.root, None))
+    metrics = json.loads(topics.read(METRICS_TOPIC).first().message_value)
+    assert (metrics["records_sent"], metrics["records_failed"], metrics["success_rate"]) == (1, 1, 50)
+    assert metrics["fetch_time_seconds"] > 0 and topics.read(RAW_TOPIC).count() == 1
+
+
+def test_every_raw_message_is_either_enriched_or_a_dead_letter(spark, tmp_path):
+    # Made-up values that try to break out of the decoder's envelope, or repeat and mistype members.
+    values = [
+        '{"current_price_usd":1}],"x":[1',
+        '{"current_price_usd":2,"total_volume_usd":"n/a","a":1,"a":2}',
+        '{"name":{"a":1,"a":2},"current_price_usd":3}',
+    ]
+    data_dir = land(tmp_path, topic_messages=[message(*numbered) for numbered in enumerate(values)])
+    assert keyed(consumer_enrich_stream(spark, data_dir), "message_offset", "current_price_usd") == {1: 2, 2: 3}
+    assert keyed(JOBS["message_dead_letters"](spark, data_dir), "message_offset", "reason") == {0: "invalid_format"}
+
+
+def test_a_restarted_consumer_picks_up_what_any_producer_added(spark, tmp_path):
+    for number in (1, 2):
+        data_dir = land(
+            tmp_path / "in",
+            incoming_ticks=[incoming(number, "a", price_change_percentage_24h=11.0)],
+            feed_responses=[response(number, '[{"symbol": "a", "current_price": 1}]', "markets")],
+            coin_responses=[response(number, "{}")],
+        )
+        totals = JOBS["all_producers_to_consumer"](spark, data_dir, output=str(tmp_path / "out"))
+    expected = [("bulk", "A", 2, 2, 0, 0), ("scheduled", "a", 2, 2, 0, 2), ("single", "", 2, 0, 2, 0)]
+    assert sorted(map(tuple, totals.collect())) == expected
+
+
 def test_the_first_copy_to_arrive_stays_whatever_its_id(spark, tmp_path):
     weeks_ago = ago(days=40)
     for arrivals in (
@@ -132,14 +169,14 @@ def test_running_producer_and_consumer_pick_up_new_responses(spark, tmp_path):
             tmp_path / "in", feed_responses=[response(number, '[{"symbol": "a", "current_price": 1}]', "markets")]
         )
 
-    folder = Location(spark, tmp_path / "out")
-    topics, consumer = open_topics(folder), Consumer(folder / "consumer")
-    queries = [
-        consumer.start(topics.stream([RAW_TOPIC]), 0.2),
-        start_producer(
-            stream_table(spark, land(tmp_path / "in", feed_responses=[]), "feed_responses"), topics, folder, 0.2
-        ),
-    ]
+    data_dir, queries = land(tmp_path / "in", feed_responses=[]), []
+    with (
+        mock.patch("tickspark.streaming.consumer.wait_for", queries.append),
+        mock.patch("tickspark.streaming.producer.wait_for", queries.append),
+    ):
+        run_consumer(spark, "", output=f"{tmp_path}/consumer", producer_output=f"{tmp_path}/out", every_seconds=0.2)
+        run_producer(spark, data_dir, output=f"{tmp_path}/out", every_seconds=0.2)
+    consumer = Consumer(Location(spark, tmp_path / "consumer"))
     try:
         for number in (1, 2):
             answer(number)
