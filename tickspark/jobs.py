@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,15 +11,20 @@ from tickspark.streaming import consumer, end_to_end, live_tables, producer
 
 Job = Callable[..., DataFrame | None]
 
-_BATCH_MODULES = (scheduled, ingest, quality, store, lake, history, replay, reports, monitoring, analytics)
-_STREAMING_MODULES = (producer, consumer, end_to_end, live_tables)
-
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (*_BATCH_MODULES, *_STREAMING_MODULES)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = {
+    **jobs_of(scheduled, ingest, quality, store, lake, history, replay, reports, monitoring, analytics),
+    **jobs_of(producer, consumer, end_to_end, live_tables),
 }
