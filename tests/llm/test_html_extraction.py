@@ -36,6 +36,8 @@ CHATTER = "I read this twice, and I have to say, at great length, that I disagre
         f"<form><div class=has-sidebar><article><h1>Flood</h1>{BODY}</article><div>{CHATTER}</div></div></form>",
         f"<title>Site</title><script>x = '<p>{CHATTER}</p>'</script><!-- <p>{CHATTER} --><h1>Flood</h1>{BODY}"
         f"<p hidden>{CHATTER}<div style='display: none'>{CHATTER}</div><div>We use biscuits.</div>",
+        f"<div><div>{LINKS}</div><div><h1>Flood</h1>{BODY}</div><div><p>{CHATTER[:200]}<p>{CHATTER[:200]}</div></div>",
+        f"<form class=sidebar-left><h1>Flood</h1><div class=c1>{BODY}</div><div class=c2><p>Buy shoes!</div></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h2>{BODY.replace('</p>', '')}</table>",
     ],
 )
@@ -50,7 +52,7 @@ def test_short_parts_of_an_article_stay():
 
 
 def test_references_and_white_space():
-    page = "<p> Fish&nbsp;&amp;\n\t<b>chi</b>ps<script>x</script> &#8364;5<br>&lt;b&gt; <br> <br>new<span hidden>no</span>"
+    page = "<p> Fish&nbsp;&amp;\n\t<b>chi</b>ps<script>x</script> &#8364;5<br>&lt;b&gt; <br> <br>new<i hidden>no</i>"
     assert main_text(page) == "Fish & chips €5 <b>\nnew"
 
 

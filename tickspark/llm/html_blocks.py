@@ -33,10 +33,10 @@ _ENDS = {
 # Tags, roles, and words in class names and ids that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo related "
+    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
@@ -127,12 +127,13 @@ class _BlockParser(HTMLParser):
             while self._open[-1].tag == "p" or self._open[-1].tag in ended:
                 self._close_element()
         parent, words = self._open[-1], _name_words(attributes)
+        step = (tag, attributes.get("class"), words)
         # Unnamed regions of the body have nothing but their place to tell them apart.
         place = len(self.elements) if tag == "div" and parent.parent is None and not words else 0
         element = Element(
             tag,
             parent,
-            self._paths.setdefault((parent.path, tag, words, place), len(self._paths) + 1),
+            self._paths.setdefault((parent.path, step, place), len(self._paths) + 1),
             parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes),
             tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),
         )
@@ -175,7 +176,7 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _name_words(attributes: dict[str, str]) -> tuple[str, ...]:
-    """The words of an element's class, id and role. Numbers are left out, so "row-1" and "row-2" are alike."""
+    """The words of an element's class, id and role. Numbers are left out, so the ids "p1" and "p2" are alike."""
     if not attributes:
         return ()
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()

@@ -10,12 +10,13 @@ whereas menus and notices are short. So for each page:
 4. Keep the paths whose score reaches a share of the best one.
 
 Markup serves as a prior: paths through navigation, sidebars, adverts, comments and the like score
-nothing, and where a page marks its article, paths outside it score little.
+nothing, and those in an <article>, in <main> or in the region of the title score more.
 """
 
+import math
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,10 +29,13 @@ from tickspark.llm.tasks import per_text
 THRESHOLD = 0.5
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
-_CONTENT_TAGS = ("article", "main")
 # The tags that hold a region of a page. Lists, tables and quotations are parts of the region around them.
 _REGION_TAGS = frozenset("article body center div main section".split())
-_OUTSIDE_PRIOR = 0.01
+# What the score of a path is multiplied by inside these elements, and inside the region of the title.
+_TAG_PRIORS = {"article": 100, "main": 10}
+_TITLE_PRIOR = 30
+# With fewer blocks, a region may be just the name and motto of the site.
+_MIN_TITLED_BLOCKS = 3
 _MAX_LINK_SHARE = 0.7
 # A title reaches over this many blocks, such as a byline, to its text.
 _HEADING_REACH = 3
@@ -65,14 +69,14 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, elements = parse_blocks(html)
-    furniture = _within(elements, {element for element in elements if element.is_furniture} - _frames(elements))
+    furniture = _within(elements, {element for element in elements if element.is_furniture} - _frames(blocks, elements))
     blocks = [block for block in blocks if block.element not in furniture]
-    totals = _path_totals(blocks)
-    blocks = [block for block in blocks if not totals[block.element.path].is_menu() or block.element.tag == "h1"]
+    totals = _path_totals(blocks, [block.element.path for block in blocks])
+    blocks = [block for block, total in zip(blocks, totals) if not total.is_menu() or block.element.tag == "h1"]
 
-    marked = _within(elements, {element for element in elements if element.tag in _CONTENT_TAGS})
-    fused = {path: total.fused() for path, total in totals.items()}
-    scores = [fused[block.element.path] * (1 if block.element in marked else _OUTSIDE_PRIOR) for block in blocks]
+    priors = _priors(blocks, elements)
+    totals = _path_totals(blocks, [(block.element.path, prior) for block, prior in zip(blocks, priors)])
+    scores = [total.fused() * prior for total, prior in zip(totals, priors)]
     bar = threshold * max(scores, default=0)
     smoothed = _smoothed(blocks, scores, elements)
     return "\n".join(block.text for block, score in zip(blocks, smoothed) if score >= bar and score > 0)
@@ -87,25 +91,45 @@ def _within(elements: Sequence[Element], roots: set[Element]) -> set[Element]:
     return inside
 
 
-def _frames(elements: Sequence[Element]) -> set[Element]:
-    """The elements around <main> or an article's title, which are no furniture whatever their tag or name."""
-    articles = _within(elements, {element for element in elements if element.tag in _CONTENT_TAGS})
-    frames = {element for element in articles if element.tag in ("main", "h1")}
+def _summed_upwards(elements: Sequence[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element | None]:
+    """For each element that has any of `amounts` in it, at any depth, their sum."""
+    sums = Counter()
+    for element, amount in amounts:
+        sums[element] += amount
     for element in reversed(elements):
-        if element in frames:
-            frames.add(element.parent)
-    return frames
-
-
-def _path_totals(blocks: Sequence[Block]) -> dict[int, _PathTotals]:
-    totals: dict[int, _PathTotals] = defaultdict(_PathTotals)
-    for block in blocks:
-        total = totals[block.element.path]
+        if element in sums:
+            sums[element.parent] += sums[element]
+    return sums
+
+
+def _frames(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
+    """The elements that are no furniture whatever their name: those around the title of an article or of most text."""
+    marked = _within(elements, {element for element in elements if element.tag in _TAG_PRIORS})
+    marked_titles = _summed_upwards(elements, ((title, title in marked) for title in elements if title.tag == "h1"))
+    chars = _summed_upwards(elements, ((block.element, len(block.text)) for block in blocks))
+    return {element for element, count in marked_titles.items() if count or 2 * chars[element] > chars[elements[0]]}
+
+
+def _priors(blocks: Sequence[Block], elements: Sequence[Element]) -> list[int]:
+    cues = [({element for element in elements if element.tag == tag}, prior) for tag, prior in _TAG_PRIORS.items()]
+    region = next((block.element for block in blocks if block.element.tag == "h1"), None)
+    block_counts = _summed_upwards(elements, ((block.element, 1) for block in blocks))
+    while region and block_counts[region] < _MIN_TITLED_BLOCKS:
+        region = region.parent
+    areas = [(_within(elements, roots), prior) for roots, prior in (*cues, ({region}, _TITLE_PRIOR)) if roots]
+    return [math.prod(prior for area, prior in areas if block.element in area) for block in blocks]
+
+
+def _path_totals(blocks: Sequence[Block], paths: Sequence[Hashable]) -> list[_PathTotals]:
+    """For each block, the totals of all the blocks on its path."""
+    totals: dict[Hashable, _PathTotals] = defaultdict(_PathTotals)
+    for block, path in zip(blocks, paths):
+        total = totals[path]
         total.blocks += 1
         total.chars += len(block.text)
         total.linked_chars += block.linked_chars
         total.marks += len(_PUNCTUATION.findall(block.text))
-    return totals
+    return [totals[path] for path in paths]
 
 
 def _smoothed(blocks: Sequence[Block], scores: Sequence[float], elements: Sequence[Element]) -> list[float]:
