@@ -44,7 +44,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, disguised), (4, ITEM), (4, ITEM), (4, "clean"), (None, ITEM), (None, "clean")]
     rows += [(5, "Yes, sir!"), (6, "yes sir it is so"), (7, "?")]
     docs = with_clashing_columns(documents(spark, rows))
-    items = with_clashing_columns(table(spark, "benchmark", [(9, ITEM), (8, ITEM), (1, None), (2, "?"), (None, "yes sir")]))
+    odd_items = [(9, ITEM), (8, ITEM), (1, None), (2, "?"), (None, "yes sir")]
+    items = with_clashing_columns(table(spark, "benchmark", odd_items))
 
     found = [tuple(row) for row in decontamination.contamination(docs, items).collect()]
     leaked, clean = (True, 1, 1.0, 8), (False, 0, 0.0, None)
@@ -56,7 +57,8 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, ITEM)]), ([(1, ITEM)], [])])
 def test_empty_tables(spark, docs, items):
-    assert decontamination.drop_contaminated(documents(spark, docs), table(spark, "benchmark", items)).count() == len(docs)
+    kept = decontamination.drop_contaminated(documents(spark, docs), table(spark, "benchmark", items))
+    assert kept.count() == len(docs)
 
 
 def test_sample_corpus_matches_sql(spark, data_root):

@@ -21,7 +21,7 @@ def shingles(text: str) -> set[tuple[bytes, ...]]:
 
 def brute_force(texts: dict[int, str]) -> dict[int, tuple[int, int, int]]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 0 < 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in combinations(sets, 2) if 0 < 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     return {doc_id: (len(sets[doc_id]), *found) for doc_id, found in classes_of(sets, links).items()}
 
 

@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     weights = spark.createDataFrame([("weighted", 1), ("wordless", 1), ("absent", 9)], "source string, weight int")
     settings = mixing.MixSettings(budget=3)
     found = Counter((row.doc_id, row.size, row.copies) for row in mixing.plan_mix(docs, weights, settings).collect())
-    assert found == Counter([(1, 0, 0), (2, 0, 0), (None, 2, 2), *[(3, 2, 2)] * 2, (4, 300_000, 2), (5, 1, 0), (6, 0, 0)])
+    left_out = [(1, 0, 0), (2, 0, 0), (5, 1, 0), (6, 0, 0)]
+    assert found == Counter([*left_out, (None, 2, 2), (3, 2, 2), (3, 2, 2), (4, 300_000, 2)])
     mixed = mixing.mix(docs, weights, settings)
     assert mixed.columns == docs.columns
     assert Counter(row["doc_id"] for row in records(mixed)) == {None: 2, 3: 4, 4: 2}

@@ -22,7 +22,8 @@ def random_key(rng: random.Random) -> str:
 
 
 def test_patterns():
-    text = f"😀 PassWord : 'hunter22' token=short api_key=\"{HEX_KEY}\" x{ACCESS_ID} AKIA123 {HEX_KEY[:31]} ſecret=12345678"
+    text = f"😀 PassWord : 'hunter22' token=short api_key=\"{HEX_KEY}\" x{ACCESS_ID}"
+    text += f" AKIA123 {HEX_KEY[:31]} ſecret=12345678"
     assert found(text) == [("assign", "hunter22"), ("assign", HEX_KEY), ("hex", HEX_KEY), ("access", ACCESS_ID)]
 
 

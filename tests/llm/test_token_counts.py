@@ -14,7 +14,7 @@ from tickspark.llm import jobs, token_counts
 from tickspark.llm.tables import read_corpus_table
 from tickspark.llm.transducer import Transducer, compiled
 
-FRAGMENTS = [" ", " " * 9, "▁", "\n", "the", "ing", "tion", "a", "e", "-", "=" * 7, "<s>", "<0x41>", "7", "é", "語", "🜁", "\0"]
+FRAGMENTS = [" ", " " * 9, "▁", "\n", "\0", *"the ing tion a e - ======= <s> <0x41> 7 é 語 🜁".split()]
 TEXTS = st.one_of(st.text(min_size=1), st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=60).map("".join))
 
 

@@ -103,7 +103,8 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     )
     sources, budget = _targets(extents, weights, settings)
 
-    timed = lookup(queued, sources, ["queue"]).withColumn("finish", F.try_divide(F.col("end") - F.col("start"), "target"))
+    finish = F.try_divide(F.col("end") - F.col("start"), "target")
+    timed = lookup(queued, sources, ["queue"]).withColumn("finish", finish)
     is_wanted = (F.col("target") > 0) & (F.col("size") > 0)
     asking = timed.withColumn("words", F.when(is_wanted, F.col("size")).otherwise(0)).drop("queue", "lot", "start")
     merged = running_total(asking, ["finish", "end"], "words", "words_so_far")

@@ -45,6 +45,7 @@ _SENSITIVE_WORD = re.compile(f"(?ai){_SENSITIVE}|://[^\\s/:]+:$")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # Words, or short numbers, joined by case or by separators.
 _PLAIN_NAME = re.compile(r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]++(?![A-Za-z]))[/_-]*+)++")
+_IDENTIFIER_WORD = r"(?:(?<![0-9A-Za-z])[a-z]|[A-Z])[a-z]{3,15}+(?![0-9a-z])"
 _ANNOUNCED_WITHIN = 48
 _CONTEXT_CHARS = 512
 _LEVEL = 15
@@ -71,7 +72,7 @@ def identifier_words(docs: DataFrame, limit: int = MAX_DICTIONARY_WORDS) -> list
 
     Only runs of letters count, so a leaked key stays novel however often it was copied.
     """
-    words = F.regexp_extract_all("text", F.lit(r"(?<![0-9a-z])[a-z]{4,16}+(?![0-9a-z])|[A-Z][a-z]{3,15}+(?![0-9a-z])"), 0)
+    words = F.regexp_extract_all("text", F.lit(_IDENTIFIER_WORD), 0)
     distinct = F.array_distinct(F.transform(words, lambda word: F.lower(word)))
     used = docs.where(F.col("text").rlike(f"(?i){_SENSITIVE}")).select(F.explode(distinct).alias("word"))
     counts = used.groupBy("word").count().where("count > 1")
