@@ -119,7 +119,8 @@ def test_a_merge_rewrites_nothing_and_applies_again_after_a_refresh(spark, tmp_p
     for _ in range(2):
         store.hourly_rollup_refresh(spark, data_dir, output=str(output))
         files = set(hourly.read().inputFiles())
-        assert keyed(store.hourly_rollup_merge(spark, data_dir, output=str(output)), "symbol", "ticks_added") == {"OLD": 1}
+        changed = store.hourly_rollup_merge(spark, data_dir, output=str(output))
+        assert keyed(changed, "symbol", "ticks_added") == {"OLD": 1}
         assert keyed(hourly.read(), "hour_start", "avg_price") == {NOW: 1.0, ago(days=20): 2.0}
         assert files < set(hourly.read().inputFiles())
 

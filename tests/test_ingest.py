@@ -103,7 +103,8 @@ def test_a_scheduled_run_retried_after_a_stop_stores_nothing_twice(spark, tmp_pa
 
     store, delivered = HotStore(output / "hot_store"), {1: "AAA", 2: "AAA", 3: "BBB", 4: "OLD", 5: "OLDER", 7: "NEW"}
     assert keyed(FolderTopics(output / "topics").read(RAW_TOPIC), "record_id", "message_key") == delivered
-    assert keyed(read_ticks(spark, str(output / "lake")), "tick_id", "symbol") == {1: "AAA", 2: "AAA", 3: "BBB", 7: "NEW"}
+    unexpired = {1: "AAA", 2: "AAA", 3: "BBB", 7: "NEW"}
+    assert keyed(read_ticks(spark, str(output / "lake")), "tick_id", "symbol") == unexpired
     assert keyed(store.prices.rows.read(), "symbol", "current_price_usd") == {"AAA": 1.5, "NEW": 7.0}
     assert keyed(store.metrics.rows.read(), "metric_id", "records_stored") == {1: 2, 2: 1, 5: 1}
 

@@ -78,7 +78,8 @@ def test_objects_decode_as_python_reads_them(spark):
     draw = random.Random(1)
     documents = [maybe_damaged(json.dumps(random_object(draw), ensure_ascii=False), draw) for _ in range(6000)]
     documents += [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{},{}", "{'real': 1}", '{"real": 1, "real": 2}']
-    documents += ['{"real":1}],"x":[1', '{"real":1}]}', '{"real":1,"small":"n/a","a":1,"a":2}', '{"text":{"a":1,"a":2}}']
+    documents += ['{"real":1}],"x":[1', '{"real":1}]}']
+    documents += ['{"real":1,"small":"n/a","a":1,"a":2}', '{"text":{"a":1,"a":2}}']
     for row in records(parse_object(texts(spark, documents), "body", SCHEMA)):
         parsed = python_parse(row["body"])
         assert row == {

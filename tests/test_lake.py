@@ -117,7 +117,7 @@ def test_a_folder_that_an_earlier_run_began_is_not_deleted(spark, tmp_path):
 def test_a_large_hour_is_written_by_several_tasks(spark, tmp_path):
     hours = Lake(Location(spark, tmp_path))
     hours.create()
-    ticks = spark.range(30_000, numPartitions=6).select(F.col("id").alias("tick_id"), F.lit(NOW).alias("batch_timestamp"))
+    ticks = spark.range(30_000, numPartitions=6).toDF("tick_id").withColumn("batch_timestamp", F.lit(NOW))
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
         hours.append(ticks, "test")
     assert hours.read().count() == 30_000 and len(hours.read().inputFiles()) > 1

@@ -54,7 +54,11 @@ def sentiment(response_id, value, at):
     return response(response_id, body, "fear_greed", fetch_timestamp=at)
 
 
-ATTEMPTS = [attempt(1, "fetch", 1, "failed", 9), attempt(2, "fetch", 2, "success", 4), attempt(3, "store", 4, "failed", 1)]
+ATTEMPTS = [
+    attempt(1, "fetch", 1, "failed", 9),
+    attempt(2, "fetch", 2, "success", 4),
+    attempt(3, "store", 4, "failed", 1),
+]
 SENDS = [send(0, "sent"), send(0, "sent"), send(1, "timeout"), send(2, None), send(3, "broker_error")]
 COMMITS = [commit(1, 10), commit(2, 10), commit(3, 4)]
 LOG = [message(2, "{}"), message(5, "{}", message_timestamp=ago(seconds=30)), message(9, "{}"), message(9, "{}")]
@@ -64,8 +68,12 @@ OBJECTS = [
     stored("raw-data/b.json", 0, 400),
     stored("tick-data/c.snappy.parquet", 7, 90),
 ]
-SERIES = [tick(n, at=ago(hours=hours), price=price) for n, (hours, price) in enumerate({24: 8, 2: 10, 1: 5, 0: 6}.items())]
-MOVES = [tick(1, "UP", **{CHANGE: 12.0, CAP: 10**9}), tick(2, "DOWN", **{CHANGE: -20.0, CAP: 5}), tick(3, "FLAT", **{CHANGE: 0.0})]
+SERIES = [tick(-hours, at=ago(hours=hours), price=price) for hours, price in ((24, 8), (2, 10), (1, 5), (0, 6))]
+MOVES = [
+    tick(1, "UP", **{CHANGE: 12.0, CAP: 10**9}),
+    tick(2, "DOWN", **{CHANGE: -20.0, CAP: 5}),
+    tick(3, "FLAT", **{CHANGE: 0.0}),
+]
 
 EXAMPLES = {
     "api_call_rates": (
@@ -160,7 +168,10 @@ EXAMPLES = {
         [("Small Cap", 1, 5), ("Mid Cap", 1, 10**9), ("Large Cap", 1, None)],
     ),
     "threshold_alerts": (
-        {"price_ticks": [*MOVES, tick(4, **{CHANGE: 10.0}), tick(5, price=0.0, **{CHANGE: 50.0})], "job_settings": [SETTINGS]},
+        {
+            "price_ticks": [*MOVES, tick(4, **{CHANGE: 10.0}), tick(5, price=0.0, **{CHANGE: 50.0})],
+            "job_settings": [SETTINGS],
+        },
         [(1, "price_move", "UP", NOW, 12.0, 10.0), (2, "price_move", "DOWN", NOW, -20.0, 10.0)],
     ),
     "volume_spike_alerts": (
@@ -182,7 +193,9 @@ EXAMPLES = {
     "trending_follow_through": (
         {
             "price_ticks": [quote(n, "a", days, n + 1, 1) for n, days in enumerate((9, 5, 0.5, 0, -0.01))],
-            "feed_responses": [response(1, '{"coins": [{"item": {"id": "a"}}]}', "trending", fetch_timestamp=ago(days=1))],
+            "feed_responses": [
+                response(1, '{"coins": [{"item": {"id": "a"}}]}', "trending", fetch_timestamp=ago(days=1))
+            ],
         },
         [("a", YESTERDAY, 1, ago(days=1), 2.0, 4.0, 100.0)],
     ),

@@ -27,7 +27,7 @@ def backfilled_hours(ticks: DataFrame) -> DataFrame:
     """
     # The tick's own price goes last, so that one pass gives both kinds of price.
     points = F.concat(F.coalesce("sparkline_7d", F.array().cast("array<double>")), F.array(PRICE))
-    listed = timed(ticks).select("symbol", "fetch_timestamp", "tick_id", F.size(points).alias("n"), F.posexplode(points))
+    listed = timed(ticks).withColumn("n", F.size(points)).select("*", F.posexplode(points))
     from_end = F.col("n") - F.col("pos") - 1
     hour = period_number("fetch_timestamp", HOUR) - F.greatest(from_end - 1, F.lit(0))
     offers = listed.where(F.col("col") > 0).select(
@@ -44,7 +44,8 @@ def backfilled_hours(ticks: DataFrame) -> DataFrame:
 
 def coin_observations(ticks: DataFrame) -> DataFrame:
     """One `OBSERVATION` per coin and instant, from the first tick that gives it a symbol and a name."""
-    named = timed(ticks, "coin_id").select("tick_id", *OBSERVATION_KEY, F.upper(F.trim("symbol")).alias("symbol"), "name")
+    ticker = F.upper(F.trim("symbol")).alias("symbol")
+    named = timed(ticks, "coin_id").select("tick_id", *OBSERVATION_KEY, ticker, "name")
     complete = named.where((F.col("symbol") != "") & F.col("name").isNotNull())
     return first_per_key(complete, OBSERVATION_KEY, ["tick_id"]).drop("tick_id")
 

@@ -140,8 +140,8 @@ def score_bad_prints(ticks: DataFrame) -> DataFrame:
     compared = materialized(
         neighboured.select(
             *logs.columns,
-            *(_expected(figure).alias(f"{figure}_expected") for figure in _FLAG_ABOVE),
-            *(F.abs(F.col(figure) - _full_median(f"{figure}_before")).alias(f"{figure}_step") for figure in _FLAG_ABOVE),
+            *(_expected(name).alias(f"{name}_expected") for name in _FLAG_ABOVE),
+            *(F.abs(F.col(name) - _full_median(f"{name}_before")).alias(f"{name}_step") for name in _FLAG_ABOVE),
         )
     )
     scores, is_flagged = {}, F.lit(False)

@@ -36,7 +36,7 @@ def run_metrics_validation(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def write_by_verdict(rows: DataFrame, rules: Rules, folder: Location) -> DataFrame:
-    """In one pass, write whole rows to `verdict=valid` or `verdict=quarantined`, in place of earlier ones; read them."""
+    """Write whole rows to `verdict=valid` or `verdict=quarantined`, in place of earlier ones; read them."""
     verdict = F.when(F.col("is_valid"), "valid").otherwise("quarantined")
     judged = with_verdict(rows, rules).withColumn("verdict", verdict)
     staged = (folder / "_staging").new_folder("verdicts")
