@@ -74,6 +74,13 @@ def test_the_mix_follows_the_plan_and_so_does_its_first_half(docs, weights, plan
     assert all(abs(first_half[row["source"]] - row["target"] / 2) <= 30 for row in plan)
 
 
+def test_a_huge_document_that_does_not_fit_inflates_no_other_source(spark):
+    docs = documents(spark, [(0, "x " * 1000, None, "huge"), *((n, "x " * 10, None, "small") for n in range(1, 101))])
+    weights = spark.createDataFrame([("huge", 1), ("small", 1)], "source string, weight int")
+    plan = records(mixing.plan_mix(docs, weights, mixing.MixSettings(budget=0.5)))
+    assert per_source(plan, "taken") == {"huge": 0, "small": 500}
+
+
 def test_odd_rows(spark):
     texts = [(1, None), (2, " \t"), (None, "a\xa0b c"), (3, "a b"), (3, "a b"), (4, "x " * 300_000)]
     rows = [(*row, None, "weighted") for row in texts] + [(5, "a", None, "unweighted"), (6, "", None, "wordless")]

@@ -3,7 +3,8 @@
 Each source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish
 time is the number of its source's words up to and including it, divided by the source's target.
 All queues are merged by a global range sort on that time and cut where the budget is used up.
-Every source is then within about one document of its target, and so is every prefix of the mix.
+Every source then ends within one of its own documents of its target, and every prefix of the mix
+has the same proportions.
 """
 
 from collections.abc import Sequence
@@ -103,9 +104,10 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     )
     sources, budget = _targets(extents, weights, settings)
 
-    finish = F.try_divide(F.col("end") - F.col("start"), "target")
-    timed = lookup(queued, sources, ["queue"]).withColumn("finish", finish)
-    is_wanted = (F.col("target") > 0) & (F.col("size") > 0)
+    served = F.col("end") - F.col("start")
+    timed = lookup(queued, sources, ["queue"]).withColumn("finish", F.try_divide(served, "target"))
+    # A queue closes at its target, or it would fill the room that a huge document of another leaves.
+    is_wanted = (F.col("size") > 0) & (served - F.col("size") < F.col("target"))
     asking = timed.withColumn("words", F.when(is_wanted, F.col("size")).otherwise(0)).drop("queue", "lot", "start")
     merged = running_total(asking, ["finish", "end"], "words", "words_so_far")
     return merged.withColumns(
