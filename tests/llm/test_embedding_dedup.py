@@ -35,8 +35,9 @@ def test_odd_rows(spark):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
     alone = {vec_id: (0, vec_id) for vec_id, _, _ in rows}
     rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e38, 2e38], 1), (32, [1e-40, 2e-40], 1)]
+    rows += [(40, [1.0, 0.0, 0.0, 0.0], 1), (41, [49.0, 7.0, 7.0, 1.0], 1)]  # a cosine of exactly 49/50
     found = classes(with_clashing_columns(table(spark, "embeddings", [*rows, (None, [1.0, 2.0], 1)])))
-    assert found == {**alone, 30: (2, 30), 31: (2, 30), 32: (2, 30), None: (0, None)}
+    assert found == {**alone, 30: (2, 30), 31: (2, 30), 32: (2, 30), 40: (1, 40), 41: (1, 40), None: (0, None)}
 
 
 def test_empty_table(spark):

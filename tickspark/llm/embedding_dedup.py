@@ -70,11 +70,11 @@ def _profile() -> Column:
     )
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as rows of length 1. Scaling them first keeps the squares in range."""
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Equally long vectors as rows of doubles, scaled by powers of two, which is exact and keeps squares in range."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+    return np.ldexp(matrix, -exponents)
 
 
 def _bucket_numbers(tables: int, bits: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def _bucket_numbers(tables: int, bits: int, seed: int, batches: Iterator[pa.Reco
             planes, offsets = random.standard_normal((length, tables * bits)), random.integers(2**63, size=tables)
             alike = batch.filter(lengths == length)
             for rows in (alike[start : start + step] for start in range(0, len(alike), step)):
-                signs = (_unit_vectors(rows["vector"]) @ planes > 0).reshape(len(rows), tables, bits)
+                signs = (_matrix(rows["vector"]) @ planes > 0).reshape(len(rows), tables, bits)
                 buckets = signs @ (1 << np.arange(bits)) + offsets + rows["scope"].to_numpy()[:, None]
                 yield pa.record_batch({"id": np.repeat(rows["id"].to_numpy(), tables), "bucket": buckets.ravel()})
 
@@ -100,6 +100,8 @@ def _similar(threshold: float, items: pa.StructArray, left: slice, right: slice)
         scopes.setdefault(scope, []).append(row)
     linked = np.zeros((len(items), len(items)), bool)
     for rows in map(np.array, scopes.values()):
-        units, in_left, in_right = _unit_vectors(vectors.take(rows)), rows < left.stop, rows >= right.start
-        linked[np.ix_(rows[in_left], rows[in_right])] = units[in_left] @ units[in_right].T >= threshold
+        matrix, in_left, in_right = _matrix(vectors.take(rows)), rows < left.stop, rows >= right.start
+        norms = np.linalg.norm(matrix, axis=1)
+        cosines = matrix[in_left] @ matrix[in_right].T / np.outer(norms[in_left], norms[in_right])
+        linked[np.ix_(rows[in_left], rows[in_right])] = cosines >= threshold
     return linked[left, right]
