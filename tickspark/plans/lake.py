@@ -98,10 +98,10 @@ def lake_compaction(
     Days that have not changed since an earlier run are left alone. Without an hourly lake, one is
     first written from the history.
     """
-    hours = _existing_or_new_lake(data_dir, work_folder(spark, "lake", lake)).read_files()
-    daily = compact_by_day(hours, work_folder(spark, "daily-lake", output))
+    hourly = _existing_or_new_lake(data_dir, work_folder(spark, "lake", lake))
+    daily = compact_by_day(hourly, work_folder(spark, "daily-lake", output))
     sizes = stacked(
-        hours.groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("hour_rows")),
+        hourly.read().groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("hour_rows")),
         daily.groupBy(*DAY_COLUMNS, "_metadata.file_path").agg(F.count("*").alias("file_rows")),
     )
     return sizes.groupBy(*DAY_COLUMNS).agg(

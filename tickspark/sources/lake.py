@@ -222,13 +222,14 @@ class Lake:
         return [self.location / hour.path for hour in hours]
 
 
-def compact_by_day(hours: DataFrame, target: Location) -> DataFrame:
+def compact_by_day(lake: Lake, target: Location) -> DataFrame:
     """Write whole days of the lake to `target` as daily folders without repeats, and read `target`.
 
     Only days whose hourly files have changed since their last compaction are read. The hourly files
     stay as they are, and a day appears at `target` only once it is complete.
     """
-    digests = _day_digests(hours)
+    hours = lake.read_files()
+    digests = _day_digests(hours.inputFiles(), lake.expired_until())
     changed = [day for day, digest in digests.items() if not _holds(target / day / _MADE_FROM, digest)]
     staged = (target / "_staging").new_folder("days")
     day_path = F.format_string("/".join(f"{name}=%d" for name in DAY_COLUMNS), *DAY_COLUMNS)
@@ -241,12 +242,14 @@ def compact_by_day(hours: DataFrame, target: Location) -> DataFrame:
     return target.spark.read.schema(hours.schema).parquet(str(target))
 
 
-def _day_digests(hours: DataFrame) -> dict[str, str]:
-    """Per day's path, a digest of the names of its files. Files never change, and names never repeat."""
+def _day_digests(files: Iterable[str], horizon: datetime | None) -> dict[str, str]:
+    """Per day's path, a digest of the names of its unexpired files. Files never change, and names never repeat."""
     digests = defaultdict(hashlib.sha256)
-    for file in sorted(hours.inputFiles()):
-        *_, year, month, day, hour, name = file.split("/")
-        digests[f"{year}/{month}/{day}"].update(f"{hour}/{name}".encode())
+    for file in sorted(files):
+        *folders, name = file.split("/")[-len(HOUR_COLUMNS) - 1 :]
+        hour = Hour.from_path("/".join(folders))
+        if not horizon or hour.end > horizon:
+            digests["/".join(folders[:-1])].update(f"{hour.path}/{name}".encode())
     return {day: digest.hexdigest() for day, digest in digests.items()}
 
 
