@@ -114,7 +114,7 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
         {
             "doc_id": F.col("key.doc_id"),
             "words_before": F.col("words_so_far") - F.col("words"),
-            "is_taken": is_wanted & (F.col("words_so_far") <= budget),
+            "is_taken": (F.col("words") > 0) & (F.col("words_so_far") <= budget),
         }
     )
 
