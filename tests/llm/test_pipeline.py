@@ -8,6 +8,7 @@ from tests.llm.support import documents, prose, table, with_clashing_columns
 from tickspark.files import materialized
 
 CLEAN, TOXIC, COPIES, LEAKS, WORDLESS = range(100), range(100, 130), range(130, 140), range(140, 145), (150, 151)
+REPEATED = 50
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,7 @@ def folder(spark, tmp_path_factory) -> str:
     texts |= {doc_id: texts[doc_id % 5] + " lo" * (doc_id % 2) for doc_id in COPIES}
     texts |= {doc_id: f"{texts[doc_id]} {item}" for doc_id in LEAKS} | dict(zip(WORDLESS, (None, "")))
     rows = [(doc_id, text, "aa", rng.choice(["a", "b", None])) for doc_id, text in texts.items()]
-    documents(spark, [*rows, rows[50]]).write.parquet(f"{path}/documents.parquet")
+    documents(spark, [*rows, rows[REPEATED]]).write.parquet(f"{path}/documents.parquet")
     table(spark, "labels", [(n, 1, int(n in TOXIC)) for n in (*CLEAN, *TOXIC)]).write.parquet(f"{path}/labels.parquet")
     table(spark, "benchmark", [(1, item)]).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
@@ -34,7 +35,7 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
         docs = materialized(stage(spark, docs, folder))
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
 
-    assert ids["toxicity"] == Counter([*CLEAN, *COPIES, *LEAKS, *WORDLESS, None])
+    assert ids["toxicity"] == Counter([*CLEAN, REPEATED, *COPIES, *LEAKS, *WORDLESS, None])
     assert ids["near_duplicates"] == Counter([*CLEAN, *LEAKS, *WORDLESS, None])
     assert ids["decontamination"] == Counter([*CLEAN, *WORDLESS, None])
     assert set(ids["mixing"]) <= {*CLEAN, None} and set(ids["mixing"].values()) == {1, 2}
