@@ -36,7 +36,9 @@ _TAG_PRIORS = {"article": 100, "main": 10}
 _TITLE_PRIOR = 30
 # With fewer blocks, a region may be just the name and motto of the site.
 _MIN_TITLED_BLOCKS = 3
+# A path that is mostly links is a menu, unless it ends in one of these tags.
 _MAX_LINK_SHARE = 0.7
+_PROSE_TAGS = HEADINGS | {"p"}
 # A title reaches over this many blocks, such as a byline, to its text.
 _HEADING_REACH = 3
 
@@ -72,7 +74,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     furniture = _within(elements, {element for element in elements if element.is_furniture} - _frames(blocks, elements))
     blocks = [block for block in blocks if block.element not in furniture]
     totals = _path_totals(blocks, [block.element.path for block in blocks])
-    blocks = [block for block, total in zip(blocks, totals) if not total.is_menu() or block.element.tag == "h1"]
+    blocks = [block for block, total in zip(blocks, totals) if not total.is_menu() or block.element.tag in _PROSE_TAGS]
 
     priors = _priors(blocks, elements)
     totals = _path_totals(blocks, [(block.element.path, prior) for block, prior in zip(blocks, priors)])

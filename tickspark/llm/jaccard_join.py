@@ -119,11 +119,11 @@ def _pack(
         addresses = np.where(_find(frequent, signatures)[0], ids, signatures)
         targets = (scrambled(addresses.view(np.uint64)) % np.uint64(ranges)).astype(np.min_scalar_type(ranges))
         order = np.argsort(targets, kind="stable")
-        sizes = np.bincount(targets)
-        offsets = np.append(0, np.cumsum(sizes[sizes > 0])).astype(np.int32)
+        addressed, starts = np.unique(targets[order], return_index=True)
+        offsets = np.append(starts, len(order)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, column[order]) for column in (signatures, ids, spares)]
         names = ["range", "signatures", "ids", "spares"]
-        yield pa.record_batch([np.flatnonzero(sizes).astype(np.int32), *lists], names=names)
+        yield pa.record_batch([addressed.astype(np.int32), *lists], names=names)
 
 
 def _match(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
-    return html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return html_extraction.extract_main_text(pages.select("page_id", "url", "html"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The input tables of a corpus folder, each a file or folder `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+# The columns that the jobs expect.
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -12,4 +15,7 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table with the types and any further columns that its files have; expected ones that it lacks are null."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    missing = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in table.columns]
+    return table.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
