@@ -22,7 +22,11 @@ from tickspark.schemas import TABLES
 from tickspark.settings import DEFAULT_NOW, RAW_TOPIC
 
 NOW = DEFAULT_NOW
-SQL_FILES = {file.stem: file for file in sorted(Path(tickspark.__file__).parent.glob("*/sql/*.sql"))}
+SQL_FILES = {
+    file.stem: file
+    for package in ("plans", "streaming")
+    for file in sorted(Path(tickspark.__file__).parent.glob(f"{package}/sql/*.sql"))
+}
 # The requests that the SQL of these jobs spells out.
 SAMPLE_OPTIONS = {
     "latest_prices_for_symbols": {"symbols": ("zorq", "Vexl", "QUIB", "narv", "bruq", "zorq", "nosuch")},
