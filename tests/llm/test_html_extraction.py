@@ -62,6 +62,11 @@ def test_very_long_and_very_deep_pages():
     assert main_text(f"<p>a&#{'0' * 5000}66;&#{'9' * 5000};") == "aB�"
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!-- ", "<a b='", "<![", "</", "<script>"])
+def test_unfinished_markup_is_skipped_in_one_go(opening):
+    assert main_text("<p title='a > b'>1 < 2" + opening * 200_000) == "1 < 2"
+
+
 FRAGMENTS = "<p> </p> <div> </div> <a href <![x <!-- --> <li> <h1> </h2> <svg> <br> <script> < > & &# ' = a .".split()
 
 

@@ -3,10 +3,22 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Unfinished markup runs to the end of the page, as in browsers. The standard library's parser tries
+# again from each "<" instead, which takes minutes on some small broken pages.
+_MARKUP = re.compile(
+    r"""<!-- (?: -?> | .*? (?: --!?> | \Z ))
+      | < (?P<is_end>/)? (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+) >?
+      | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements whose content is not markup, each with what ends it.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+
 # Elements as the HTML standard sorts them: those that run within a line, have no content, or show no text of the page.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
@@ -64,9 +76,10 @@ class Block:
     element: Element
 
 
-class _BlockParser(HTMLParser):
+class _BlockBuilder:
+    """Takes tags and text in page order, and mends missing end tags."""
+
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements = [Element("body", None, 0)]
         self._open = self.elements[:]
@@ -77,8 +90,7 @@ class _BlockParser(HTMLParser):
         self._in_link = self._after_break = False
         self._skipped_inline: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _INLINE:
             self._in_link |= tag == "a" and "href" in attributes
             if tag in self._skipped_inline[:1] or not self._skipped_inline and _is_hidden(attributes):
@@ -91,7 +103,7 @@ class _BlockParser(HTMLParser):
         elif tag not in _VOID and tag not in _IMPLIED:
             self._start_element(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _INLINE:
             self._in_link &= tag != "a"
             if tag in self._skipped_inline[:1]:
@@ -102,7 +114,7 @@ class _BlockParser(HTMLParser):
         elif tag in HEADINGS and self._open[-1].tag in HEADINGS:
             self._close_element()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if self._open[-1].is_unseen or self._skipped_inline:
             return
         self._pieces.append(data)
@@ -110,12 +122,7 @@ class _BlockParser(HTMLParser):
         if self._in_link:
             self._linked_chars += len(data.strip())
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the base class raises on keywords that it does not know."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         while len(self._open) > 1:
             self._close_element()
         self._end_block()
@@ -165,10 +172,24 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     Character references are decoded and white space is collapsed. One line break is a space; two end a block.
     """
-    parser = _BlockParser()
-    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
-    return parser.blocks, parser.elements
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
+    builder, position = _BlockBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            builder.text(unescape(html[position : markup.start()]))
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["is_end"]:
+            builder.end_tag(tag)
+        elif tag:
+            pairs = _ATTRIBUTE.findall(markup["attributes"])
+            builder.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+            if markup["attributes"].endswith("/") and tag not in _INLINE:
+                builder.end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.text(unescape(html[position:]))
+    builder.finish()
+    return builder.blocks, builder.elements
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
