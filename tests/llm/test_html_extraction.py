@@ -77,7 +77,7 @@ def test_broken_markup_gives_clean_lines(page):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<nav>Menu</nav>"), *[(3, "u", "<p>Hi 😀")] * 2]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<header><h1>Site</header>"), *[(3, "u", "<p>Hi 😀")] * 2]
     pages = with_clashing_columns(table(spark, "pages", rows)).withColumns({"text": F.lit(1), "n_chars": F.lit("x")})
     found = [(row["page_id"], row["text"], row["n_chars"]) for row in records(extract_main_text(pages))]
     assert found == [(1, "", 0), (2, "", 0), (None, "", 0), (3, "Hi 😀", 4), (3, "Hi 😀", 4)]

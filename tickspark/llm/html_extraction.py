@@ -109,7 +109,8 @@ def _frames(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element
     marked = _within(elements, {element for element in elements if element.tag in _TAG_PRIORS})
     marked_titles = _summed_upwards(elements, ((title, title in marked) for title in elements if title.tag == "h1"))
     chars = _summed_upwards(elements, ((block.element, len(block.text)) for block in blocks))
-    return {element for element, count in marked_titles.items() if count or 2 * chars[element] > chars[elements[0]]}
+    wrappers = {element for element in elements if element.tag != "header" and 2 * chars[element] > chars[elements[0]]}
+    return {element for element, count in marked_titles.items() if count or element in wrappers}
 
 
 def _priors(blocks: Sequence[Block], elements: Sequence[Element]) -> list[int]:
