@@ -1,7 +1,6 @@
 """Building small tables, and comparing a job's result with the SQL that states it."""
 
 import math
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
@@ -186,18 +185,13 @@ def as_another_run() -> AbstractContextManager[object]:
     return mock.patch("tickspark.files._made_in_this_run", set())
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of `action`, which must run on this thread, read from files."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, and tell how many rows that took from files."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    found = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = (found.apply(index) for index in range(found.size()))
+    return sum(leaf.metrics().apply("numOutputRows").value() for leaf in leaves if "parquet" in leaf.nodeName())
 
 
 def files_under(folder: Path, pattern: str = "*") -> dict[Path, int]:

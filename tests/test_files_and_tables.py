@@ -127,12 +127,12 @@ def test_a_batch_is_checked_at_the_same_cost_however_long_the_history(spark, tmp
         table.append(positions(end - 1000, end))
         if end in (1000, 10_000):
             fresh = table.not_stored(positions(end - 5, end + 5), MESSAGE_POSITION.names)
-            costs.append(rows_scanned(spark, fresh.collect))
+            costs.append(rows_scanned(fresh))
     assert fresh.count() == 10
     with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         plan = physical_plan(table.not_stored(positions(9995, 10_005), MESSAGE_POSITION.names))
     assert all(f"GreaterThanOrEqual(message_offset,{start})" in plan for start in (9995, 509_995))
-    assert 2000 <= costs[0] == costs[1] < 3000
+    assert costs == [2000, 2000]
 
 
 def test_compaction_merges_each_append_once(open_table, ticks):

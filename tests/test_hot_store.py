@@ -81,9 +81,8 @@ def test_the_store_ends_with_exactly_the_rows_reported_as_stored(spark, awkward_
     verdicts = keyed(report, report.columns[0], "stored")
     table = getattr(HotStore(Location(spark, tmp_path)), name)
     assert keyed(table.rows.read(), table.row_id, "inserted_at") == {key: NOW for key in verdicts if verdicts[key]}
-    assert set(
-        keyed(table.quarantine.read(), table.row_id, "reasons")
-    ) == {key for key in verdicts if not verdicts[key]}
+    quarantined = keyed(table.quarantine.read(), table.row_id, "reasons")
+    assert set(quarantined) == {key for key in verdicts if not verdicts[key]}
 
 
 def test_valid_and_quarantined_ticks_together_are_the_latest_input(spark, awkward_dir, tmp_path):

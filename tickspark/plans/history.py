@@ -1,4 +1,4 @@
-"""Jobs that keep reference tables derived from the tick history."""
+"""Jobs that keep lookup tables derived from the tick history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
