@@ -80,9 +80,8 @@ def test_trailing_sums_include_the_whole_instant_and_exclude_the_far_edge(rows,
     width = timedelta(hours=7)
 
     def in_span(row, other):
-        return other["symbol"] == row["symbol"] and timedelta() <= row[
-            "fetch_timestamp"
-        ] - other["fetch_timestamp"] < width
+        age = row["fetch_timestamp"] - other["fetch_timestamp"]
+        return other["symbol"] == row["symbol"] and timedelta() <= age < width
 
     result = with_trailing_sums(rows, ["symbol"], *ORDER, width, total=F.col(PRICE))
     expected = {row["tick_id"]: math.fsum(other[PRICE] for other in ticks if in_span(row, other)) for row in ticks}
