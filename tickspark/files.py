@@ -130,13 +130,17 @@ def work_folder(spark: SparkSession, label: str, chosen: str | None = None) -> L
     return folder
 
 
+def application_folder(spark: SparkSession, label: str) -> Location:
+    """A new shared folder that stays until the process ends, for files that executors may fetch at any time."""
+    folder = _shared_folder(spark).new_folder(label)
+    atexit.register(_remove_all, [folder])
+    return folder
+
+
 @atexit.register
 def remove_work_folders() -> None:
     """Delete the folders that `work_folder` made. Results that are read from them become unusable."""
-    # At exit the JVM may be gone already.
-    with suppress(Py4JNetworkError, ConnectionError):
-        while _work_folders:
-            _work_folders.pop().remove_if_own()
+    _remove_all(_work_folders)
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -193,6 +197,13 @@ def publish(staged: Location, target: Location, names: dict[str, str], outdated:
     staged.remove_if_own()
 
 
+def _remove_all(folders: list[Location]) -> None:
+    # At exit the JVM may be gone already.
+    with suppress(Py4JNetworkError, ConnectionError):
+        while folders:
+            folders.pop().remove_if_own()
+
+
 def _shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
