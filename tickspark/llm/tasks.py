@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tickspark.files import work_folder
+from tickspark.files import application_folder
 
 _ARCHIVE_NAME = "tickspark-tasks.zip"
 
@@ -29,7 +29,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = work_folder(spark, "library") / _ARCHIVE_NAME
+    target = application_folder(spark, "library") / _ARCHIVE_NAME
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.qualified())
 
