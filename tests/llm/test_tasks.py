@@ -1,14 +1,14 @@
 import pyarrow as pa
 
-from tickspark.files import remove_work_folders
-from tickspark.llm.tasks import per_text, sorted_runs
+from tickspark.files import Location, remove_work_folders
+from tickspark.llm.tasks import prepare_tasks, sorted_runs
 
 
-def test_a_new_session_still_gets_the_library_after_a_clean_up(spark):
-    for session in (spark, spark.newSession()):
-        texts = session.range(1).selectExpr("string(id) AS text")
-        assert texts.select(per_text(len, "text", "int")).first()[0] == 1
-        remove_work_folders()
+def test_the_library_stays_available_to_new_executors_after_a_clean_up(spark):
+    prepare_tasks(spark)
+    remove_work_folders()
+    (archive,) = spark.sparkContext.listFiles
+    assert Location(spark, archive).exists()
 
 
 def test_runs_of_a_key_are_joined_across_batches():
