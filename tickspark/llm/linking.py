@@ -6,13 +6,14 @@ pair of blocks, a tile, is compared in a task of its own. A tile returns one row
 many links it has there, and the smallest member it is connected with.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.files import materialized, measured
@@ -23,8 +24,12 @@ from tickspark.operators.keyed import broadcast_if_small, lookup, stacked
 # Takes the items of a tile and two slices of them; tells which of the first are similar to which of the second.
 Similar = Callable[[pa.Array, slice, slice], np.ndarray]
 
+# Blocks are as large as these limits allow, as a member travels once per block of its group. They
+# shrink only where there would be too few tiles to keep all tasks busy.
 BLOCK_BYTES = 2 * 2**20
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
+_MIN_BLOCK_ROWS = 32
+_TILES_PER_TASK = 3
 
 _MATRIX_CELLS = 2**22
 _RESULT_ROWS = 2**14
@@ -79,10 +84,16 @@ class Copies:
 
     def _seats(self, candidates: DataFrame) -> DataFrame:
         """Per representative, its `groups` that have other members, each with its number of blocks."""
-        entries = materialized(candidates.distinct().join(self._representatives.drop("fingerprint", "size"), "id"))
-        share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_ROWS))
-        sizes = entries.groupBy("group").agg(F.count("*").alias("members"), F.ceil(F.sum(share)).alias("blocks"))
-        shared = sizes.where("members > 1").select("group", F.least("members", "blocks").alias("blocks"))
+        entries = materialized(_merged(candidates).join(self._representatives.drop("fingerprint", "size"), "id"))
+        members = F.col("members")
+        sizes, pairs = measured(
+            entries.groupBy("group").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("n_bytes")),
+            F.zeroifnull(F.sum(members**2 / 2)),
+        )
+        tiles = _TILES_PER_TASK * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_rows = min(max(math.sqrt(pairs / tiles), _MIN_BLOCK_ROWS), BLOCK_ROWS)
+        blocks = F.ceil(F.greatest(members / block_rows, F.col("n_bytes") / BLOCK_BYTES))
+        shared = sizes.select("group", F.least(members, blocks).alias("blocks"))
         seated = lookup(entries, shared, ["group"], "inner").groupBy("id", "digest", "copies")
         return seated.agg(F.collect_list(F.struct("group", "blocks")).alias("groups"))
 
@@ -107,6 +118,22 @@ def common_counts(sets: pa.ListArray, left: slice, right: slice) -> np.ndarray:
     return counts
 
 
+def _merged(candidates: DataFrame) -> DataFrame:
+    """`candidates` without groups of one, and with largely overlapping groups united.
+
+    A crowd of near copies forms many groups of much the same members. So a group joins the one that is
+    the first group of most of its members, if they are a third of it. No pair is lost by that.
+    """
+    entries = candidates.repartition("id").distinct()
+    entries = materialized(entries.withColumn("first", F.min("group").over(Window.partitionBy("id"))))
+    votes = entries.groupBy("group", "first").count().groupBy("group")
+    polls = votes.agg(F.sum("count").alias("members"), F.max(F.struct("count", "first")).alias("best"))
+    overlaps = (F.col("best.count") > 1) & (3 * F.col("best.count") >= F.col("members"))
+    target = F.when(overlaps, F.col("best.first")).otherwise(F.col("group"))
+    targets = polls.where("members > 1").select("group", target.alias("target"))
+    return lookup(entries, targets, ["group"], "inner").selectExpr("id", "target AS group").repartition("id").distinct()
+
+
 def _compare_in_tiles(members: DataFrame, similar: Similar) -> DataFrame:
     block, other = F.col("block"), F.col("other")
     tiles = (
