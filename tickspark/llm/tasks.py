@@ -16,9 +16,20 @@ from pyspark.sql.types import DataType
 from tickspark.files import application_folder
 
 _ARCHIVE_NAME = "tickspark-tasks.zip"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the library to the executors, and make Arrow batches small unless the session has its own limit.
+
+    A batch is held several times over outside the JVM's heap, and one of texts reaches any limit.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors on which it is not installed, once per application."""
     package = Path(__file__).parents[1]
     is_shipped = any(name.endswith(_ARCHIVE_NAME) for name in spark.sparkContext.listFiles)
@@ -41,7 +52,7 @@ def readable(text: Column | str) -> Column:
 
 def over_texts(function: Callable[[Iterator[str]], Iterable], text: Column | str, returns: str) -> Column:
     """Apply `function`, which yields one value of the type `returns` per text, to the `readable` texts."""
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -59,7 +70,7 @@ def per_text(function: Callable[[str], object], text: Column | str, returns: str
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

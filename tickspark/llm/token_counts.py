@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.files import measured
-from tickspark.llm.tasks import over_texts, readable, ship_library
+from tickspark.llm.tasks import over_texts, prepare_tasks, readable
 from tickspark.llm.transducer import StateMap, compiled
 
 CHUNK_CHARS = 16_384
@@ -61,7 +61,7 @@ def _count(model: bytes, texts: Iterator[str]) -> Iterator[int]:
 
 def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     """One row per chunk, whose `map` covers the text from its start to the end of that chunk."""
-    ship_library(texts.sparkSession)
+    prepare_tasks(texts.sparkSession)
     mapped = _chunks(texts, chunk_chars).withColumn("map", _state_map(model)).drop("content")
     maps, most_chunks = measured(mapped, F.zeroifnull(F.max("n_chunks")))
     covered = 1
