@@ -25,11 +25,10 @@ from tickspark.operators.keyed import broadcast_if_small, lookup, stacked
 Similar = Callable[[pa.Array, slice, slice], np.ndarray]
 
 # Blocks are as large as these limits allow, as a member travels once per block of its group. They
-# shrink only where there would be too few tiles to keep all tasks busy.
+# shrink only where there would be fewer tiles than tasks.
 BLOCK_BYTES = 2 * 2**20
 BLOCK_ROWS = 1024
 _MIN_BLOCK_ROWS = 32
-_TILES_PER_TASK = 3
 
 _MATRIX_CELLS = 2**22
 _RESULT_ROWS = 2**14
@@ -90,8 +89,8 @@ class Copies:
             entries.groupBy("group").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("n_bytes")),
             F.zeroifnull(F.sum(members**2 / 2)),
         )
-        tiles = _TILES_PER_TASK * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block_rows = min(max(math.sqrt(pairs / tiles), _MIN_BLOCK_ROWS), BLOCK_ROWS)
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_rows = min(max(math.sqrt(pairs / tasks), _MIN_BLOCK_ROWS), BLOCK_ROWS)
         blocks = F.ceil(F.greatest(members / block_rows, F.col("n_bytes") / BLOCK_BYTES))
         shared = sizes.select("group", F.least(members, blocks).alias("blocks"))
         seated = lookup(entries, shared, ["group"], "inner").groupBy("id", "digest", "copies")
