@@ -30,6 +30,10 @@ def joined(docs) -> dict[int, tuple[int, int, int]]:
     return {row["doc_id"]: (row["n_shingles"], row["n_links"], row["component_id"]) for row in rows}
 
 
+def grouped(docs) -> dict[int, int]:
+    return {row["doc_id"]: row["component_id"] for row in records(jaccard_join.duplicate_groups(docs))}
+
+
 @pytest.fixture(scope="module")
 def texts() -> dict[int, str]:
     """Pairs on both sides of the threshold and of band borders, a chain, a crowd of variants, and boilerplate."""
@@ -57,6 +61,38 @@ def test_equals_brute_force_when_everything_is_split_and_salted(spark, texts, mo
     assert joined(documents(spark, texts.items())) == brute_force(texts)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each pass sends to its tiles, with blocks of eight."""
+    counts, map_batches = [], linking.map_batches
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(linking, "map_batches", counting)
+    return counts
+
+
+def test_groups_keep_lone_links_between_the_blocks_of_a_crowd(spark, texts, tile_rows):
+    """Twins share a template with a crowd, so they are its candidates, but each is similar to its twin alone."""
+    rng = random.Random(2)
+    template = words(rng, 150)
+    made = [template + words(rng, 1) for _ in range(80)]
+    made += [template[:cut] + [word] + template[cut:] + words(rng, 14) for cut in range(9, 140, 4) for word in "xx"]
+    texts = texts | dict(enumerate(map(" ".join, made), 1000))
+    assert grouped(documents(spark, texts.items())) == {doc_id: row[-1] for doc_id, row in brute_force(texts).items()}
+    assert len(tile_rows) == 2
+
+
+def test_a_crowd_of_near_copies_is_grouped_with_linear_work(spark, tile_rows):
+    base = " ".join(words(random.Random(3), 100))
+    crowd = {doc_id: f"{base} page{doc_id}" for doc_id in range(2000)}
+    assert grouped(documents(spark, crowd.items())) == dict.fromkeys(crowd, 0)
+    assert sum(tile_rows) <= 4 * len(crowd)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 1500), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.95"]), st.sampled_from([1, 96, 2**20]))
 def test_similar_sets_share_a_signature(common, split, threshold, stride):

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.llm.linking import Copies, common_counts
+from tickspark.llm.linking import Copies, Similar, common_counts
 from tickspark.llm.partenum import SLOT_MASK, PartEnum, scrambled, shingle_set
 from tickspark.llm.tasks import gathered, map_batches, per_text, readable, sorted_runs
 from tickspark.operators.keyed import broadcast_if_small
@@ -35,6 +35,7 @@ MAX_FREQUENT = 2**20
 
 _PACKS = "range int, signatures array<long>, ids array<long>, spares array<int>"
 _SHARED = "id long, spare int, slot int, frequency long, leader long"
+_RESULT = ("id AS doc_id", "size AS n_shingles", "component_id")
 
 
 def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -47,17 +48,17 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: fl
     Rows that share an id are one document, that with the most shingles. Rows without an id link
     with nothing and have a null component.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
-    exact = Fraction(str(threshold))
-    items = docs.select(F.col("doc_id").cast("long").alias("id"), readable("text").alias("item"))
-    profile = per_text(partial(_profile, width), "item", "struct<size: long, n_bytes: long, fingerprint: binary>")
-    copies = Copies(items, profile)
-    # A set has about as many signatures as shingles.
-    ranges = copies.distinct_size // RANGE_SIGNATURES + 1
-    shared = _shared_signatures(copies.distinct_items(), PartEnum(exact), width, ranges)
-    classes = copies.classes(_rarest(shared), partial(_similar, width, exact))
-    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    copies, candidates, similar = _search(docs, width, threshold)
+    return copies.classes(candidates, similar).selectExpr(*_RESULT, "n_links")
+
+
+def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """The result of `similar_documents` without `n_links`, for corpora with very large crowds of near copies.
+
+    Counting a crowd's links takes work in the square of its size; connecting it takes linear work.
+    """
+    copies, candidates, similar = _search(docs, width, threshold)
+    return copies.components(candidates, similar).selectExpr(*_RESULT)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -65,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
 
     Of rows that share an id, the one with the longest text stays. Rows without an id all stay.
     """
-    losers = similar_documents(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    losers = duplicate_groups(docs, width, threshold).where("doc_id != component_id").select("doc_id")
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     plain = docs.join(broadcast_if_small(losers.union(repeated)), "doc_id", "left_anti")
     again = docs.join(broadcast_if_small(repeated.join(losers, "doc_id", "left_anti")), "doc_id", "left_semi")
@@ -73,6 +74,20 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     return plain.unionByName(longest.select("row.*"))
 
 
+def _search(docs: DataFrame, width: int, threshold: float) -> tuple[Copies, DataFrame, Similar]:
+    """The folded documents, their candidate groups, and the test that verifies a tile of them."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    exact = Fraction(str(threshold))
+    items = docs.select(F.col("doc_id").cast("long").alias("id"), readable("text").alias("item"))
+    profile = per_text(partial(_profile, width), "item", "struct<size: long, n_bytes: long, fingerprint: binary>")
+    copies = Copies(items, profile)
+    # A set has about as many signatures as shingles.
+    ranges = copies.distinct_size // RANGE_SIGNATURES + 1
+    shared = _shared_signatures(copies.distinct_items(), PartEnum(exact), width, ranges)
+    return copies, _rarest(shared), partial(_similar, width, exact)
+
+
 def _profile(width: int, text: str) -> tuple[int, int, bytes]:
     shingles = shingle_set(text, width)
     return len(shingles), len(text), xxhash.xxh3_128_digest(shingles)

@@ -4,6 +4,9 @@ Exact copies are folded into one representative first. A signature scheme then p
 that may be similar into a common group. Each group is cut into blocks of bounded size, and each
 pair of blocks, a tile, is compared in a task of its own. A tile returns one row per member: how
 many links it has there, and the smallest member it is connected with.
+
+Counting links takes every tile of a group. Finding components does not: members that are already
+known to be connected need not meet, so a crowd of near copies costs work in proportion to its size.
 """
 
 import math
@@ -13,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickspark.files import materialized, measured
@@ -33,6 +36,8 @@ _MIN_BLOCK_ROWS = 32
 _MATRIX_CELLS = 2**22
 _RESULT_ROWS = 2**14
 _TILE = ("group", "low_block", "high_block")
+# A member sits in one block of a group, and meets the blocks from `first_other` to `last_other`.
+_SEAT = ("group", "block", "first_other", "last_other")
 
 
 class Copies:
@@ -67,35 +72,51 @@ class Copies:
         The result has one row per id, and per row without one: id, `size`, `n_links` (other ids
         linked directly, copies included) and `component_id` (the smallest id that links lead to).
         """
-        seats = broadcast_if_small(self._seats(candidates))
-        found = materialized(_compare_in_tiles(self._items.join(seats, ["id", "digest"]), similar))
-        roots = component_roots(found.select("id", "root")).withColumnRenamed("node", "id")
+        found = materialized(self._links(_seats_for_all_pairs(self._entries(candidates)), similar))
+        return self._per_id(component_roots(found.select("id", "root")), found.select("id", "links"))
+
+    def components(self, candidates: DataFrame, similar: Similar) -> DataFrame:
+        """The result of `classes` without `n_links`, which spares the pairs within a connected crowd.
+
+        A first pass compares members inside their blocks only. That settles every group of one
+        block and connects most of a crowd. A second pass compares all pairs that are still open.
+        """
+        entries = self._entries(candidates)
+        roots = component_roots(self._links(_seats_within_blocks(entries), similar).select("id", "root"))
+        seats, open_pairs = _seats_for_open_pairs(entries.where("blocks > 1"), roots)
+        if open_pairs:
+            roots = component_roots(roots.union(self._links(seats, similar).select("id", "root")))
+        return self._per_id(roots).drop("n_links")
+
+    def _entries(self, candidates: DataFrame) -> DataFrame:
+        """One row per representative and `group` that has other members, with the group's number of `blocks`."""
+        entries = materialized(_merged(candidates).join(self._representatives.drop("fingerprint", "size"), "id"))
+        sizes, pairs = measured(
+            entries.groupBy("group").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("n_bytes")),
+            F.zeroifnull(F.sum(F.col("members") ** 2 / 2)),
+        )
+        blocks = _block_count(F.col("members"), F.col("n_bytes"), _block_rows(entries.sparkSession, pairs))
+        return lookup(entries, sizes.select("group", blocks.alias("blocks")), ["group"], "inner")
+
+    def _links(self, seats: DataFrame, similar: Similar) -> DataFrame:
+        """Send the items to the tiles that their `seats` name, and compare them there."""
+        seated = seats.groupBy("id", "digest", "copies").agg(F.collect_list(F.struct(*_SEAT)).alias("seats"))
+        return _compare_in_tiles(self._items.join(broadcast_if_small(seated), ["id", "digest"]), similar)
+
+    def _per_id(self, roots: DataFrame, *link_counts: DataFrame) -> DataFrame:
+        """Hand each representative's root and links on to its copies."""
         own = self._representatives.select("id", "fingerprint", (F.col("copies") - 1).alias("links"))
-        totals = stacked(own, found.select("id", "links"), roots).groupBy("id")
+        totals = stacked(own, roots.withColumnRenamed("node", "id"), *link_counts).groupBy("id")
         outcome = totals.agg(
             F.max("fingerprint").alias("fingerprint"), F.sum("links").alias("links"), F.min("root").alias("root")
         )
-        linked = outcome.where("links > 0").select("fingerprint", "links", F.coalesce("root", "id").alias("root"))
+        linked = outcome.where("links > 0 OR root IS NOT NULL")
+        linked = linked.select("fingerprint", "links", F.coalesce("root", "id").alias("root"))
         members = lookup(self._members.select("id", "size", "fingerprint"), linked, ["fingerprint"])
         return stacked(members, self._rows.where("id IS NULL")).select(
             "id", "size", F.zeroifnull("links").alias("n_links"), F.coalesce("root", "id").alias("component_id")
         )
 
-    def _seats(self, candidates: DataFrame) -> DataFrame:
-        """Per representative, its `groups` that have other members, each with its number of blocks."""
-        entries = materialized(_merged(candidates).join(self._representatives.drop("fingerprint", "size"), "id"))
-        members = F.col("members")
-        sizes, pairs = measured(
-            entries.groupBy("group").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("n_bytes")),
-            F.zeroifnull(F.sum(members**2 / 2)),
-        )
-        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        block_rows = min(max(math.sqrt(pairs / tasks), _MIN_BLOCK_ROWS), BLOCK_ROWS)
-        blocks = F.ceil(F.greatest(members / block_rows, F.col("n_bytes") / BLOCK_BYTES))
-        shared = sizes.select("group", F.least(members, blocks).alias("blocks"))
-        seated = lookup(entries, shared, ["group"], "inner").groupBy("id", "digest", "copies")
-        return seated.agg(F.collect_list(F.struct("group", "blocks")).alias("groups"))
-
 
 def common_counts(sets: pa.ListArray, left: slice, right: slice) -> np.ndarray:
     """How many values each set of `left` has in common with each other set of `right`."""
@@ -133,13 +154,69 @@ def _merged(candidates: DataFrame) -> DataFrame:
     return lookup(entries, targets, ["group"], "inner").selectExpr("id", "target AS group").repartition("id").distinct()
 
 
+def _block_rows(spark: SparkSession, pairs: float) -> float:
+    """The block size at which so many `pairs` make about one tile for each task."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.sqrt(pairs / tasks), _MIN_BLOCK_ROWS), BLOCK_ROWS)
+
+
+def _block_count(members: Column, n_bytes: Column, block_rows: float) -> Column:
+    return F.least(members, F.ceil(F.greatest(members / block_rows, n_bytes / BLOCK_BYTES)))
+
+
+def _seats_for_all_pairs(entries: DataFrame) -> DataFrame:
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    return entries.withColumns({"block": block, "first_other": F.lit(0), "last_other": F.col("blocks") - 1})
+
+
+def _seats_within_blocks(entries: DataFrame) -> DataFrame:
+    """A group of several blocks is dealt out twice, so that the blocks of one deal tie those of the other together."""
+    dealt = entries.withColumn("deal", F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))))
+    block = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("id", "deal"), "blocks")
+    return dealt.withColumns({"block": block, "first_other": block, "last_other": block})
+
+
+def _seats_for_open_pairs(entries: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]:
+    """Seats for all pairs of a group but those within its core, and about how many pairs that leaves.
+
+    The core is the group's largest component by `roots`. The rest fill the first blocks and meet
+    every block; the core fills the later ones and meets only the first.
+    """
+    rooted = entries.join(broadcast_if_small(roots.withColumnRenamed("node", "id")), "id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "id"))
+    parts = rooted.groupBy("group", "root").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("n_bytes"))
+    largest = F.max(F.struct("members", "n_bytes", "root"))
+    groups = parts.groupBy("group").agg(
+        largest.alias("core"),
+        (F.sum("members") - largest["members"]).alias("rest"),
+        (F.sum("n_bytes") - largest["n_bytes"]).alias("rest_bytes"),
+    )
+    core, rest = F.col("core"), F.col("rest")
+    groups, pairs = measured(groups.where(rest > 0), F.zeroifnull(F.sum(rest * (core["members"] + rest / 2))))
+    block_rows = _block_rows(entries.sparkSession, pairs)
+    layouts = groups.select(
+        "group",
+        core["root"].alias("core_root"),
+        _block_count(core["members"], core["n_bytes"], block_rows).alias("core_blocks"),
+        _block_count(rest, F.col("rest_bytes"), block_rows).alias("rest_blocks"),
+    )
+
+    in_core, draw = F.col("root") == F.col("core_root"), F.xxhash64("id")
+    core_blocks, rest_blocks = F.col("core_blocks"), F.col("rest_blocks")
+    seat = {
+        "block": F.when(in_core, rest_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rest_blocks)),
+        "first_other": F.lit(0),
+        "last_other": F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks) - 1,
+    }
+    return lookup(rooted, layouts, ["group"], "inner").withColumns(seat), pairs
+
+
 def _compare_in_tiles(members: DataFrame, similar: Similar) -> DataFrame:
     block, other = F.col("block"), F.col("other")
     tiles = (
-        members.select("*", F.inline("groups"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("earlier", F.filter(F.col("groups.group"), lambda group: group < F.col("group")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.select("*", F.inline("seats"))
+        .withColumn("earlier", F.filter(F.array_distinct("seats.group"), lambda group: group < F.col("group")))
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
         .select(*_TILE, "block", "id", "copies", "earlier", "item")
     )
