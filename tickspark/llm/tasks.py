@@ -70,8 +70,20 @@ def per_text(function: Callable[[str], object], text: Column | str, returns: str
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
+    """Apply `function` to the batches of each partition of `rows`."""
     prepare_tasks(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would idle at the size of its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sorted_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
