@@ -56,6 +56,7 @@ def duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: flo
     """The result of `similar_documents` without `n_links`, for corpora with very large crowds of near copies.
 
     Counting a crowd's links takes work in the square of its size; connecting it takes linear work.
+    Candidates outside their group's largest component are still compared with the whole group.
     """
     copies, candidates, similar = _search(docs, width, threshold)
     return copies.components(candidates, similar).selectExpr(*_RESULT)

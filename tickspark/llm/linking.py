@@ -154,10 +154,13 @@ def _merged(candidates: DataFrame) -> DataFrame:
     return lookup(entries, targets, ["group"], "inner").selectExpr("id", "target AS group").repartition("id").distinct()
 
 
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _block_rows(spark: SparkSession, pairs: float) -> float:
     """The block size at which so many `pairs` make about one tile for each task."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(math.sqrt(pairs / tasks), _MIN_BLOCK_ROWS), BLOCK_ROWS)
+    return min(max(math.sqrt(pairs / _task_count(spark)), _MIN_BLOCK_ROWS), BLOCK_ROWS)
 
 
 def _block_count(members: Column, n_bytes: Column, block_rows: float) -> Column:
@@ -220,10 +223,17 @@ def _compare_in_tiles(members: DataFrame, similar: Similar) -> DataFrame:
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
         .select(*_TILE, "block", "id", "copies", "earlier", "item")
     )
-    arranged = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "id")
+    arranged = _dealt_in_turn(tiles).sortWithinPartitions(*_TILE, "block", "id")
     return map_batches(arranged, partial(_compare_all, similar), "id long, links long, root long")
 
 
+def _dealt_in_turn(tiles: DataFrame) -> DataFrame:
+    """Give a group's tiles to consecutive tasks. Hashing would give some tasks five of them and others none."""
+    tasks, high = _task_count(tiles.sparkSession), F.col("high_block")
+    turn = F.hash("group") + F.shiftright(high * (high + 1), 1) + F.col("low_block")
+    return tiles.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+
+
 def _compare_all(similar: Similar, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     results = (_compare(tile, similar) for tile in sorted_runs(batches, _TILE))
     for columns in gathered(results, _RESULT_ROWS):
