@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tests.llm.support import assert_job_matches_sql, classes_of, documents, with_clashing_columns, words
 from tests.support import records
 from tickspark.llm import jaccard_join, jobs, linking
-from tickspark.llm.partenum import PartEnum, shingle_set
+from tickspark.llm.partenum import PartEnum
+from tickspark.llm.shingles import shingle_set
 from tickspark.operators import keyed
 
 

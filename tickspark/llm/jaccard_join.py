@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.llm.linking import Copies, Similar, common_counts
-from tickspark.llm.partenum import SLOT_MASK, PartEnum, scrambled, shingle_set
+from tickspark.llm.partenum import SLOT_MASK, PartEnum
+from tickspark.llm.shingles import scrambled, shingle_set
 from tickspark.llm.tasks import gathered, map_batches, per_text, readable, sorted_runs
 from tickspark.operators.keyed import broadcast_if_small
 

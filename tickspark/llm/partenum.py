@@ -17,7 +17,8 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import xxhash
+
+from tickspark.llm.shingles import scrambled
 
 # The low bits of a signature are its slot: the band's number of partitions plus the partition's index.
 SLOT_BITS = 24
@@ -28,28 +29,6 @@ _CHOICES = np.array([[0, 1], [0, 2], [1, 2]])
 _FEWEST_PARTITIONS, _MOST_PARTITIONS = 32, 2 ** (SLOT_BITS - 1)
 # The differences per partition between a band's largest set and a partner; it takes 2 to spoil a partition.
 _LOAD = Fraction(3, 2)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def shingle_set(text: str, width: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of `width` words; of all words as one run if there are fewer.
-
-    Words are separated by ASCII white space, and only A to Z are lower-cased.
-    """
-    words = text.encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 1)
-    shingles = hashes[:count]
-    for offset in range(1, min(width, len(words))):
-        shingles = scrambled(shingles) + hashes[offset : offset + count]
-    shingles = np.sort(shingles)
-    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of the bits of unsigned 64-bit numbers."""
-    values = values * _ODD_MULTIPLIER
-    return values ^ (values >> np.uint64(32))
 
 
 class PartEnum:
