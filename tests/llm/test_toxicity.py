@@ -1,7 +1,10 @@
 import math
 import random
+from unittest import mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, table, with_clashing_columns
 from tests.support import records
@@ -39,6 +42,14 @@ def test_sentence_scores_combine_by_noisy_or():
     assert found["score"] == pytest.approx(1 - 0.9 * math.prod(1 - span["score"] for span in found["offending"]))
 
 
+@given(st.lists(st.sampled_from([*" .!。\n_a", ". ", "BAD", "vil", "ΟΔΟΣ", "İLK", "MAẞ"]), max_size=30).map("".join))
+def test_screening_for_stems_changes_no_score(text):
+    model = toxicity.ToxicityModel(dict.fromkeys(["bad ", "vil", "οδος ", "οδοσ", "İlk ".lower(), "maß"], 9.0), 0.1)
+    screened = list(model.assess([text]))
+    with mock.patch.object(toxicity, "_stem_screen", return_value=lambda _: True):
+        assert screened == list(model.assess([text]))
+
+
 def test_length_neither_hides_an_insult_nor_adds_up_to_one(model):
     long = prose(random.Random(2), 30_000)
     clean, toxic = model.assess([long, long + " GRUMBO!!"])

@@ -14,10 +14,11 @@ length, while an ambiguous word counts for less in a long text, where it turns u
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,15 +57,17 @@ class ToxicityModel:
 
     def assess(self, texts: Iterable[str]) -> Iterator[dict]:
         """Each text's `score`, and the sentences that are more likely toxic than not."""
+        may_offend = _stem_screen(self.weights)
 
         @lru_cache(_CACHED_WORDS)
         def weight_of(word: str) -> float:
             return sum(self.weights.get(stem, 0.0) for stem in _stems(word))
 
         for text in texts:
-            sentences, total, offending = list(_SENTENCE.finditer(text)), -math.log1p(-self.leak), []
+            sentences = list(_SENTENCE.finditer(text)) if may_offend(text) else []
+            total, offending = -math.log1p(-self.leak), []
             for sentence in sentences:
-                if evidence := sum(map(weight_of, _words(sentence[0]))):
+                if may_offend(sentence[0]) and (evidence := sum(map(weight_of, _words(sentence[0])))):
                     own = float(hazard(evidence, len(sentences)))
                     total += own
                     if (score := -math.expm1(-own)) >= _OFFENDING_FROM:
@@ -123,6 +126,18 @@ def _stems(word: str) -> list[str]:
     return [word + " ", *(word[:length] for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM + 1)))]
 
 
+def _stem_screen(stems: Iterable[str]) -> Callable[[str], bool]:
+    """A quick test that every text with one of `stems` passes; the others need not be split into words.
+
+    It folds case, because the lower case of a letter may depend on its neighbours.
+    """
+    automaton = ahocorasick.Automaton()
+    for stem in stems:
+        automaton.add_word(stem.rstrip().casefold(), None)
+    automaton.make_automaton()
+    return lambda text: len(automaton) > 0 and any(automaton.iter(text.casefold()))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The training sample. Copies are thinned out, or every word of a much-copied insult would look toxic."""
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
