@@ -78,8 +78,23 @@ def test_odd_rows(spark):
 def test_report(spark, tmp_path):
     text = f"é token={HEX_KEY} Bearer Zq8Lw3Xv9Tb2Nc7Rk5Yh"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:48,hex:8:48"
+    base = "assign:2:48,hex:8:48"
     assert sorted(map(tuple, jobs.document_secrets(spark, str(tmp_path)).collect())) == [
         (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base + ",novel:56:76", 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
+
+
+def test_report_lists_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    expected = {
+        "token=abcdefgh": "assign:0:14",
+        "password = abcdefg": "",
+        "😀 'db_PassWord' : 'hunter22', apikey=12345678": "assign:6:27,assign:30:45",
+        f"secret: {ACCESS_ID}": "assign:0:28,access:8:28",
+        f"{HEX_KEY}api_key={HEX_KEY}": "hex:0:41,assign:40:88,hex:48:88",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(jobs.document_secrets(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in report] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]

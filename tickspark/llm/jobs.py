@@ -76,14 +76,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as kind:start:end, with counts and a digest of the pattern matches."""
+    """List every document's secrets as kind:start:end, with counts and a digest of the pattern matches.
+
+    A match is listed whole, so an assignment reaches from its name to the end of its value.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")

@@ -57,7 +57,7 @@ _CODE_WORDS = (
     "refresh replace request response sample secret server service session settings string test token user value your"
 ).split()
 
-_SPANS = "array<struct<kind: string, start: int, end: int, novelty: double>>"
+_SPANS = "array<struct<kind: string, start: int, end: int, novelty: double, match_start: int>>"
 
 
 class Span(NamedTuple):
@@ -65,6 +65,7 @@ class Span(NamedTuple):
     start: int
     end: int
     novelty: float
+    match_start: int
 
 
 def identifier_words(docs: DataFrame, limit: int = MAX_DICTIONARY_WORDS) -> list[str]:
@@ -80,9 +81,12 @@ def identifier_words(docs: DataFrame, limit: int = MAX_DICTIONARY_WORDS) -> list
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str], min_novelty: float = MIN_NOVELTY) -> DataFrame:
-    """One row per row of `docs`: doc_id and `spans` of kind, start, end (code points, exclusive) and novelty.
+    """One row per row of `docs`: doc_id and `spans` of kind, start, end, novelty and match_start.
 
-    Spans are ordered by start and then as in `PATTERNS`. Matches of the patterns are always
+    `start` and `end` (code points, exclusive) enclose the secret itself. Its whole match begins at
+    `match_start`: at the name of an assigned credential, and at `start` for the other kinds.
+
+    Spans are ordered by `match_start` and then as in `PATTERNS`. Matches of the patterns are always
     reported. A "novel" span is added where none of them covers the string already. `words` prime
     the compressor. A null or empty text has no spans. Ids, null or repeated, are only passed on.
     """
@@ -94,14 +98,15 @@ def scan(words: Sequence[str], min_novelty: float, texts: Iterable[str]) -> Iter
     for text in texts:
         spans, covered = [], bytearray(len(text))
         for kind, (regex, min_length) in PATTERNS.items():
-            for start, end in (match.span(regex.groups) for match in regex.finditer(text)):
+            for match in regex.finditer(text):
+                start, end = match.span(regex.groups)
                 if end - start >= min_length:
-                    spans.append(Span(kind, start, end, _novelty(compressor, text, start, end)))
+                    spans.append(Span(kind, start, end, _novelty(compressor, text, start, end), match.start()))
                     covered[start:end] = b"\1" * (end - start)
         for start, end in _announced_strings(text):
             if 0 in covered[start:end] and (novelty := _novelty(compressor, text, start, end)) >= min_novelty:
-                spans.append(Span(NOVEL, start, end, novelty))
-        yield sorted(spans, key=lambda span: span.start)
+                spans.append(Span(NOVEL, start, end, novelty, start))
+        yield sorted(spans, key=lambda span: span.match_start)
 
 
 def _primed_compressor(words: Sequence[str]) -> zstandard.ZstdCompressor:
