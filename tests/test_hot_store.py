@@ -11,6 +11,7 @@ from tests.support import (
     incoming,
     keyed,
     land,
+    physical_plan,
     records,
     stopping_before_write_to,
     tick,
@@ -138,6 +139,34 @@ def test_the_views_follow_later_loads_of_their_own_store(spark, tmp_path):
     assert keyed(spark.table("latest_prices"), "symbol", "current_price_usd") == {"AAA": 9.0}
 
 
+def test_a_query_on_both_views_scans_the_store_once(spark, tmp_path):
+    prices = HotStore(Location(spark, tmp_path)).prices
+    prices.create_views()
+    ticks = [tick(1, "AAA", price_change_percentage_24h=1.0), tick(2, "BBB", price_change_percentage_24h=-2.0)]
+    prices.insert(frame(spark, "price_ticks", ticks), "a_feed", NOW)
+
+    movers = spark.table("top_movers_24h").select("symbol", "place")
+    both = spark.table("latest_prices").select("symbol", "current_price_usd").join(movers, "symbol", "left")
+    assert sorted(map(tuple, both.collect())) == [("AAA", 1.0, 2), ("BBB", 1.0, 1)]
+    assert physical_plan(both).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_the_views_agree_on_null_repeated_and_tied_ticks(spark, tmp_path):
+    history = [
+        tick(1, "QUIET", ago(hours=1), price_change_percentage_24h=99.0),
+        tick(2, "QUIET"),
+        tick(3, None, price_change_percentage_24h=98.0),
+        tick(4, "UNDATED", None, price_change_percentage_24h=97.0),
+        tick(5, "", ago(days=40), price_change_percentage_24h=-9.0),
+        tick(6, "TIE", data_source=None, price_change_percentage_24h=5.0),
+    ]
+    arrivals = [incoming(1, "TIE", price_change_percentage_24h=96.0)]
+    shown = store.hot_store_live_views(spark, land(tmp_path, price_ticks=history * 2, incoming_ticks=arrivals * 2))
+    for stage in ("history", "arrivals"):
+        assert keyed(shown.where(shown.stage == stage), "symbol", "mover_place") == {"": 1, "TIE": 2, "QUIET": None}
+    assert keyed(shown.where(shown.stage == "cleanup"), "symbol", "mover_place") == {"TIE": 1, "QUIET": None}
+
+
 def test_a_stopped_cleanup_can_be_finished_and_then_deletes_nothing_more(spark, awkward_dir, tmp_path):
     with stopping_before_write_to("deleted_objects"):
         store.retention_cleanup(spark, awkward_dir, output=str(tmp_path))

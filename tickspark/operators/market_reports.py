@@ -30,9 +30,14 @@ def latest_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(needed, ["symbol"], newest_first("fetch_timestamp", *arrival)).select("symbol", *columns)
 
 
+def latest_quotes(ticks: DataFrame) -> DataFrame:
+    """The newest tick of every symbol, in no order."""
+    return latest_ticks(timed(ticks), *_QUOTE)
+
+
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """The newest tick of every symbol, by market cap rank."""
-    return latest_ticks(timed(ticks), *_QUOTE).orderBy(RANK, "symbol")
+    return latest_quotes(ticks).orderBy(RANK, "symbol")
 
 
 def latest_prices_of(ticks: DataFrame, symbols: Sequence[str] | None, limit: int) -> DataFrame:

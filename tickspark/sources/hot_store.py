@@ -101,7 +101,8 @@ class TickTable(ValidatedTable):
         self.rows.root.spark.conf.set(_VIEWED_TABLE, self.rows.root.qualified())
         ticks = self.rows.read()
         market_reports.latest_prices(ticks).createOrReplaceTempView(LATEST_PRICES_VIEW)
-        market_reports.top_movers(ticks).createOrReplaceTempView(TOP_MOVERS_VIEW)
+        # Both views rest on the same aggregation, so a query that uses both scans and shuffles the ticks once.
+        market_reports.top_movers(market_reports.latest_quotes(ticks)).createOrReplaceTempView(TOP_MOVERS_VIEW)
 
     def _after_commit(self) -> None:
         if self.rows.root.spark.conf.get(_VIEWED_TABLE, None) == self.rows.root.qualified():
