@@ -5,6 +5,8 @@ from collections import defaultdict
 from unittest import mock
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from tests.support import (
     NOW,
@@ -71,6 +73,37 @@ def test_offsets_follow_the_records_and_a_retry_sends_only_the_rest(spark, tmp_p
     assert by_offset == dict(enumerate([-3, 5, 7, 9, last_id, last_id + 1]))
 
 
+def test_a_publish_or_its_retry_computes_each_message_once(spark, tmp_path):
+    topics, computed = FolderTopics(Location(spark, tmp_path)), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(record_id):
+        computed.add(1)
+        return record_id
+
+    for offered, sent in ((3, 3), (5, 2)):
+        computed.value = 0
+        ticks = frame(spark, "incoming_ticks", map(incoming, range(offered)))
+        outgoing = scheduled_messages(ticks.withColumn("record_id", counted("record_id")), "record_id")
+        assert topics.publish(RAW_TOPIC, "a_producer", outgoing) == sent
+        assert computed.value == offered
+        assert outgoing.storageLevel == StorageLevel.NONE
+
+
+def test_a_publish_numbers_repeated_and_null_records_but_no_refused_ones(spark, tmp_path):
+    topics = FolderTopics(Location(spark, tmp_path), max_message_bytes=5000)
+
+    def publish(*ticks):
+        return topics.publish(RAW_TOPIC, "feed", scheduled_messages(frame(spark, "incoming_ticks", ticks), "record_id"))
+
+    too_long = incoming(9, name="long" * 2000)
+    odd = [incoming(2, ""), incoming(1, None), incoming(2, ""), incoming(None), too_long]
+    assert [publish(), publish(too_long), publish(*odd), publish(*odd, incoming(3))] == [0, 0, 4, 1]
+    sent = topics.read(RAW_TOPIC).select("message_offset", "record_id", "message_key")
+    expected = [(0, None, "AAA"), (1, 1, "unknown"), (2, 2, None), (3, 2, None), (4, 3, "AAA")]
+    assert sorted(map(tuple, sent.collect())) == expected
+
+
 def test_messages_convert_to_and_from_kafka_columns(spark):
     outgoing = scheduled_messages(frame(spark, "incoming_ticks", map(incoming, (3, 1, 2))), "record_id")
     sent = to_kafka_records(outgoing, "feed", keep_key_order=True).collect()

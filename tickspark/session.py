Compute published messages once in all_producers_to_consumer

Symptom: Publishing to a folder topic read its source three times, so all_producers_to_consumer scanned incoming_ticks and coin_responses three times each and parsed every coin response as often.
Evidence: Counting the messages, sampling them for the sort and shuffling them each ran the producer's whole plan; over 0.02 GB those six scans were 348,000 of 530,610 rows read.
Fix: A publish computes its messages in one pass, which also takes their count and id range, and keeps them on the executors' disks until it ends. Offsets, partitions and retries are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 507 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2419 -> 2147 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 46.24 -> 31.00 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 810 -> 792 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 4.96 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # These only tune speed; results are the same in any session, whatever its time zone.
@@ -41,12 +41,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. The lineage stays, so lost partitions are rebuilt."""
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -8,12 +8,14 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.files import Location, read_parquet, write_atomically
 from tickspark.operators.keyed import with_place, without_keys_of
 from tickspark.schemas import INT, LONG, TOPIC_MESSAGES, conform, record
+from tickspark.session import cached
 from tickspark.settings import METRICS_TOPIC, PROCESSED_TOPIC, RAW_TOPIC
 from tickspark.sources.tables import stream_files
 
@@ -69,8 +71,21 @@ class FolderTopics:
 
     def publish(self, topic: str, producer: str, messages: DataFrame) -> int:
         """Append the messages that it `accepts` and that `producer` has not sent before; return their number."""
-        messages = messages.where(self.accepts)
-        count, first_id, last_id = messages.agg(F.count("*"), F.min("record_id"), F.max("record_id")).first()
+        # Numbering takes several passes, and each would read and encode the records anew. A backlog may be
+        # of any size, so it is kept on the executors' disks, not in their memory.
+        with cached(messages, StorageLevel.DISK_ONLY):
+            count = self._append(topic, producer, messages.where(self.accepts))
+        return _report_sent(count, producer, topic)
+
+    def read(self, topic: str, producer: str | None = None) -> DataFrame:
+        """All messages of a topic, or one producer's, with the `record_id` and `entry_index` they had."""
+        return self._read(topic, [p for p in self._publishes(topic) if producer in (None, p.producer)])
+
+    def stream(self, topics: Sequence[str]) -> DataFrame:
+        return stream_files(self.spark, f"{self.root}/{{{','.join(topics)}}}/*", TOPIC_MESSAGES)
+
+    def _append(self, topic: str, producer: str, messages: DataFrame) -> int:
+        count, first_id, last_id = _count_and_id_range(messages)
         earlier = self._publishes(topic)
         retried = [publish for publish in earlier if count and publish.overlaps(producer, first_id, last_id)]
         if retried:
@@ -87,14 +102,7 @@ class FolderTopics:
             }
             folder = self.root / topic / f"{start + count:020d}_{first_id}_{last_id}_{producer}"
             write_atomically(conform(placed.withColumns(address), _PUBLISHED), folder, self.root)
-        return _report_sent(count, producer, topic)
-
-    def read(self, topic: str, producer: str | None = None) -> DataFrame:
-        """All messages of a topic, or one producer's, with the `record_id` and `entry_index` they had."""
-        return self._read(topic, [p for p in self._publishes(topic) if producer in (None, p.producer)])
-
-    def stream(self, topics: Sequence[str]) -> DataFrame:
-        return stream_files(self.spark, f"{self.root}/{{{','.join(topics)}}}/*", TOPIC_MESSAGES)
+        return count
 
     def _publishes(self, topic: str) -> list[_Publish]:
         fields = ((name, name.split("_", 3)) for name in (self.root / topic).names())
@@ -168,6 +176,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed({**names, "partition": "partition_id"}), TOPIC_MESSAGES)
 
 
+def _count_and_id_range(messages: DataFrame) -> tuple[int, int | None, int | None]:
+    """Taken in the pass that fills the cache of `messages`; an aggregation would fill it and then read it again."""
+    seen = Observation()
+    figures = (F.count("*").alias("count"), F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+    messages.observe(seen, *figures).write.format("noop").mode("append").save()
+    return seen.get["count"], seen.get["first"], seen.get["last"]
+
+
 def _within(max_bytes: int | None) -> Column:
     return F.lit(True) if max_bytes is None else F.octet_length("message_value") <= max_bytes
 
