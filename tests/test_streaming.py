@@ -23,11 +23,12 @@ from tests.support import (
 )
 from tickspark.files import Location
 from tickspark.jobs import JOBS
+from tickspark.operators.messages import decode
 from tickspark.settings import METRICS_TOPIC, PROCESSED_TOPIC, RAW_TOPIC
 from tickspark.sources.hot_store import TickTable
 from tickspark.sources.tables import stream_table
 from tickspark.sources.topics import FolderTopics, open_topics
-from tickspark.streaming.consumer import Consumer, consumer_enrich_stream, run_consumer
+from tickspark.streaming.consumer import Consumer, consume_once, consumer_enrich_stream, run_consumer
 from tickspark.streaming.live_tables import stream_alert_episodes, stream_tick_dedup
 from tickspark.streaming.producer import markets_producer_stream, run_producer, start_producer
 from tickspark.streaming.runner import wait_for
@@ -95,6 +96,35 @@ def test_the_consumer_routes_every_message_to_its_output(spark, tmp_path):
     assert consumer.counters.read().first()[:4] == (3, 1, 1, 75.0)
 
 
+def test_another_writer_of_a_batch_adds_only_its_own_job(spark, tmp_path):
+    data_dir = land(tmp_path / "in", topic_messages=[message(offset, "{}") for offset in range(2000)])
+
+    def write(received, _batch_id):
+        received.write.format("noop").mode("append").save()
+
+    def jobs_with(writers):
+        stream, folder = stream_table(spark, data_dir, "topic_messages"), Location(spark, tmp_path / f"out-{writers}")
+        query = consume_once(stream, decode, [write] * writers, folder, None)
+        wait_for(query)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+    assert jobs_with(5) - jobs_with(1) == 4
+
+
+def test_the_consumer_takes_null_and_redelivered_messages_once(spark, tmp_path):
+    priced = '{"current_price_usd": 2, "price_change_percentage_24h": 11}'
+    odd = [message(1, priced, message_key=None), message(None, priced), message(2, None), message(3, "")]
+    for arrivals in ([], odd * 2, [*odd, message(4, priced), message(5, priced, None)], odd):
+        data_dir = land(tmp_path / "in", topic_messages=arrivals)
+        enriched = consumer_enrich_stream(spark, data_dir, output=str(tmp_path / "out"))
+    consumer = Consumer(Location(spark, tmp_path / "out"))
+    assert keyed(enriched, "message_offset", "message_key") == {1: None, None: "AAA", 4: "AAA"}
+    assert keyed(consumer.alerts.read(), "message_offset", "symbol") == dict.fromkeys((1, None, 4), "UNKNOWN")
+    assert keyed(consumer.quarantine.read(), "message_offset", "message_value") == {2: None, 3: ""}
+    assert consumer.counters.read().first()[:3] == (3, 0, 2)
+
+
 def test_the_producer_reports_each_cycle_that_had_records(spark, tmp_path):
     bodies = ['[{"symbol": "a"}, {}]', "[]", "[{", '[{"symbol": "b"}]']
     answers = [response(number, body, "markets") for number, body in enumerate(bodies)]

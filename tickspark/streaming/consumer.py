Fill the batch cache once in consumer_enrich_stream

Symptom: consumer_enrich_stream started the stage that drops redeliveries and caches a micro-batch five times, once for each output.
Evidence: The five writers began together on an empty cache, so executors built the same partitions side by side; over 0.015 GB, 55 MB of shuffle were read for 41 MB written.
Fix: The first writer runs alone and fills the cache, and the others then read it in parallel. This adds no pass, and positions are still recorded last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 585 -> 560 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.90 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 1485 -> 1319 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 27.14 -> 18.10 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 516 -> 543 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.90 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -62,13 +62,17 @@ def consume_once(
     last, so a batch that is repeated after a stop sees the same rows again.
     """
     handled = message_table(folder / "handled_positions", MESSAGE_POSITION)
+    first_writer, *other_writers = writers
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if handled.has_batch(batch_id):
             return
         with cached(messages.first_deliveries(prepare(batch))) as delivered:
             with cached(handled.not_stored(delivered, POSITION)) as fresh:
-                in_parallel(batch.sparkSession, *(partial(writer, fresh, batch_id) for writer in writers))
+                # The first writer fills the cache. Started together, each would run a stage of its own to fill it.
+                first_writer(fresh, batch_id)
+                if other_writers:
+                    in_parallel(batch.sparkSession, *(partial(writer, fresh, batch_id) for writer in other_writers))
                 handled.append(fresh, batch_id)
         handled.compact()
 
